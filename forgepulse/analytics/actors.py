@@ -113,17 +113,15 @@ def actor_sessions(events: DataFrame, pause: timedelta = SESSION_PAUSE) -> DataF
     history = Window.partitionBy("actor").orderBy("slot")
     rest = F.col("first_at") - F.lag("last_at").over(history)
     opening = F.when(rest.isNull() | (rest > F.lit(pause)), F.col("first_at"))
-    sessions = slots.withColumn("opening", opening).select(
-        "actor", "slot", F.max("opening").over(history).alias("started_at")
+    sessions = (
+        slots.withColumn("opening", opening)
+        .withColumn("started_at", F.max("opening").over(history))
+        .withColumn("ended_at", F.max("last_at").over(Window.partitionBy("actor", "started_at")))
     )
     return (
         lookup(slotted, sessions, ["actor", "slot"])
-        .groupBy("actor", "started_at")
-        .agg(
-            F.max("created_at").alias("ended_at"),
-            F.count_distinct("id").alias("events"),
-            F.count_distinct("repo").alias("repos"),
-        )
+        .groupBy("actor", "started_at", "ended_at")
+        .agg(F.count_distinct("id").alias("events"), F.count_distinct("repo").alias("repos"))
     )
 
 

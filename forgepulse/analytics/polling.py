@@ -2,11 +2,10 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.times import HOUR, epoch_seconds, time_literal, time_slot, utc_clock
-from forgepulse.functions.variants import member, string_value
 from forgepulse.operators.budget import RUN_BUDGET, admit_fetches, source_block
 from forgepulse.operators.charts import LOOKBACK
 from forgepulse.operators.pages import (
@@ -14,6 +13,7 @@ from forgepulse.operators.pages import (
     accept_pages,
     assemble_fetches,
     classify_pages,
+    page_ids,
     source_counts,
 )
 from forgepulse.operators.skew import lookup, with_previous, with_sum_before
@@ -102,10 +102,6 @@ def source_starvation(
     )
 
 
-def _event_ids(elements: Column) -> Column:
-    return F.array_compact(F.transform(elements, lambda event: string_value(member(event, "id"))))
-
-
 def feed_gaps(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """How many of each fetch's ids the previous fetch of the same repository had already.
 
@@ -113,15 +109,10 @@ def feed_gaps(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     A fetch's ids are bounded by the page cap, so they travel as one array.
     """
     ids = F.array_distinct(F.flatten("pages.content")).alias("id_set")
-    fetches = assemble_fetches(pages, max_pages, content=_event_ids)
-    fetches = materialize(
-        fetches.select(*FETCH_KEY, "source_repo", "first_fetched_at", ids).where(
-            F.array_size("id_set") > 0
-        ),
-        "fetch-ids",
-    )
+    fetches = assemble_fetches(pages, max_pages, content=page_ids())
+    fetches = materialize(fetches.select(*FETCH_KEY, "source_repo", "first_fetched_at", ids), "ids")
     chained = with_previous(
-        fetches,
+        fetches.where(F.array_size("id_set") > 0),
         "previous",
         F.struct("run_id", "id_set"),
         keys=["source_repo"],
@@ -142,7 +133,7 @@ def feed_gaps(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 def reconcile_feed(pages: DataFrame, events: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """For each polled repository, how many of its fetched ids the event table holds and lacks."""
     fetched = (
-        accept_pages(pages, max_pages, content=_event_ids)
+        accept_pages(pages, max_pages, content=page_ids())
         .select("source_repo", F.explode("content").alias("id"))
         .distinct()
     )

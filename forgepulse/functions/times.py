@@ -15,6 +15,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 EPOCH = datetime(1970, 1, 1)
+SECONDS_BEFORE_EPOCH = (EPOCH - datetime.min) // SECOND
 
 # ISO 8601: date, T or a space, time, optional fraction, optional Z or offset.
 _ISO_DATE_TIME = (
@@ -53,7 +54,7 @@ def parse_event_time(text: Column) -> Column:
 def epoch_seconds(time: Column) -> Column:
     """Whole seconds since 1970, rounded down."""
     # The cast cuts towards zero, so count from year 1, where that is the same as rounding down.
-    return (time - time_literal(datetime.min)).cast("long") - (EPOCH - datetime.min) // SECOND
+    return (time - time_literal(datetime.min)).cast("long") - SECONDS_BEFORE_EPOCH
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Strict JSON decoding into Spark's `variant` type.
+"""Strict JSON decoding by way of Spark's `variant` type.
 
 A variant tells an absent key from a JSON null, and an object from a string that holds one.
 `from_json` with a struct schema loses both differences, and validation depends on them.
@@ -9,37 +9,42 @@ from pyspark.sql import functions as F
 
 from forgepulse.session import configure
 
+# A type that every JSON object, and nothing else, is cast to without copying what it holds.
+ANY_OBJECT = "struct<_: boolean>"
+
 _END_MARK = "forgepulse: end of text"
 
 # Types of JSON integers; those beyond 64 bits are decimals of 19 or more digits.
 _INTEGER_TYPE = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
 
-def with_json(rows: DataFrame, name: str, text: Column, as_type: str = "variant") -> DataFrame:
-    """Add the column `name`: `text` decoded as `as_type`, or null if it is not JSON of that type.
+def with_document(rows: DataFrame, text: Column) -> DataFrame:
+    """Parse `text` once into the column `document`, which `document_value` reads.
 
     Spark's parser stops after the first value and so accepts `[1] junk`. The text is therefore
     parsed inside an array, before a mark that is in second place only if nothing was left over.
     """
     configure(rows.sparkSession)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    value = F.when(complete, F.try_variant_get(name, "$[0]", as_type))
-    return rows.withColumn(name, framed).withColumn(name, value)
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    return rows.withColumn("document", F.try_parse_json(framed))
+
 
+def document_value(path: Column | str = "", as_type: str = "variant") -> Column:
+    """The part of the document at a `path` such as `.repo.name` or `[3]`, cast to `as_type`.
 
-def member(value: Column, path: str) -> Column:
-    """The variant at a dotted `path`. It is null only if absent; a JSON null is a value."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+    It is null if the text was not JSON, the path is absent or the cast fails. A JSON null is a
+    value as a variant, and null as any other type.
+    """
+    complete = F.try_variant_get("document", "$[1]", "string") == _END_MARK
+    path = f"$[0]{path}" if isinstance(path, str) else F.concat(F.lit("$[0]"), path)
+    return F.when(complete, F.try_variant_get("document", path, as_type))
 
 
 def json_kind(value: Column) -> Column:
     """`object`, `array`, `string`, `number`, `boolean` or `null`; null for an absent value."""
-    # Objects are told by a cast, which unlike their schema does not walk what they hold.
-    is_object = F.try_variant_get(value, "$", "struct<_: string>").isNotNull()
     spark_type = F.schema_of_variant(value)
     return (
-        F.when(is_object, "object")
+        F.when(F.try_variant_get(value, "$", ANY_OBJECT).isNotNull(), "object")
         .when(spark_type == "STRING", "string")
         .when(F.is_variant_null(value), "null")
         .when(spark_type.startswith("ARRAY"), "array")

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +62,10 @@ def cross_fit(examples: DataFrame, label: str, features: Sequence[str]) -> Fitte
     def score_fold(held_out: int) -> DataFrame:
         rows, score = examples.where(F.col("fold") == held_out), F.lit(0.5)
         if len({row[label] for row in present if row.fold != held_out}) == 2:
-            learner = LogisticRegression(maxIter=25, regParam=0.001, tol=1e-4)
+            # Reweighted least squares needs far fewer passes over the data than gradient steps.
+            learner = GeneralizedLinearRegression(family="binomial", maxIter=8, regParam=0.001)
             rows = learner.fit(examples.where(F.col("fold") != held_out)).transform(rows)
-            score = vector_to_array("probability")[1]
+            score = F.col("prediction")
         return rows.select("actor", label, score.alias("score"))
 
     folds = fit_each(examples.sparkSession, score_fold, range(FOLDS))

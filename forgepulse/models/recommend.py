@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.analytics.audiences import audience_edges
 from forgepulse.functions.names import is_person
 from forgepulse.functions.times import time_literal
 from forgepulse.models.fitting import Fitted
-from forgepulse.operators.skew import lookup, top_k_per_group, with_sum_before
+from forgepulse.operators.skew import before_fan_out, lookup, top_k_per_group, with_sum_before
 from forgepulse.sources.days import event_day
 from forgepulse.sources.scratch import materialize
 
@@ -40,26 +40,24 @@ def recommend_repos(events: DataFrame, cutoff: datetime, k: int = 10) -> Fitted:
         .agg(F.count_distinct("day").alias("days")),
         "training-pairs",
     )
-    offers = (
-        _popular_offers(pairs, k)
-        .unionByName(_neighbour_offers(pairs), allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(F.sum("score").alias("score"), F.min("place").alias("place"))
-        .join(pairs, _PAIR, "left_anti")
-    )
-    offers = materialize(offers, "offers")
-    best = top_k_per_group(offers, ["actor"], [F.desc("score"), "repo"], k)
+    popular = _popular_offers(pairs, k).join(pairs, _PAIR, "left_anti")
+    popular = top_k_per_group(popular, ["actor"], ["place"], k).select(*_PAIR, "score")
+    popular = materialize(popular, "popular-offers")
+
+    offers = popular.union(_neighbour_offers(pairs).join(pairs, _PAIR, "left_anti"))
+    # Everyone has a bounded number of offers by now, so one shuffle serves both sum and ranking.
+    scored = offers.repartition("actor").groupBy(*_PAIR).agg(F.sum("score").alias("score"))
+    best = top_k_per_group(scored, ["actor"], [F.desc("score"), "repo"], k)
     best = materialize(best.select("actor", "rank", "repo"), "recommendations")
-    baseline = top_k_per_group(offers.where(F.col("place").isNotNull()), ["actor"], ["place"], k)
 
-    both = best.select(*_PAIR, F.lit(True).alias("ours")).union(baseline.select(*_PAIR, F.lit(False)))
+    both = best.select(*_PAIR, "rank").union(popular.select(*_PAIR, F.lit(None)))
     report = both.join(audience_edges(events.where(~is_past)), _PAIR, "left_semi").agg(
-        F.count_if("ours").alias("hits"), F.count_if(~F.col("ours")).alias("baseline_hits")
+        F.count("rank").alias("hits"), F.count_if(F.isnull("rank")).alias("baseline_hits")
     )
     return Fitted(best, report)
 
 
-def _score(share):
+def _score(share: Column) -> Column:
     """A share as a whole number, whose sums do not depend on the order of addition."""
     return (share * 1e12).cast("long").alias("score")
 
@@ -82,9 +80,9 @@ def _neighbour_offers(pairs: DataFrame) -> DataFrame:
         top_k_per_group(visits, ["main"], [F.desc("count"), "repo"], _NEIGHBOURS)
         .join(totals, "main")
         .groupBy("main")
-        .agg(F.collect_list(neighbour).alias("neighbours"))
+        .agg(F.collect_list(neighbour).alias("repos"))
     )
-    return lookup(mains, neighbours, ["main"]).select("actor", F.inline("neighbours"))
+    return _offer(mains, neighbours, "main").select(*_PAIR, "score")
 
 
 def _popular_offers(pairs: DataFrame, k: int) -> DataFrame:
@@ -97,8 +95,14 @@ def _popular_offers(pairs: DataFrame, k: int) -> DataFrame:
     depth = F.col("count") + k
     needed = F.explode(F.sequence(F.lit(0), F.floor((depth - 1) / _PIECE)))
     people = pairs.groupBy("actor").count().withColumn("piece", needed)
-    offers = lookup(people, pieces, ["piece"]).select("actor", "count", F.inline("repos"))
-    return offers.where(F.col("place") < depth).drop("count")
+    return _offer(people, pieces, "piece").where(F.col("place") < depth)
+
+
+def _offer(people: DataFrame, lists: DataFrame, key: str) -> DataFrame:
+    """One row per person and entry in the `repos` of their list."""
+    # An outer join keeps the people on the side that is spread out, however few they are.
+    listed = lookup(before_fan_out(people, ["actor", key]), lists, [key], "left")
+    return listed.select(*people.columns, F.inline_outer("repos")).where(F.col("repo").isNotNull())
 
 
 def _by_popularity(pairs: DataFrame) -> DataFrame:

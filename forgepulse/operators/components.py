@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.skew import lookup
@@ -10,9 +10,10 @@ from forgepulse.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each `node` of the undirected `links` a `component`: one of the nodes connected to it.
 
-    In every step each node merges into the neighbour that comes first in a fresh random order.
-    That removes a fixed share of the nodes, so even one long chain needs only a logarithmic number
-    of steps. Each step is written to scratch space, so a lost executor costs one step at most.
+    In every step each node merges into the first of itself and its neighbours in a fresh order:
+    well-connected nodes before others, and otherwise at random. A hub swallows its neighbours at
+    once, and even one long chain needs only a logarithmic number of steps. Each step is written to
+    scratch space, so a lost executor costs one step at most.
     """
     nothing = links.limit(0).toDF("node", "component")
     links = _simplify(links.toDF("a", "b"))
@@ -38,12 +39,15 @@ def _simplify(links: DataFrame) -> DataFrame:
 
 
 def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    )
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("component"))
+    ends = links.select(F.inline(F.array(_link("a", "b"), _link("b", "a"))))
+    order = F.struct(-F.floor(F.log2(F.count("*"))), F.xxhash64(F.lit(seed), "other"), "other")
+    places = ends.groupBy("other").agg(order.alias("place"))
+    choices = lookup(ends, places, ["other"]).select("node", "place").union(places)
+    return choices.groupBy("node").agg(F.min("place")["other"].alias("component"))
+
+
+def _link(node: str, other: str) -> Column:
+    return F.struct(F.col(node).alias("node"), F.col(other).alias("other"))
 
 
 def group_repos_sharing(rows: DataFrame, via: str) -> DataFrame:
@@ -53,16 +57,18 @@ def group_repos_sharing(rows: DataFrame, via: str) -> DataFrame:
     repositories, so `owned` sums to a component's number of distinct values. A value links its
     repositories to that one alone, which takes as many links as it has repositories.
     """
-    pairs = rows.where(F.col("repo").isNotNull()).select("repo", via).distinct()
-    pairs = materialize(pairs, "shared-values")
-    known = pairs.where(F.col(via).isNotNull())
-    values = known.groupBy(via).agg(F.min("repo").alias("owner"), F.count("*").alias("repos"))
+    rows = rows.where(F.col("repo").isNotNull()).select("repo", via)
+    known = rows.where(F.col(via).isNotNull())
+    # Values that only one repository has link nothing, so they are counted and not kept.
+    shared = F.when(F.min("repo") != F.max("repo"), F.col(via))
+    values = known.groupBy(via).agg(F.min("repo").alias("owner"), shared.alias("shared"))
+    values = materialize(values.groupBy("owner", F.col("shared").alias(via)).count(), "owners")
 
-    links = lookup(known, values.where(F.col("repos") > 1), [via]).select("repo", "owner")
+    links = known.join(values.where(F.col(via).isNotNull()), via).select("repo", "owner")
     components = connected_components(links).toDF("repo", "component")
-    owned = values.groupBy(F.col("owner").alias("repo")).agg(F.count("*").alias("owned"))
+    owned = values.groupBy(F.col("owner").alias("repo")).agg(F.sum("count").alias("owned"))
     return (
-        pairs.select("repo")
+        rows.select("repo")
         .distinct()
         .join(components, "repo", "left")
         .join(owned, "repo", "left")

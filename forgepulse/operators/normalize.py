@@ -5,66 +5,98 @@ rows whose time is still text. Each `judge_` function keeps every event and adds
 `reject_reason`, null for a valid one, so a job can store and quarantine from one pass.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.names import repo_owner, resolve_repo
 from forgepulse.functions.times import parse_event_time, time_literal, utc_clock
-from forgepulse.functions.variants import member, with_json
-from forgepulse.schemas import EVENT_COLUMNS, EVENT_RECORD, PLACE_KEY
+from forgepulse.functions.variants import document_value, string_value, with_document
+from forgepulse.operators.pages import page_element
+from forgepulse.schemas import EVENT_COLUMNS, FETCH_KEY, PLACE_KEY
 
 BAD_TIME = "bad_created_at"
 
+# What is read from a JSON event. Scalars become text; only the repository's name must be text.
+_RECORD = """struct<
+    id: string, type: string, created_at: string,
+    repo: struct<name: variant>,
+    actor: struct<login: string>,
+    payload: struct<action: string, ref: string, ref_type: string>>"""
 
-def judge_elements(elements: Column) -> Column:
-    """Turn an array of JSON values into one of `record`, `created_at` and `reject_reason`.
 
-    Only the parts that the table keeps stay in `record`, which makes the result cheap to shuffle.
-    A rejected element also keeps its whole text, as `rejected_json`.
-    """
-
-    def pick_record(event: Column) -> Column:
-        record = F.try_variant_get(event, "$", EVENT_RECORD.simpleString())
-        return F.struct(event.alias("event"), record.alias("record"))
-
-    def add_time(item: Column) -> Column:
-        return item.withField("created_at", parse_event_time(item["record"]["created_at"]))
-
-    def add_reason(item: Column) -> Column:
-        reason = _reject_reason(item["event"], item["record"], item["created_at"])
-        return item.withField("reject_reason", reason)
-
-    def drop_valid_text(item: Column) -> Column:
-        text = F.when(item["reject_reason"].isNotNull(), F.to_json(item["event"]))
-        return item.withField("rejected_json", text).dropFields("event")
+def _fields(record: Column, repo: Column, created_at: Column) -> list[Column]:
+    """The columns of the event table that the event itself provides."""
+    return [
+        record["id"].alias("id"),
+        record["type"].alias("type"),
+        repo.alias("repo"),
+        record["actor"]["login"].alias("actor"),
+        created_at.alias("created_at"),
+        *[record["payload"][name].alias(name) for name in ("action", "ref", "ref_type")],
+    ]
+
+
+def _convert(record: Column) -> Column:
+    """A JSON record with its name and time converted once, for both the checks and the result."""
+    return F.struct(
+        record.alias("record"),
+        string_value(record["repo"]["name"]).alias("name"),
+        parse_event_time(record["created_at"]).alias("time"),
+    )
 
-    # One pass per step: inside a lambda, Spark computes a repeated expression once per mention.
-    for step in (pick_record, add_time, add_reason, drop_valid_text):
-        elements = F.transform(elements, step)
-    return elements
 
+def _reject_reason(event: Column, json_at: Callable[[str], Column]) -> Column:
+    """Why a converted event is invalid. Its JSON is consulted only where an object is missing."""
+    record = event["record"]
 
-def _reject_reason(event: Column, record: Column, created_at: Column) -> Column:
     def present_but_no_object(key: str) -> Column:
-        return record[key].isNull() & member(event, key).isNotNull()
+        return record[key].isNull() & json_at(f".{key}").isNotNull()
 
     return (
         F.when(record.isNull(), "not_object")
         .when(present_but_no_object("repo"), "bad_repo")
-        .when(F.schema_of_variant(member(event, "repo.name")) != "STRING", "bad_repo_name")
+        .when(record["repo"]["name"].isNotNull() & event["name"].isNull(), "bad_repo_name")
         .when(present_but_no_object("actor"), "bad_actor")
         .when(present_but_no_object("payload"), "bad_payload")
-        .when(record["created_at"].isNotNull() & created_at.isNull(), BAD_TIME)
+        .when(record["created_at"].isNotNull() & event["time"].isNull(), BAD_TIME)
     )
 
 
+def judge_page_events() -> Column:
+    """Page content: each element's fields, its `reject_reason` and, if it has one, `event_json`.
+
+    The bulk of a payload is left behind here, before anything is shuffled.
+    """
+
+    def judge(event: Column, position: Column) -> Column:
+        reason = _reject_reason(event, partial(page_element, position))
+        return F.struct(
+            *_fields(event["record"], event["name"], event["time"]),
+            reason.alias("reject_reason"),
+            F.when(reason.isNotNull(), F.to_json(page_element(position))).alias("event_json"),
+        )
+
+    return F.transform(F.transform(document_value(as_type=f"array<{_RECORD}>"), _convert), judge)
+
+
 def judge_raw_events(raw: DataFrame) -> DataFrame:
-    """Add `record`, `created_at` and `reject_reason` to rows that hold an `event_json` text."""
-    # Unpacking through a generator keeps later filters from being pushed into a second parse.
-    judged = F.inline(judge_elements(F.array("event")))
-    return with_json(raw, "event", F.col("event_json")).select(*raw.columns, judged)
+    """Add the event's fields and `reject_reason` to rows that hold an `event_json` text."""
+    event = F.col("event")
+    judged = F.struct(
+        *_fields(event["record"], event["name"], event["time"]),
+        _reject_reason(event, document_value).alias("reject_reason"),
+    )
+    return (
+        with_document(raw, F.col("event_json"))
+        .withColumn("event", document_value(as_type=_RECORD))
+        .withColumn("event", _convert(event))
+        # Unpacking through a generator keeps later filters from being pushed into a second parse.
+        .select(*raw.columns, F.inline(F.array(judged)))
+    )
 
 
 def judge_times(rows: DataFrame) -> DataFrame:
@@ -78,8 +110,10 @@ def judge_times(rows: DataFrame) -> DataFrame:
 
 
 def judge_nested_events(nested: DataFrame) -> DataFrame:
-    """Add `record`, `created_at` and `reject_reason` to typed nested events."""
-    return judge_times(nested.withColumn("record", F.struct(*EVENT_RECORD.fieldNames())))
+    """The fields and `reject_reason` of typed nested events, each beside the row `received`."""
+    judged = judge_times(nested.withColumn("received", F.struct(*nested.columns)))
+    fields = _fields(F.col("received"), F.col("repo.name"), F.col("created_at"))
+    return judged.select(*FETCH_KEY, "source_repo", *fields, "reject_reason", "received")
 
 
 def valid(judged: DataFrame) -> DataFrame:
@@ -99,18 +133,9 @@ def stamp_ingest_time(rows: DataFrame, clock: datetime | None = None) -> DataFra
 
 def flatten_events(judged: DataFrame, keep: list[str], clock: datetime | None = None) -> DataFrame:
     """The columns in `keep` and the ten event columns, for each valid row of `judged`."""
-    repo = resolve_repo(F.col("record.repo.name"), F.col("source_repo"))
-    flat = valid(judged).select(
-        *keep,
-        "record.id",
-        "record.type",
-        repo.alias("repo"),
-        F.col("record.actor.login").alias("actor"),
-        repo_owner(repo).alias("org"),
-        "created_at",
-        "record.payload.*",
-    )
-    return stamp_ingest_time(flat, clock)
+    repo = resolve_repo(F.col("repo"), F.col("source_repo"))
+    flat = valid(judged).withColumns({"repo": repo, "org": repo_owner(repo)})
+    return stamp_ingest_time(flat, clock).select(*keep, *EVENT_COLUMNS)
 
 
 def validate_events(raw: DataFrame) -> DataFrame:

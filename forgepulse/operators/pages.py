@@ -5,12 +5,17 @@ limit makes it start over, so only the last attempt of a fetch counts, and an at
 ran into the limit yields nothing.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.variants import json_kind, member, string_or_integer_value, with_json
+from forgepulse.functions.variants import (
+    ANY_OBJECT,
+    document_value,
+    json_kind,
+    string_or_integer_value,
+    string_value,
+    with_document,
+)
 from forgepulse.schemas import FETCH_KEY
 
 MAX_PAGES = 5
@@ -18,53 +23,61 @@ MAX_PAGES = 5
 HTTP_OK = 200
 HTTP_RATE_LIMITED = 403
 
-# Turns a page's array of JSON elements into what a job needs of them.
-PageContent = Callable[[Column], Column]
+_ONLY_IDS = "array<struct<id: variant>>"
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Add each response's decoded `elements` and its `verdict`. Works on streams too.
+    """Add each response's parsed `document`, `event_count` and `verdict`. Works on streams too.
 
     The verdict is `events` for a page that has some. Otherwise it is `network_error`,
     `rate_limited`, `http_error`, `bad_body`, or `complete` for the empty page that ends a feed.
     """
-    status, elements = F.col("status"), F.col("elements")
-    body = F.when(status == HTTP_OK, F.col("body"))
+    status, count = F.col("status"), F.col("event_count")
     verdict = (
         F.when(status.isNull(), "network_error")
         .when(status == HTTP_RATE_LIMITED, "rate_limited")
         .when(status != HTTP_OK, "http_error")
-        .when(elements.isNull(), "bad_body")
-        .when(F.array_size(elements) == 0, "complete")
+        .when(count.isNull(), "bad_body")
+        .when(count == 0, "complete")
         .otherwise("events")
     )
-    return with_json(pages, "elements", body, "array<variant>").withColumn("verdict", verdict)
+    return (
+        with_document(pages, F.when(status == HTTP_OK, F.col("body")))
+        .withColumn("event_count", F.array_size(document_value(as_type=f"array<{ANY_OBJECT}>")))
+        .withColumn("verdict", verdict)
+    )
+
+
+def page_element(position: Column, path: str = "") -> Column:
+    """The JSON value at `path` in one element of a page's document."""
+    return document_value(F.concat(F.lit("["), position.cast("string"), F.lit(f"]{path}")))
+
+
+def page_ids() -> Column:
+    """Page content: the `id` of each element that has a JSON string there."""
+    ids = F.transform(document_value(as_type=_ONLY_IDS), lambda event: string_value(event["id"]))
+    return F.array_compact(ids)
 
 
 def assemble_fetches(
-    pages: DataFrame, max_pages: int = MAX_PAGES, content: PageContent | None = None
+    pages: DataFrame, max_pages: int = MAX_PAGES, content: Column | None = None
 ) -> DataFrame:
     """One row per fetch, also for those that accept nothing.
 
     Columns are the fetch's key, `source_repo`, `first_fetched_at`, its last `attempt`, how that
     attempt ended (`ending`), its accepted `pages` and the `count` of their elements. Each page
-    has its `page` number, `source_repo`, `event_count` and, if asked for, `content`.
+    has its `page` number, `source_repo`, `event_count` and the value of `content`, which is an
+    optional expression over its `body` and `document`.
 
     Bodies are decoded once, where they are read, and only `content` is shuffled. A fetch is
     aggregated into one slot per page number, so its size is bounded however often it restarted.
     """
     if max_pages < 1:
         raise ValueError(f"max_pages must be at least 1, not {max_pages}")
-    number, elements = F.col("page"), F.col("elements")
+    number = F.col("page")
     within_cap = pages.withColumn("body", F.when(number.between(1, max_pages), F.col("body")))
-    response = F.struct(
-        "page",
-        "attempt",
-        "source_repo",
-        "verdict",
-        F.array_size(elements).alias("event_count"),
-        *([content(elements).alias("content")] if content else []),
-    )
+    carried = [] if content is None else [content.alias("content")]
+    response = F.struct("page", "attempt", "source_repo", "verdict", "event_count", *carried)
     slots = [
         F.max_by("response", F.when(number == slot, F.col("attempt")))
         for slot in range(1, max_pages + 1)
@@ -105,31 +118,42 @@ def _cut_at_first_bad_page(fetches: DataFrame, max_pages: int) -> DataFrame:
 
 
 def accept_pages(
-    pages: DataFrame, max_pages: int = MAX_PAGES, content: PageContent | None = None
+    pages: DataFrame, max_pages: int = MAX_PAGES, content: Column | None = None
 ) -> DataFrame:
     """One row per page that counts, with its `event_count` and, if asked for, its `content`."""
-    accepted = assemble_fetches(pages, max_pages, content).select(*FETCH_KEY, F.inline("pages"))
-    columns = [*FETCH_KEY, "source_repo", "attempt", "page", "event_count"]
-    return accepted.select(*columns, *(["content"] if content else []))
+    fetches = assemble_fetches(pages, max_pages, content)
+    columns = ["source_repo", "attempt", "page", "event_count"]
+    carried = [] if content is None else ["content"]
+    return fetches.select(*FETCH_KEY, F.inline("pages")).select(*FETCH_KEY, *columns, *carried)
 
 
-def explode_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """One row per element of an accepted page, valid event or not, with where it came from."""
+def unnest_content(fetches: DataFrame) -> DataFrame:
+    """One row per element of the accepted pages' `content`: its origin, `pos` and its fields."""
     origin = [*FETCH_KEY, "source_repo", "page"]
-    element = F.col("element")
     return (
-        accept_pages(pages, max_pages, content=lambda elements: elements)
+        fetches.select(*FETCH_KEY, F.inline("pages"))
         .select(*origin, F.posexplode("content").alias("pos", "element"))
-        .select(
-            *origin,
-            "pos",
-            json_kind(element).alias("kind"),
-            string_or_integer_value(member(element, "id")).alias("id"),
-            F.to_json(element).alias("event_json"),
-        )
+        .select(*origin, "pos", "element.*")
     )
 
 
+def explode_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """One row per element of an accepted page, valid event or not, with where it came from."""
+
+    def describe(element: Column, position: Column) -> Column:
+        is_object, other = element["head"].isNotNull(), page_element(position)
+        return F.struct(
+            F.when(is_object, "object").otherwise(json_kind(other)).alias("kind"),
+            string_or_integer_value(element["head"]["id"]).alias("id"),
+            F.when(is_object, element["text"]).otherwise(F.to_json(other)).alias("event_json"),
+        )
+
+    # Cutting the body into texts is far cheaper than printing variants, but it unquotes strings.
+    texts = F.from_json("body", "array<string>").alias("text")
+    elements = F.arrays_zip(document_value(as_type=_ONLY_IDS).alias("head"), texts)
+    return unnest_content(assemble_fetches(pages, max_pages, F.transform(elements, describe)))
+
+
 def source_counts(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The number of accepted elements of every fetch, zero included."""
     return assemble_fetches(pages, max_pages).select(*FETCH_KEY, "source_repo", "count")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.operators.skew import lookup
+from forgepulse.operators.skew import before_fan_out, lookup
 
 TILE_SIZE = 512
 
@@ -29,8 +29,6 @@ def match_within_groups(
     left = tiled.select(*keys, member.alias("a"), own_tile.alias("_i"), every_tile.alias("_j"))
     right = tiled.select(*keys, member.alias("b"), every_tile.alias("_i"), own_tile.alias("_j"))
 
-    # A fixed number of partitions, since small input here says little about the size of the output.
     meeting = [*keys, "_i", "_j"]
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (side.repartition(partitions, *meeting) for side in (left, right))
-    return left.join(right, meeting).where(matches).select(*keys, "a", "b")
+    met = before_fan_out(left, meeting).join(before_fan_out(right, meeting), meeting)
+    return met.where(matches).select(*keys, "a", "b")

@@ -1,10 +1,11 @@
 """Checks on the data itself: column profiles, schema drift, and whether two tables agree."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from forgepulse.functions.variants import json_kind, string_value, with_json
-from forgepulse.schemas import EVENT_COLUMNS, EVENTS, TEXT, TIME
+from forgepulse.functions.variants import document_value, json_kind, string_value, with_document
+from forgepulse.schemas import EVENT_COLUMNS, EVENTS, TEXT
 
 
 def profile_events(events: DataFrame) -> DataFrame:
@@ -12,16 +13,7 @@ def profile_events(events: DataFrame) -> DataFrame:
 
     Values are counted first, so every measure is taken once per distinct value and in one scan.
     """
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(column.name).alias("column_name"),
-                F.col(column.name).alias("text") if column.dataType == TEXT else _null("text", TEXT),
-                F.col(column.name).alias("time") if column.dataType == TIME else _null("time", TIME),
-            )
-            for column in EVENTS
-        ]
-    )
+    cells = F.array(*[_cell(column) for column in EVENTS])
     # One row of weight 0 gives every column its line even if the table is empty.
     placeholder = events.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("weight"))
     weighted = events.withColumn("weight", F.lit(1)).unionByName(placeholder, True)
@@ -36,7 +28,7 @@ def profile_events(events: DataFrame) -> DataFrame:
     is_text = F.col("column_name").isin([c.name for c in EVENTS if c.dataType == TEXT])
     blank = F.trim(text) == ""
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     return values.groupBy("column_name").agg(
@@ -49,8 +41,11 @@ def profile_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _null(name, kind):
-    return F.lit(None).cast(kind).alias(name)
+def _cell(column: StructField) -> Column:
+    """A value with its column's name, in the field for its type."""
+    value, nothing = F.col(column.name), F.lit(None)
+    text, time = (value, nothing) if column.dataType == TEXT else (nothing, value)
+    return F.struct(F.lit(column.name).alias("column_name"), text.alias("text"), time.alias("time"))
 
 
 def payload_key_profile(raw: DataFrame) -> DataFrame:
@@ -59,7 +54,8 @@ def payload_key_profile(raw: DataFrame) -> DataFrame:
     A key or kind that first appears late, or stops appearing, shows that the feed has changed.
     """
     shape = "struct<type: variant, payload: map<string, variant>>"
-    entries = with_json(raw, "event", F.col("event_json"), shape).select(
+    events = with_document(raw, F.col("event_json"))
+    entries = events.withColumn("event", document_value(as_type=shape)).select(
         "fetched_at",
         string_value(F.col("event.type")).alias("type"),
         # A plain `explode` would get a filter for empty maps, which parses the text once more.

@@ -16,6 +16,14 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
+def before_fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle `rows` by `keys` into all shuffle partitions, because each row will become many.
+
+    Adaptive execution would see only that they are few, and leave the work to a handful of tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `facts`, which hold each key once. Null keys match each other.
 

@@ -12,16 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.operators.quality import differing_rows
-from forgepulse.schemas import EVENT_COLUMNS, EVENTS
+from forgepulse.schemas import EVENT_COLUMNS
 from forgepulse.sources.days import day_label, day_of, event_day, folders_touched_by, write_by_day
+from forgepulse.sources.exports import open_export, scan_events
 from forgepulse.sources.tables import Table, TableState
 
 
-def open_export(spark: SparkSession, location: str) -> Table:
-    """The export at `location`, which need not exist yet."""
-    return Table(spark, location, EVENTS)
-
-
 def export_snapshot(events: DataFrame, export: Table) -> None:
     """Replace the export with `events`, so that no row of the previous one is left in it."""
     export.replace(events, source=None)
@@ -31,13 +27,14 @@ def refresh_export(source: Table, location: str, by_day: bool = False) -> list[s
     """Make the export hold the whole of `source`, and return the folders written for that.
 
     If the table has only been appended to since the last refresh, only the new batches are
-    copied; otherwise the export is written anew. With `by_day` it has one folder per event day,
-    and the days that got rows are rewritten. A refresh without new rows does nothing.
+    copied; otherwise the export is written anew. Once refreshed `by_day` it has one folder per
+    event day, and the days that got rows are rewritten. A refresh without new rows does nothing.
     """
     export = open_export(source.spark, location)
     if export.root.location == source.root.location:
         raise ValueError("the export needs a location apart from the table's")
     now, exported = source.state(), export.state()
+    by_day = by_day or any(map(day_of, exported.folders))
     origin = {"table": source.root.location, "edits": now.edits, "by_day": by_day}
 
     continues = exported.notes.get("source") == origin
@@ -79,18 +76,6 @@ def refresh_report(location: str, new_rows: DataFrame, written: Sequence[str]) -
     )
 
 
-def scan_events(spark: SparkSession, location: str) -> DataFrame:
-    """Scan an export, or any plain Parquet file or folder of events, with the declared schema.
-
-    The files are fixed by this call, so all uses of the result see the same state.
-    """
-    export = open_export(spark, location)
-    state = export.state()
-    if state == TableState() and not export.root.exists("data"):
-        return spark.read.schema(EVENTS).parquet(location).select(*EVENT_COLUMNS)
-    return export.read(state.folders)
-
-
 def query_snapshot(
     spark: SparkSession, location: str, sql: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:

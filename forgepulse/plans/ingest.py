@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.operators.budget import RUN_BUDGET, settle_runs
-from forgepulse.operators.normalize import flatten_events, judge_elements, rejected
-from forgepulse.operators.pages import MAX_PAGES, assemble_fetches
+from forgepulse.operators.normalize import flatten_events, judge_page_events, rejected
+from forgepulse.operators.pages import MAX_PAGES, assemble_fetches, unnest_content
 from forgepulse.plans.export import refresh_export
 from forgepulse.plans.store import EventStore
 from forgepulse.schemas import FETCH_KEY, PLACE_KEY
@@ -97,9 +97,9 @@ def ingest_pages(
 
         stored = fetches.join(report.where(F.col("outcome") == "stored"), FETCH_KEY, "left_semi")
         if rules.on_invalid == "quarantine":
-            invalid = rejected(_elements(stored.where(F.col("invalid") > 0)))
-            store.rejected_events.write(invalid.withColumn("event_json", invalid.rejected_json), tag)
-        store.events.append(flatten_events(_elements(stored), PLACE_KEY, clock), tag)
+            invalid = rejected(unnest_content(stored.where(F.col("invalid") > 0)))
+            store.rejected_events.write(invalid, tag)
+        store.events.append(flatten_events(unnest_content(stored), PLACE_KEY, clock), tag)
 
     log.info("Stored delivery %s in %s", tag, store.events.root.location)
     return store.run_log.read([store.run_log.find(tag)])
@@ -120,7 +120,7 @@ def _judge_fetches(pages: DataFrame, rules: IngestRules) -> DataFrame:
     """Fetches with their judged events, how many of those are `invalid`, and the first reason."""
     reasons = F.flatten(F.transform("pages", lambda page: page["content"]["reject_reason"]))
     return (
-        assemble_fetches(pages, rules.max_pages, content=judge_elements)
+        assemble_fetches(pages, rules.max_pages, content=judge_page_events())
         .withColumn("reasons", F.array_compact(reasons))
         .select(
             *FETCH_KEY,
@@ -146,12 +146,3 @@ def _raise_on_failure(report: DataFrame) -> None:
             f"run {failed.run_id} fetched an invalid event from {failed.source_repo}: "
             f"{failed.reject_reason}"
         )
-
-
-def _elements(fetches: DataFrame) -> DataFrame:
-    origin = [*FETCH_KEY, "source_repo", "page"]
-    return (
-        fetches.select(*FETCH_KEY, F.inline("pages"))
-        .select(*origin, F.posexplode("content").alias("pos", "element"))
-        .select(*origin, "pos", "element.*")
-    )

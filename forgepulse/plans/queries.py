@@ -10,14 +10,8 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators import copies, normalize
 from forgepulse.plans import dashboard, export, ingest, merges, store, upkeep
-from forgepulse.schemas import (
-    EVENT_COLUMNS,
-    FETCH_KEY,
-    NESTED_EVENTS,
-    PLACE_KEY,
-    TEXT,
-    schema,
-)
+from forgepulse.schemas import EVENT_COLUMNS, FETCH_KEY, NESTED_EVENTS, PLACE_KEY, TEXT, schema
+from forgepulse.sources import exports
 from forgepulse.sources.datasets import (
     DATASET_CLOCK,
     read_events,
@@ -53,7 +47,7 @@ def ingest_feed(
     _store_with_history(spark, data_dir, output)
     landing = table_path(data_dir, "feed_pages")
     ingest.ingest_feed(spark, landing, output, f"{output}/export", clock=clock)
-    return export.scan_events(spark, f"{output}/export")
+    return exports.scan_events(spark, f"{output}/export")
 
 
 def ingest_run_report(
@@ -104,8 +98,7 @@ def normalize_nested_events(
     location = f"{output or scratch_path(spark, 'normalize')}/rejected_nested_events"
     quarantine = Table(spark, location, schema(NESTED_EVENTS, reject_reason=TEXT))
     judged = normalize.judge_nested_events(read_table(spark, data_dir, "nested_events"))
-    as_received = normalize.rejected(judged).withColumn("created_at", F.col("created_at_text"))
-    quarantine.append_missing(as_received)
+    quarantine.append_missing(normalize.rejected(judged).select("received.*", "reject_reason"))
     return normalize.flatten_events(judged, ["run_id"], clock)
 
 
@@ -121,12 +114,12 @@ def append_and_export(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or scratch_path(spark, "append")
     tables = _store_with_history(spark, data_dir, output)
     store.append_and_export(read_table(spark, data_dir, "flat_batches"), tables, f"{output}/export")
-    return export.scan_events(spark, f"{output}/export")
+    return exports.scan_events(spark, f"{output}/export")
 
 
 def scan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the dataset's events the way the dashboard reads an export."""
-    return export.scan_events(spark, table_path(data_dir, "repo_events"))
+    return exports.scan_events(spark, table_path(data_dir, "repo_events"))
 
 
 def query_snapshot(spark: SparkSession, data_dir: str, sql: str = ACTIONS_BY_TYPE) -> DataFrame:

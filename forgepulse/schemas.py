@@ -72,8 +72,9 @@ PAGE_KEY = [*FETCH_KEY, "attempt", "page"]
 
 RAW_EVENTS = schema(FETCH, source_repo=TEXT, page=INT, pos=INT, fetched_at=TIME, event_json=TEXT)
 
-# The parts of a feed event that are kept.
-EVENT_RECORD = schema(
+NESTED_EVENTS = schema(
+    FETCH,
+    source_repo=TEXT,
     id=TEXT,
     type=TEXT,
     created_at=TEXT,
@@ -82,8 +83,6 @@ EVENT_RECORD = schema(
     payload=schema(action=TEXT, ref=TEXT, ref_type=TEXT),
 )
 
-NESTED_EVENTS = schema(FETCH, schema(source_repo=TEXT), EVENT_RECORD)
-
 FLAT_BATCHES = schema(FETCH, _event_schema(created_at=TEXT))
 
 SOURCE_LISTS = schema(list_id=LONG, source_ord=INT, source_repo=TEXT)

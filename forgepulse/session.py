@@ -51,7 +51,10 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lost partitions are recomputed."""
-    rows.persist()
+    # Without this, a small result would be cached, and then written, in hundreds of pieces.
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with scoped_settings(rows.sparkSession, adaptive):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse import schemas
 from forgepulse.operators.skew import spread
 from forgepulse.session import configure
+from forgepulse.sources.exports import scan_events
 from forgepulse.sources.landing import read_landed_pages
 
 # The time at which a dataset is taken to end, unless a query is given another clock.
@@ -34,8 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan a dataset's stored event history."""
-    return read_table(spark, data_dir, "repo_events")
+    """Scan a dataset's event history, which may be plain Parquet or an export."""
+    return scan_events(configure(spark), table_path(data_dir, "repo_events"))
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The layout of an event table in one folder per event day."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,8 @@ def day_label(day: Column) -> Column:
 
 def day_of(folder: str) -> str | None:
     """The label of a day's folder, or None for a folder that may hold any days."""
-    name = folder.rpartition("/")[2]
-    return name.removeprefix("day=") if folder.startswith("data/") and "=" in name else None
+    match = re.fullmatch(r"data/\w+/day=(.+)", folder)
+    return match and match[1]
 
 
 def folders_touched_by(rows: DataFrame, folders: Sequence[str]) -> list[str]:

@@ -10,8 +10,9 @@ class Folder:
     """A location given as a path or a Hadoop URI. Names passed to methods are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_type = self._jvm.org.apache.hadoop.fs.Path
+        apache = spark.sparkContext._jvm.org.apache
+        self._hadoop, self._commons = apache.hadoop.fs, apache.commons
+        self._path_type = self._hadoop.Path
         root = self._path_type(str(location))
         self._files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._own: set[str] = set()
@@ -25,11 +26,18 @@ class Folder:
         """Whether there is a file or folder at `name`."""
         return self._files.exists(self._path(name))
 
+    def is_folder(self) -> bool:
+        """Whether the location exists and is not a single file."""
+        return self.exists() and self._files.getFileStatus(self._path("")).isDirectory()
+
     def children(self, name: str = "") -> list[str]:
         """Sorted names inside a folder, without hidden ones; none if the folder is absent."""
         if not self.exists(name):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(name)))
+        # One call fetches all paths as `{a,b}`; a call for each would cost more than the listing.
+        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path(name)))
+        listing = self._commons.lang3.ArrayUtils.toString(paths)
+        names = (entry[:-1] for entry in listing.split(f"{self._path(name).toString()}/")[1:])
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
     def size(self, name: str = "") -> int:
@@ -52,7 +60,7 @@ class Folder:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(name))
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self._commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 

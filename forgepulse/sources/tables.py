@@ -21,8 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forgepulse.session import scoped_settings
 from forgepulse.sources.folders import Folder
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Batch(NamedTuple):
     """One append: its place in the table's history, the writer's name for it, and its folder."""
@@ -54,6 +57,11 @@ class Table:
         self.schema = schema
         self.root = Folder(spark, location)
 
+    def exists(self) -> bool:
+        """Whether anything was ever written to the table."""
+        parts = ("data", "batches", "_versions")
+        return self.root.is_folder() and any(map(self.root.exists, parts))
+
     def state(self) -> TableState:
         """The newest rewrite together with the batches appended since."""
         base = TableState()
@@ -83,7 +91,10 @@ class Table:
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(self.root.uri, folders))
+        # Spark lists many folders in a job, by default with one task for each of them.
+        tasks = self.spark.sparkContext.defaultParallelism
+        with scoped_settings(self.spark, {_LISTING_TASKS: tasks}):
+            return self.spark.read.schema(self.schema).parquet(*map(self.root.uri, folders))
 
     def follow(self) -> DataFrame:
         """Stream the appended rows. Unfinished writes and rewrites never show in the stream."""

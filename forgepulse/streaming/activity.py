@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from forgepulse.functions.times import SECOND, epoch_seconds, slot_start, time_literal, utc_clock
+from forgepulse.functions.times import (
+    SECOND,
+    SECONDS_BEFORE_EPOCH,
+    epoch_seconds,
+    slot_start,
+    time_literal,
+    utc_clock,
+)
 from forgepulse.operators.charts import LOOKBACK, drop_null_keys, minute_counts
 from forgepulse.operators.pages import classify_pages
 from forgepulse.schemas import LONG, TEXT, TIME, schema
@@ -50,15 +57,17 @@ class BoundedLiveMinutes(LiveMinutes):
         self.lateness = lateness
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # A watermark needs a zoned timestamp. Going by epoch seconds keeps the session's zone out.
-        instant = F.timestamp_seconds(epoch_seconds(F.col("created_at")))
+        # A watermark needs a zoned timestamp, and going by seconds keeps the session's zone out.
+        # They count from year 1, since Spark takes everything before second 0 to be late already.
+        instant = F.timestamp_seconds(epoch_seconds(F.col("created_at")) + SECONDS_BEFORE_EPOCH)
         counts = (
             stream.where(F.col("created_at") <= F.col("inserted_at"))
             .select(instant.alias("created_at"))
             .withWatermark("created_at", f"{self.lateness // SECOND} seconds")
             .transform(minute_counts)
         )
-        return counts.withColumn("minute", slot_start(F.unix_seconds("minute"), SECOND))
+        seconds = F.unix_seconds("minute") - SECONDS_BEFORE_EPOCH
+        return counts.withColumn("minute", slot_start(seconds, SECOND))
 
 
 class BusyRepos(UpsertJob):

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.sources.datasets import DATASET_CLOCK, read_events, read_pages
+from forgepulse.sources.landing import stream_landed_files
 from forgepulse.sources.scratch import scratch_path
 from forgepulse.streaming.activity import (
     LATENESS,
@@ -18,18 +19,22 @@ from forgepulse.streaming.activity import (
     LiveMinutes,
 )
 from forgepulse.streaming.dashboard import LiveDashboard
+from forgepulse.streaming.job import stream_events
 from forgepulse.streaming.replay import Replay
 from forgepulse.streaming.state import FirstCopies, RefState
 
 
-def _stored_order(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(read_events(spark, data_dir), "inserted_at")
+def _as_stored(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
+    """All events in the order of their storing. Only the `columns` that a job reads are copied."""
+    events = read_events(spark, data_dir)
+    return Replay(events.select(*columns, "inserted_at") if columns else events, "inserted_at")
 
 
 def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time panels of the dashboard."""
     job = LiveDashboard(spark, scratch_path(spark, "dashboard"))
-    return _stored_order(spark, data_dir).through(job)
+    columns = ["type", "ref_type", "org", "repo", "created_at"]
+    return _as_stored(spark, data_dir, *columns).through(job, stream_events)
 
 
 def live_events_per_minute(
@@ -37,7 +42,7 @@ def live_events_per_minute(
 ) -> DataFrame:
     """The activity chart, in which late events count too."""
     job = LiveMinutes(spark, scratch_path(spark, "minutes"))
-    _stored_order(spark, data_dir).through(job)
+    _as_stored(spark, data_dir, "created_at").through(job, stream_events)
     return job.recent(clock)
 
 
@@ -46,28 +51,29 @@ def live_minutes_with_lateness(
 ) -> DataFrame:
     """Rows per minute over all time, giving up on those that come more than `lateness` late."""
     job = BoundedLiveMinutes(spark, scratch_path(spark, "minutes"), lateness)
-    return _stored_order(spark, data_dir).through(job)
+    return _as_stored(spark, data_dir, "created_at").through(job, stream_events)
 
 
 def live_busy_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which a repository was busy."""
     job = BusyRepos(spark, scratch_path(spark, "busy-repos"))
-    return _stored_order(spark, data_dir).through(job)
+    return _as_stored(spark, data_dir, "repo", "type", "created_at").through(job, stream_events)
 
 
 def live_ref_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every branch and tag, and whether it exists now."""
     job = RefState(spark, scratch_path(spark, "refs"))
-    return _stored_order(spark, data_dir).through(job)
+    columns = ["repo", "ref_type", "ref", "type", "actor", "created_at"]
+    return _as_stored(spark, data_dir, *columns).through(job, stream_events)
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event once, as it first arrived."""
     job = FirstCopies(spark, scratch_path(spark, "first-copies"))
-    return _stored_order(spark, data_dir).through(job)
+    return _as_stored(spark, data_dir).through(job, stream_events)
 
 
 def live_feed_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poller's responses and errors per hour."""
     job = FeedErrors(spark, scratch_path(spark, "feed-errors"))
-    return Replay(read_pages(spark, data_dir), "run_id").through(job)
+    return Replay(read_pages(spark, data_dir), "run_id").through(job, stream_landed_files)

@@ -1,8 +1,8 @@
 """Replay stored rows through a live job, to build its state from history or to rehearse it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.session import scoped_settings
@@ -23,7 +23,6 @@ class Replay:
 
     def __init__(self, rows: DataFrame, order: str, arrivals: int = ARRIVALS):
         self.spark = rows.sparkSession
-        self.schema = rows.schema
         self.folder = Folder(self.spark, scratch_path(self.spark, "replay"))
         self.inbox = self.folder.make("inbox")
 
@@ -33,11 +32,6 @@ class Replay:
         numbered = rows.withColumn("_bounds", bounds).withColumn("arrival", F.zeroifnull(arrival))
         numbered.drop("_bounds").write.parquet(self.folder.uri("waiting"), partitionBy="arrival")
 
-    def stream(self) -> DataFrame:
-        """The files of the inbox as a stream."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.inbox)
-
     def arrive(self) -> Iterator[str]:
         """Move the arrivals into the inbox, one per step, and yield where each now lies."""
         for name in sorted(self.folder.children("waiting"), key=lambda name: (len(name), name)):
@@ -50,9 +44,9 @@ class Replay:
         partitions = max(needed, self.spark.sparkContext.defaultParallelism)
         return {"spark.sql.shuffle.partitions": partitions}
 
-    def through(self, job: LiveJob) -> DataFrame:
-        """Restart `job` from its saved progress after each arrival, and return its result."""
+    def through(self, job: LiveJob, source: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        """Restart `job` on the inbox's stream after each arrival, and return its result."""
         with scoped_settings(self.spark, self.state_settings()):
             for _ in self.arrive():
-                job.catch_up(self.stream())
+                job.catch_up(source(self.spark, self.inbox))
         return job.read()

@@ -7,7 +7,6 @@ from pyspark.sql.types import BooleanType
 from forgepulse.functions.ordering import newest_first, nulls_last
 from forgepulse.operators.charts import drop_null_keys
 from forgepulse.schemas import EVENT_COLUMNS, EVENTS, TEXT, TIME, schema
-from forgepulse.session import cached
 from forgepulse.sources.tables import Table
 from forgepulse.streaming.job import LARGE_STATE, LiveJob, UpsertJob
 
@@ -43,11 +42,13 @@ class FirstCopies(LiveJob):
         return first.union(events.where(F.col("id").isNull()))
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            # A repeated batch appends nothing, but it has to run for its ids to be remembered.
-            batch.count()
-            self.events.append(batch.where(F.col("id").isNotNull()), tag)
-            self.without_id.append(batch.where(F.col("id").isNull()), tag)
+        # One pass fills both tables. It runs for a repeated batch too, which restores the state.
+        flagged = batch.withColumn("has_id", F.col("id").isNotNull())
+        written = self.events.root.uri(self.events.write(flagged, partition_by=["has_id"]))
+        for table, part in ((self.events, "has_id=true"), (self.without_id, "has_id=false")):
+            if table.root.exists(f"{written}/{part}"):
+                table.commit(f"{written}/{part}", tag)
+        self.events.discard_own_unused()
 
     def read(self) -> DataFrame:
         return self.events.read()
