@@ -112,10 +112,11 @@ def _partners_through_hubs(repos: DataFrame, k: int) -> DataFrame:
     )
     overlaps = _mask_overlaps(repos.select("hubs").distinct())
     offers = lookup(overlaps, smallest, ["b"]).select("a", "shared", F.inline("members"))
+    offer = F.struct("shared", F.struct("repo", "size").alias("b"))
     offers = (
         top_k_per_group(offers, ["a", "shared"], smallest_first, k + 1)
         .groupBy(F.col("a").alias("hubs"))
-        .agg(F.collect_list(F.struct("shared", F.struct("repo", "size").alias("b"))).alias("offers"))
+        .agg(F.collect_list(offer).alias("offers"))
     )
     return (
         lookup(repos, offers, ["hubs"])
@@ -138,7 +139,8 @@ def _mask_overlaps(masks: DataFrame) -> DataFrame:
     )
     common = F.col("a.hubs").bitwiseAND(F.col("b.hubs"))
     meet_here = (common.bitwiseAND(bit - 1) == 0) & (common != bit)
-    pairs = match_within_groups(lower_bits, ["bit"], (F.col("a.hubs") < F.col("b.hubs")) & meet_here)
+    in_order = F.col("a.hubs") < F.col("b.hubs")
+    pairs = match_within_groups(lower_bits, ["bit"], in_order & meet_here)
     pairs = pairs.select(F.bit_count(common), "a.hubs", "b.hubs").toDF("shared", "a", "b")
     return _both_ways(pairs).union(masks.select(F.bit_count(mask), mask, mask))
 

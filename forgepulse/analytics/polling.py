@@ -5,9 +5,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.times import HOUR, epoch_seconds, time_literal, time_slot, utc_clock
+from forgepulse.functions.times import (
+    DAY,
+    HOUR,
+    SECOND,
+    epoch_seconds,
+    in_period,
+    seconds_between,
+    time_literal,
+    time_slot,
+    utc_clock,
+)
 from forgepulse.operators.budget import RUN_BUDGET, admit_fetches, source_block
-from forgepulse.operators.charts import LOOKBACK
+from forgepulse.operators.charts import LOOKBACK, drop_null_keys
 from forgepulse.operators.pages import (
     MAX_PAGES,
     accept_pages,
@@ -26,6 +36,8 @@ MIN_LIMIT_WAIT = 60
 DEFAULT_LIMIT_WAIT = 300
 DEFAULT_POLL_WAIT = 60
 
+EVENTS_PER_PAGE = 100
+
 
 def fetch_outcomes(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Per day, how many fetches ended in which way, how many had restarted, and their events."""
@@ -108,22 +120,30 @@ def feed_gaps(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     Many shared ids mean that polling is wasted; none means that events may have been missed.
     A fetch's ids are bounded by the page cap, so they travel as one array.
     """
-    ids = F.array_distinct(F.flatten("pages.content")).alias("id_set")
-    fetches = assemble_fetches(pages, max_pages, content=page_ids())
-    fetches = materialize(fetches.select(*FETCH_KEY, "source_repo", "first_fetched_at", ids), "ids")
+    fetches = materialize(
+        assemble_fetches(pages, max_pages, content=page_ids())
+        .withColumn("id_set", F.array_distinct(F.flatten("pages.content")))
+        .withColumn("ids", F.array_size("id_set").cast("long"))
+        .select(*FETCH_KEY, "source_repo", "first_fetched_at", "ids", "id_set"),
+        "fetch-ids",
+    )
+    fetches = fetches.where(F.col("ids") > 0)
     chained = with_previous(
-        fetches.where(F.array_size("id_set") > 0),
+        fetches.drop("id_set"),
         "previous",
-        F.struct("run_id", "id_set"),
+        F.struct(*FETCH_KEY),
         keys=["source_repo"],
         order=["first_fetched_at", *FETCH_KEY],
         block=time_slot(F.col("first_fetched_at"), HOUR),
     )
-    repeated = F.array_size(F.array_intersect("id_set", "previous.id_set")).cast("long")
-    return chained.select(
+    id_sets = fetches.select(*FETCH_KEY, "id_set")
+    earlier = id_sets.select(F.struct(*FETCH_KEY), "id_set").toDF("previous", "previous_ids")
+    repeated = F.array_size(F.array_intersect("id_set", "previous_ids")).cast("long")
+    compared = chained.join(id_sets, FETCH_KEY).join(earlier, "previous", "left")
+    return compared.select(
         *FETCH_KEY,
         "source_repo",
-        F.array_size("id_set").cast("long").alias("ids"),
+        "ids",
         F.col("previous.run_id").alias("previous_run_id"),
         repeated.alias("repeated_ids"),
         repeated.eqNullSafe(0).alias("possible_gap"),
@@ -139,7 +159,7 @@ def reconcile_feed(pages: DataFrame, events: DataFrame, max_pages: int = MAX_PAG
     )
     stored = events.where(F.col("id").isNotNull()).select("id").distinct()
     counts = (
-        lookup(fetched, stored.withColumn("stored", F.lit(True)), ["id"], "left")
+        fetched.join(stored.withColumn("stored", F.lit(True)), "id", "left")
         .groupBy("source_repo")
         .agg(F.count("*").alias("fetched_ids"), F.count("stored").alias("stored_ids"))
     )
@@ -175,3 +195,51 @@ def repo_freshness(
     )
     listed = source_lists.groupBy("source_repo").agg(F.count_distinct("list_id").alias("lists"))
     return listed.join(stored, "source_repo", "left").withColumn("state", state)
+
+
+def ingest_outages(events: DataFrame, silence: timedelta = 3 * HOUR) -> DataFrame:
+    """The stretches longer than `silence` in which no row was stored, which suggest a dead poller.
+
+    No such stretch fits inside a slot of that length, so only each slot's ends are compared.
+    """
+    slots = (
+        drop_null_keys(events, "inserted_at")
+        .groupBy(time_slot(F.col("inserted_at"), silence).alias("slot"))
+        .agg(F.min("inserted_at").alias("resumed_at"), F.max("inserted_at").alias("last_at"))
+    )
+    block = F.shiftright("slot", 8)
+    walked = with_previous(slots, "stopped_at", F.col("last_at"), [], ["slot"], block)
+    start, end = F.col("stopped_at"), F.col("resumed_at")
+    seconds = seconds_between(start, end).cast("long").alias("seconds")
+    return walked.where(end - start > F.lit(silence)).select(start, end, seconds)
+
+
+def poll_intervals(
+    source_lists: DataFrame,
+    events: DataFrame,
+    clock: datetime | None = None,
+    history: timedelta = 28 * DAY,
+    max_pages: int = MAX_PAGES,
+) -> DataFrame:
+    """How often to poll each listed repository so that the page cap loses none of its events.
+
+    `interval_seconds` is the time in which one fetch fills up at the pace of the repository's
+    busiest hour in `history`. Every repository is polled at least daily.
+    """
+    clock = utc_clock(clock)
+    peaks = (
+        events.where(in_period(F.col("created_at"), clock - history, clock))
+        .groupBy(F.col("repo").alias("source_repo"), time_slot(F.col("created_at"), HOUR))
+        .agg(F.count_distinct("id").alias("events"))
+        .groupBy("source_repo")
+        .agg(F.max("events").alias("peak_hour_events"))
+    )
+    capacity = max_pages * EVENTS_PER_PAGE
+    fills_in = F.floor(F.try_divide(F.lit(capacity * (HOUR // SECOND)), "peak_hour_events"))
+    return (
+        source_lists.select("source_repo")
+        .distinct()
+        .join(peaks, "source_repo", "left")
+        .fillna(0)
+        .withColumn("interval_seconds", F.least(fills_in, F.lit(DAY // SECOND)))
+    )

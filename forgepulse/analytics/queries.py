@@ -56,6 +56,19 @@ def repo_freshness(
     return polling.repo_freshness(lists, read_events(spark, data_dir), clock)
 
 
+def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of more than three hours in which nothing was stored."""
+    return polling.ingest_outages(read_events(spark, data_dir))
+
+
+def poll_intervals(
+    spark: SparkSession, data_dir: str, clock: datetime = DATASET_CLOCK
+) -> DataFrame:
+    """How often each listed repository has to be polled for no event to be missed."""
+    lists = read_table(spark, data_dir, "source_lists")
+    return polling.poll_intervals(lists, read_events(spark, data_dir), clock)
+
+
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity in total and by organization, repository and event type."""
     return activity.activity_rollup(read_events(spark, data_dir))

@@ -78,6 +78,22 @@ LEFT JOIN repo_events ON repo = source_repo
 GROUP BY source_repo, lists
 """
 
+INGEST_OUTAGES = f"""
+SELECT lag(inserted_at) OVER (ORDER BY inserted_at) AS stopped_at, inserted_at AS resumed_at,
+    (epoch_us(resumed_at) - epoch_us(stopped_at)) // 1000000 AS seconds
+FROM {_having("inserted_at")} QUALIFY resumed_at > stopped_at + INTERVAL 3 HOUR
+"""
+
+POLL_INTERVALS = """
+SELECT source_repo, coalesce(max(events), 0) AS peak_hour_events,
+    least(500 * 3600 // nullif(peak_hour_events, 0), 86400) AS interval_seconds
+FROM source_lists LEFT JOIN (
+    SELECT repo, count(DISTINCT id) AS events FROM repo_events
+    WHERE created_at >= TIMESTAMP '2024-01-03' AND created_at < TIMESTAMP '2024-01-31'
+    GROUP BY repo, date_trunc('hour', created_at)) ON repo = source_repo
+GROUP BY source_repo
+"""
+
 ACTIVITY_ROLLUP = """
 SELECT CASE grouping(org, repo, type) WHEN 0 THEN 'type' WHEN 1 THEN 'repo' WHEN 3 THEN 'org'
             ELSE 'all' END AS level,

@@ -87,7 +87,7 @@ def predict_actor_return(
     """
     time = F.col("created_at")
     is_past = time < time_literal(cutoff)
-    days_ago = F.when(is_past, F.floor((time_literal(cutoff) - time).cast("long") / (DAY // SECOND)))
+    days_ago = F.when(is_past, F.extract(F.lit("DAY"), time_literal(cutoff) - time))
     visits = (
         events.where(is_person(F.col("actor")) & (time < time_literal(cutoff + horizon)))
         .groupBy("actor", days_ago.alias("days_ago"))

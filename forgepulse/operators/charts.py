@@ -27,18 +27,19 @@ def largest_first(key: str) -> list[Column]:
     return [F.desc("count"), F.asc_nulls_last(key)]
 
 
-def _bars(events: DataFrame, key: str) -> DataFrame:
-    return events.groupBy(key).count().orderBy(*largest_first(key))
+def value_counts(events: DataFrame, key: str) -> DataFrame:
+    """Rows per non-null value of `key`, in no order."""
+    return drop_null_keys(events, key).groupBy(key).count()
 
 
 def event_type_counts(events: DataFrame) -> DataFrame:
     """Rows per event type, largest first."""
-    return _bars(drop_null_keys(events, "type"), "type")
+    return value_counts(events, "type").orderBy(*largest_first("type"))
 
 
 def ref_type_counts(events: DataFrame) -> DataFrame:
     """Rows per ref type, whatever the event's type, largest first."""
-    return _bars(drop_null_keys(events, "ref_type"), "ref_type")
+    return value_counts(events, "ref_type").orderBy(*largest_first("ref_type"))
 
 
 def ref_type_shares(events: DataFrame) -> DataFrame:
@@ -50,12 +51,12 @@ def ref_type_shares(events: DataFrame) -> DataFrame:
 
 def top_orgs(events: DataFrame, k: int = TOP_K) -> DataFrame:
     """The `k` organizations with the most rows."""
-    return _bars(drop_null_keys(events, "org"), "org").limit(k)
+    return value_counts(events, "org").orderBy(*largest_first("org")).limit(k)
 
 
 def top_repos(events: DataFrame, k: int = TOP_K) -> DataFrame:
     """The `k` repositories with the most rows. Rows without one compete as a group."""
-    return _bars(events, "repo").limit(k)
+    return events.groupBy("repo").count().orderBy(*largest_first("repo")).limit(k)
 
 
 def recent_events(

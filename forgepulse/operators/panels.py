@@ -20,12 +20,13 @@ def dashboard_panels(
     k: int = charts.TOP_K,
 ) -> DataFrame:
     """The panels `types`, `ref_types`, `orgs`, `repos`, `minutes` and `latest`."""
+    recent = charts.recent_events(events, clock, lookback)
     entries = {
-        "types": charts.event_type_counts(events).toDF("label", "count"),
-        "ref_types": charts.ref_type_counts(events).toDF("label", "count"),
+        "types": charts.value_counts(events, "type").toDF("label", "count"),
+        "ref_types": charts.value_counts(events, "ref_type").toDF("label", "count"),
         "orgs": charts.top_orgs(events, k).toDF("label", "count"),
         "repos": charts.top_repos(events, k).toDF("label", "count"),
-        "minutes": charts.events_per_minute(events, clock, lookback).toDF("event_time", "count"),
+        "minutes": charts.minute_counts(recent).toDF("event_time", "count"),
         "latest": charts.latest_event_time(events).toDF("event_time"),
     }
     named = [rows.withColumn("panel", F.lit(panel)) for panel, rows in entries.items()]

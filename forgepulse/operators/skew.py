@@ -60,7 +60,8 @@ def with_sum_before(
     """Add the column `name`: the sum of `value` over the earlier rows of the group, or 0.
 
     `block` cuts a group into stretches and must never decrease along `order`. Each stretch is
-    summed by its own task; only one total per stretch is brought together for the group.
+    summed by its own task; only one total per stretch is brought together for the group. Keys and
+    block must not be null.
     """
     rows = rows.withColumn("_block", block)
     totals = rows.groupBy(*keys, "_block").agg(F.sum(value).alias("_carry"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators.quality import differing_rows
 from forgepulse.schemas import EVENT_COLUMNS
-from forgepulse.sources.days import day_label, day_of, event_day, folders_touched_by, write_by_day
+from forgepulse.sources.days import day_label, day_of, event_day, folders_to_rewrite, write_by_day
 from forgepulse.sources.exports import open_export, scan_events
 from forgepulse.sources.tables import Table, TableState
 
@@ -34,27 +34,28 @@ def refresh_export(source: Table, location: str, by_day: bool = False) -> list[s
     if export.root.location == source.root.location:
         raise ValueError("the export needs a location apart from the table's")
     now, exported = source.state(), export.state()
-    by_day = by_day or any(map(day_of, exported.folders))
-    origin = {"table": source.root.location, "edits": now.edits, "by_day": by_day}
+    origin = {"table": source.root.location, "edits": now.edits}
+    missing = _batches_to_copy(source, now, exported, origin)
+    kept, missing = ([], now.folders) if missing is None else (exported.folders, missing)
+    rows = source.read(missing).select(*EVENT_COLUMNS)
 
-    continues = exported.notes.get("source") == origin
-    missing = _appended_since(source, now, exported) if continues else None
-    if missing == []:
+    by_day = by_day or any(map(day_of, exported.folders))
+    stale = folders_to_rewrite(export, kept, rows) if by_day else []
+    if kept and not missing and not stale:
         return []
-    kept = exported.folders if missing else []
-    rows = source.read(missing or now.folders).select(*EVENT_COLUMNS)
-    if by_day:
-        stale = folders_touched_by(rows, kept)
-        written = write_by_day(export, export.read(stale).union(rows))
-        kept = [folder for folder in kept if folder not in stale]
-    else:
-        written = [export.write(rows)]
-    export.switch(exported, kept + written, source=origin, source_batch=now.last_batch)
+    rows = export.read(stale).union(rows)
+    written = write_by_day(export, rows) if by_day else [export.write(rows)]
+    folders = sorted(set(kept) - set(stale)) + written
+    export.switch(exported, folders, source=origin, source_batch=now.last_batch)
     return written
 
 
-def _appended_since(source: Table, now: TableState, exported: TableState) -> list[str] | None:
-    """The batch folders that the export lacks, or None if some have been cleared away."""
+def _batches_to_copy(
+    source: Table, now: TableState, exported: TableState, origin: dict
+) -> list[str] | None:
+    """The batches appended since the last refresh, or None if copying them would not be enough."""
+    if exported.notes.get("source") != origin:
+        return None
     copied = exported.notes["source_batch"]
     batches = [batch for batch in source.batches(after=copied) if batch.number <= now.last_batch]
     return [batch.folder for batch in batches] if len(batches) == now.last_batch - copied else None

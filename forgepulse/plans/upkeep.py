@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.times import time_literal, utc_clock
 from forgepulse.operators.quality import fingerprint
 from forgepulse.session import scoped_settings
-from forgepulse.sources.days import day_of, event_day, folders_touched_by, write_by_day
+from forgepulse.sources.days import day_of, event_day, folders_to_rewrite, write_by_day
 from forgepulse.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -29,10 +29,9 @@ def compact_events(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) ->
     have been read back and found to hold the same rows, so a stop midway changes nothing.
     """
     state = table.state()
-    loose = [folder for folder in state.folders if day_of(folder) is None]
-    if not loose:
+    old = folders_to_rewrite(table, state.folders)
+    if not old:
         return
-    old = loose + folders_touched_by(table.read(loose), state.folders)
     rows = table.read(old)
     before = fingerprint(rows)
 

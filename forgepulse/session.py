@@ -5,19 +5,29 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark reads these while a plan runs, so they have to stay set on the session.
-SESSION_SETTINGS = {
-    # A JSON object that repeats a key is valid, and its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+# A JSON object that repeats a key is valid, and its last value counts.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# These affect speed alone, so a value that the cluster has set is left as it is.
+PREFERRED_SETTINGS = {
     # Split the partition of a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without sorting, when all partitions of one side measure small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+# Cache a small result in few partitions, and rows that hold a whole fetch in short batches.
+_CACHE_SETTINGS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "512",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library relies on. The session's time zone may be any."""
-    for key, value in SESSION_SETTINGS.items():
-        spark.conf.set(key, value)
+    """Apply the library's settings. Spark reads them while plans run, so they stay set."""
+    for key, value in (PREFERRED_SETTINGS | REQUIRED_SETTINGS).items():
+        if key in REQUIRED_SETTINGS or spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
@@ -51,11 +61,9 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lost partitions are recomputed."""
-    # Without this, a small result would be cached, and then written, in hundreds of pieces.
-    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with scoped_settings(rows.sparkSession, adaptive):
+    with scoped_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()

@@ -28,13 +28,20 @@ def day_of(folder: str) -> str | None:
     return match and match[1]
 
 
-def folders_touched_by(rows: DataFrame, folders: Sequence[str]) -> list[str]:
-    """The day folders among `folders` that some of `rows` belong in."""
-    if not any(map(day_of, folders)):
-        return []
+def folders_to_rewrite(
+    table: Table, folders: Sequence[str], new_rows: DataFrame | None = None
+) -> list[str]:
+    """Those of `folders` that must be written again to leave one folder per day.
+
+    They are the ones that mix days, and the days that their rows or `new_rows` belong to.
+    """
+    mixed = [folder for folder in folders if day_of(folder) is None]
+    if len(mixed) == len(folders):
+        return mixed
+    rows = table.read(mixed) if new_rows is None else table.read(mixed).unionByName(new_rows)
     # One value per calendar day comes back, however many rows there are.
     days = {row[0] for row in rows.select(day_label(event_day())).distinct().collect()}
-    return [folder for folder in folders if day_of(folder) in days]
+    return mixed + [folder for folder in folders if day_of(folder) in days]
 
 
 def write_by_day(table: Table, rows: DataFrame, **options) -> list[str]:

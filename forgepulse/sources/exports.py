@@ -12,11 +12,12 @@ def open_export(spark: SparkSession, location: str) -> Table:
 
 
 def scan_events(spark: SparkSession, location: str) -> DataFrame:
-    """Scan an export, an event table or plain Parquet files of events, with the declared schema.
+    """Scan an export, an event table or plain `*.parquet` files of events with the declared schema.
 
     The files are fixed by this call, so all uses of the result see the same state.
     """
     export = open_export(spark, location)
     if export.exists():
         return export.read()
-    return spark.read.schema(EVENTS).parquet(location).select(*EVENT_COLUMNS)
+    reader = spark.read.schema(EVENTS).option("pathGlobFilter", "*.parquet")
+    return reader.parquet(location).select(*EVENT_COLUMNS)

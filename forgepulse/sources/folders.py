@@ -55,6 +55,9 @@ class Folder:
             raise FileExistsError(f"{self.uri(new_name)} exists; is another job writing here?")
         if not self._files.rename(self._path(name), self._path(new_name)):
             raise OSError(f"could not move {self.uri(name)} to {self.uri(new_name)}")
+        if name in self._own:
+            self._own.remove(name)
+            self._own.add(new_name)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

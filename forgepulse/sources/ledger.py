@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from forgepulse.sources.tables import Table
 
+MAX_LOG_FOLDERS = 32
+
 
 class RunLedger:
     """Keeps `log`, a table with a `run_id` column, in step with the appends to `target`.
@@ -48,7 +50,15 @@ class RunLedger:
         tag = uuid4().hex
         yield tag
         self._finish([tag])
+        self._consolidate_log()
 
     def _finish(self, tags: Sequence[str]) -> None:
         for table in (*self.side_outputs, self.log):
             table.commit_waiting(tags)
+
+    def _consolidate_log(self) -> None:
+        """Keep the log in few folders, since every start reads it."""
+        state = self.log.state()
+        if len(state.folders) > MAX_LOG_FOLDERS:
+            entries = self.log.read(state.folders).orderBy("run_id")
+            self.log.switch(state, [self.log.write(entries)], same_rows=True)

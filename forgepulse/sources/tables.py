@@ -138,7 +138,11 @@ class Table:
         """Add the `rows` that the table lacks, so that reporting them again is harmless."""
         if folders := self.state().folders:
             rows = rows.select(*self.schema.names).exceptAll(self.read(folders))
-        self.append(rows)
+        written = self.write(rows)
+        if self.read([written]).isEmpty():
+            self.root.discard_if_own(written)
+        else:
+            self.commit(written)
 
     def switch(
         self, state: TableState, folders: Sequence[str], same_rows: bool = False, **notes: Any
@@ -162,11 +166,11 @@ class Table:
         self.switch(self.state(), [self.write(rows)], **notes)
 
     def adopt(self, location: str) -> None:
-        """Take existing Parquet files into the table where they lie, without copying them."""
-        state = self.state()
-        uri = Folder(self.spark, location).location
-        if uri not in state.folders:
-            self.switch(state, [*state.folders, uri])
+        """Take in Parquet files, or those of another table, where they lie and without a copy."""
+        other, state = Table(self.spark, location, self.schema), self.state()
+        folders = map(other.root.uri, other.state().folders if other.exists() else [""])
+        if new := [folder for folder in folders if folder not in state.folders]:
+            self.switch(state, state.folders + new)
 
     def unused_folders(self) -> list[str]:
         """Folders that rewrites have superseded or that were never committed."""

@@ -44,11 +44,11 @@ class FirstCopies(LiveJob):
     def store(self, batch: DataFrame, tag: str) -> None:
         # One pass fills both tables. It runs for a repeated batch too, which restores the state.
         flagged = batch.withColumn("has_id", F.col("id").isNotNull())
-        written = self.events.root.uri(self.events.write(flagged, partition_by=["has_id"]))
-        for table, part in ((self.events, "has_id=true"), (self.without_id, "has_id=false")):
-            if table.root.exists(f"{written}/{part}"):
-                table.commit(f"{written}/{part}", tag)
-        self.events.discard_own_unused()
+        written = self.events.write(flagged, partition_by=["has_id"])
+        for part in self.events.root.children(written):
+            table = self.events if part == "has_id=true" else self.without_id
+            table.commit(self.events.root.uri(f"{written}/{part}"), tag)
+        self.events.root.discard_if_own(written)
 
     def read(self) -> DataFrame:
         return self.events.read()

@@ -45,6 +45,12 @@ def test_an_export_replaces_the_last_and_changes_no_value(spark, location, awkwa
     assert audit_snapshot(events, location).isEmpty()
 
 
+def test_plain_parquet_files_are_scanned_without_the_files_beside_them(spark, tmp_path):
+    folder = builders.write_file(tmp_path / "plain", "events", [{"id": "1"}], EVENTS)
+    (tmp_path / "plain" / "notes.txt").write_text("not a table")
+    assert values(scan_events(spark, folder), "id") == ["1"]
+
+
 def test_a_missing_export_is_an_error_rather_than_an_empty_dashboard(spark, location):
     with pytest.raises(AnalysisException):
         scan_events(spark, location)
@@ -69,6 +75,7 @@ def test_a_refresh_copies_only_new_batches_unless_rows_were_changed(spark, table
 
 def test_a_refresh_by_day_rewrites_just_the_days_with_new_rows(spark, table, location):
     table.append(on_days(spark, 1, 2, None))
+    refresh_export(table, location)
     first = refresh_export(table, location, by_day=True)
     late = on_days(spark, 1, 3, None)
     table.append(late)

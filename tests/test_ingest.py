@@ -77,7 +77,16 @@ def test_only_unfinished_runs_are_taken_in_whatever_order_they_land(spark, store
     assert (store.events.state(), store.run_log.state()) == before
 
 
-def test_pages_survive_json_lines_and_torn_lines_are_set_aside(spark, store, tmp_path, awkward_data):
+def test_the_run_log_stays_in_few_folders_and_forgets_no_run(spark, store):
+    with patch("forgepulse.sources.ledger.MAX_LOG_FOLDERS", 1):
+        for landed in (3, 4, 5):
+            report = ingest_pages(builders.pages(spark, PAGES[:landed]), store)
+    assert values(report, "run_id") == [3]
+    assert len(store.run_log.state().folders) == 1
+    assert rows(run_totals(store), "run_id", "stored_rows") == [(1, 2), (2, 0), (3, 3)]
+
+
+def test_json_lines_keep_pages_and_set_torn_lines_aside(spark, store, tmp_path, awkward_data):
     landing = tmp_path / "landing"
     pages = read_table(spark, awkward_data, "feed_pages")
     pages = pages.union(builders.pages(spark, [page(99, text='[\r\n" \U0001f600"]')]))

@@ -36,7 +36,7 @@ def area_under_roc(scored):
 def test_bots_are_told_from_people_by_behaviour_alone(history):
     fitted = detect_bots(history)
     scored = rows(fitted.rows)
-    assert [row[0] for row in scored] == values(history.select("actor").dropna().distinct(), "actor")
+    assert [row[0] for row in scored] == sorted(set(values(history, "actor")) - {None})
     assert area_under_roc(scored) >= 0.8
     assert fitted.report.first().area_under_roc == pytest.approx(area_under_roc(scored), abs=0.01)
 
@@ -178,7 +178,7 @@ def test_someone_who_knows_nearly_everything_gets_what_is_left(spark):
         queries.recommend_repos,
     ],
 )
-def test_every_model_copes_with_odd_rows_and_writes_its_report(spark, tmp_path, request, query, data):
+def test_every_model_copes_with_odd_rows_and_reports(spark, tmp_path, request, query, data):
     result = query(spark, request.getfixturevalue(data), str(tmp_path)).collect()
     assert bool(result) == (data == "awkward_data")
     assert all(None not in row and 0 <= row.asDict().get("score", 0) <= 1 for row in result)

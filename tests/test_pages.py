@@ -102,9 +102,9 @@ def test_elements_keep_their_kind_and_decode_to_their_value(spark):
 def _counts(spark, runs):
     """Places lie far apart, so that every run spans several blocks of the running sum."""
     fetches = [
-        {"run_id": run_id, "source_ord": place * 3000, "count": abs(count), "invalid": int(count < 0)}
+        {"run_id": run_id, "source_ord": place * 3000, "count": abs(n), "invalid": int(n < 0)}
         for run_id, counts in enumerate(runs)
-        for place, count in enumerate(counts)
+        for place, n in enumerate(counts)
     ]
     return builders.frame(spark, fetches, schema(FETCH, count=LONG, invalid=LONG))
 

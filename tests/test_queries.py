@@ -56,6 +56,8 @@ EXPECTED = {
     analytics.feed_gaps: analytics_sql.FETCH_OVERLAPS,
     analytics.reconcile_feed: analytics_sql.STORED_AND_MISSING_IDS,
     analytics.repo_freshness: analytics_sql.REPO_FRESHNESS,
+    analytics.ingest_outages: analytics_sql.INGEST_OUTAGES,
+    analytics.poll_intervals: analytics_sql.POLL_INTERVALS,
     analytics.activity_rollup: analytics_sql.ACTIVITY_ROLLUP,
     analytics.top_repos_per_org: analytics_sql.TOP_REPOS_PER_ORG,
     analytics.trending_repos: analytics_sql.TRENDING_REPOS,

@@ -31,7 +31,7 @@ def skewed(spark):
         (queries.latest_event_time, "created_at"),
     ],
 )
-def test_a_chart_reads_one_column_and_combines_before_it_shuffles(spark, sample_data, query, column):
+def test_a_chart_reads_one_column_and_combines_early(spark, sample_data, query, column):
     plan = plan_of(query(spark, sample_data))
     assert set(re.findall(r"FileScan parquet \[(\w+)#\d+\]", plan)) == {column}
     assert "partial_" in plan
@@ -71,7 +71,8 @@ def test_a_lookup_splits_a_hot_key_when_the_facts_are_too_large_to_broadcast(spa
 
 
 def test_a_ranking_is_cut_before_the_shuffle(skewed):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(top_k_per_group(skewed, ["key"], ["id"], 3)))
+    plan = plan_of(top_k_per_group(skewed, ["key"], ["id"], 3))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_scans_in_blocks_equal_one_window_over_the_group(skewed):

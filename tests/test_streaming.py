@@ -77,7 +77,8 @@ def test_json_lines_feed_both_the_ingest_and_the_monitor(spark, tmp_path):
     land_lines(page_lines(builders.pages(spark, [page(1), page(2, status=403)])), str(landing))
     # A torn line, made up for the test.
     (landing / "torn.jsonl").write_text('{"run_id":')
-    ingest, monitor = FeedIngest(spark, f"{tmp_path}/store"), FeedErrors(spark, f"{tmp_path}/errors")
+    ingest = FeedIngest(spark, f"{tmp_path}/store")
+    monitor = FeedErrors(spark, f"{tmp_path}/errors")
     for job in (ingest, monitor):
         job.catch_up(stream_landed_files(spark, str(landing), "jsonl"))
 
@@ -100,9 +101,10 @@ def test_a_repository_climbs_into_the_top_with_its_whole_count(spark, tmp_path,
 
 
 def test_the_charts_also_run_in_complete_mode(spark, tmp_path, arrive):
-    stored = [{"type": "PushEvent", "repo": "a", "org": "o", "ref_type": "tag", "created_at": CLOCK}]
-    stream = arrive(*stored, {})
-    expected = live_summaries(builders.events(spark, [*stored, {}]))
+    stored = [{"type": "PushEvent", "repo": "a", "org": "o", "ref_type": "tag"}]
+    stored += [{"created_at": CLOCK}, {}]
+    stream = arrive(*stored)
+    expected = live_summaries(builders.events(spark, stored))
     for name, chart in live_summaries(stream).items():
         writer = chart.writeStream.format("memory").queryName(f"chart_{name}")
         writer = writer.option("checkpointLocation", f"{tmp_path}/{name}").outputMode("complete")
@@ -171,5 +173,6 @@ def test_a_late_create_does_not_revive_a_deleted_branch(spark, tmp_path, arrive)
 
     job = RefState(spark, f"{tmp_path}/job")
     crash_after_storing(job, arrive(change("DeleteEvent", CLOCK, "zed")))
-    job.catch_up(arrive(*[change("CreateEvent", time, "amy") for time in (at("2024-01-01"), CLOCK)]))
+    creates = [change("CreateEvent", time, "amy") for time in (at("2024-01-01"), CLOCK)]
+    job.catch_up(arrive(*creates))
     assert rows(job.read(), "alive", "changed_at", "changed_by") == [(False, CLOCK, "zed")]
