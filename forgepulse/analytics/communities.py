@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.analytics.audiences import audience_edges
+from forgepulse.analytics.numbering import numbered_graph
 from forgepulse.operators.skew import lookup
 from forgepulse.sources.scratch import materialize
 
@@ -28,7 +28,8 @@ def repo_communities(events: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """
     if min_gain <= 0:
         raise ValueError(f"min_gain must be above 0, not {min_gain}")
-    edges = materialize(_with_degrees(audience_edges(events)), "audiences")
+    graph = numbered_graph(events)
+    edges = materialize(_with_degrees(graph.edges), "numbered-edges")
     total = max(edges.count(), 1)
 
     repos = edges.groupBy("repo").agg(F.count("*").alias("degree"))
@@ -40,7 +41,7 @@ def repo_communities(events: DataFrame, min_gain: float = 0.01) -> DataFrame:
         before, modularity = modularity, (repos.agg(F.sum("gain")).first()[0] or 0.0) / total
         log.info("Communities reached a modularity of %.3f", modularity)
         if modularity - before < min_gain:
-            return _describe(people, repos)
+            return _describe(people, repos.join(graph.repo_names, "repo"))
         repos = _merge(edges, people, repos, total)
 
 
@@ -101,13 +102,13 @@ def _merge(edges: DataFrame, people: DataFrame, repos: DataFrame, total: int) ->
 
 def _describe(people: DataFrame, repos: DataFrame) -> DataFrame:
     sizes = repos.groupBy("community").agg(
-        F.min(F.struct(-F.col("degree"), "repo"))["repo"].alias("name"),
+        F.min(F.struct(-F.col("degree"), "name"))["name"].alias("largest"),
         F.count("*").alias("repos"),
     )
     sizes = sizes.join(people.groupBy("community").agg(F.count("*").alias("people")), "community")
     return lookup(repos, sizes, ["community"]).select(
-        "repo",
-        F.col("name").alias("community"),
+        F.col("name").alias("repo"),
+        F.col("largest").alias("community"),
         "repos",
         "people",
         (F.col("inside") / F.col("degree")).alias("loyalty"),

@@ -1,12 +1,9 @@
 """Chains of renames, ecosystems of repositories, and influence in the graph of who acts where."""
 
-import itertools
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.analytics.audiences import audience_edges
+from forgepulse.analytics.numbering import numbered_graph
 from forgepulse.functions.names import is_person
 from forgepulse.functions.ordering import newest_first
 from forgepulse.operators.components import group_repos_sharing
@@ -52,9 +49,8 @@ def repo_influence(events: DataFrame, iterations: int = 20, damping: float = 0.8
     each iteration computes just the side that leads to the repositories' last scores, which halves
     the work. Scores start at 1 and are divided by the number of nodes at the end.
     """
-    named = materialize(audience_edges(events), "audiences")
-    number, nodes = _numbering(named)
-    edges = materialize(named.select(number("actor"), number("repo")), "numbered-audiences")
+    graph = numbered_graph(events)
+    edges = materialize(graph.edges, "numbered-edges")
     degree = F.count("*").alias("degree")
 
     side, other = ("repo", "actor") if iterations % 2 == 0 else ("actor", "repo")
@@ -67,20 +63,6 @@ def repo_influence(events: DataFrame, iterations: int = 20, damping: float = 0.8
             scores = materialize(scores, "influence")
         side, other = other, side
 
-    names = named.select(number("repo"), F.col("repo").alias("name")).distinct()
-    ranked = names.join(scores, "repo").select("name", "degree", F.col("score") / nodes)
+    ranked = graph.repo_names.join(scores, "repo")
+    ranked = ranked.select("name", "degree", F.col("score") / graph.nodes)
     return ranked.toDF("repo", "people", "score")
-
-
-def _numbering(edges: DataFrame) -> tuple[Callable[[str], Column], int]:
-    """A hash that was checked to give every node its own number, and the count of nodes.
-
-    Numbers join and group several times faster than names, and a hash needs no join to assign.
-    """
-    nodes = edges.unpivot([], ["actor", "repo"], "side", "name").distinct()
-    for seed in itertools.count():
-        per_number = nodes.groupBy("side", F.xxhash64(F.lit(seed), "name")).count()
-        count, clashes = per_number.agg(F.count("*"), F.count_if(F.col("count") > 1)).first()
-        if not clashes:
-            break
-    return lambda side: F.xxhash64(F.lit(seed), side).alias(side), count

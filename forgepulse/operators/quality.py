@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from forgepulse.functions.times import HOUR, time_slot
 from forgepulse.functions.variants import document_value, json_kind, string_value, with_document
+from forgepulse.operators.skew import lookup
 from forgepulse.schemas import EVENT_COLUMNS, EVENTS, TEXT
+from forgepulse.sources.scratch import materialize
 
 
 def profile_events(events: DataFrame) -> DataFrame:
@@ -73,23 +76,37 @@ def payload_key_profile(raw: DataFrame) -> DataFrame:
 
 
 def differing_rows(table: DataFrame, export: DataFrame) -> DataFrame:
-    """The distinct event rows whose `table_copies` and `export_copies` differ.
+    """The distinct event rows whose `table_copies` and `export_copies` differ. Nulls match.
 
-    Both sides are counted in one aggregate, where nulls match and repeats combine early.
+    The sides are first compared by a 64-bit checksum for each hour of `inserted_at`, and only the
+    rows of hours that disagree are shuffled. A faithful export thus costs no shuffle of rows.
     """
-    both = table.select(*EVENT_COLUMNS, F.lit(True).alias("in_table")).union(
-        export.select(*EVENT_COLUMNS, F.lit(False))
+    in_table, row_hash = F.col("in_table"), _row_hash(EVENT_COLUMNS)
+    both = (
+        table.select(*EVENT_COLUMNS, F.lit(True).alias("in_table"))
+        .union(export.select(*EVENT_COLUMNS, F.lit(False)))
+        .withColumn("hour", time_slot(F.col("inserted_at"), HOUR))
     )
-    copies = both.groupBy(*EVENT_COLUMNS).agg(
-        F.count_if("in_table").alias("table_copies"),
-        F.count_if(~F.col("in_table")).alias("export_copies"),
+    balance = F.sum(F.when(in_table, row_hash).otherwise(-row_hash)).alias("balance")
+    hours = both.groupBy("hour").agg(balance).where(F.col("balance") != 0).select("hour")
+    return (
+        lookup(both, materialize(hours, "differing-hours"), ["hour"], "left_semi")
+        .groupBy(*EVENT_COLUMNS)
+        .agg(
+            F.count_if(in_table).alias("table_copies"),
+            F.count_if(~in_table).alias("export_copies"),
+        )
+        .where(F.col("table_copies") != F.col("export_copies"))
     )
-    return copies.where(F.col("table_copies") != F.col("export_copies"))
 
 
 def fingerprint(rows: DataFrame) -> Row:
     """The number of `rows` and a `checksum` that ignores their order. Needs no shuffle of rows."""
-    # The hash skips nulls, so without the flags a value could move to a null neighbour unseen.
-    row_hash = F.xxhash64(*rows.columns, *[F.isnull(name) for name in rows.columns])
-    checksum = F.sum(row_hash.cast("decimal(28,0)"))
+    checksum = F.sum(_row_hash(rows.columns))
     return rows.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first()
+
+
+def _row_hash(columns: list[str]) -> Column:
+    """A row's hash, in a type wide enough to be summed over any table."""
+    # The hash skips nulls, so without the flags a value could move to a null neighbour unseen.
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)")
