@@ -1,5 +1,6 @@
 """The whole dashboard as one table, with a row for each bar, slice or point of each panel."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -21,16 +22,26 @@ def dashboard_panels(
 ) -> DataFrame:
     """The panels `types`, `ref_types`, `orgs`, `repos`, `minutes` and `latest`."""
     recent = charts.recent_events(events, clock, lookback)
-    entries = {
-        "types": charts.value_counts(events, "type").toDF("label", "count"),
-        "ref_types": charts.value_counts(events, "ref_type").toDF("label", "count"),
-        "orgs": charts.top_orgs(events, k).toDF("label", "count"),
-        "repos": charts.top_repos(events, k).toDF("label", "count"),
-        "minutes": charts.minute_counts(recent).toDF("event_time", "count"),
-        "latest": charts.latest_event_time(events).toDF("event_time"),
-    }
-    named = [rows.withColumn("panel", F.lit(panel)) for panel, rows in entries.items()]
-    return rank_entries(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named))
+    return as_panels(
+        {
+            "types": charts.value_counts(events, "type"),
+            "ref_types": charts.value_counts(events, "ref_type"),
+            "orgs": charts.top_orgs(events, k),
+            "repos": charts.top_repos(events, k),
+            "minutes": charts.minute_counts(recent),
+            "latest": charts.latest_event_time(events),
+        }
+    )
+
+
+def as_panels(results: Mapping[str, DataFrame]) -> DataFrame:
+    """Put the results of charts, each a label or a time and perhaps a `count`, into one table."""
+    entries = []
+    for panel, rows in results.items():
+        key = rows.schema[0]
+        named = rows.withColumnRenamed(key.name, "event_time" if key.dataType == TIME else "label")
+        entries.append(named.withColumn("panel", F.lit(panel)))
+    return rank_entries(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entries))
 
 
 def rank_entries(entries: DataFrame) -> DataFrame:

@@ -105,6 +105,12 @@ def ingest_pages(
     return store.run_log.read([store.run_log.find(tag)])
 
 
+def run_report(store: EventStore) -> DataFrame:
+    """For every fetch of every finished run, its `outcome` and the rows that it added."""
+    columns = ["source_repo", "fetched", "outcome", "rows_added", "running_total"]
+    return store.run_log.read().select(*FETCH_KEY, *columns)
+
+
 def run_totals(store: EventStore) -> DataFrame:
     """For each finished run, its rows, distinct ids and newest event, as the table holds them."""
     totals = store.events.read().groupBy("run_id")

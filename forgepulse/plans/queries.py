@@ -56,8 +56,7 @@ def ingest_run_report(
     """Ingest the landed pages, and return from the run log what became of every fetch."""
     tables = store.EventStore(spark, output or scratch_path(spark, "ingest"))
     ingest.ingest_pages(read_pages(spark, data_dir), tables, clock=clock)
-    columns = ["source_repo", "fetched", "outcome", "rows_added", "running_total"]
-    return tables.run_log.read().select(*FETCH_KEY, *columns)
+    return ingest.run_report(tables)
 
 
 def ingest_valid_events(

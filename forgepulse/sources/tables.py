@@ -27,6 +27,12 @@ from forgepulse.sources.folders import Folder
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 class Batch(NamedTuple):
     """One append: its place in the table's history, the writer's name for it, and its folder."""
 
@@ -89,8 +95,7 @@ class Table:
         if folders is None:
             folders = self.state().folders
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return empty_frame(self.spark, self.schema)
         # Spark lists many folders in a job, by default with one task for each of them.
         tasks = self.spark.sparkContext.defaultParallelism
         with scoped_settings(self.spark, {_LISTING_TASKS: tasks}):

@@ -1,27 +1,53 @@
 """The dashboard's all-time panels, kept current as events arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.operators import charts
 from forgepulse.operators.panels import PANELS, rank_entries
 from forgepulse.operators.skew import top_k_per_group
-from forgepulse.sources.tables import Table
+from forgepulse.schemas import EVENTS
+from forgepulse.sources.tables import Table, empty_frame
 from forgepulse.streaming.job import LARGE_STATE, LiveJob
 
 _PANEL_COLUMNS = {"types": "type", "ref_types": "ref_type", "orgs": "org", "repos": "repo"}
 _TOP_K_PANELS = ["orgs", "repos"]
 
 
-def live_summaries(events: DataFrame, k: int = charts.TOP_K) -> dict[str, DataFrame]:
-    """Each all-time chart as a streaming DataFrame, for any sink in `complete` output mode."""
-    return {
-        "types": charts.event_type_counts(events),
-        "ref_types": charts.ref_type_counts(events),
-        "orgs": charts.top_orgs(events, k),
-        "repos": charts.top_repos(events, k),
-        "latest": charts.latest_event_time(events),
+class LiveChart(LiveJob):
+    """Keeps one batch `chart`, which may sort and limit, current by publishing it whole."""
+
+    output_mode = "complete"
+
+    def __init__(self, spark: SparkSession, location: str, chart: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, location)
+        self.chart = chart
+        self.result = Table(spark, f"{location}/result", chart(empty_frame(spark, EVENTS)).schema)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return self.chart(stream)
+
+    def store(self, batch: DataFrame, tag: str) -> None:
+        self.result.discard_own_unused()
+        self.result.replace(batch)
+
+    def read(self) -> DataFrame:
+        folders = self.result.state().folders
+        return self.result.read(folders) if folders else self.chart(empty_frame(self.spark, EVENTS))
+
+
+def live_summaries(spark: SparkSession, location: str) -> dict[str, LiveChart]:
+    """One job for each all-time chart, for those who need only some or refresh them separately."""
+    summaries = {
+        "types": charts.event_type_counts,
+        "ref_types": charts.ref_type_counts,
+        "orgs": charts.top_orgs,
+        "repos": charts.top_repos,
+        "latest": charts.latest_event_time,
     }
+    return {name: LiveChart(spark, f"{location}/{name}", summaries[name]) for name in summaries}
 
 
 class LiveDashboard(LiveJob):

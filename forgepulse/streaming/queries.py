@@ -8,9 +8,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.sources.datasets import DATASET_CLOCK, read_events, read_pages
+from forgepulse.operators.panels import as_panels
+from forgepulse.plans.ingest import run_report
+from forgepulse.sources.datasets import DATASET_CLOCK, read_events, read_pages, read_table
 from forgepulse.sources.landing import stream_landed_files
 from forgepulse.sources.scratch import scratch_path
+from forgepulse.streaming import dashboard
 from forgepulse.streaming.activity import (
     LATENESS,
     BoundedLiveMinutes,
@@ -18,11 +21,13 @@ from forgepulse.streaming.activity import (
     FeedErrors,
     LiveMinutes,
 )
-from forgepulse.streaming.dashboard import LiveDashboard
+from forgepulse.streaming.ingest import FeedIngest
 from forgepulse.streaming.job import stream_events
-from forgepulse.streaming.replay import Replay
+from forgepulse.streaming.replay import Replay, replay_runs
 from forgepulse.streaming.state import FirstCopies, RefState
 
+_CHARTED = ["type", "ref_type", "org", "repo", "created_at"]
+
 
 def _as_stored(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
     """All events in the order of their storing. Only the `columns` that a job reads are copied."""
@@ -30,11 +35,24 @@ def _as_stored(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
     return Replay(events.select(*columns, "inserted_at") if columns else events, "inserted_at")
 
 
+def stream_ingest(spark: SparkSession, data_dir: str, clock: datetime = DATASET_CLOCK) -> DataFrame:
+    """Ingest the runs as they land, and return from the run log what became of every fetch."""
+    job = FeedIngest(spark, scratch_path(spark, "live-ingest"), clock=clock)
+    replay_runs(read_table(spark, data_dir, "feed_pages")).feed([job], stream_landed_files)
+    return run_report(job.tables)
+
+
+def live_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-time panels, each kept by a job of its own that runs the batch chart unchanged."""
+    jobs = dashboard.live_summaries(spark, scratch_path(spark, "summaries"))
+    _as_stored(spark, data_dir, *_CHARTED).feed(jobs.values(), stream_events)
+    return as_panels({name: job.read() for name, job in jobs.items()})
+
+
 def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time panels of the dashboard."""
-    job = LiveDashboard(spark, scratch_path(spark, "dashboard"))
-    columns = ["type", "ref_type", "org", "repo", "created_at"]
-    return _as_stored(spark, data_dir, *columns).through(job, stream_events)
+    job = dashboard.LiveDashboard(spark, scratch_path(spark, "dashboard"))
+    return _as_stored(spark, data_dir, *_CHARTED).through(job, stream_events)
 
 
 def live_events_per_minute(

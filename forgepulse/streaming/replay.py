@@ -1,6 +1,6 @@
 """Replay stored rows through a live job, to build its state from history or to rehearse it."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from forgepulse.streaming.job import LiveJob
 
 ARRIVALS = 3
 
+# Opens a folder as a stream, with the declared schema of what arrives there.
+StreamSource = Callable[[SparkSession, str], DataFrame]
+
 _INPUT_BYTES_PER_STATE_PARTITION = 256 * 1024**2
 
 
@@ -44,9 +47,20 @@ class Replay:
         partitions = max(needed, self.spark.sparkContext.defaultParallelism)
         return {"spark.sql.shuffle.partitions": partitions}
 
-    def through(self, job: LiveJob, source: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-        """Restart `job` on the inbox's stream after each arrival, and return its result."""
+    def feed(self, jobs: Collection[LiveJob], source: StreamSource) -> None:
+        """After each arrival, restart all `jobs` on the inbox's stream and let them catch up."""
         with scoped_settings(self.spark, self.state_settings()):
             for _ in self.arrive():
-                job.catch_up(source(self.spark, self.inbox))
+                stream = source(self.spark, self.inbox)
+                for query in [job.start(stream, refresh=None) for job in jobs]:
+                    query.awaitTermination()
+
+    def through(self, job: LiveJob, source: StreamSource) -> DataFrame:
+        """Feed one job, and return its final result."""
+        self.feed([job], source)
         return job.read()
+
+
+def replay_runs(pages: DataFrame, arrivals: int = ARRIVALS) -> Replay:
+    """A replay of landed pages in which no run is split between files."""
+    return Replay(pages.repartition("run_id"), "run_id", arrivals)

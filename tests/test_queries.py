@@ -79,6 +79,8 @@ EXPECTED = {
     analytics.resolve_renamed_repos: analytics_sql.CURRENT_NAMES,
     analytics.repo_ecosystems: analytics_sql.ECOSYSTEMS,
     analytics.repo_influence: analytics_sql.PAGE_RANKS,
+    streaming.stream_ingest: plans_sql.RUN_REPORT,
+    streaming.live_summaries: streaming_sql.LIVE_PANELS,
     streaming.live_dashboard: streaming_sql.LIVE_PANELS,
     streaming.live_events_per_minute: operators_sql.EVENTS_PER_MINUTE,
     streaming.live_busy_repos: streaming_sql.BUSY_HOURS,

@@ -100,16 +100,11 @@ def test_a_repository_climbs_into_the_top_with_its_whole_count(spark, tmp_path,
     assert rows(job.read().where("panel = 'repos'"), "label", "count") == [("b", 4)]
 
 
-def test_the_charts_also_run_in_complete_mode(spark, tmp_path, arrive):
-    stored = [{"type": "PushEvent", "repo": "a", "org": "o", "ref_type": "tag"}]
-    stored += [{"created_at": CLOCK}, {}]
-    stream = arrive(*stored)
-    expected = live_summaries(builders.events(spark, stored))
-    for name, chart in live_summaries(stream).items():
-        writer = chart.writeStream.format("memory").queryName(f"chart_{name}")
-        writer = writer.option("checkpointLocation", f"{tmp_path}/{name}").outputMode("complete")
-        writer.trigger(availableNow=True).start().awaitTermination()
-        assert rows(spark.table(f"chart_{name}")) == rows(expected[name])
+def test_a_single_chart_survives_a_replayed_batch(spark, tmp_path, arrive):
+    job = live_summaries(spark, f"{tmp_path}/charts")["repos"]
+    crash_after_storing(job, arrive({"repo": "a"}, {}))
+    job.catch_up(arrive({}))
+    assert rows(job.read()) == [("a", 1), (None, 2)]
 
 
 def test_late_rows_count_once_whatever_lies_in_the_future(spark, tmp_path, arrive):
