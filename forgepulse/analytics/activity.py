@@ -95,6 +95,8 @@ def minute_series_filled(
         .where(in_period(F.col("created_at"), start, end))
         .groupBy("repo", time_slot(F.col("created_at"), MINUTE).alias("slot"))
         .count()
+        # The join below implies this filter; stating it here lets all uses share one scan.
+        .where(F.col("slot").isNotNull())
     )
     totals = counts.groupBy("repo").agg(F.sum("count").alias("count"))
     slots = F.sequence(F.lit((start - EPOCH) // MINUTE), F.lit((end - EPOCH) // MINUTE - 1))

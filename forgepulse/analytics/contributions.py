@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.times import week_start
 from forgepulse.operators.charts import drop_null_keys
 from forgepulse.operators.skew import lookup
+from forgepulse.sources.scratch import materialize
 
 _BACKLOG_ACTIONS = ["opened", "reopened", "closed"]
 
@@ -78,6 +79,7 @@ def contribution_funnel(events: DataFrame) -> DataFrame:
         )
         .where(F.col("starred_at").isNotNull())
     )
+    stars = materialize(stars, "stars")
     later_stages = (
         lookup(steps.where(kind == "ForkEvent"), stars, pair)
         .where(time >= F.col("starred_at"))

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal a scan out over all cores if it has too few splits to keep them busy.
+def spread(rows: DataFrame, keys: Sequence[str], always: bool = False) -> DataFrame:
+    """Deal a scan out over all cores if it has too few splits to keep them busy, or `always`.
 
     JSON compresses so well that one split of a file can hold minutes of decoding. A large scan
     has enough splits and is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(max(cores, splits), *keys) if always or splits * 2 <= cores else rows
 
 
 def before_fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,10 +60,10 @@ def with_sum_before(
     """Add the column `name`: the sum of `value` over the earlier rows of the group, or 0.
 
     `block` cuts a group into stretches and must never decrease along `order`. Each stretch is
-    summed by its own task; only one total per stretch is brought together for the group. Keys and
-    block must not be null.
+    summed by its own task; only one total per stretch is brought together for the group. Keys
+    must not be null.
     """
-    rows = rows.withColumn("_block", block)
+    rows = _in_blocks(rows, block)
     totals = rows.groupBy(*keys, "_block").agg(F.sum(value).alias("_carry"))
     carries = totals.withColumn("_carry", F.sum("_carry").over(_earlier(keys, ["_block"])))
     in_block = F.sum(value).over(_earlier([*keys, "_block"], order))
@@ -86,7 +86,7 @@ def with_previous(
 
     Groups are cut into stretches by `block`, as in `with_sum_before`.
     """
-    rows = rows.withColumn("_block", block)
+    rows = _in_blocks(rows, block)
     position = F.when(value.isNotNull(), F.struct(*order))
     lasts = rows.groupBy(*keys, "_block").agg(F.max_by(value, position).alias("_carry"))
     carried = F.last("_carry", ignorenulls=True).over(_earlier(keys, ["_block"]))
@@ -98,5 +98,10 @@ def with_previous(
     )
 
 
+def _in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+    # A nullable block would put a filter on one use of `rows` only, and they would be read twice.
+    return rows.withColumn("_block", F.zeroifnull(block))
+
+
 def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

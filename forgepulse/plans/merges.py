@@ -8,10 +8,10 @@ from forgepulse.operators.normalize import conform_events, rejected, valid
 from forgepulse.operators.skew import lookup
 from forgepulse.plans.store import REFUSED_BATCHES, refused_batches, without_batches
 from forgepulse.schemas import DATE, EVENT_COLUMNS, EVENTS, FLAT_BATCHES, LONG, TEXT, schema
-from forgepulse.session import cached
 from forgepulse.sources.days import event_day
 from forgepulse.sources.keyed import KeyedTable
 from forgepulse.sources.ledger import RunLedger
+from forgepulse.sources.scratch import materialize
 from forgepulse.sources.tables import Table
 
 
@@ -44,14 +44,14 @@ class UniqueEvents:
 
         precedence = recency((F.col("change") != "kept").alias("merged"))
         incoming = newest_copies(valid(judged)).withColumn("change", F.lit("inserted"))
-        with cached(incoming):
-            # Narrowing the table first spares it a shuffle whenever the incoming ids are few.
-            rivals = self.read().join(incoming.select("id"), "id", "left_semi")
-            rivals = rivals.select("id", precedence.alias("rival"), F.col("change").alias("was"))
-            wins = F.col("rival").isNull() | (precedence < F.col("rival"))
-            change = F.when(F.col("was") != "inserted", "updated").otherwise("inserted")
-            winners = incoming.join(rivals, "id", "left").where(wins)
-            self.rows.upsert(winners.select(*EVENT_COLUMNS, change.alias("change")))
+        incoming = materialize(incoming, "incoming-events")
+        # Narrowing the table first spares it a shuffle whenever the incoming ids measure small.
+        rivals = self.read().join(incoming.select("id"), "id", "left_semi")
+        rivals = rivals.select("id", precedence.alias("rival"), F.col("change").alias("was"))
+        wins = F.col("rival").isNull() | (precedence < F.col("rival"))
+        change = F.when(F.col("was") != "inserted", "updated").otherwise("inserted")
+        winners = incoming.join(rivals, "id", "left").where(wins)
+        self.rows.upsert(winners.select(*EVENT_COLUMNS, change.alias("change")))
 
     def read(self) -> DataFrame:
         """The current row of every id."""
@@ -85,10 +85,10 @@ class DailyCounts:
         with self.ledger.delivery() as tag:
             self.merged_runs.write(new_runs.select("run_id").distinct(), tag)
             refused = self.refused.read([self.refused.write(refused_batches(new_runs), tag)])
-            with cached(self._count(without_batches(new_runs, refused))) as added:
-                stored = lookup(self.read(), added.select(*self.KEYS), self.KEYS, "left_semi")
-                totals = stored.union(added).groupBy(*self.KEYS).agg(F.sum("count").alias("count"))
-                self.counts.upsert(totals, tag)
+            added = materialize(self._count(without_batches(new_runs, refused)), "added-counts")
+            stored = lookup(self.read(), added.select(*self.KEYS), self.KEYS, "left_semi")
+            totals = stored.union(added).groupBy(*self.KEYS).agg(F.sum("count").alias("count"))
+            self.counts.upsert(totals, tag)
 
     def read(self) -> DataFrame:
         """The current summary."""

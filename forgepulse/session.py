@@ -14,6 +14,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing, without sorting, when all partitions of one side measure small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Event rows are several times larger than their files; do not broadcast them for that.
+    "spark.sql.sources.fileCompressionFactor": "5",
 }
 
 # Cache a small result in few partitions, and rows that hold a whole fetch in short batches.

@@ -27,7 +27,8 @@ def page_lines(pages: DataFrame) -> DataFrame:
 
 def land_lines(lines: DataFrame, location: str) -> None:
     """Add each `line` to JSON Lines files in which no run is split."""
-    lines.repartition("run_id").select("line").write.mode("append").text(location)
+    writer = lines.repartition("run_id").select("line").write.option("maxRecordsPerFile", 0)
+    writer.mode("append").text(location)
 
 
 def read_landed_pages(
@@ -37,7 +38,8 @@ def read_landed_pages(
     torn_lines: Table | None = None,
 ) -> DataFrame:
     """Scan landed pages with their declared schema. Unreadable lines go to `torn_lines`."""
-    return decode_landed(_open(configure(spark).read, location, file_format), torn_lines)
+    landed = _open(configure(spark).read, location, file_format)
+    return spread(decode_landed(landed, torn_lines), PAGE_KEY)
 
 
 def stream_landed_files(
@@ -50,7 +52,7 @@ def stream_landed_files(
 def decode_landed(landed: DataFrame, torn_lines: Table | None = None) -> DataFrame:
     """The pages in landed rows or lines. Lines that hold no page go to `torn_lines`, once each."""
     if "line" not in landed.columns:
-        return landed if landed.isStreaming else spread(landed, PAGE_KEY)
+        return landed
 
     options = {**_JSON_OPTIONS, "columnNameOfCorruptRecord": "unreadable"}
     decoded = F.from_json("line", schema(FEED_PAGES, unreadable=TEXT), options)

@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.sources.scratch import materialize
 from forgepulse.sources.tables import Table
 
 MAX_LOG_FOLDERS = 32
@@ -40,9 +41,11 @@ class RunLedger:
             return None
         if repeats == 0:
             return rows
-        # The range reaches both scans, so files of long-finished runs are skipped, not shuffled.
+        # The range reaches both scans, so files of long-finished runs are skipped. The finished
+        # runs within it are measured first: if they are few, `rows` need no shuffle by run.
         in_range = F.col("run_id").between(first, last)
-        return rows.where(in_range).join(finished.where(in_range), "run_id", "left_anti")
+        finished = materialize(finished.where(in_range), "finished-runs")
+        return rows.where(in_range).join(finished, "run_id", "left_anti")
 
     @contextmanager
     def delivery(self) -> Iterator[str]:

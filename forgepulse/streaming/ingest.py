@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgepulse.operators.skew import spread
 from forgepulse.plans.export import refresh_export
 from forgepulse.plans.ingest import DEFAULT_RULES, IngestRules, ingest_pages
 from forgepulse.plans.store import EventStore
+from forgepulse.schemas import PAGE_KEY
 from forgepulse.sources.landing import decode_landed
 from forgepulse.streaming.job import LiveJob
 
@@ -35,7 +37,8 @@ class FeedIngest(LiveJob):
         self.clock = clock
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        pages = decode_landed(batch, self.tables.torn_lines)
+        # A run comes as one file, so a large one would otherwise be decoded by a single task.
+        pages = spread(decode_landed(batch, self.tables.torn_lines), PAGE_KEY, always=True)
         ingest_pages(pages, self.tables, self.rules, self.clock)
         if self.export:
             refresh_export(self.tables.events, self.export)

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from forgepulse.operators import queries
 from forgepulse.operators.pairs import match_within_groups
 from forgepulse.operators.skew import lookup, top_k_per_group, with_previous, with_sum_before
+from forgepulse.schemas import LONG, schema
 from forgepulse.session import scoped_settings
+from forgepulse.sources.datasets import read_table
+from forgepulse.sources.ledger import RunLedger
+from forgepulse.sources.tables import Table
 from tests.compare import plan_of, rows
 
 
@@ -70,6 +74,14 @@ def test_a_lookup_splits_a_hot_key_when_the_facts_are_too_large_to_broadcast(spa
     assert "skew=true" in plan_of(joined)
 
 
+def test_skipping_finished_runs_does_not_gather_pages_by_run(spark, tmp_path, sample_data):
+    pages = read_table(spark, sample_data, "feed_pages")
+    log = Table(spark, f"{tmp_path}/log", schema(run_id=LONG))
+    log.append(pages.agg(F.percentile_approx("run_id", 0.5).alias("run_id")))
+    ledger = RunLedger(Table(spark, f"{tmp_path}/target", log.schema), log)
+    assert "hashpartitioning" not in plan_of(ledger.unfinished(pages))
+
+
 def test_a_ranking_is_cut_before_the_shuffle(skewed):
     plan = plan_of(top_k_per_group(skewed, ["key"], ["id"], 3))
     assert re.search("WindowGroupLimit.*Partial", plan)
