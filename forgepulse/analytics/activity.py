@@ -6,12 +6,13 @@ activity count distinct ids, so that a re-fetch cannot look like one.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.times import (
     EPOCH,
     HOUR,
+    HOURS_PER_WEEK,
     MINUTE,
     in_period,
     slot_start,
@@ -22,8 +23,6 @@ from forgepulse.functions.times import (
 from forgepulse.operators.charts import LOOKBACK, TOP_K, drop_null_keys, largest_first
 from forgepulse.operators.skew import top_k_per_group
 
-HOURS_PER_WEEK = 168
-
 
 def activity_rollup(events: DataFrame) -> DataFrame:
     """Rows, distinct accounts and newest event in all, per org, per repository and per type.
@@ -139,7 +138,7 @@ def activity_spikes(events: DataFrame, min_events: int = 10, factor: int = 10) -
     )
     history = Window.partitionBy("repo").orderBy("slot")
 
-    def events_until(hours_ago: int):
+    def events_until(hours_ago: int) -> Column:
         frame = history.rangeBetween(Window.unboundedPreceding, -hours_ago)
         return F.zeroifnull(F.sum("events").over(frame))
 

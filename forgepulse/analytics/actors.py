@@ -9,10 +9,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.times import time_slot, week_start
+from forgepulse.functions.times import event_day, time_slot, week_start
 from forgepulse.operators.charts import drop_null_keys
 from forgepulse.operators.skew import lookup
-from forgepulse.sources.days import event_day
 
 SESSION_PAUSE = timedelta(minutes=30)
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from forgepulse.functions.times import seconds_between, week_start
+from forgepulse.functions.times import event_day, seconds_between, week_start
 from forgepulse.operators.charts import drop_null_keys
 from forgepulse.schemas import DATE, TEXT, schema
-from forgepulse.sources.days import event_day
 
 ACTOR_SKETCHES = schema(org=TEXT, day=DATE, sketch=BinaryType())
 

@@ -2,11 +2,18 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.analytics.activity import HOURS_PER_WEEK
-from forgepulse.functions.times import EPOCH, HOUR, in_period, slot_start, time_slot, utc_clock
+from forgepulse.functions.times import (
+    EPOCH,
+    HOUR,
+    HOURS_PER_WEEK,
+    in_period,
+    slot_start,
+    time_slot,
+    utc_clock,
+)
 from forgepulse.models.fitting import Fitted
 from forgepulse.operators.charts import drop_null_keys
 from forgepulse.sources.scratch import materialize
@@ -42,7 +49,7 @@ def forecast_activity(events: DataFrame, cutoff: datetime, training_weeks: int =
 
     total = F.sum("seen").over(Window.partitionBy("type"))
 
-    def factor(part, parts: int):
+    def factor(part: Column, parts: int) -> Column:
         in_part = F.sum("seen").over(Window.partitionBy("type", part))
         return (in_part + _SMOOTHING) / (total / parts + _SMOOTHING)
 
@@ -55,7 +62,7 @@ def forecast_activity(events: DataFrame, cutoff: datetime, training_weeks: int =
         .withColumns({"hour": slot_start(target, HOUR), "forecast": forecast, "mean": mean})
     )
 
-    def error_of(name: str):
+    def error_of(name: str) -> Column:
         return F.sqrt(F.avg((F.col(name) - F.col("actual")) ** 2))
 
     report = hours.agg(error_of("forecast").alias("rmse"), error_of("mean").alias("baseline_rmse"))

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from forgepulse.analytics.audiences import audience_edges
 from forgepulse.functions.names import is_person
-from forgepulse.functions.times import time_literal
+from forgepulse.functions.times import event_day, time_literal
 from forgepulse.models.fitting import Fitted
 from forgepulse.operators.skew import before_fan_out, lookup, top_k_per_group, with_sum_before
-from forgepulse.sources.days import event_day
 from forgepulse.sources.scratch import materialize
 
 # The model: a person's taste is their three main repositories, and each repository points to the

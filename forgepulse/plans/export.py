@@ -11,9 +11,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.times import event_day
 from forgepulse.operators.quality import differing_rows
 from forgepulse.schemas import EVENT_COLUMNS
-from forgepulse.sources.days import day_label, day_of, event_day, folders_to_rewrite, write_by_day
+from forgepulse.sources.days import day_label, day_of, folders_to_rewrite, write_by_day
 from forgepulse.sources.exports import open_export, scan_events
 from forgepulse.sources.tables import Table, TableState
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.times import event_day
 from forgepulse.operators.copies import newest_copies, recency
 from forgepulse.operators.normalize import conform_events, rejected, valid
 from forgepulse.operators.skew import lookup
 from forgepulse.plans.store import REFUSED_BATCHES, refused_batches, without_batches
 from forgepulse.schemas import DATE, EVENT_COLUMNS, EVENTS, FLAT_BATCHES, LONG, TEXT, schema
-from forgepulse.sources.days import event_day
 from forgepulse.sources.keyed import KeyedTable
 from forgepulse.sources.ledger import RunLedger
 from forgepulse.sources.scratch import materialize

@@ -5,10 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.times import time_literal, utc_clock
+from forgepulse.functions.times import event_day, time_literal, utc_clock
 from forgepulse.operators.quality import fingerprint
 from forgepulse.session import scoped_settings
-from forgepulse.sources.days import day_of, event_day, folders_to_rewrite, write_by_day
+from forgepulse.sources.days import day_of, folders_to_rewrite, write_by_day
 from forgepulse.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024**2

@@ -6,17 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.times import event_day
 from forgepulse.sources.tables import Table
 
 # Rows without an event time share one folder. Its label sorts after those of all dates.
 NO_DAY = "none"
 
 
-def event_day() -> Column:
-    """The UTC date of `created_at`, as `day`."""
-    return F.col("created_at").cast("date").alias("day")
-
-
 def day_label(day: Column) -> Column:
     """The label of the folder for a date."""
     return F.coalesce(day.cast("string"), F.lit(NO_DAY))
