@@ -1,6 +1,6 @@
 """Where and when things happen: drill-downs, rankings, rhythms and spikes.
 
-Reports that sit beside the dashboard count stored rows, as it does. Those that judge a change in
+Reports that sit beside the dashboard count stored rows, as it does. Those that look for change in
 activity count distinct ids, so that a re-fetch cannot look like one.
 """
 

@@ -55,12 +55,12 @@ def fetch_outcomes(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
 def rate_limit_waits(pages: DataFrame) -> DataFrame:
     """The seconds that each run spent waiting out rate limits and poll intervals."""
-    limited = F.col("verdict") == "rate_limited"
+    limited = F.col("result") == "rate_limited"
     reset, now = F.col("rate_limit_reset"), epoch_seconds(F.col("fetched_at"))
     until_reset = F.greatest(reset, now + MIN_LIMIT_WAIT) - now
     limit_wait = F.when(reset.isNull(), DEFAULT_LIMIT_WAIT).otherwise(until_reset)
     poll_wait = F.coalesce("poll_interval", F.lit(DEFAULT_POLL_WAIT))
-    polled = F.col("verdict") == "events"
+    polled = F.col("result") == "events"
     return (
         classify_pages(pages)
         .groupBy("run_id")

@@ -23,7 +23,7 @@ FOLDS = 3
 
 @dataclass(frozen=True)
 class Fitted:
-    """A model's output `rows`, and a `report` of a few rows by which to judge them."""
+    """A model's output `rows`, and a `report` of a few rows that tells how good they are."""
 
     rows: DataFrame
     report: DataFrame

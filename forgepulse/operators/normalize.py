@@ -1,7 +1,7 @@
 """Validate feed events and flatten them to the ten columns of the event table.
 
 Events come as elements of a page, as one JSON text per row, as typed nested records or as flat
-rows whose time is still text. Each `judge_` function keeps every event and adds a
+rows whose time is still text. Each `vet_` function keeps every event and adds a
 `reject_reason`, null for a valid one, so a job can store and quarantine from one pass.
 """
 
@@ -66,13 +66,13 @@ def _reject_reason(event: Column, json_at: Callable[[str], Column]) -> Column:
     )
 
 
-def judge_page_events() -> Column:
+def vet_page_events() -> Column:
     """Page content: each element's fields, its `reject_reason` and, if it has one, `event_json`.
 
     The bulk of a payload is left behind here, before anything is shuffled.
     """
 
-    def judge(event: Column, position: Column) -> Column:
+    def vet(event: Column, position: Column) -> Column:
         reason = _reject_reason(event, partial(page_element, position))
         return F.struct(
             *_fields(event["record"], event["name"], event["time"]),
@@ -80,13 +80,13 @@ def judge_page_events() -> Column:
             F.when(reason.isNotNull(), F.to_json(page_element(position))).alias("event_json"),
         )
 
-    return F.transform(F.transform(document_value(as_type=f"array<{_RECORD}>"), _convert), judge)
+    return F.transform(F.transform(document_value(as_type=f"array<{_RECORD}>"), _convert), vet)
 
 
-def judge_raw_events(raw: DataFrame) -> DataFrame:
+def vet_raw_events(raw: DataFrame) -> DataFrame:
     """Add the event's fields and `reject_reason` to rows that hold an `event_json` text."""
     event = F.col("event")
-    judged = F.struct(
+    vetted = F.struct(
         *_fields(event["record"], event["name"], event["time"]),
         _reject_reason(event, document_value).alias("reject_reason"),
     )
@@ -95,11 +95,11 @@ def judge_raw_events(raw: DataFrame) -> DataFrame:
         .withColumn("event", document_value(as_type=_RECORD))
         .withColumn("event", _convert(event))
         # Unpacking through a generator keeps later filters from being pushed into a second parse.
-        .select(*raw.columns, F.inline(F.array(judged)))
+        .select(*raw.columns, F.inline(F.array(vetted)))
     )
 
 
-def judge_times(rows: DataFrame) -> DataFrame:
+def vet_times(rows: DataFrame) -> DataFrame:
     """Convert the text in `created_at`, keep it as `created_at_text`, and add `reject_reason`."""
     text = F.col("created_at_text")
     return (
@@ -109,21 +109,21 @@ def judge_times(rows: DataFrame) -> DataFrame:
     )
 
 
-def judge_nested_events(nested: DataFrame) -> DataFrame:
+def vet_nested_events(nested: DataFrame) -> DataFrame:
     """The fields and `reject_reason` of typed nested events, each beside the row `received`."""
-    judged = judge_times(nested.withColumn("received", F.struct(*nested.columns)))
+    vetted = vet_times(nested.withColumn("received", F.struct(*nested.columns)))
     fields = _fields(F.col("received"), F.col("repo.name"), F.col("created_at"))
-    return judged.select(*FETCH_KEY, "source_repo", *fields, "reject_reason", "received")
+    return vetted.select(*FETCH_KEY, "source_repo", *fields, "reject_reason", "received")
 
 
-def valid(judged: DataFrame) -> DataFrame:
-    """The judged rows that can be stored."""
-    return judged.where(F.col("reject_reason").isNull())
+def valid(vetted: DataFrame) -> DataFrame:
+    """The vetted rows that can be stored."""
+    return vetted.where(F.col("reject_reason").isNull())
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    """The judged rows that cannot be stored."""
-    return judged.where(F.col("reject_reason").isNotNull())
+def rejected(vetted: DataFrame) -> DataFrame:
+    """The vetted rows that cannot be stored."""
+    return vetted.where(F.col("reject_reason").isNotNull())
 
 
 def stamp_ingest_time(rows: DataFrame, clock: datetime | None = None) -> DataFrame:
@@ -131,10 +131,10 @@ def stamp_ingest_time(rows: DataFrame, clock: datetime | None = None) -> DataFra
     return rows.withColumn("inserted_at", time_literal(utc_clock(clock)))
 
 
-def flatten_events(judged: DataFrame, keep: list[str], clock: datetime | None = None) -> DataFrame:
-    """The columns in `keep` and the ten event columns, for each valid row of `judged`."""
+def flatten_events(vetted: DataFrame, keep: list[str], clock: datetime | None = None) -> DataFrame:
+    """The columns in `keep` and the ten event columns, for each valid row of `vetted`."""
     repo = resolve_repo(F.col("repo"), F.col("source_repo"))
-    flat = valid(judged).withColumns({"repo": repo, "org": repo_owner(repo)})
+    flat = valid(vetted).withColumns({"repo": repo, "org": repo_owner(repo)})
     return stamp_ingest_time(flat, clock).select(*keep, *EVENT_COLUMNS)
 
 
@@ -145,15 +145,15 @@ def validate_events(raw: DataFrame) -> DataFrame:
     `bad_payload` and `bad_created_at`. Absent keys are fine, but a JSON null in the place of an
     object or of the repository's name is not.
     """
-    return judge_raw_events(raw).select(*raw.columns, "reject_reason")
+    return vet_raw_events(raw).select(*raw.columns, "reject_reason")
 
 
 def normalize_events(raw: DataFrame, clock: datetime | None = None) -> DataFrame:
     """The place and the ten event columns of each valid raw JSON event."""
-    return flatten_events(judge_raw_events(raw), PLACE_KEY, clock)
+    return flatten_events(vet_raw_events(raw), PLACE_KEY, clock)
 
 
 def conform_events(flat: DataFrame) -> DataFrame:
     """Coerce flat rows to the event table's types, and add `reject_reason` where that fails."""
     texts = {name: F.col(name).cast("string") for name in EVENT_COLUMNS if name != "inserted_at"}
-    return judge_times(flat.withColumns(texts))
+    return vet_times(flat.withColumns(texts))

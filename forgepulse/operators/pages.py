@@ -27,13 +27,13 @@ _ONLY_IDS = "array<struct<id: variant>>"
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
-    """Add each response's parsed `document`, `event_count` and `verdict`. Works on streams too.
+    """Add each response's parsed `document`, `event_count` and `result`. Works on streams too.
 
-    The verdict is `events` for a page that has some. Otherwise it is `network_error`,
+    The result is `events` for a page that has some. Otherwise it is `network_error`,
     `rate_limited`, `http_error`, `bad_body`, or `complete` for the empty page that ends a feed.
     """
     status, count = F.col("status"), F.col("event_count")
-    verdict = (
+    result = (
         F.when(status.isNull(), "network_error")
         .when(status == HTTP_RATE_LIMITED, "rate_limited")
         .when(status != HTTP_OK, "http_error")
@@ -44,7 +44,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     return (
         with_document(pages, F.when(status == HTTP_OK, F.col("body")))
         .withColumn("event_count", F.array_size(document_value(as_type=f"array<{ANY_OBJECT}>")))
-        .withColumn("verdict", verdict)
+        .withColumn("result", result)
     )
 
 
@@ -77,7 +77,7 @@ def assemble_fetches(
     number = F.col("page")
     within_cap = pages.withColumn("body", F.when(number.between(1, max_pages), F.col("body")))
     carried = [] if content is None else [content.alias("content")]
-    response = F.struct("page", "attempt", "source_repo", "verdict", "event_count", *carried)
+    response = F.struct("page", "attempt", "source_repo", "result", "event_count", *carried)
     slots = [
         F.max_by("response", F.when(number == slot, F.col("attempt")))
         for slot in range(1, max_pages + 1)
@@ -99,12 +99,12 @@ def assemble_fetches(
 def _cut_at_first_bad_page(fetches: DataFrame, max_pages: int) -> DataFrame:
     stop = F.col("stop")
     last_attempt = F.filter("pages", lambda page: page["attempt"] == F.col("attempt"))
-    first_bad = F.get(F.filter("pages", lambda page: page["verdict"] != "events"), 0)
+    first_bad = F.get(F.filter("pages", lambda page: page["result"] != "events"), 0)
     reached_cap = F.array_contains("pages.page", max_pages)
-    ending = F.coalesce(stop["verdict"], F.when(reached_cap, "capped").otherwise("unfinished"))
+    ending = F.coalesce(stop["result"], F.when(reached_cap, "capped").otherwise("unfinished"))
 
     def is_accepted(page: Column) -> Column:
-        before_stop = (page["page"] < stop["page"]) & (stop["verdict"] != "rate_limited")
+        before_stop = (page["page"] < stop["page"]) & (stop["result"] != "rate_limited")
         return stop.isNull() | before_stop
 
     count = F.aggregate("pages.event_count", F.lit(0).cast("long"), lambda total, n: total + n)

@@ -16,7 +16,7 @@ def json_kind(value: str) -> str:
         ELSE replace(lower(json_type({value})), 'varchar', 'string') END"""
 
 
-def judged(source: str) -> str:
+def vetted(source: str) -> str:
     """The place, event columns and `reject_reason` of each JSON `event` in `source`."""
     return f"""
     SELECT run_id, source_ord, page, pos, event->>'$.id' AS id, event->>'$.type' AS type,
@@ -92,10 +92,10 @@ EVENTS_WITHIN_BUDGET = """
 SELECT * FROM raw_events QUALIFY rank() OVER (PARTITION BY run_id ORDER BY source_ord) <= 300
 """
 
-JUDGED_RAW_EVENTS = judged("(SELECT *, try_cast(event_json AS JSON) AS event FROM raw_events)")
+VETTED_RAW_EVENTS = vetted("(SELECT *, try_cast(event_json AS JSON) AS event FROM raw_events)")
 
 FLAT_RAW_EVENTS = f"""
-SELECT * EXCLUDE (reject_reason) FROM ({JUDGED_RAW_EVENTS}) WHERE reject_reason IS NULL
+SELECT * EXCLUDE (reject_reason) FROM ({VETTED_RAW_EVENTS}) WHERE reject_reason IS NULL
 """
 
 RESOLVED_REPOS = """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.operators.budget import RUN_BUDGET, settle_runs
-from forgepulse.operators.normalize import flatten_events, judge_page_events, rejected
+from forgepulse.operators.normalize import flatten_events, rejected, vet_page_events
 from forgepulse.operators.pages import MAX_PAGES, assemble_fetches, unnest_content
 from forgepulse.plans.export import refresh_export
 from forgepulse.plans.store import EventStore
@@ -90,7 +90,7 @@ def ingest_pages(
         log.info("No unfinished runs for %s", store.events.root.location)
         return store.run_log.read([])
 
-    with cached(_judge_fetches(new_pages, rules)) as fetches, store.ledger.delivery() as tag:
+    with cached(_vet_fetches(new_pages, rules)) as fetches, store.ledger.delivery() as tag:
         report = store.run_log.read([store.run_log.write(_report(fetches, rules), tag)])
         if rules.on_invalid == "fail":
             _raise_on_failure(report)
@@ -122,11 +122,11 @@ def run_totals(store: EventStore) -> DataFrame:
     return store.run_log.read().select("run_id").distinct().join(totals, "run_id", "left").fillna(0)
 
 
-def _judge_fetches(pages: DataFrame, rules: IngestRules) -> DataFrame:
-    """Fetches with their judged events, how many of those are `invalid`, and the first reason."""
+def _vet_fetches(pages: DataFrame, rules: IngestRules) -> DataFrame:
+    """Fetches with their vetted events, how many of those are `invalid`, and the first reason."""
     reasons = F.flatten(F.transform("pages", lambda page: page["content"]["reject_reason"]))
     return (
-        assemble_fetches(pages, rules.max_pages, content=judge_page_events())
+        assemble_fetches(pages, rules.max_pages, content=vet_page_events())
         .withColumn("reasons", F.array_compact(reasons))
         .select(
             *FETCH_KEY,

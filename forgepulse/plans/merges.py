@@ -38,12 +38,12 @@ class UniqueEvents:
         written, so merging the same batches again, or in another order, leaves the same table.
         """
         reason = F.when(F.col("id").isNull(), "missing_id").otherwise(F.col("reject_reason"))
-        judged = conform_events(flat).withColumn("reject_reason", reason)
-        unusable = rejected(judged).withColumn("created_at", F.col("created_at_text"))
+        vetted = conform_events(flat).withColumn("reject_reason", reason)
+        unusable = rejected(vetted).withColumn("created_at", F.col("created_at_text"))
         self.quarantine.append_missing(unusable)
 
         precedence = recency((F.col("change") != "kept").alias("merged"))
-        incoming = newest_copies(valid(judged)).withColumn("change", F.lit("inserted"))
+        incoming = newest_copies(valid(vetted)).withColumn("change", F.lit("inserted"))
         incoming = materialize(incoming, "incoming-events")
         # Narrowing the table first spares it a shuffle whenever the incoming ids measure small.
         rivals = self.read().join(incoming.select("id"), "id", "left_semi")

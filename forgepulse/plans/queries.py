@@ -82,8 +82,8 @@ def backfill_feed(
 def validate_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the raw events that cannot be stored, and give every event its reason or null."""
     quarantine = store.EventStore(spark, output or scratch_path(spark, "validate")).rejected_events
-    judged = normalize.validate_events(read_raw_events(spark, data_dir))
-    quarantine.append_missing(normalize.rejected(judged))
+    vetted = normalize.validate_events(read_raw_events(spark, data_dir))
+    quarantine.append_missing(normalize.rejected(vetted))
     # Looking the few reasons up is cheaper than decoding every event a second time.
     places = read_table(spark, data_dir, "raw_events").select(*PLACE_KEY)
     reasons = quarantine.read().select(*PLACE_KEY, "reject_reason").distinct()
@@ -96,9 +96,9 @@ def normalize_nested_events(
     """Flatten the typed nested events, and quarantine those whose time is unusable."""
     location = f"{output or scratch_path(spark, 'normalize')}/rejected_nested_events"
     quarantine = Table(spark, location, schema(NESTED_EVENTS, reject_reason=TEXT))
-    judged = normalize.judge_nested_events(read_table(spark, data_dir, "nested_events"))
-    quarantine.append_missing(normalize.rejected(judged).select("received.*", "reject_reason"))
-    return normalize.flatten_events(judged, ["run_id"], clock)
+    vetted = normalize.vet_nested_events(read_table(spark, data_dir, "nested_events"))
+    quarantine.append_missing(normalize.rejected(vetted).select("received.*", "reject_reason"))
+    return normalize.flatten_events(vetted, ["run_id"], clock)
 
 
 def append_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,21 +2,21 @@
 
 from forgepulse.operators.sql import (
     CONFORMED_EVENTS,
-    JUDGED_RAW_EVENTS,
+    VETTED_RAW_EVENTS,
     WITH_FETCHES,
     all_panels,
-    judged,
     utc_time,
+    vetted,
 )
 
-_WITH_JUDGED = f"""{WITH_FETCHES}, judged AS ({judged("elements")}
+_WITH_VETTED = f"""{WITH_FETCHES}, vetted AS ({vetted("elements")}
 ), checked AS (
     SELECT run_id, source_ord, source_repo, count AS fetched, coalesce(invalid, 0) AS invalid
     FROM fetches LEFT JOIN (SELECT run_id, source_ord, count(reject_reason) AS invalid
-                            FROM judged GROUP BY ALL) USING (run_id, source_ord)
+                            FROM vetted GROUP BY ALL) USING (run_id, source_ord)
 )"""
 
-WITH_INGESTED = f"""{_WITH_JUDGED}, budgeted AS (
+WITH_INGESTED = f"""{_WITH_VETTED}, budgeted AS (
     SELECT *, sum(fetched) OVER (PARTITION BY run_id ORDER BY source_ord) - fetched < 300 AS reached
     FROM checked
 ), outcomes AS (
@@ -29,7 +29,7 @@ WITH_INGESTED = f"""{_WITH_JUDGED}, budgeted AS (
     WINDOW earlier AS (PARTITION BY run_id ORDER BY source_ord
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), ingested AS (
-    SELECT * EXCLUDE (reject_reason) FROM judged
+    SELECT * EXCLUDE (reject_reason) FROM vetted
     SEMI JOIN (SELECT * FROM outcomes WHERE outcome = 'stored') USING (run_id, source_ord)
 ), exported AS (
     SELECT * FROM repo_events
@@ -43,17 +43,17 @@ SELECT *, sum(rows_added) OVER (PARTITION BY run_id ORDER BY source_ord)::BIGINT
 FROM outcomes
 """
 
-VALID_EVENT_TOTALS = f"""{_WITH_JUDGED}
+VALID_EVENT_TOTALS = f"""{_WITH_VETTED}
 SELECT *, fetched - invalid AS rows_added,
     sum(fetched - invalid) OVER (PARTITION BY run_id ORDER BY source_ord)::BIGINT AS running_total
 FROM checked QUALIFY running_total - rows_added < 300
 """
 
-BACKFILLED_EVENTS = f"""{_WITH_JUDGED}
-SELECT * EXCLUDE (reject_reason) FROM judged WHERE reject_reason IS NULL
+BACKFILLED_EVENTS = f"""{_WITH_VETTED}
+SELECT * EXCLUDE (reject_reason) FROM vetted WHERE reject_reason IS NULL
 """
 
-REJECT_REASONS = f"SELECT run_id, source_ord, page, pos, reject_reason FROM ({JUDGED_RAW_EVENTS})"
+REJECT_REASONS = f"SELECT run_id, source_ord, page, pos, reject_reason FROM ({VETTED_RAW_EVENTS})"
 
 FLAT_NESTED_EVENTS = f"""
 SELECT run_id, id, type, name AS repo, actor.login AS actor,

@@ -97,7 +97,7 @@ class BusyRepos(UpsertJob):
 class FeedErrors(UpsertJob):
     """The poller's responses per hour, and how many of them went wrong in which way."""
 
-    # Result columns, and the verdict on a page that each of them counts.
+    # Output columns, and the page `result` that each of them counts.
     ERRORS = {
         "rate_limited": "rate_limited",
         "network_errors": "network_error",
@@ -112,8 +112,8 @@ class FeedErrors(UpsertJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         errors = [
-            F.count_if(F.col("verdict") == verdict).alias(name)
-            for name, verdict in self.ERRORS.items()
+            F.count_if(F.col("result") == result).alias(name)
+            for name, result in self.ERRORS.items()
         ]
         return (
             classify_pages(decode_landed(stream))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from forgepulse.functions.times import HOUR, floor_time, parse_event_time, utc_clock
 from forgepulse.operators.normalize import (
     conform_events,
-    judge_page_events,
     normalize_events,
     stamp_ingest_time,
     validate_events,
+    vet_page_events,
 )
 from forgepulse.operators.pages import assemble_fetches, unnest_content
 from forgepulse.schemas import EVENT_COLUMNS, EVENTS, TEXT, schema
@@ -66,16 +66,16 @@ NOT_TIMES = [
 
 
 def test_each_event_gets_the_first_reason_that_applies(spark):
-    judged = validate_events(builders.raw_events(spark, [*REASONS, *NOT_JSON]))
+    vetted = validate_events(builders.raw_events(spark, [*REASONS, *NOT_JSON]))
     expected = REASONS | dict.fromkeys(NOT_JSON, "not_object")
-    assert dict(rows(judged, "event_json", "reject_reason")) == expected
+    assert dict(rows(vetted, "event_json", "reject_reason")) == expected
 
 
-def test_events_on_a_page_are_judged_like_single_ones(spark):
+def test_events_on_a_page_are_vetted_like_single_ones(spark):
     landed = builders.pages(spark, [builders.page(text=f"[{','.join(REASONS)}]")])
-    judged = unnest_content(assemble_fetches(landed, content=judge_page_events()))
-    assert rows(judged, "pos", "reject_reason") == list(enumerate(REASONS.values()))
-    assert judged.where("(reject_reason IS NULL) <> (event_json IS NULL)").isEmpty()
+    vetted = unnest_content(assemble_fetches(landed, content=vet_page_events()))
+    assert rows(vetted, "pos", "reject_reason") == list(enumerate(REASONS.values()))
+    assert vetted.where("(reject_reason IS NULL) <> (event_json IS NULL)").isEmpty()
 
 
 def test_the_repository_falls_back_only_when_its_name_is_absent(spark):

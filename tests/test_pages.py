@@ -76,8 +76,8 @@ def test_only_strict_json_arrays_are_good_bodies(spark):
     good = [" [1] ", '[{"a":1,"a":2}]', "[null]", "[[]]"]
     bad = ["[1] x", "[1]]", "[1],[2]", "[1],2]", "['a']", "[NaN]", "[1,]", '["a\nb"]', '"[1]"', ""]
     landed = builders.pages(spark, [page(text=text) for text in good + bad])
-    verdicts = dict(rows(classify_pages(landed), "body", "verdict"))
-    assert verdicts == dict.fromkeys(good, "events") | dict.fromkeys(bad, "bad_body")
+    results = dict(rows(classify_pages(landed), "body", "result"))
+    assert results == dict.fromkeys(good, "events") | dict.fromkeys(bad, "bad_body")
 
 
 def test_elements_keep_their_kind_and_decode_to_their_value(spark):

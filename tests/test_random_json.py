@@ -1,4 +1,4 @@
-"""Random JSON is judged and flattened as it would be after Python's own decoder.
+"""Random JSON is vetted and flattened as it would be after Python's own decoder.
 
 The texts are made up for the test: they repeat and escape keys, nest, and are sometimes cut off.
 """
@@ -7,7 +7,7 @@ import json
 import random
 from datetime import datetime
 
-from forgepulse.operators.normalize import judge_page_events, judge_raw_events
+from forgepulse.operators.normalize import vet_page_events, vet_raw_events
 from forgepulse.operators.pages import assemble_fetches, explode_pages, unnest_content
 from tests import builders
 
@@ -58,8 +58,8 @@ def text_at(value, path):
     return value if value is None or isinstance(value, str) else json.dumps(value)
 
 
-def assert_judged_like_python(judged, texts):
-    found = judged.orderBy("pos").collect()
+def assert_vetted_like_python(vetted, texts):
+    found = vetted.orderBy("pos").collect()
     assert len(found) == len(texts)
     for row, text in zip(found, texts):
         try:
@@ -78,15 +78,15 @@ def test_single_events(spark):
     texts = [random_json(draw) for _ in range(3000)]
     texts += [text[: draw.randrange(len(text))] for text in texts[:200]]
     texts += [text + draw.choice(' ,]}"1') for text in texts[:200]]
-    assert_judged_like_python(judge_raw_events(builders.raw_events(spark, texts)), texts)
+    assert_vetted_like_python(vet_raw_events(builders.raw_events(spark, texts)), texts)
 
 
 def test_events_on_a_page(spark):
     draw = random.Random(2)
     texts = [random_json(draw) for _ in range(2000)]
     landed = builders.pages(spark, [builders.page(text=f"[{' , '.join(texts)}]")])
-    judged = unnest_content(assemble_fetches(landed, content=judge_page_events()))
-    assert_judged_like_python(judged, texts)
+    vetted = unnest_content(assemble_fetches(landed, content=vet_page_events()))
+    assert_vetted_like_python(vetted, texts)
 
     exploded = explode_pages(landed).orderBy("pos").collect()
     assert [json.loads(row.event_json) for row in exploded] == [json.loads(text) for text in texts]

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from forgepulse.analytics.audiences import related_repos, similar_repos
+from forgepulse.analytics.stars import coordinated_stars
+from forgepulse.functions.times import time_literal
 from forgepulse.operators import queries
 from forgepulse.operators.pairs import match_within_groups
 from forgepulse.operators.skew import lookup, top_k_per_group, with_previous, with_sum_before
@@ -14,6 +17,7 @@ from forgepulse.session import scoped_settings
 from forgepulse.sources.datasets import read_table
 from forgepulse.sources.ledger import RunLedger
 from forgepulse.sources.tables import Table
+from tests.builders import CLOCK
 from tests.compare import plan_of, rows
 
 
@@ -103,3 +107,35 @@ def test_a_large_group_is_matched_completely_and_by_many_tasks(spark):
     per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == pairs.distinct().count() == 600 * 599 // 2
     assert max(per_task) < sum(per_task) / 4
+
+
+def _named(prefix, number):
+    return F.format_string(f"{prefix}%05d", number.cast("int"))
+
+
+def test_people_who_act_everywhere_do_not_make_a_billion_pairs(spark):
+    repo = F.col("id")
+    twins = [_named(f"twin{n}-", repo / 2) for n in range(4)]
+    people = F.array(F.lit("everywhere"), F.lit("everywhere too"), *twins)
+    events = spark.range(50_000).select(
+        _named("org/repo", repo).alias("repo"), F.explode(people).alias("actor")
+    )
+
+    last = related_repos(events).where("repo = 'org/repo49999'")
+    assert rows(last, "rank", "related_repo", "shared") == [
+        (1, "org/repo49998", 6),
+        *[(number + 2, f"org/repo0000{number}", 2) for number in range(4)],
+    ]
+    assert rows(similar_repos(events).groupBy("jaccard").count()) == [(1.0, 25_000)]
+
+
+def test_viral_repositories_do_not_make_a_billion_pairs(spark):
+    actor = F.col("id")
+    repos = F.array(F.lit("viral"), F.lit("viral too"), _named("org/repo", actor / 2))
+    events = spark.range(50_000).select(
+        F.lit("WatchEvent").alias("type"),
+        _named("user", actor).alias("actor"),
+        F.explode(repos).alias("repo"),
+        time_literal(CLOCK).alias("created_at"),
+    )
+    assert rows(coordinated_stars(events).groupBy("repos").count()) == [(3, 25_000)]
