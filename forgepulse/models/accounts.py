@@ -100,7 +100,7 @@ def predict_actor_return(
     ago = F.col("days_ago")
     features = {
         "absence": F.log1p(F.min(ago)),
-        "tenure": F.log1p(F.least(F.max(ago), F.lit(365))),
+        "tenure": F.log1p(F.max(ago)),
         "active_days": F.log1p(F.count(ago)),
         **{f"days_of_{n}": F.log1p(F.count_if(ago < n)) for n in _RECENT_DAYS},
         **{name: F.log1p(F.sum(name)) for name in ("events", "pushes", "stars")},

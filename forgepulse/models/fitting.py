@@ -20,6 +20,11 @@ log = logging.getLogger(__name__)
 
 FOLDS = 3
 
+# A fit ends when no coefficient moves by more than this, which takes about a dozen passes. One
+# that is still moving after a hundred has labels that can be told apart perfectly, and never ends.
+TOLERANCE = 1e-6
+_HOPELESS_PASSES = 100
+
 
 @dataclass(frozen=True)
 class Fitted:
@@ -49,7 +54,7 @@ def cross_fit(examples: DataFrame, label: str, features: Sequence[str]) -> Fitte
 
     `examples` has a boolean `label`, numeric `features`, and a hash `draw` that picks its fold.
     Where the other folds hold only one label there is nothing to learn, and the score is 0.5.
-    The report has the area under the ROC curve of these scores.
+    The report has the area under the ROC curve of these scores, and the most passes of a fit.
     """
     vector = F.array(*[F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features])
     fold = F.pmod("draw", F.lit(FOLDS)).alias("fold")
@@ -59,16 +64,20 @@ def cross_fit(examples: DataFrame, label: str, features: Sequence[str]) -> Fitte
         {"features": array_to_vector("x"), "label": F.col(label).cast("double")}
     )
 
-    def score_fold(held_out: int) -> DataFrame:
-        rows, score = examples.where(F.col("fold") == held_out), F.lit(0.5)
+    def score_fold(held_out: int) -> tuple[DataFrame, int]:
+        rows, score, passes = examples.where(F.col("fold") == held_out), F.lit(0.5), 0
         if len({row[label] for row in present if row.fold != held_out}) == 2:
             # Reweighted least squares needs far fewer passes over the data than gradient steps.
-            learner = GeneralizedLinearRegression(family="binomial", maxIter=8, regParam=0.001)
-            rows = learner.fit(examples.where(F.col("fold") != held_out)).transform(rows)
-            score = F.col("prediction")
-        return rows.select("actor", label, score.alias("score"))
-
-    folds = fit_each(examples.sparkSession, score_fold, range(FOLDS))
+            learner = GeneralizedLinearRegression(
+                family="binomial", regParam=0.001, tol=TOLERANCE, maxIter=_HOPELESS_PASSES
+            )
+            model = learner.fit(examples.where(F.col("fold") != held_out))
+            rows, score = model.transform(rows), F.col("prediction")
+            if (passes := model.summary.numIterations) >= _HOPELESS_PASSES:
+                log.warning("The fit for fold %d of %s does not converge", held_out, label)
+        return rows.select("actor", label, score.alias("score")), passes
+
+    folds, passes = zip(*fit_each(examples.sparkSession, score_fold, range(FOLDS)))
     scores = materialize(reduce(DataFrame.union, folds), "scores")
 
     area = None
@@ -79,5 +88,6 @@ def cross_fit(examples: DataFrame, label: str, features: Sequence[str]) -> Fitte
         F.count("*").alias("actors"),
         F.count_if(label).alias(label),
         F.lit(area).cast("double").alias("area_under_roc"),
+        F.lit(max(passes)).alias("iterations"),
     )
     return Fitted(scores, report)

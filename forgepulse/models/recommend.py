@@ -1,4 +1,4 @@
-"""Recommend repositories to people, from where others with the same main repositories act."""
+"""Recommend repositories to people, from where the regulars of the owners that they visit act."""
 
 from datetime import datetime
 
@@ -12,13 +12,10 @@ from forgepulse.models.fitting import Fitted
 from forgepulse.operators.skew import before_fan_out, lookup, top_k_per_group, with_sum_before
 from forgepulse.sources.scratch import materialize
 
-# The model: a person's taste is their three main repositories, and each repository points to the
-# thirty that its regulars visit most. Few visits are weak evidence, hence the added constant.
-_MAIN_REPOS = 3
-_NEIGHBOURS = 30
+# Few visits are weak evidence, so this many are added to those of every circle.
 _SMOOTHING = 20
 
-# The popularity ranking is handed out in pieces of this many repositories.
+# A ranking is handed out in pieces of this many repositories.
 _PIECE = 32
 
 _PAIR = ["actor", "repo"]
@@ -27,25 +24,22 @@ _PAIR = ["actor", "repo"]
 def recommend_repos(events: DataFrame, cutoff: datetime, k: int = 10) -> Fitted:
     """For each person active before `cutoff`, the best `k` repositories that they have not touched.
 
-    A repository scores by how often it is visited from the person's main ones, plus its general
-    popularity. Every person is offered enough popular ones to fill their list. The report counts
-    the recommendations taken up from `cutoff` on, beside those of popularity alone.
+    Everyone belongs to the circle of the owner where they were active on most days, and all their
+    repositories count as visits of that circle. A person gets suggestions from the circle of every
+    owner that they know: `k` for each day of their activity there, scored by those days times the
+    repository's share of the circle's visits. So every training pair informs both the circles and
+    its person's scores, and the work is linear. General popularity is added, and fills every list.
+
+    The report counts the recommendations taken up from `cutoff` on, beside those of popularity.
     """
     is_past = F.col("created_at") < time_literal(cutoff)
-    pairs = materialize(
-        events.where(is_past & is_person(F.col("actor")) & F.col("repo").isNotNull())
-        .select(*_PAIR, event_day())
-        .groupBy(*_PAIR)
-        .agg(F.count_distinct("day").alias("days")),
-        "training-pairs",
-    )
+    pairs = materialize(training_pairs(events.where(is_past)), "training-pairs")
     popular = _popular_offers(pairs, k).join(pairs, _PAIR, "left_anti")
     popular = top_k_per_group(popular, ["actor"], ["place"], k).select(*_PAIR, "score")
     popular = materialize(popular, "popular-offers")
 
-    offers = popular.union(_neighbour_offers(pairs).join(pairs, _PAIR, "left_anti"))
-    # Everyone has a bounded number of offers by now, so one shuffle serves both sum and ranking.
-    scored = offers.repartition("actor").groupBy(*_PAIR).agg(F.sum("score").alias("score"))
+    offers = popular.union(circle_offers(pairs, k).join(pairs, _PAIR, "left_anti"))
+    scored = offers.groupBy(*_PAIR).agg(F.sum("score").alias("score"))
     best = top_k_per_group(scored, ["actor"], [F.desc("score"), "repo"], k)
     best = materialize(best.select("actor", "rank", "repo"), "recommendations")
 
@@ -56,60 +50,58 @@ def recommend_repos(events: DataFrame, cutoff: datetime, k: int = 10) -> Fitted:
     return Fitted(best, report)
 
 
+def training_pairs(events: DataFrame) -> DataFrame:
+    """Each person (`actor`) and `repo` with the number of `days` on which they acted there."""
+    acts = events.where(is_person(F.col("actor")) & F.col("repo").isNotNull())
+    days = F.count_distinct("day").alias("days")
+    return acts.select(*_PAIR, event_day()).groupBy(*_PAIR).agg(days)
+
+
 def _score(share: Column) -> Column:
     """A share as a whole number, whose sums do not depend on the order of addition."""
-    return (share * 1e12).cast("long").alias("score")
-
-
-def _neighbour_offers(pairs: DataFrame) -> DataFrame:
-    """Each visit counts for the visitor's few main repositories, so the work is linear."""
-    mains = top_k_per_group(pairs, ["actor"], [F.desc("days"), "repo"], _MAIN_REPOS)
-    mains = mains.select("actor", F.col("repo").alias("main"))
-    tastes = mains.groupBy("actor").agg(F.collect_list("main").alias("mains"))
-    visits = (
-        lookup(pairs, tastes, ["actor"])
-        .select(F.explode("mains").alias("main"), "repo")
-        .where(F.col("main") != F.col("repo"))
-        .groupBy("main", "repo")
-        .count()
-    )
-    totals = visits.groupBy("main").agg(F.sum("count").alias("total"))
-    neighbour = F.struct("repo", _score(F.col("count") / (F.col("total") + _SMOOTHING)))
-    neighbours = (
-        top_k_per_group(visits, ["main"], [F.desc("count"), "repo"], _NEIGHBOURS)
-        .join(totals, "main")
-        .groupBy("main")
-        .agg(F.collect_list(neighbour).alias("repos"))
+    return (share * 1e10).cast("long").alias("score")
+
+
+def circle_offers(pairs: DataFrame, k: int) -> DataFrame:
+    """The suggestions (`actor`, `repo`, `score`) of the circles of all of a person's owners."""
+    owner = F.substring_index("repo", "/", 1).alias("circle")
+    ties = pairs.groupBy("actor", owner).agg(
+        F.sum("days").alias("weight"), (F.count("*") + k * F.sum("days")).alias("depth")
     )
-    return _offer(mains, neighbours, "main").select(*_PAIR, "score")
+    strongest = F.struct("weight", F.xxhash64("actor", "circle"))
+    homes = ties.groupBy("actor").agg(F.max_by("circle", strongest).alias("circle"))
+    rankings = _rankings(lookup(pairs, homes, ["actor"]))
+    return _offer(ties, rankings).select(*_PAIR, "score")
 
 
 def _popular_offers(pairs: DataFrame, k: int) -> DataFrame:
     """Offer a person with n repositories the n + `k` most popular, of which `k` must be new."""
-    pieces = (
-        _by_popularity(pairs)
-        .groupBy(F.floor(F.col("place") / _PIECE).alias("piece"))
-        .agg(F.collect_list(F.struct("repo", "score", "place")).alias("repos"))
-    )
-    depth = F.col("count") + k
-    needed = F.explode(F.sequence(F.lit(0), F.floor((depth - 1) / _PIECE)))
-    people = pairs.groupBy("actor").count().withColumn("piece", needed)
-    return _offer(people, pieces, "piece").where(F.col("place") < depth)
+    everyone = pairs.withColumn("circle", F.lit(""))
+    ties = everyone.groupBy("actor", "circle").agg((F.count("*") + k).alias("depth"))
+    return _offer(ties.withColumn("weight", F.lit(1)), _rankings(everyone))
 
 
-def _offer(people: DataFrame, lists: DataFrame, key: str) -> DataFrame:
-    """One row per person and entry in the `repos` of their list."""
+def _offer(ties: DataFrame, rankings: DataFrame) -> DataFrame:
+    """One row for each person and each of the first `depth` repositories of their `circle`."""
+    needed = F.explode(F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / _PIECE)))
+    wanted = before_fan_out(ties.withColumn("piece", needed), ["actor", "circle", "piece"])
     # An outer join keeps the people on the side that is spread out, however few they are.
-    listed = lookup(before_fan_out(people, ["actor", key]), lists, [key], "left")
-    return listed.select(*people.columns, F.inline_outer("repos")).where(F.col("repo").isNotNull())
+    listed = lookup(wanted, rankings, ["circle", "piece"], "left")
+    offers = listed.select(*ties.columns, F.inline_outer("repos")).where("place < depth")
+    return offers.select(*_PAIR, "place", _score(F.col("weight") * F.col("share")))
 
 
-def _by_popularity(pairs: DataFrame) -> DataFrame:
-    """Each repository's `place` from 0 by its number of people, counted without a single task."""
+def _rankings(visits: DataFrame) -> DataFrame:
+    """Each circle's repositories by visits, in pieces; no circle is ranked by a single task."""
     order = ["rarity", "repo"]
-    counts = pairs.groupBy("repo").agg((-F.count("*")).alias("rarity"))
-    ranges = counts.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
-    ranges = materialize(ranges, "popularity")
-    placed = with_sum_before(ranges, "place", F.lit(1), [], order, F.col("range"))
-    share = -F.col("rarity") / pairs.agg(F.count("*")).scalar()
-    return placed.select("repo", _score(share), "place")
+    counts = visits.groupBy("circle", "repo").agg((-F.count("*")).alias("rarity"))
+    ranges = counts.repartitionByRange("circle", *order).withColumn("range", F.spark_partition_id())
+    ranges = materialize(ranges, "visits")
+    placed = with_sum_before(ranges, "place", F.lit(1), ["circle"], order, F.col("range"))
+    totals = ranges.groupBy("circle").agg((_SMOOTHING - F.sum("rarity")).alias("total"))
+    entry = F.struct("repo", "place", (-F.col("rarity") / F.col("total")).alias("share"))
+    return (
+        lookup(placed, totals, ["circle"])
+        .groupBy("circle", F.floor(F.col("place") / _PIECE).alias("piece"))
+        .agg(F.collect_list(entry).alias("repos"))
+    )

@@ -11,7 +11,7 @@ from forgepulse.models import queries
 from forgepulse.models.accounts import detect_bots, predict_actor_return
 from forgepulse.models.clusters import cluster_repos
 from forgepulse.models.forecast import forecast_activity
-from forgepulse.models.recommend import recommend_repos
+from forgepulse.models.recommend import circle_offers, recommend_repos
 from forgepulse.sources.datasets import read_events
 from tests import builders
 from tests.builders import CLOCK, at
@@ -39,6 +39,7 @@ def test_bots_are_told_from_people_by_behaviour_alone(history):
     assert [row[0] for row in scored] == sorted(set(values(history, "actor")) - {None})
     assert area_under_roc(scored) >= 0.8
     assert fitted.report.first().area_under_roc == pytest.approx(area_under_roc(scored), abs=0.01)
+    assert 8 < fitted.report.first().iterations < 50
 
     renamed = rows(detect_bots(history.withColumn("actor", F.concat(F.lit("x"), "actor"))).rows)
     assert [row[2] for row in renamed] == pytest.approx([row[2] for row in scored], abs=1e-6)
@@ -155,6 +156,18 @@ def test_recommendations_are_new_and_taken_up_more_than_popular_repositories(his
     assert rows(recommend_repos(history.where(BEFORE_CUTOFF), CUTOFF).rows) == rows(fitted.rows)
 
 
+def test_a_persons_fourth_repository_changes_their_scores(spark):
+    pairs = [("amy", f"main{n}/app", 9) for n in range(3)]
+    pairs += [("bob", "minor/app", 5), ("bob", "other/lib", 1)]
+
+    def offers_to_amy(pairs):
+        offers = circle_offers(spark.createDataFrame(pairs, ["actor", "repo", "days"]), k=10)
+        return values(offers.where("actor = 'amy' AND score > 0"), "repo")
+
+    assert "other/lib" not in offers_to_amy(pairs)
+    assert "other/lib" in offers_to_amy([*pairs, ("amy", "minor/app", 1)])
+
+
 def test_someone_who_knows_nearly_everything_gets_what_is_left(spark):
     stored = [
         {"actor": actor, "repo": f"org/repo{repo}", "created_at": at("2024-01-01")}
