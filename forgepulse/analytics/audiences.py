@@ -1,9 +1,11 @@
 """Repositories that share their audience, which is the set of people who act in them.
 
-Both searches are exact, and neither pairs up all the repositories of the most widely active people.
+Both searches are exact, and neither pairs up repositories just because one person acts in both.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.names import is_person
@@ -14,9 +16,8 @@ from forgepulse.sources.scratch import materialize
 # Two repositories are related only if at least this many people act in both.
 MIN_SHARED = 2
 
-# People in more repositories than this are hubs, as far as the bits of a long go.
-HUB_REACH = 64
-_HUB_BITS = 63
+# Keeps a bound that is computed in floating point on the safe side.
+_MARGIN = 1 - 1e-9
 
 
 def audience_edges(events: DataFrame) -> DataFrame:
@@ -29,186 +30,164 @@ def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
     return shared / (size + other_size - shared)
 
 
-def related_repos(events: DataFrame, k: int = 5, hub_reach: int = HUB_REACH) -> DataFrame:
-    """For each repository, the `k` others whose audience has the highest Jaccard overlap with it.
-
-    Pairs are found through ordinary people. Hubs would yield the square of their reach in pairs,
-    so each is instead one bit in a mask that repositories carry, and counted by comparing masks.
-    Pairs that share nobody but hubs come from `_partners_through_hubs`.
-    """
+def _shareable_edges(events: DataFrame) -> DataFrame:
+    """The edges of people with a `reach` of several repositories, with the audience's `size`."""
     edges = materialize(audience_edges(events), "audiences")
-    edges = edges.join(F.broadcast(_hubs(edges, hub_reach)), "actor", "left")
-    repos = edges.groupBy("repo").agg(
-        F.count("*").alias("size"), F.zeroifnull(F.bit_or("hub_bit")).alias("hubs")
-    )
-    repos = materialize(repos.where(F.col("size") >= MIN_SHARED), "audience-sizes")
-
-    ordinary = lookup(edges.where(F.col("hub_bit").isNull()).drop("hub_bit"), repos, ["repo"])
-    candidates = _best(_partners_through_people(ordinary), k).drop("rank")
-    # A pair found both ways has its whole overlap in the first, and only the hubs in the second.
-    candidates = (
-        candidates.unionByName(_partners_through_hubs(repos, k))
-        .groupBy("repo", "related_repo")
-        .agg(F.max("shared").alias("shared"), F.max("jaccard").alias("jaccard"))
-    )
-    return _best(candidates, k).select("repo", "rank", "related_repo", "shared", "jaccard")
+    reaches = edges.groupBy("actor").agg(F.count("*").alias("reach")).where("reach > 1")
+    sizes = edges.groupBy("repo").agg(F.count("*").alias("size"))
+    return materialize(lookup(lookup(edges, reaches, ["actor"]), sizes, ["repo"]), "shareable")
 
 
-def _best(partners: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(partners, ["repo"], [F.desc("jaccard"), "related_repo"], k)
+def _in_both(pairs: DataFrame, people_of_a: DataFrame, edges: DataFrame) -> DataFrame:
+    """One row (`a`, `b`) for each of the `people_of_a` who also acts in `b`."""
+    people = lookup(pairs.select("a", "b", "a.repo"), people_of_a.select("repo", "actor"), ["repo"])
+    asked = people.select("a", "b", "actor", "b.repo")
+    return asked.join(edges, ["actor", "repo"], "left_semi").select("a", "b")
 
 
-def _hubs(edges: DataFrame, hub_reach: int) -> DataFrame:
-    """At most 63 people, each with a `hub_bit`; the wider the reach, the higher the bit."""
-    widest_first = [F.desc("count"), "actor"]
-    reach = edges.groupBy("actor").count().where(F.col("count") > hub_reach)
-    return (
-        reach.orderBy(*widest_first)
-        .limit(_HUB_BITS)
-        .withColumn("place", _HUB_BITS - F.row_number().over(Window.orderBy(*widest_first)))
-        .select("actor", F.expr("shiftleft(1L, place)").alias("hub_bit"))
-    )
+def related_repos(events: DataFrame, k: int = 5, tier_factor: int = 32) -> DataFrame:
+    """For each repository, the `k` others whose audience has the highest Jaccard overlap with it.
 
+    People are taken in tiers of rising reach, each `tier_factor` times wider than the last, and two
+    repositories meet in the tier of the narrowest person that they share. Before each tier:
 
-def _partner_columns(own: str, other: str) -> list[Column]:
-    shared = F.col("shared").cast("long")
-    return [
-        F.col(f"{own}.repo").alias("repo"),
-        F.col(f"{other}.repo").alias("related_repo"),
-        shared.alias("shared"),
-        _jaccard(shared, F.col(f"{own}.size"), F.col(f"{other}.size")).alias("jaccard"),
-    ]
+    - A repository stops seeking if all its remaining people could not match its `k`-th partner.
+    - Repositories with the same remaining people collapse into one class. Among them a smaller
+      audience means a higher overlap, so a class offers only its `k + 1` smallest: one more than
+      needed, since a repository may meet itself.
 
+    A pair that meets again in a later tier shares fewer people there, so its first count stands.
+    """
+    if tier_factor < 2:
+        raise ValueError(f"tier_factor must be at least 2, not {tier_factor}")
+    edges = _shareable_edges(events)
+    tier = F.ceil(F.log(float(tier_factor), "reach")).alias("tier")
+    tiers, best = edges.groupBy(tier).agg(F.min("reach"), F.max("reach")).collect(), None
+    for _, narrowest, widest in sorted(tiers) or [(0, 0, 0)]:
+        remaining = edges.where(F.col("reach") >= narrowest)
+        repos = _classes(remaining, best, k)
+        found = _partners(repos, _class_overlaps(remaining, repos, widest), k)
+        if best is not None:
+            found = found.unionByName(best.drop("rank")).groupBy("repo", "related_repo")
+            found = found.agg(F.max("shared").alias("shared"), F.max("jaccard").alias("jaccard"))
+        best = materialize(_best(found, k), "related")
+    return best.select("repo", "rank", "related_repo", "shared", "jaccard")
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return pairs.select("shared", F.inline(ways))
 
+def _best(partners: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(partners, ["repo"], [F.desc("jaccard"), "related_repo"], k)
 
-def _partners_through_people(edges: DataFrame) -> DataFrame:
-    shared_hubs = F.bit_count(F.col("a.hubs").bitwiseAND(F.col("b.hubs")))
-    pairs = (
-        match_within_groups(edges, ["actor"], F.col("a.repo") < F.col("b.repo"))
-        .groupBy("a", "b")
-        .count()
-        .withColumn("shared", F.col("count") + shared_hubs)
-        .where(F.col("shared") >= MIN_SHARED)
-    )
-    return _both_ways(pairs).select(*_partner_columns("a", "b"))
 
+def _classes(edges: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """Each repository's `size`, remaining `people`, how many a new partner `needs` to share, and
+    its `class`, which is named after the first repository with just those people."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "actor")) for seed in (0, 1)))
+    repos = edges.groupBy("repo", "size").agg(F.count("*").alias("people"), digest.alias("digest"))
+    repos = repos.where(F.col("people") >= MIN_SHARED)
+    classes = repos.groupBy("digest").agg(F.min("repo").alias("class"))
+    repos, needs = lookup(repos, classes, ["digest"]), F.lit(MIN_SHARED)
+    if best is not None:
+        repos = repos.join(best.where(F.col("rank") == k), "repo", "left")
+        needs = F.greatest(needs, F.ceil(F.col("jaccard") * F.col("size") * _MARGIN))
+    repos = repos.select("repo", "size", "people", "class", needs.alias("needs"))
+    return materialize(repos, "audience-classes")
 
-def _partners_through_hubs(repos: DataFrame, k: int) -> DataFrame:
-    """The partners that can make a repository's top `k` on shared hubs alone.
 
-    Among partners that share equally many hubs, a smaller audience means a higher overlap. So the
-    search runs over distinct masks, each standing for its `k + 1` smallest repositories: one more
-    than needed, since a repository may meet itself.
+def _class_overlaps(edges: DataFrame, repos: DataFrame, tier_end: int) -> DataFrame:
+    """The people `shared` by each `class` and every `other` that it meets in this tier, or itself.
+
+    A class meets others through its people in the tier, but never through its widest one, who
+    cannot be the narrower of two shared. The `rest` are looked up for the pairs that they can save.
     """
-    smallest_first = ["size", "repo"]
-    repos = repos.where(F.bit_count("hubs") >= MIN_SHARED)
-    smallest = top_k_per_group(repos, ["hubs"], smallest_first, k + 1)
-    smallest = smallest.groupBy(F.col("hubs").alias("b")).agg(
-        F.collect_list(F.struct("size", "repo")).alias("members")
-    )
-    overlaps = _mask_overlaps(repos.select("hubs").distinct())
-    offers = lookup(overlaps, smallest, ["b"]).select("a", "shared", F.inline("members"))
-    offer = F.struct("shared", F.struct("repo", "size").alias("b"))
-    offers = (
-        top_k_per_group(offers, ["a", "shared"], smallest_first, k + 1)
-        .groupBy(F.col("a").alias("hubs"))
-        .agg(F.collect_list(offer).alias("offers"))
-    )
-    return (
-        lookup(repos, offers, ["hubs"])
-        .select(F.struct("repo", "size").alias("a"), F.inline("offers"))
-        .where(F.col("a.repo") != F.col("b.repo"))
-        .select(*_partner_columns("a", "b"))
+    classes = repos.groupBy("class", "people").agg(F.min("needs")).toDF("repo", "people", "needs")
+    edges = lookup(edges.drop("size"), classes, ["repo"])
+    person, is_wider = F.struct("reach", "actor"), F.col("reach") > tier_end
+    ends = edges.groupBy("repo").agg(F.max(person), F.count_if(is_wider))
+    edges = lookup(edges, ends.toDF("repo", "last", "wider"), ["repo"])
+    edges = materialize(edges.withColumn("rest", is_wider | (person == F.col("last"))), "tier")
+
+    # In this order, the rest of the first of two classes holds all shared people not met through.
+    meeting = edges.where("NOT rest").select("actor", "wider", "last", "repo", "people", "needs")
+    once = (F.col("a.repo") < F.col("b.repo")) | (F.col("b.people") < F.col("b.needs"))
+    pairs = materialize(
+        match_within_groups(meeting, ["actor"], once, seekers=F.col("people") >= F.col("needs"))
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .count()
+        .where("count + greatest(a.wider, 1) >= least(a.needs, b.needs)")
+        .select(F.struct("a.repo").alias("a"), F.struct("b.repo").alias("b"), "count"),
+        "class-pairs",
     )
+    looked_up = _in_both(pairs, edges.where("rest"), edges).withColumn("count", F.lit(1))
+    shared = pairs.union(looked_up).groupBy("a", "b").agg(F.sum("count").alias("shared"))
+    ways = F.stack(F.lit(2), "a.repo", "b.repo", "b.repo", "a.repo").alias("class", "other")
+    between = shared.where(F.col("shared") >= MIN_SHARED).select(ways, "shared")
+    return between.union(classes.select("repo", "repo", "people"))
 
 
-def _mask_overlaps(masks: DataFrame) -> DataFrame:
-    """The masks `a` and `b`, equal ones too, that have two or more bits in common (`shared`).
-
-    Two masks meet at their lowest common bit. That is never the highest bit of either, so the
-    widest hub of each mask makes no pairs even here.
-    """
-    mask, bit = F.col("hubs"), F.col("bit")
-    every_bit = F.array(*[F.lit(1 << place).cast("long") for place in range(_HUB_BITS - 1)])
-    lower_bits = masks.withColumn("bit", F.explode(every_bit)).where(
-        (mask.bitwiseAND(bit) != 0) & (mask >= bit * 2)
-    )
-    common = F.col("a.hubs").bitwiseAND(F.col("b.hubs"))
-    meet_here = (common.bitwiseAND(bit - 1) == 0) & (common != bit)
-    in_order = F.col("a.hubs") < F.col("b.hubs")
-    pairs = match_within_groups(lower_bits, ["bit"], in_order & meet_here)
-    pairs = pairs.select(F.bit_count(common), "a.hubs", "b.hubs").toDF("shared", "a", "b")
-    return _both_ways(pairs).union(masks.select(F.bit_count(mask), mask, mask))
+def _partners(repos: DataFrame, overlaps: DataFrame, k: int) -> DataFrame:
+    """Each repository's best `k` among the smallest members of the classes that its own meets."""
+    smallest_first = ["other_size", "related_repo"]
+    members = repos.select("class", "size", "repo").toDF("other", *smallest_first)
+    offers = lookup(overlaps, top_k_per_group(members, ["other"], smallest_first, k + 1), ["other"])
+    offers = top_k_per_group(offers, ["class", "shared"], smallest_first, k + 1)
+    jaccard = _jaccard(F.col("shared"), F.col("size"), F.col("other_size")).alias("jaccard")
+    partners = lookup(repos, offers, ["class"]).where("repo != related_repo AND shared >= needs")
+    return _best(partners.select("repo", "related_repo", "shared", jaccard), k).drop("rank")
 
 
 def similar_repos(events: DataFrame, min_jaccard: float = 0.3, min_people: int = 5) -> DataFrame:
     """All pairs of repositories with `min_people` each and an overlap of at least `min_jaccard`.
 
-    This is a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006). With people ordered from the
-    least to the most widely active, two similar audiences must meet among their first members.
-    Only those are paired; the others are looked up for the pairs that can still reach the mark.
+    This partitions and enumerates (Arasu, Ganti and Kaushik, VLDB 2006). People are hashed into so
+    few parts that two similar audiences must share three people of one part, and only repositories
+    with such a trio in common are compared. A part holds about a dozen people of an audience of any
+    size, so the trios grow in step with the edges.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
-    edges = _with_prefixes(audience_edges(events), min_jaccard, min_people)
-    in_prefix = F.col("position") <= F.col("prefix_end")
+    edges = _shareable_edges(events).where(F.col("size") >= min_people)
     size_a, size_b = F.col("a.size"), F.col("b.size")
-
-    # In each pair `a` has the prefix that ends first, so it holds all that is not counted yet.
-    prefixes = edges.where(in_prefix).select("actor", "prefix_end", "repo", "size", "rest")
-    close_in_size = F.least(size_a, size_b) / F.greatest(size_a, size_b) >= min_jaccard
-    most_shared = F.least(F.col("count") + F.col("a.rest"), size_b)
-    candidates = materialize(
-        match_within_groups(prefixes, ["actor"], (F.col("a") < F.col("b")) & close_in_size)
-        .groupBy("a", "b")
-        .count()
-        .where(_jaccard(most_shared, size_a, size_b) >= min_jaccard),
-        "similar-candidates",
-    )
-    rest_shared = (
-        candidates.withColumn("repo", F.col("a.repo"))
-        .join(edges.where(~in_prefix), "repo")
-        .select("a", "b", "actor", F.col("b.repo").alias("repo"))
-        .join(edges, ["actor", "repo"], "left_semi")
-        .select("a", "b", F.lit(1).alias("count"))
-    )
+    could_match = (F.col("a") < F.col("b")) & (size_a / size_b >= min_jaccard)
+    candidates = match_within_groups(_teams(edges, min_jaccard, min_people), ["team"], could_match)
     return (
-        candidates.union(rest_shared)
+        _in_both(candidates.select("a", "b").distinct(), edges, edges)
         .groupBy("a", "b")
-        .agg(F.sum("count").alias("shared"))
+        .count()
         .select(
             F.least("a.repo", "b.repo").alias("repo_a"),
             F.greatest("a.repo", "b.repo").alias("repo_b"),
-            _jaccard(F.col("shared"), size_a, size_b).alias("jaccard"),
+            _jaccard(F.col("count"), size_a, size_b).alias("jaccard"),
         )
         .where(F.col("jaccard") >= min_jaccard)
     )
 
 
-def _with_prefixes(edges: DataFrame, min_jaccard: float, min_people: int) -> DataFrame:
-    """Add each person's `position`, and each audience's `size`, `prefix_end` and the `rest` after.
+def _teams(edges: DataFrame, min_jaccard: float, min_people: int) -> DataFrame:
+    """A hash of each `team` of a repository: three people of one part, or fewer if a similar pair
+    may share fewer.
 
-    People of equal reach share 16 positions. A prefix ends between two positions, so its end is
-    found in a small histogram, without sorting the audience.
+    The number of parts is a power of two that follows the larger audience of a pair, so an audience
+    is also cut as finely as its larger partners would be.
     """
-    position = F.count("*") * 16 + F.pmod(F.xxhash64("actor"), F.lit(16))
-    edges = lookup(edges, edges.groupBy("actor").agg(position.alias("position")), ["actor"])
-
-    audience = Window.partitionBy("repo")
-    size = F.col("size")
-    needed = F.greatest(size * min_jaccard, (size + min_people) * min_jaccard / (1 + min_jaccard))
-    prefixes = (
-        edges.groupBy("repo", "position")
-        .count()
-        .withColumn("size", F.sum("count").over(audience))
-        .withColumn("rest", size - F.sum("count").over(audience.orderBy("position")))
-        # The rest alone must be too few for a match; the margin keeps rounding on the safe side.
-        .where((size >= min_people) & (F.col("rest") < needed * (1 - 1e-9)))
-        .groupBy("repo", "size")
-        .agg(F.min("position").alias("prefix_end"), F.max("rest").alias("rest"))
+    least_shared = math.ceil(2 * max(min_people, 1) * min_jaccard / (1 + min_jaccard) * _MARGIN)
+    team_size = min(least_shared, 3)
+
+    def level(shared: Column) -> Column:
+        parts = (F.ceil(shared) - 1) / max(team_size - 1, 1)
+        return F.floor(F.log2(F.greatest(F.floor(parts), F.lit(1)) + 0.5))
+
+    levels = F.sequence(level(F.col("size") * min_jaccard * _MARGIN), level(F.col("size")))
+    part = F.pmod(F.xxhash64("actor"), F.expr("shiftleft(1L, int(level))"))
+    teams = (
+        edges.withColumn("level", F.explode(levels))
+        .groupBy("size", "repo", F.col("level").alias("team"), part)
+        .agg(F.sort_array(F.collect_list(F.xxhash64("actor"))).alias("people"))
     )
-    return materialize(lookup(edges, prefixes, ["repo"]), "audience-prefixes")
+    for _ in range(team_size):
+        teams = teams.select("*", F.posexplode("people")).select(
+            "size",
+            "repo",
+            F.xxhash64("team", "col").alias("team"),
+            F.slice("people", F.col("pos") + 2, F.size("people")).alias("people"),
+        )
+    return teams.drop("people")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.times import time_slot
@@ -13,7 +13,7 @@ from forgepulse.sources.scratch import materialize
 
 STAR_WINDOW = timedelta(minutes=15)
 
-_PAIR = ["actor_a", "actor_b"]
+_PAIR = ["actor", "other"]
 
 
 def coordinated_stars(
@@ -21,11 +21,44 @@ def coordinated_stars(
 ) -> DataFrame:
     """Pairs of accounts whose first stars on `min_repos` or more repositories fall in one `window`.
 
-    A repository that goes viral has crowds in every window. But a pair that coincides `min_repos`
-    times must also do so outside the `min_repos - 1` most crowded repositories of either account.
-    So candidates are sought without those, and they are then only looked up for each candidate.
-    The result is exact.
+    Each account seeks its partners in the way that makes fewer rows, and the result is exact:
+
+    - By single stars, among all accounts. A partner must also coincide outside the account's
+      `min_repos - 1` most crowded stars, so those are only looked up for the accounts found.
+    - By two stars at once, among the accounts that do the same. Crowds then cost nothing, unless
+      the same accounts form two of them.
     """
+    stars = _stars_in_company(events, window)
+    crowded = top_k_per_group(stars, ["actor"], [F.desc("crowd"), "repo"], min_repos - 1)
+    stars = stars.join(crowded.select("actor", "repo", "rank"), ["actor", "repo"], "left")
+    stars = stars.withColumn("quiet", F.isnull("rank")).drop("rank")
+
+    count = F.count("*")
+    by_twos = F.sum(F.when(F.col("quiet"), F.col("crowd"))) > 2 * count * (count - 1)
+    accounts = stars.groupBy("actor").agg(
+        count.alias("stars"), (by_twos & F.lit(min_repos > 1)).alias("by_twos")
+    )
+    stars = lookup(stars, accounts.where(F.col("stars") >= min_repos), ["actor"])
+    stars = materialize(stars.withColumn("seeks", F.expr("quiet AND NOT by_twos")), "star-plans")
+
+    singly = _met_on_one_star(stars, window).groupBy(*_PAIR).count()
+    doubly = _met_on_two_stars(stars.where("by_twos"), window, min_repos)
+    candidates = materialize(singly.union(doubly.withColumn("count", F.lit(0))), "star-pairs")
+
+    own = stars.where("NOT seeks").select("actor", "repo", "at")
+    theirs = stars.select("actor", "repo", "at").toDF("other", "repo", "other_at")
+    looked_up = lookup(lookup(candidates, own, ["actor"]), theirs, ["other", "repo"])
+    looked_up = looked_up.where(F.abs(F.col("at") - F.col("other_at")) <= F.lit(window))
+    return (
+        candidates.union(looked_up.select(*_PAIR, F.lit(1)))
+        .groupBy(F.least(*_PAIR).alias("actor_a"), F.greatest(*_PAIR).alias("actor_b"))
+        .agg(F.sum("count").alias("repos"))
+        .where(F.col("repos") >= min_repos)
+    )
+
+
+def _stars_in_company(events: DataFrame, window: timedelta) -> DataFrame:
+    """First stars with their time `slot` and their `crowd`: the others in it and those beside it."""
     stars = materialize(
         drop_null_keys(events, "repo", "actor", "created_at")
         .where(F.col("type") == "WatchEvent")
@@ -34,45 +67,47 @@ def coordinated_stars(
         .withColumn("slot", time_slot(F.col("at"), window)),
         "stars",
     )
-    crowds = stars.groupBy("repo", "slot").count().groupBy("repo").agg(F.max("count").alias("peak"))
-    crowded = top_k_per_group(
-        lookup(stars, crowds, ["repo"]), ["actor"], [F.desc("peak"), "repo"], min_repos - 1
-    )
-    crowded = materialize(crowded.select("actor", "repo"), "crowded-stars")
+    beside = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+    counts = stars.groupBy("repo", "slot").count().withColumn("slot", beside)
+    crowds = counts.groupBy("repo", "slot").agg((F.sum("count") - 1).alias("crowd"))
+    return lookup(stars, crowds.where("crowd > 0"), ["repo", "slot"])
 
-    quiet = stars.join(crowded, ["actor", "repo"], "left_anti")
-    candidates = materialize(_coincidences(quiet, window).groupBy(*_PAIR).count(), "star-pairs")
-    in_crowds = _crowded_coincidences(candidates, crowded, stars, window)
-    return (
-        candidates.union(in_crowds.select(*_PAIR, F.lit(1)))
-        .groupBy(*_PAIR)
-        .agg(F.sum("count").alias("repos"))
-        .where(F.col("repos") >= min_repos)
-    )
 
+def _with_meetings(stars: DataFrame) -> DataFrame:
+    """Two stars meet in the slot of the later one, so each attends its own and the next."""
+    return stars.withColumn("meeting", F.explode(F.array("slot", F.col("slot") + 1)))
 
-def _coincidences(stars: DataFrame, window: timedelta) -> DataFrame:
-    """One row for each two stars that coincide. They meet in the slot of the later one."""
-    visits = stars.withColumn("meeting", F.explode(F.array("slot", F.col("slot") + 1)))
-    coincide = (
-        (F.col("a.actor") < F.col("b.actor"))
-        & (F.greatest("a.slot", "b.slot") == F.col("meeting"))
-        & (F.abs(F.col("a.at") - F.col("b.at")) <= F.lit(window))
-    )
-    pairs = match_within_groups(visits, ["repo", "meeting"], coincide)
+
+def _coincide(a: Column, b: Column, meeting: Column, window: timedelta) -> Column:
+    meet_here = F.greatest(a["slot"], b["slot"]) == meeting
+    return meet_here & (F.abs(a["at"] - b["at"]) <= F.lit(window))
+
+
+def _met_on_one_star(stars: DataFrame, window: timedelta) -> DataFrame:
+    """One row for each seeking star and each other account that coincides with it."""
+    visits = _with_meetings(stars.select("repo", "actor", "at", "slot", "seeks", "by_twos"))
+    once = (F.col("a.actor") < F.col("b.actor")) | F.col("b.by_twos")
+    matches = once & _coincide(F.col("a"), F.col("b"), F.col("meeting"), window)
+    pairs = match_within_groups(visits, ["repo", "meeting"], matches, seekers=F.col("seeks"))
     return pairs.select("a.actor", "b.actor").toDF(*_PAIR)
 
 
-def _crowded_coincidences(
-    pairs: DataFrame, crowded: DataFrame, stars: DataFrame, window: timedelta
-) -> DataFrame:
-    """One row for each crowded repository of either account on which a pair coincides."""
-    skipped = crowded.groupBy("actor").agg(F.collect_list("repo"))
-    for actor in _PAIR:
-        pairs = lookup(pairs, skipped.toDF(actor, f"{actor}_repos"), [actor])
-    either = F.array_union("actor_a_repos", "actor_b_repos")
-    checks = pairs.select(*_PAIR, F.explode(either).alias("repo"))
-    for actor in _PAIR:
-        times = stars.select("repo", "actor", "at").toDF("repo", actor, f"{actor}_at")
-        checks = lookup(checks, times, ["repo", actor])
-    return checks.where(F.abs(F.col("actor_a_at") - F.col("actor_b_at")) <= F.lit(window))
+def _met_on_two_stars(stars: DataFrame, window: timedelta, min_repos: int) -> DataFrame:
+    """The distinct pairs that coincide on two repositories.
+
+    With repositories ordered by their stars, the first two on which partners coincide are never
+    among the last `min_repos - 2` of either, so those are left out.
+    """
+    totals = stars.groupBy("repo").agg(F.count("*").alias("total"))
+    last_first = [F.desc("total"), "repo"]
+    last = top_k_per_group(lookup(stars, totals, ["repo"]), ["actor"], last_first, min_repos - 2)
+    visits = stars.join(last, ["actor", "repo"], "left_anti").select("actor", "repo", "at", "slot")
+    twos = match_within_groups(_with_meetings(visits), ["actor"], F.col("a.repo") < F.col("b.repo"))
+    places = F.struct("a.repo", "a.meeting"), F.struct("b.repo", "b.meeting")
+    twos = twos.select("actor", "a", "b", F.array(*places)).toDF("actor", "one", "two", "places")
+
+    matches = F.col("a.actor") < F.col("b.actor")
+    for a, b in ((F.col("a.one"), F.col("b.one")), (F.col("a.two"), F.col("b.two"))):
+        matches &= _coincide(a, b, a["meeting"], window)
+    pairs = match_within_groups(materialize(twos, "star-twos"), ["places"], matches)
+    return pairs.select("a.actor", "b.actor").toDF(*_PAIR).distinct()

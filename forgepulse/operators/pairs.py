@@ -11,24 +11,33 @@ TILE_SIZE = 512
 
 
 def match_within_groups(
-    members: DataFrame, keys: Sequence[str], matches: Column, tile_size: int = TILE_SIZE
+    members: DataFrame,
+    keys: Sequence[str],
+    matches: Column,
+    seekers: Column | None = None,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Rows of `keys`, `a` and `b` for the members of a group for which `matches` holds.
 
     `a` and `b` are structs of the other columns, and `matches` must rule out a member meeting
-    itself. A group larger than `tile_size` is cut into tiles of about that many members, and each
-    two tiles meet in a task of their own, so no task ever holds or compares a whole large group.
+    itself. If only some members are `seekers`, only they appear as `a`, and the others never meet.
+    Either side is cut into tiles of about `tile_size` members, and each two tiles meet in a task of
+    their own, so no task ever holds or compares a whole large group.
     """
+    seekers = F.lit(True) if seekers is None else seekers
     member = F.struct(*[name for name in members.columns if name not in keys])
-    sizes = members.groupBy(*keys).count().where(F.col("count") > 1)
-    tiles = sizes.select(*keys, F.ceil(F.col("count") / tile_size).alias("_tiles"))
-    tiled = lookup(members, tiles, keys)
+    sizes = members.groupBy(*keys).agg(F.count_if(seekers).alias("_a"), F.count("*").alias("_b"))
+    tiled = lookup(members, sizes.where("_a > 0 AND _b > 1"), keys)
 
-    own_tile = F.pmod(F.xxhash64(member), F.col("_tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
-    left = tiled.select(*keys, member.alias("a"), own_tile.alias("_i"), every_tile.alias("_j"))
-    right = tiled.select(*keys, member.alias("b"), every_tile.alias("_i"), own_tile.alias("_j"))
+    def own_tile(side: str) -> Column:
+        return F.pmod(F.xxhash64(member), F.ceil(F.col(side) / tile_size))
+
+    def every_tile(side: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(side) / tile_size) - 1))
 
     meeting = [*keys, "_i", "_j"]
+    left = tiled.where(seekers).select(*keys, own_tile("_a"), every_tile("_b"), member)
+    right = tiled.select(*keys, every_tile("_a"), own_tile("_b"), member)
+    left, right = left.toDF(*meeting, "a"), right.toDF(*meeting, "b")
     met = before_fan_out(left, meeting).join(before_fan_out(right, meeting), meeting)
     return met.where(matches).select(*keys, "a", "b")

@@ -25,7 +25,7 @@ def before_fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to `facts`, which hold each key once. Null keys match each other.
+    """Join `rows` to `facts` about their keys. Null keys match each other.
 
     Adaptive execution broadcasts `facts` if they measure small, and otherwise splits the partition
     of a hot key, but only if both sides come straight from a shuffle. A plain join would reuse

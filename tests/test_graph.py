@@ -33,9 +33,9 @@ def people_of_every_reach(tmp_path_factory):
     return builders.write_dataset(tmp_path_factory.mktemp("reach"), repo_events=acts)
 
 
-@pytest.mark.parametrize("hub_reach", [1, 20, 110])
-def test_related_repos_are_exact_whoever_counts_as_a_hub(spark, people_of_every_reach, hub_reach):
-    related = related_repos(read_events(spark, people_of_every_reach), hub_reach=hub_reach)
+@pytest.mark.parametrize("factor", [4, 20, 110])
+def test_related_repos_are_exact_however_people_are_tiered(spark, people_of_every_reach, factor):
+    related = related_repos(read_events(spark, people_of_every_reach), tier_factor=factor)
     assert_matches_sql(related, people_of_every_reach, sql.RELATED_REPOS)
 
 

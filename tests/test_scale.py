@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from forgepulse.analytics import audiences, stars
 from forgepulse.analytics.audiences import related_repos, similar_repos
 from forgepulse.analytics.stars import coordinated_stars
 from forgepulse.functions.times import time_literal
@@ -139,3 +140,54 @@ def test_viral_repositories_do_not_make_a_billion_pairs(spark):
         time_literal(CLOCK).alias("created_at"),
     )
     assert rows(coordinated_stars(events).groupBy("repos").count()) == [(3, 25_000)]
+
+
+@pytest.fixture
+def pairs_made(monkeypatch):
+    """Tells how many pairs the searches have formed so far."""
+    made = []
+
+    def recorded(*arguments, **options):
+        made.append(match_within_groups(*arguments, **options))
+        return made[-1]
+
+    for module in (audiences, stars):
+        monkeypatch.setattr(module, "match_within_groups", recorded)
+    return lambda: sum(pairs.count() for pairs in made)
+
+
+def test_any_number_of_wide_people_makes_few_pairs(spark, pairs_made):
+    person = F.explode(F.sequence(F.lit(0), F.lit(69))).alias("person")
+    events = spark.range(2_000).select("id", person).select(
+        _named("org/repo", F.col("id") + F.col("person") % 5 * 100).alias("repo"),
+        _named("user", F.col("person")).alias("actor"),
+    )
+    assert rows(related_repos(events).groupBy("jaccard").count()) == [(1.0, 2_400 * 5)]
+    assert pairs_made() < 1_000
+
+
+def test_small_audiences_of_wide_people_are_compared_only_if_similar(spark, pairs_made):
+    people = F.array(*(F.pmod(F.xxhash64("id", F.lit(n)), F.lit(40)) + 40 * n for n in range(5)))
+    events = spark.range(10_000).select("id", F.explode(people).alias("person")).select(
+        _named("org/repo", F.col("id")).alias("repo"),
+        _named("user", F.col("person")).alias("actor"),
+    )
+    found = similar_repos(events).count()
+    # Over five million pairs share a person. Those that share four or five meet more than once.
+    assert 5_000 < found <= pairs_made() < 1.5 * found
+
+
+@pytest.mark.parametrize("spread_out", [True, False])
+def test_crowds_of_different_accounts_make_few_pairs(spark, pairs_made, spread_out):
+    """After a burst, accounts star two more repositories: days apart, or in crossing crowds."""
+    account = F.col("id")
+    days = [account, -account] if spread_out else [account % 80, F.floor(account / 80)]
+    starred = spark.range(6_000).select("id", F.posexplode(F.array(F.lit(0), *days)))
+    events = starred.select(
+        F.lit("WatchEvent").alias("type"),
+        _named("user", account).alias("actor"),
+        _named("org/repo", F.col("pos")).alias("repo"),
+        (time_literal(CLOCK) + F.make_dt_interval(F.col("col").cast("int"))).alias("created_at"),
+    )
+    assert coordinated_stars(events).isEmpty()
+    assert pairs_made() <= 4 * 6_000
