@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.times import (
@@ -197,21 +197,27 @@ def repo_freshness(
     return listed.join(stored, "source_repo", "left").withColumn("state", state)
 
 
-def ingest_outages(events: DataFrame, silence: timedelta = 3 * HOUR) -> DataFrame:
+def ingest_outages(
+    events: DataFrame, clock: datetime | None = None, silence: timedelta = 3 * HOUR
+) -> DataFrame:
     """The stretches longer than `silence` in which no row was stored, which suggest a dead poller.
 
+    One that lasts until the clock has no `resumed_at`; rows stored after the clock are ignored.
     No such stretch fits inside a slot of that length, so only each slot's ends are compared.
     """
+    now = time_literal(utc_clock(clock))
+    beyond = events.sparkSession.range(1).select((time_slot(now, silence) + 1).alias("slot"))
     slots = (
-        drop_null_keys(events, "inserted_at")
+        events.where(F.col("inserted_at") <= now)
         .groupBy(time_slot(F.col("inserted_at"), silence).alias("slot"))
         .agg(F.min("inserted_at").alias("resumed_at"), F.max("inserted_at").alias("last_at"))
+        .unionByName(beyond, allowMissingColumns=True)
     )
     block = F.shiftright("slot", 8)
     walked = with_previous(slots, "stopped_at", F.col("last_at"), [], ["slot"], block)
-    start, end = F.col("stopped_at"), F.col("resumed_at")
+    start, end = F.col("stopped_at"), F.coalesce("resumed_at", now)
     seconds = seconds_between(start, end).cast("long").alias("seconds")
-    return walked.where(end - start > F.lit(silence)).select(start, end, seconds)
+    return walked.where(end - start > F.lit(silence)).select(start, "resumed_at", seconds)
 
 
 def poll_intervals(
@@ -223,23 +229,28 @@ def poll_intervals(
 ) -> DataFrame:
     """How often to poll each listed repository so that the page cap loses none of its events.
 
-    `interval_seconds` is the time in which one fetch fills up at the pace of the repository's
-    busiest hour in `history`. Every repository is polled at least daily.
+    `interval_seconds` is the shortest time in `history` from one of the repository's distinct
+    `events` to the one that pushes it off the last page, rounded down. At zero no interval is short
+    enough. Every repository is polled at least daily.
     """
-    clock = utc_clock(clock)
-    peaks = (
-        events.where(in_period(F.col("created_at"), clock - history, clock))
-        .groupBy(F.col("repo").alias("source_repo"), time_slot(F.col("created_at"), HOUR))
-        .agg(F.count_distinct("id").alias("events"))
-        .groupBy("source_repo")
-        .agg(F.max("events").alias("peak_hour_events"))
+    clock, capacity = utc_clock(clock), max_pages * EVENTS_PER_PAGE
+    time = F.col("created_at")
+    distinct = (
+        drop_null_keys(events, "repo", "id")
+        .where(in_period(time, clock - history, clock))
+        .groupBy(F.col("repo").alias("source_repo"), "id")
+        .agg(F.min(time).alias("created_at"))
     )
-    capacity = max_pages * EVENTS_PER_PAGE
-    fills_in = F.floor(F.try_divide(F.lit(capacity * (HOUR // SECOND)), "peak_hour_events"))
-    return (
-        source_lists.select("source_repo")
-        .distinct()
-        .join(peaks, "source_repo", "left")
-        .fillna(0)
-        .withColumn("interval_seconds", F.least(fills_in, F.lit(DAY // SECOND)))
+    # A busy repository is numbered hour by hour, and then compared in as many lanes as a fetch
+    # holds events: neighbours in a lane are one full fetch apart.
+    order, hour = ["created_at", "id"], time_slot(time, HOUR)
+    numbered = with_sum_before(distinct, "number", F.lit(1), ["source_repo"], order, hour)
+    lane = Window.partitionBy("source_repo", F.col("number") % capacity).orderBy("number")
+    fill_times = (
+        numbered.withColumn("seconds", seconds_between(F.lag(time).over(lane), time).cast("long"))
+        .groupBy("source_repo")
+        .agg(F.count("*").alias("events"), F.min("seconds").alias("seconds"))
     )
+    listed = source_lists.select("source_repo").distinct().join(fill_times, "source_repo", "left")
+    interval = F.least("seconds", F.lit(DAY // SECOND)).alias("interval_seconds")
+    return listed.select("source_repo", F.zeroifnull("events").alias("events"), interval)

@@ -56,9 +56,11 @@ def repo_freshness(
     return polling.repo_freshness(lists, read_events(spark, data_dir), clock)
 
 
-def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of more than three hours in which nothing was stored."""
-    return polling.ingest_outages(read_events(spark, data_dir))
+def ingest_outages(
+    spark: SparkSession, data_dir: str, clock: datetime = DATASET_CLOCK
+) -> DataFrame:
+    """The stretches of more than three hours in which nothing was stored, ended or not."""
+    return polling.ingest_outages(read_events(spark, data_dir), clock)
 
 
 def poll_intervals(

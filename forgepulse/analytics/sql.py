@@ -78,19 +78,25 @@ LEFT JOIN repo_events ON repo = source_repo
 GROUP BY source_repo, lists
 """
 
-INGEST_OUTAGES = f"""
-SELECT lag(inserted_at) OVER (ORDER BY inserted_at) AS stopped_at, inserted_at AS resumed_at,
-    (epoch_us(resumed_at) - epoch_us(stopped_at)) // 1000000 AS seconds
-FROM {_having("inserted_at")} QUALIFY resumed_at > stopped_at + INTERVAL 3 HOUR
+INGEST_OUTAGES = """
+SELECT inserted_at AS stopped_at, lead(inserted_at) OVER (ORDER BY inserted_at) AS resumed_at,
+    date_sub('second', stopped_at, coalesce(resumed_at, TIMESTAMP '2024-01-31')) AS seconds
+FROM repo_events WHERE inserted_at <= TIMESTAMP '2024-01-31'
+QUALIFY coalesce(resumed_at, TIMESTAMP '2024-01-31') > stopped_at + INTERVAL 3 HOUR
 """
 
 POLL_INTERVALS = """
-SELECT source_repo, coalesce(max(events), 0) AS peak_hour_events,
-    least(500 * 3600 // nullif(peak_hour_events, 0), 86400) AS interval_seconds
-FROM source_lists LEFT JOIN (
-    SELECT repo, count(DISTINCT id) AS events FROM repo_events
+WITH times AS (
+    SELECT repo, epoch_us(min(created_at)) AS micros FROM repo_events
     WHERE created_at >= TIMESTAMP '2024-01-03' AND created_at < TIMESTAMP '2024-01-31'
-    GROUP BY repo, date_trunc('hour', created_at)) ON repo = source_repo
+        AND id IS NOT NULL
+    GROUP BY repo, id
+), spans AS (
+    SELECT repo, lead(micros, 500) OVER (PARTITION BY repo ORDER BY micros) - micros AS micros
+    FROM times
+)
+SELECT source_repo, count(repo) AS events, least(min(micros) // 1000000, 86400) AS interval_seconds
+FROM (SELECT DISTINCT source_repo FROM source_lists) LEFT JOIN spans ON repo = source_repo
 GROUP BY source_repo
 """
 
