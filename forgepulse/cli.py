@@ -5,6 +5,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,13 @@ from forgepulse.analytics import queries as report_queries
 from forgepulse.functions.times import utc_clock
 from forgepulse.models import queries as model_queries
 from forgepulse.operators import queries as chart_queries
+from forgepulse.operators.charts import LOOKBACK
 from forgepulse.plans import dashboard, export, ingest, store, upkeep
-from forgepulse.schemas import FLAT_BATCHES
+from forgepulse.schemas import EVENTS, FLAT_BATCHES
 from forgepulse.session import build_session
 from forgepulse.sources import landing
-from forgepulse.sources.exports import open_export
+from forgepulse.sources.exports import Export
+from forgepulse.sources.tables import Table
 from forgepulse.streaming.activity import BoundedLiveMinutes, BusyRepos, FeedErrors, LiveMinutes
 from forgepulse.streaming.dashboard import LiveDashboard
 from forgepulse.streaming.ingest import FeedIngest
@@ -24,7 +27,7 @@ from forgepulse.streaming.job import REFRESH, LiveJob
 from forgepulse.streaming.state import FirstCopies, RefState
 
 LIVE_JOBS = {
-    "dashboard": LiveDashboard,
+    "dashboard": partial(LiveDashboard, lookback=LOOKBACK),
     "minutes": LiveMinutes,
     "bounded-minutes": BoundedLiveMinutes,
     "busy-repos": BusyRepos,
@@ -122,10 +125,11 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that a table no longer needs."""
-    table = open_export(spark, args.table)
-    for folder in table.unused_folders():
-        print(table.root.uri(folder))
+    """List the folders that a table or an export no longer needs."""
+    for holder in (Table(spark, args.table, EVENTS), Export(spark, args.table)):
+        if holder.exists():
+            for folder in holder.unused_folders():
+                print(holder.root.uri(folder))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -139,9 +143,9 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _live(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Keep a result current as rows are appended to the event table."""
-    appended = store.EventStore(spark, args.store).events.follow()
-    return _keep_running(LIVE_JOBS[args.job](spark, args.state), appended, args)
+    """Compute a result over the whole event table, and keep it current as rows are appended."""
+    job = LIVE_JOBS[args.job](spark, args.state)
+    return _keep_running(job, job.follow(store.EventStore(spark, args.store).events), args)
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:

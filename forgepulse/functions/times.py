@@ -6,8 +6,9 @@ which moves times that fall into a daylight-saving gap. These expressions never
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
@@ -35,6 +36,15 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(utc_clock(moment).isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(rows: DataFrame) -> DataFrame:
+    """Turn zoned timestamp columns into UTC without a zone; a cast would use the session's zone."""
+    zoned = [column.name for column in rows.schema if column.dataType == TimestampType()]
+    if not zoned:
+        return rows
+    epoch, microsecond = time_literal(EPOCH), F.lit(timedelta(microseconds=1))
+    return rows.withColumns({name: epoch + microsecond * F.unix_micros(name) for name in zoned})
+
+
 def parse_event_time(text: Column) -> Column:
     """The UTC time of an ISO 8601 text, cut to microseconds; null if the text is no real time.
 

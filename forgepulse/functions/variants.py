@@ -7,7 +7,7 @@ A variant tells an absent key from a JSON null, and an object from a string that
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.session import configure
+from forgepulse.session import allow_repeated_json_keys
 
 # A type that every JSON object, and nothing else, is cast to without copying what it holds.
 ANY_OBJECT = "struct<_: boolean>"
@@ -17,14 +17,18 @@ _END_MARK = "forgepulse: end of text"
 # Types of JSON integers; those beyond 64 bits are decimals of 19 or more digits.
 _INTEGER_TYPE = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
+# The next number with a fraction or an exponent, after all strings and integers before it.
+_NEXT_FLOAT = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)([\d.eE+-]++)'
+_NUMBER_MARK = "forgepulse: number "
+
 
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
     """Parse `text` once into the column `document`, which `document_value` reads.
 
     Spark's parser stops after the first value and so accepts `[1] junk`. The text is therefore
-    parsed inside an array, before a mark that is in second place only if nothing was left over.
+    parsed inside an array, before a mark that is second and last only if nothing was left over.
     """
-    configure(rows.sparkSession)
+    allow_repeated_json_keys(rows.sparkSession)
     framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
     return rows.withColumn("document", F.try_parse_json(framed))
 
@@ -36,10 +40,25 @@ def document_value(path: Column | str = "", as_type: str = "variant") -> Column:
     value as a variant, and null as any other type.
     """
     complete = F.try_variant_get("document", "$[1]", "string") == _END_MARK
+    complete &= F.try_variant_get("document", "$[2]", "variant").isNull()
     path = f"$[0]{path}" if isinstance(path, str) else F.concat(F.lit("$[0]"), path)
     return F.when(complete, F.try_variant_get("document", path, as_type))
 
 
+def element_texts(array: Column) -> Column:
+    """The JSON text of each element of a JSON array, except that strings lose their quotes.
+
+    Spark would pass fractions through a double, so they travel as marked strings.
+    """
+    marked = F.regexp_replace(array, _NEXT_FLOAT, f'$1"{_NUMBER_MARK}$2"')
+    exact = F.transform(
+        F.from_json(marked, "array<string>"),
+        lambda text: F.regexp_replace(text, rf'(?:^|"){_NUMBER_MARK}([\d.eE+-]++)(?:"|$)', "$1"),
+    )
+    has_floats = array.rlike(r"[\[:,]\s*+-?\d++[.eE][\d.eE+-]++\s*+[\]},]")
+    return F.when(has_floats, exact).otherwise(F.from_json(array, "array<string>"))
+
+
 def json_kind(value: Column) -> Column:
     """`object`, `array`, `string`, `number`, `boolean` or `null`; null for an absent value."""
     spark_type = F.schema_of_variant(value)
@@ -53,9 +72,14 @@ def json_kind(value: Column) -> Column:
     )
 
 
+def typed_value(value: Column, as_type: str) -> Column:
+    """The value if JSON has it as a `string`, `boolean` or `bigint`; nothing is converted."""
+    return F.when(F.schema_of_variant(value) == as_type.upper(), value.try_cast(as_type))
+
+
 def string_value(value: Column) -> Column:
     """The text of a JSON string; null for any other kind."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return typed_value(value, "string")
 
 
 def string_or_integer_value(value: Column) -> Column:

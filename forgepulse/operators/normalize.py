@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.names import repo_owner, resolve_repo
-from forgepulse.functions.times import parse_event_time, time_literal, utc_clock
+from forgepulse.functions.times import in_utc, parse_event_time, time_literal, utc_clock
 from forgepulse.functions.variants import document_value, string_value, with_document
 from forgepulse.operators.pages import page_element
 from forgepulse.schemas import EVENT_COLUMNS, FETCH_KEY, PLACE_KEY
@@ -66,10 +66,11 @@ def _reject_reason(event: Column, json_at: Callable[[str], Column]) -> Column:
     )
 
 
-def vet_page_events() -> Column:
+def vet_page_events(details: Callable[[Column, Column], list[Column]] | None = None) -> Column:
     """Page content: each element's fields, its `reject_reason` and, if it has one, `event_json`.
 
-    The bulk of a payload is left behind here, before anything is shuffled.
+    The bulk of a payload is left behind here, before anything is shuffled. `details` gives more
+    fields to keep, from an event's type and its position on the page.
     """
 
     def vet(event: Column, position: Column) -> Column:
@@ -78,6 +79,7 @@ def vet_page_events() -> Column:
             *_fields(event["record"], event["name"], event["time"]),
             reason.alias("reject_reason"),
             F.when(reason.isNotNull(), F.to_json(page_element(position))).alias("event_json"),
+            *(details(event["record"]["type"], position) if details else []),
         )
 
     return F.transform(F.transform(document_value(as_type=f"array<{_RECORD}>"), _convert), vet)
@@ -156,4 +158,4 @@ def normalize_events(raw: DataFrame, clock: datetime | None = None) -> DataFrame
 def conform_events(flat: DataFrame) -> DataFrame:
     """Coerce flat rows to the event table's types, and add `reject_reason` where that fails."""
     texts = {name: F.col(name).cast("string") for name in EVENT_COLUMNS if name != "inserted_at"}
-    return vet_times(flat.withColumns(texts))
+    return vet_times(in_utc(flat).withColumns(texts))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.variants import (
     ANY_OBJECT,
     document_value,
+    element_texts,
     json_kind,
     string_or_integer_value,
     string_value,
@@ -142,14 +143,15 @@ def explode_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
     def describe(element: Column, position: Column) -> Column:
         is_object, other = element["head"].isNotNull(), page_element(position)
+        is_verbatim = is_object | ~json_kind(other).isin("string", "null")
         return F.struct(
             F.when(is_object, "object").otherwise(json_kind(other)).alias("kind"),
             string_or_integer_value(element["head"]["id"]).alias("id"),
-            F.when(is_object, element["text"]).otherwise(F.to_json(other)).alias("event_json"),
+            F.when(is_verbatim, element["text"]).otherwise(F.to_json(other)).alias("event_json"),
         )
 
     # Cutting the body into texts is far cheaper than printing variants, but it unquotes strings.
-    texts = F.from_json("body", "array<string>").alias("text")
+    texts = element_texts(F.col("body")).alias("text")
     elements = F.arrays_zip(document_value(as_type=_ONLY_IDS).alias("head"), texts)
     return unnest_content(assemble_fetches(pages, max_pages, F.transform(elements, describe)))
 

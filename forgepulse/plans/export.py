@@ -1,80 +1,110 @@
 """The export: the ten event columns as Parquet, at a location apart from the event table's.
 
-An export is replaced by writing one small file, so it is safe on object stores, and a dashboard
-that reads during a refresh sees either the old rows or the new.
+Any Parquet reader can open it. See `sources.exports` for how it is replaced.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any
-from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.times import event_day
 from forgepulse.operators.quality import differing_rows
 from forgepulse.schemas import EVENT_COLUMNS
-from forgepulse.sources.days import day_label, day_of, folders_to_rewrite, write_by_day
-from forgepulse.sources.exports import open_export, scan_events
-from forgepulse.sources.tables import Table, TableState
+from forgepulse.sources.days import day_label, day_of, days_in
+from forgepulse.sources.exports import Export, Publication, scan_events, write_of
+from forgepulse.sources.tables import Table, TableState, batch_folders, first_to_merge
 
+# A flat export merges its newer files whenever it has been refreshed this many times.
+MERGE_EVERY = 16
 
-def export_snapshot(events: DataFrame, export: Table) -> None:
+# The functions and the plan node that run a caller's code.
+_UNSAFE_CALLS = ("java_method", "reflect", "try_reflect")
+_SCRIPT_NODE = '"class":"org.apache.spark.sql.catalyst.plans.logical.ScriptTransformation"'
+
+
+class UnsafeQueryError(ValueError):
+    """A caller's query would call Java methods or start a script."""
+
+
+def export_snapshot(events: DataFrame, location: str, by_day: bool = False) -> None:
     """Replace the export with `events`, so that no row of the previous one is left in it."""
-    export.replace(events, source=None)
+    Export(events.sparkSession, location).publish(events, by_day=by_day)
 
 
 def refresh_export(source: Table, location: str, by_day: bool = False) -> list[str]:
-    """Make the export hold the whole of `source`, and return the folders written for that.
+    """Make the export hold the whole of `source`, and return the files written for that.
 
     If the table has only been appended to since the last refresh, only the new batches are
-    copied; otherwise the export is written anew. Once refreshed `by_day` it has one folder per
-    event day, and the days that got rows are rewritten. A refresh without new rows does nothing.
+    copied. Once refreshed `by_day` the export has one folder per event day, and just the days that
+    gained or lost rows are rewritten; a flat export is written anew when rows were lost. A refresh
+    without changes does nothing.
     """
-    export = open_export(source.spark, location)
+    export = Export(source.spark, location)
     if export.root.location == source.root.location:
         raise ValueError("the export needs a location apart from the table's")
-    now, exported = source.state(), export.state()
-    origin = {"table": source.root.location, "edits": now.edits}
-    missing = _batches_to_copy(source, now, exported, origin)
-    kept, missing = ([], now.folders) if missing is None else (exported.folders, missing)
-    rows = source.read(missing).select(*EVENT_COLUMNS)
-
-    by_day = by_day or any(map(day_of, exported.folders))
-    stale = folders_to_rewrite(export, kept, rows) if by_day else []
-    if kept and not missing and not stale:
+    now, before = source.state(), export.settle()
+    by_day = by_day or before.by_day
+    origin = {"table": source.root.location, "version": now.version, "batch": now.last_batch}
+
+    batches, edited = _changes_since(before, source, now)
+    if edited is None or by_day != before.by_day or (edited and not by_day):
+        return export.publish(source.read(now.folders), by_day=by_day, **origin)
+    if not batches and not edited:
         return []
-    rows = export.read(stale).union(rows)
-    written = write_by_day(export, rows) if by_day else [export.write(rows)]
-    folders = sorted(set(kept) - set(stale)) + written
-    export.switch(exported, folders, source=origin, source_batch=now.last_batch)
-    return written
-
-
-def _batches_to_copy(
-    source: Table, now: TableState, exported: TableState, origin: dict
-) -> list[str] | None:
-    """The batches appended since the last refresh, or None if copying them would not be enough."""
-    if exported.notes.get("source") != origin:
-        return None
-    copied = exported.notes["source_batch"]
-    batches = [batch for batch in source.batches(after=copied) if batch.number <= now.last_batch]
-    return [batch.folder for batch in batches] if len(batches) == now.last_batch - copied else None
+    rows = source.read(batches).select(*EVENT_COLUMNS)
+    carried = export.files(days_in(rows) - edited) if by_day else _files_to_merge(export, before)
+    if edited:
+        is_edited = day_label(event_day()).isin(*edited)
+        current = source.read([name for name in now.folders if day_of(name) in (*edited, None)])
+        rows = rows.where(~is_edited).union(current.select(*EVENT_COLUMNS).where(is_edited))
+    if carried:
+        rows = export.read(carried).union(rows)
+        rows = rows if by_day else rows.hint("rebalance")
+    return export.publish(rows, carried + export.files(edited), by_day, **origin)
+
+
+def _changes_since(
+    before: Publication, source: Table, now: TableState
+) -> tuple[list[str], set[str] | None]:
+    """The batches appended since a refresh, and the days edited; None if they cannot be told."""
+    if before.notes.get("table") != source.root.location:
+        return [], None
+    copied, version = before.notes["batch"], before.notes["version"]
+    was_cleared = not all(map(source.root.exists, batch_folders(copied, now.base_batch)))
+    if was_cleared or copied > now.last_batch or version > now.version:
+        return [], None
+    return batch_folders(copied, now.last_batch), source.days_changed(version, now.version)
+
+
+def _files_to_merge(export: Export, before: Publication) -> list[str]:
+    if before.version % MERGE_EVERY:
+        return []
+    writes = defaultdict(list)
+    for file in export.files():
+        writes[write_of(file)].append(file)
+    sized = sorted((-sum(map(export.root.size, files)), files) for files in writes.values())
+    first = first_to_merge([-size for size, _ in sized])
+    return [file for _, files in sized[first:] for file in files]
 
 
 def refresh_report(location: str, new_rows: DataFrame, written: Sequence[str]) -> DataFrame:
     """Each day of an export by day, after a refresh that added `new_rows` and wrote `written`.
 
-    `count` is taken from the export as read back, and `rewritten` from the folders written.
+    `count` is taken from the export as read back, and `rewritten` from the files written.
     """
     exported = scan_events(new_rows.sparkSession, location)
+    days = sorted({file.partition("/")[0].removeprefix("day=") for file in written})
     rows = exported.select(event_day(), F.lit(False).alias("is_new")).union(
         new_rows.select(event_day(), F.lit(True))
     )
     return rows.groupBy("day").agg(
         F.count_if(~F.col("is_new")).alias("count"),
         F.count_if("is_new").alias("new_rows"),
-        day_label(F.col("day")).isin([day_of(folder) for folder in written]).alias("rewritten"),
+        day_label(F.col("day")).isin(days).alias("rewritten"),
     )
 
 
@@ -84,16 +114,26 @@ def query_snapshot(
     """Run a caller's query, in which `events` is the export and `:name` is one of `parameters`.
 
     The text is run inside parentheses, where Spark's grammar allows nothing but a query, so a
-    statement that writes or changes settings raises `ParseException`. That guards against
-    mistakes; the query can still read whatever the session can.
+    statement that writes or changes settings raises `ParseException`. A query that would call
+    Java methods or start a script raises `UnsafeQueryError`. It can still read whatever the
+    session can.
     """
-    view = f"events_{uuid4().hex}"
-    scan_events(spark, location).createTempView(view)
+    # The query is resolved in a copy of the session that lacks the unsafe functions.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    functions = session._jsparkSession.sessionState().functionRegistry()
+    for name in _UNSAFE_CALLS:
+        functions.dropFunction(spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name))
+    scan_events(session, location).createOrReplaceTempView("events")
     try:
-        query = f"WITH events AS (SELECT * FROM {view}) (\n{sql.strip().rstrip(';')}\n)"
-        return spark.sql(query, args=dict(parameters or {}))
-    finally:
-        spark.catalog.dropTempView(view)
+        result = session.sql(f"(\n{sql.strip().rstrip(';')}\n)", args=dict(parameters or {}))
+    except AnalysisException as error:
+        missing = (error.getMessageParameters() or {}).get("routineName", "")
+        if missing.rpartition(".")[2].strip("`").lower() in _UNSAFE_CALLS:
+            raise UnsafeQueryError(f"a query may not call {missing}") from None
+        raise
+    if _SCRIPT_NODE in result._jdf.queryExecution().analyzed().toJSON():
+        raise UnsafeQueryError("a query may not start a script")
+    return result
 
 
 def audit_snapshot(events: DataFrame, location: str) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.analytics import payloads
 from forgepulse.operators import copies, normalize
 from forgepulse.plans import dashboard, export, ingest, merges, store, upkeep
 from forgepulse.schemas import EVENT_COLUMNS, FETCH_KEY, NESTED_EVENTS, PLACE_KEY, TEXT, schema
@@ -145,9 +146,23 @@ def feed_to_dashboard(
 
 def dedupe_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a new table with the first copy of each event, and return it."""
-    unique = copies.dedupe_events(read_events(spark, data_dir))
-    table = Table(spark, f"{output or scratch_path(spark, 'dedupe')}/first_copies", unique.schema)
-    table.replace(unique)
+    return _as_table(copies.dedupe_events(read_events(spark, data_dir)), output, "first_copies")
+
+
+def extract_commits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a table of the commits of the landed pushes, each push once, and return it."""
+    return _as_table(payloads.extract_commits(read_pages(spark, data_dir)), output, "commits")
+
+
+def time_to_close(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a table of the landed issues and pull requests with their waits, and return it."""
+    return _as_table(payloads.time_to_close(read_pages(spark, data_dir)), output, "items")
+
+
+def _as_table(rows: DataFrame, output: str | None, name: str) -> DataFrame:
+    spark = rows.sparkSession
+    table = Table(spark, f"{output or scratch_path(spark, name)}/{name}", rows.schema)
+    table.replace(rows)
     return table.read()
 
 
@@ -171,6 +186,6 @@ def expire_old_events(
     Running it again on the same `output` neither loads nor archives anything twice.
     """
     tables = store.EventStore(spark, output or scratch_path(spark, "expire"))
-    store.append_events(read_events(spark, data_dir), tables.events, tag="history")
+    store.load_history(read_events(spark, data_dir), tables.events)
     upkeep.expire_old_events(tables.events, tables.archive, clock)
     return upkeep.retention_report(tables.events, tables.archive)

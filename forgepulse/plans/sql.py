@@ -53,6 +53,49 @@ BACKFILLED_EVENTS = f"""{_WITH_VETTED}
 SELECT * EXCLUDE (reject_reason) FROM vetted WHERE reject_reason IS NULL
 """
 
+_WITH_PAYLOADS = f"""{_WITH_VETTED}, loaded AS (
+    SELECT * FROM vetted JOIN elements USING (run_id, source_ord, page, pos)
+    JOIN (SELECT run_id, source_ord, page, fetched_at FROM accepted) USING (run_id, source_ord, page)
+    WHERE reject_reason IS NULL
+)"""
+
+PUSHED_COMMITS = f"""{_WITH_PAYLOADS}, pushes AS (
+    SELECT *, json_extract(event, '$.payload.commits[*]') AS commits FROM loaded
+    WHERE type = 'PushEvent' AND id IS NOT NULL
+    QUALIFY rank() OVER (PARTITION BY id ORDER BY fetched_at, run_id, source_ord, page, pos) = 1
+)
+SELECT id AS push_id, commit_pos, repo, actor, ref, created_at,
+    if(json_type(entry, '$.message') = 'VARCHAR', entry->>'$.message', NULL) AS message,
+    if(json_type(entry, '$.distinct') = 'BOOLEAN', (entry->>'$.distinct') = 'true', NULL)
+        AS is_distinct
+FROM (SELECT *, unnest(commits) AS entry, unnest(range(len(commits))) AS commit_pos FROM pushes)
+"""
+
+ITEM_WAITS = f"""{_WITH_PAYLOADS}, numbered AS (
+    SELECT *, try_cast(value AS BIGINT) AS number FROM (
+        SELECT *, json_extract(event, CASE WHEN type = 'IssuesEvent' THEN '$.payload.issue.number'
+            WHEN type LIKE '%CommentEvent' THEN '$.payload.comment.thread'
+            ELSE '$.payload.number' END) AS value
+        FROM loaded)
+    WHERE created_at IS NOT NULL AND json_type(value) LIKE '%BIGINT' AND number IS NOT NULL
+), items AS (
+    SELECT repo, type, number, actor AS author, created_at AS opened_at FROM numbered
+    WHERE type IN ('IssuesEvent', 'PullRequestEvent') AND action = 'opened'
+    QUALIFY row_number() OVER (PARTITION BY repo, type, number ORDER BY created_at, actor) = 1
+), ends AS (
+    SELECT items.*,
+        min(created_at) FILTER (actor <> '' AND actor IS DISTINCT FROM author
+            AND NOT contains(lower(actor), '[bot]') AND later.type IN ('IssueCommentEvent',
+                'PullRequestReviewCommentEvent', 'PullRequestReviewEvent')) AS answered_at,
+        min(created_at) FILTER (later.type = items.type AND action = 'closed') AS closed_at
+    FROM items JOIN numbered AS later USING (repo, number) WHERE created_at >= opened_at
+    GROUP BY ALL
+)
+SELECT *, date_sub('second', opened_at, answered_at) AS seconds_to_answer,
+    date_sub('second', opened_at, closed_at) AS seconds_to_close
+FROM ends
+"""
+
 REJECT_REASONS = f"SELECT run_id, source_ord, page, pos, reject_reason FROM ({VETTED_RAW_EVENTS})"
 
 FLAT_NESTED_EVENTS = f"""

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.times import in_utc
 from forgepulse.operators.normalize import conform_events, rejected
 from forgepulse.plans.export import refresh_export
 from forgepulse.schemas import FETCH, FETCH_KEY, LONG, PLACE, STORED_EVENTS, TEXT, schema
+from forgepulse.sources.days import write_by_day
 from forgepulse.sources.landing import TORN_LINES
 from forgepulse.sources.ledger import RunLedger
 from forgepulse.sources.tables import Table
@@ -42,8 +44,18 @@ class EventStore:
 
 def append_events(events: DataFrame, table: Table, tag: str | None = None) -> None:
     """Append typed events as they are, repeats included. Their place in the feed is optional."""
+    table.append(_with_place(events), tag)
+
+
+def load_history(events: DataFrame, table: Table) -> None:
+    """Start `table` with a copy of `events` in day folders, unless it has been started."""
+    if not table.exists():
+        table.switch(table.state(), write_by_day(table, in_utc(_with_place(events))))
+
+
+def _with_place(events: DataFrame) -> DataFrame:
     unknown = {name: F.lit(None) for name in PLACE.names if name not in events.columns}
-    table.append(events.withColumns(unknown), tag)
+    return events.withColumns(unknown)
 
 
 def refused_batches(flat: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.times import event_day, time_literal, utc_clock
 from forgepulse.operators.quality import fingerprint
 from forgepulse.session import scoped_settings
-from forgepulse.sources.days import day_of, folders_to_rewrite, write_by_day
+from forgepulse.sources.days import day_of, days_in, folders_to_rewrite, write_by_day
 from forgepulse.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -35,7 +35,8 @@ def compact_events(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) ->
     rows = table.read(old)
     before = fingerprint(rows)
 
-    old_bytes = max(sum(map(table.root.size, old)), 1)
+    files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+    old_bytes = files.agg(F.sum("file_size")).first()[0] or 1
     rows_per_file = max(before.rows * target_file_bytes // old_bytes, 1)
     task_bytes = target_file_bytes * _SHUFFLE_TO_PARQUET
     sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}
@@ -46,7 +47,7 @@ def compact_events(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) ->
     if after != before:
         raise CompactionError(f"read {before} from {table.root.location} but wrote {after}")
     kept = sorted(set(state.folders) - set(old))
-    table.switch(state, kept + new, same_rows=True)
+    table.switch(state, kept + new, changed_days=())
 
 
 def day_statistics(table: Table) -> DataFrame:
@@ -71,27 +72,36 @@ def expire_old_events(
 ) -> None:
     """Move the events created more than `retention` before the clock from `live` to its `archive`.
 
-    Rows reach the archive before they leave the live table, which notes the last archive batch
-    that it has let go of. So a stop in between loses nothing, and the next start archives nothing
-    twice. Day folders that are too young to hold an expired row are not read.
+    Both tables get day folders. Of those that the live table has, only the expired days and the
+    day of the cut-off are read or replaced, and the export is told which days these were.
+
+    Rows reach the archive before they leave the live table, and both count these moves. So a stop
+    in between loses nothing, and the next start archives nothing twice.
     """
     cutoff = utc_clock(clock) - retention
-    state = live.state()
-    still_live = [batch.folder for batch in archive.batches(state.notes.get("archived_batch", 0))]
-    young = [name for name in state.folders if (day_of(name) or "") > cutoff.date().isoformat()]
-    kept = [] if still_live else young
-
-    rows = live.read([folder for folder in state.folders if folder not in kept])
-    if still_live:
-        rows = rows.exceptAll(archive.read(still_live))
     is_expired = F.col("created_at") < time_literal(cutoff)
-    if not rows.where(is_expired).isEmpty():
-        archive.append(rows.where(is_expired))
-    elif not still_live:
+    state, archived = live.state(), archive.state()
+    moves = archived.notes.get("moves", 0)
+    still_live = archived.notes["moved"] if moves > state.notes.get("moves", 0) else []
+
+    mixed = [name for name in state.folders if day_of(name) is None]
+    old = [name for name in state.base if "" < (day_of(name) or "") <= cutoff.date().isoformat()]
+    days = days_in(live.read(mixed).where(is_expired)) | set(map(day_of, still_live))
+    touched = set(mixed if days else [])
+    days |= days_in(live.read(old).where(is_expired))
+    touched |= {name for name in state.base if day_of(name) in days}
+    if not touched:
         return
 
-    remaining = live.write(rows.where(~is_expired | F.col("created_at").isNull()))
-    live.switch(state, [*kept, remaining], archived_batch=archive.state().last_batch)
+    rows = live.read(sorted(touched))
+    if still_live:
+        rows = rows.exceptAll(archive.read(still_live))
+    moved = write_by_day(archive, rows.where(is_expired))
+    notes = {"moves": moves + 1, "moved": still_live + moved}
+    archive.switch(archived, archived.folders + moved, days, **notes)
+    remaining = write_by_day(live, rows.where(~is_expired | F.col("created_at").isNull()))
+    kept = [name for name in state.folders if name not in touched]
+    live.switch(state, kept + remaining, days, moves=moves + 1)
 
 
 def retention_report(live: Table, archive: Table) -> DataFrame:

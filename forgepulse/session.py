@@ -5,9 +5,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A JSON object that repeats a key is valid, and its last value counts.
-REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
-
 # These affect speed alone, so a value that the cluster has set is left as it is.
 PREFERRED_SETTINGS = {
     # Split the partition of a hot join key even when that costs the next step a shuffle.
@@ -25,12 +22,12 @@ _CACHE_SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's settings. Spark reads them while plans run, so they stay set."""
-    for key, value in (PREFERRED_SETTINGS | REQUIRED_SETTINGS).items():
-        if key in REQUIRED_SETTINGS or spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count. Spark reads this while plans run, so it stays.
+
+    It is the only setting that the library leaves changed in a session that it did not build.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,7 +40,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
-    return configure(builder.getOrCreate())
+    spark = builder.getOrCreate()
+    for key, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse import schemas
 from forgepulse.operators.skew import spread
-from forgepulse.session import configure
 from forgepulse.sources.exports import scan_events
 from forgepulse.sources.landing import read_landed_pages
 
@@ -31,12 +30,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of a dataset with its declared schema."""
-    return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan a dataset's event history, which may be plain Parquet or an export."""
-    return scan_events(configure(spark), table_path(data_dir, "repo_events"))
+    return scan_events(spark, table_path(data_dir, "repo_events"))
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:

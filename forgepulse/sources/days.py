@@ -1,6 +1,7 @@
 """The layout of an event table in one folder per event day."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,32 +25,38 @@ def day_of(folder: str) -> str | None:
     return match and match[1]
 
 
-def folders_to_rewrite(
-    table: Table, folders: Sequence[str], new_rows: DataFrame | None = None
-) -> list[str]:
+def days_in(rows: DataFrame) -> set[str]:
+    """The labels of the days that have rows: one value per calendar day, however many rows."""
+    return {row[0] for row in rows.select(day_label(event_day())).distinct().collect()}
+
+
+def folders_to_rewrite(table: Table, folders: Sequence[str]) -> list[str]:
     """Those of `folders` that must be written again to leave one folder per day.
 
-    They are the ones that mix days, and the days that their rows or `new_rows` belong to.
+    They are the ones that mix days, the days that their rows belong to, and days in several parts.
     """
     mixed = [folder for folder in folders if day_of(folder) is None]
     if len(mixed) == len(folders):
         return mixed
-    rows = table.read(mixed) if new_rows is None else table.read(mixed).unionByName(new_rows)
-    # One value per calendar day comes back, however many rows there are.
-    days = {row[0] for row in rows.select(day_label(event_day())).distinct().collect()}
+    parts = Counter(filter(None, map(day_of, folders)))
+    days = days_in(table.read(mixed)) | {day for day, count in parts.items() if count > 1}
     return mixed + [folder for folder in folders if day_of(folder) in days]
 
 
-def write_by_day(table: Table, rows: DataFrame, **options) -> list[str]:
-    """Write `rows` to new day folders that are not part of `table` yet, and return their names.
+def laid_out_by_day(rows: DataFrame) -> DataFrame:
+    """`rows` with the label of their `day`, arranged to be written into one folder for each.
 
     Rebalancing gives a quiet day one file and splits a busy one over many tasks. Files are sorted
     by time, so that a scan of recent hours can skip most of their pages.
     """
-    laid_out = (
-        rows.withColumn("day", day_label(event_day()))
-        .hint("rebalance", "day")
-        .sortWithinPartitions("day", "created_at")
-    )
-    folder = table.write(laid_out, partition_by=["day"], **options)
-    return [f"{folder}/{name}" for name in table.root.children(folder)]
+    labelled = rows.withColumn("day", day_label(event_day()))
+    return labelled.hint("rebalance", "day").sortWithinPartitions("day", "created_at")
+
+
+def write_by_day(table: Table, rows: DataFrame, **options) -> list[str]:
+    """Write `rows` to new day folders that are not part of `table` yet, and return their names."""
+    folder = table.write(laid_out_by_day(rows), partition_by=["day"], **options)
+    days = table.root.children(folder)
+    if not days:
+        table.root.discard_if_own(folder)
+    return [f"{folder}/{day}" for day in days]

@@ -1,23 +1,164 @@
-"""Opening and scanning an export: the ten event columns, as the dashboard reads them."""
+"""An export: the ten event columns as plain Parquet files at a fixed path, for any reader.
+
+    export-<write>-*.parquet              the rows, or
+    day=<day>/export-<write>-*.parquet    the rows of each event day
+    _staging/<write>/                     a write that is not in place yet
+    _exports/<n>.json                     what each publication adds and replaces
+    _retired/                             replaced files of earlier runs, which are never deleted
+
+A publication writes all rows aside, commits a record, and only then swaps the files. So a failed
+write changes nothing, and a swap that was cut short is finished by the next publication. Other files
+in the location are never touched. An export takes one publishing job at a time.
+"""
+
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.schemas import EVENT_COLUMNS, EVENTS
-from forgepulse.sources.tables import Table
+from forgepulse.sources.days import laid_out_by_day
+from forgepulse.sources.folders import Folder
+from forgepulse.sources.tables import Table, read_parquet, with_types
+from forgepulse.sources.versions import Versions
+
+_FILE = re.compile(r"export-([0-9a-f]{32})-part-.*\.parquet")
+
+# The writes of this run. Only their files are deleted when they are replaced.
+_own_writes: set[str] = set()
+
+
+@dataclass(frozen=True)
+class Publication:
+    """One change to an export: the `added` and `replaced` files, and the publisher's `notes`."""
+
+    version: int = 0
+    write: str = ""
+    by_day: bool = False
+    added: list[str] = field(default_factory=list)
+    replaced: list[str] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def staged(self, file: str) -> str:
+        """Where one of the added files lies until it is moved into place."""
+        return f"_staging/{self.write}/{file.replace(f'export-{self.write}-', '')}"
+
+
+def write_of(file: str) -> str | None:
+    """The write that a file of an export belongs to; None for anybody else's file."""
+    match = _FILE.fullmatch(file.rpartition("/")[2])
+    return match and match[1]
 
 
-def open_export(spark: SparkSession, location: str) -> Table:
+class Export:
     """The export at `location`, which need not exist yet."""
-    return Table(spark, location, EVENTS)
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.root = Folder(spark, location)
+        self._records = Versions(self.root, "_exports")
+
+    def exists(self) -> bool:
+        """Whether anything was ever published here."""
+        return self.root.is_folder() and self._records.newest() > 0
+
+    def latest(self) -> Publication:
+        """The newest committed publication; its version is 0 if there is none."""
+        return Publication(**self._records.read(self._records.newest()))
+
+    def settle(self) -> Publication:
+        """Finish the newest publication if it was cut short, and return it."""
+        latest = self.latest()
+        if self._is_unfinished(latest):
+            self._swap(latest)
+        return latest
+
+    def files(self, days: Iterable[str] | None = None) -> list[str]:
+        """The export's own files in place: all of them, or those in the folders of `days`."""
+        names = self.root.children() if days is None else [f"day={day}" for day in sorted(days)]
+        folders = [name for name in names if name.startswith("day=")]
+        names += [f"{folder}/{name}" for folder in folders for name in self.root.children(folder)]
+        return [name for name in names if write_of(name)]
+
+    def read(self, files: Sequence[str] | None = None) -> DataFrame:
+        """Scan the newest publication, even in the middle of its swap, or some files."""
+        if files is None:
+            latest, files = self.latest(), self.files()
+            if self._is_unfinished(latest):
+                waiting = map(latest.staged, set(latest.added) - set(files))
+                files = sorted({*files, *waiting} - set(latest.replaced))
+        return read_parquet(self.spark, EVENTS, [self.root.uri(file) for file in files])
+
+    def publish(
+        self, rows: DataFrame, replaced: Sequence[str] | None = None, by_day: bool = False, **notes
+    ) -> list[str]:
+        """Put `rows` in the place of the `replaced` files, by default all; return the new files."""
+        before = self.settle()
+        replaced = self.files() if replaced is None else list(replaced)
+        staging = self.root.claim("_staging/")
+        write = staging.removeprefix("_staging/")
+        _own_writes.add(write)
+        try:
+            rows = with_types(rows, EVENTS)
+            writer = laid_out_by_day(rows).write.partitionBy("day") if by_day else rows.write
+            writer.parquet(self.root.uri(staging))
+        except Exception:
+            self.root.discard_if_own(staging)
+            raise
+        folders = [f"{day}/" for day in self.root.children(staging)] if by_day else [""]
+        added = [
+            f"{folder}export-{write}-{name}"
+            for folder in folders
+            for name in self.root.children(f"{staging}/{folder}")
+        ]
+        publication = Publication(before.version + 1, write, by_day, added, replaced, notes)
+        self._records.create(publication.version, asdict(publication))
+        self._swap(publication)
+        return added
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced files and of writes that were never committed."""
+        names = [
+            f"{folder}/{name}"
+            for folder in ("_retired", "_staging")
+            for name in self.root.children(folder)
+        ]
+        return [name for name in names if name != f"_staging/{self.latest().write}"]
+
+    def _is_unfinished(self, publication: Publication) -> bool:
+        return bool(publication.write) and self.root.exists(f"_staging/{publication.write}")
+
+    def _swap(self, publication: Publication) -> None:
+        retired = f"_retired/{publication.version:010d}"
+        for file in filter(self.root.exists, publication.replaced):
+            if write_of(file) in _own_writes:
+                self.root.delete_file(file)
+            else:
+                self.root.rename(file, f"{retired}/{file}.retired")
+        for file in publication.added:
+            if not self.root.exists(file):
+                self.root.rename(publication.staged(file), file)
+        for day in {file.partition("/")[0] for file in publication.replaced if "/" in file}:
+            if self.root.is_empty_folder(day):
+                self.root.rename(day, f"{retired}/emptied/{day}")
+        staging = f"_staging/{publication.write}"
+        self.root.discard_if_own(staging)
+        if self.root.exists(staging):
+            self.root.rename(staging, f"{retired}/staging")
 
 
 def scan_events(spark: SparkSession, location: str) -> DataFrame:
     """Scan an export, an event table or plain `*.parquet` files of events with the declared schema.
 
-    The files are fixed by this call, so all uses of the result see the same state.
+    The files are fixed by this call, so all uses of the result see the same state. A location
+    with neither a commit nor such files is an error, not an empty table.
     """
-    export = open_export(spark, location)
-    if export.exists():
-        return export.read()
-    reader = spark.read.schema(EVENTS).option("pathGlobFilter", "*.parquet")
-    return reader.parquet(location).select(*EVENT_COLUMNS)
+    for holder in (Export(spark, location), Table(spark, location, EVENTS)):
+        if holder.exists():
+            return holder.read()
+    plain = spark.read.schema(EVENTS).option("pathGlobFilter", "*.parquet").parquet(location)
+    if not plain.inputFiles():
+        raise FileNotFoundError(f"{location} holds no export and no Parquet files")
+    return plain.select(*EVENT_COLUMNS)

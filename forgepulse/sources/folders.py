@@ -30,6 +30,10 @@ class Folder:
         """Whether the location exists and is not a single file."""
         return self.exists() and self._files.getFileStatus(self._path("")).isDirectory()
 
+    def is_empty_folder(self, name: str) -> bool:
+        """Whether `name` is a folder with nothing in it, hidden or not."""
+        return self.exists(name) and not len(self._files.listStatus(self._path(name)))
+
     def children(self, name: str = "") -> list[str]:
         """Sorted names inside a folder, without hidden ones; none if the folder is absent."""
         if not self.exists(name):
@@ -53,6 +57,7 @@ class Folder:
         """Move a file or folder to a name that must be free."""
         if self.exists(new_name):
             raise FileExistsError(f"{self.uri(new_name)} exists; is another job writing here?")
+        self._files.mkdirs(self._path(new_name).getParent())
         if not self._files.rename(self._path(name), self._path(new_name)):
             raise OSError(f"could not move {self.uri(name)} to {self.uri(new_name)}")
         if name in self._own:
@@ -83,6 +88,14 @@ class Folder:
         self._own.add(name)
         return name
 
+    def claimed(self) -> list[str]:
+        """The names that came from this object's `claim`, as they are called now."""
+        return sorted(self._own)
+
+    def delete_file(self, name: str) -> None:
+        """Remove one file, which the caller must have written in this run."""
+        self._files.delete(self._path(name), False)
+
     def discard_if_own(self, name: str) -> None:
         """Remove `name` if it came from this object's `claim`; anything else is left alone."""
         if name in self._own:

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgepulse import schemas
-from forgepulse.sources.tables import Table, TableState
+from forgepulse.sources.tables import Table, first_to_merge
 
 
 class KeyedTable:
     """A table with one row per key, where null is a key value like any other.
 
     An upsert appends only the changed rows, and reading lets the newest row of each key win.
-    After `fold_after` upserts the changes are folded in, which keeps reading cheap.
+    After `fold_after` upserts the changes are folded together, which keeps reading cheap. The
+    oldest rows are rewritten only once the changes have grown to their size.
     """
 
     def __init__(
@@ -31,7 +32,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current_rows(self.table.state()).drop("revision")
+        return self._current_rows(self.table.state().folders).drop("revision")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which hold each key once, the whole table."""
@@ -45,19 +46,20 @@ class KeyedTable:
             self.fold()
 
     def fold(self) -> None:
-        """Rewrite the table without the rows that upserts have replaced."""
+        """Merge the newer folders into one, without the rows that upserts have replaced."""
         state = self.table.state()
-        # What the fold before this one superseded has had no new reader since then.
-        self.table.discard_own_unused()
-        self.table.switch(state, [self.table.write(self._current_rows(state).hint("rebalance"))])
-
-    def _current_rows(self, state: TableState) -> DataFrame:
-        if len(state.folders) <= 1:
-            return self.table.read(state.folders)
-        upserts = {batch.folder for batch in self.table.batches()}
-        changes = self.table.read([folder for folder in state.folders if folder in upserts])
-        folded = self.table.read([folder for folder in state.folders if folder not in upserts])
+        folders = state.folders
+        first = first_to_merge([self.table.root.size(folder) for folder in folders])
+        if folders[first:]:
+            # What the fold before this one superseded has had no new reader since then.
+            self.table.discard_own_unused()
+            merged = self.table.write(self._current_rows(folders[first:]).hint("rebalance"))
+            self.table.switch(state, [*folders[:first], merged])
 
+    def _current_rows(self, folders: Sequence[str]) -> DataFrame:
+        if len(folders) <= 1:
+            return self.table.read(folders)
+        folded, changes = self.table.read(folders[:1]), self.table.read(folders[1:])
         newest = F.max_by(F.struct(*changes.columns), "revision").alias("row")
         changed = changes.groupBy(*self.keys).agg(newest).select("row.*")
         same_key = [folded[key].eqNullSafe(changes[key]) for key in self.keys]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators.skew import spread
 from forgepulse.schemas import FEED_PAGES, PAGE_KEY, TEXT, schema
-from forgepulse.session import configure
 from forgepulse.sources.tables import Table
 
 FORMATS = ("parquet", "jsonl")
@@ -38,7 +37,7 @@ def read_landed_pages(
     torn_lines: Table | None = None,
 ) -> DataFrame:
     """Scan landed pages with their declared schema. Unreadable lines go to `torn_lines`."""
-    landed = _open(configure(spark).read, location, file_format)
+    landed = _open(spark.read, location, file_format)
     return spread(decode_landed(landed, torn_lines), PAGE_KEY)
 
 
@@ -46,7 +45,7 @@ def stream_landed_files(
     spark: SparkSession, location: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Stream what lands: pages from Parquet files, or lines for `decode_landed` from JSON Lines."""
-    return _open(configure(spark).readStream, location, file_format)
+    return _open(spark.readStream, location, file_format)
 
 
 def decode_landed(landed: DataFrame, torn_lines: Table | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.sources.scratch import materialize
-from forgepulse.sources.tables import Table
+from forgepulse.sources.tables import Table, first_to_merge
 
 MAX_LOG_FOLDERS = 32
 
@@ -28,12 +28,15 @@ class RunLedger:
 
     def unfinished(self, rows: DataFrame) -> DataFrame | None:
         """The part of `rows` whose runs are not in the target yet, or None if all of them are."""
-        self._finish([batch.tag for batch in self.target.batches()])
+        self._finish()
         folders = self.log.state().folders
         if not folders:
             return rows
 
-        finished = self.log.read(folders).select("run_id", F.lit(True).alias("done")).distinct()
+        # The log is sorted by run, so the files of runs before this delivery's are skipped.
+        oldest = rows.agg(F.min("run_id")).first()[0]
+        finished = self.log.read(folders).where(F.col("run_id") >= oldest)
+        finished = finished.select("run_id", F.lit(True).alias("done")).distinct()
         runs = rows.select("run_id").distinct().join(finished, "run_id", "left")
         new_run = F.when(F.col("done").isNull(), F.col("run_id"))
         first, last, repeats = runs.agg(F.min(new_run), F.max(new_run), F.count("done")).first()
@@ -52,16 +55,18 @@ class RunLedger:
         """Yield a new tag. Under it, `write` to the log and side outputs, then `append` rows."""
         tag = uuid4().hex
         yield tag
-        self._finish([tag])
+        self._finish()
         self._consolidate_log()
 
-    def _finish(self, tags: Sequence[str]) -> None:
+    def _finish(self) -> None:
         for table in (*self.side_outputs, self.log):
-            table.commit_waiting(tags)
+            table.commit_waiting(self.target)
 
     def _consolidate_log(self) -> None:
         """Keep the log in few folders, since every start reads it."""
         state = self.log.state()
         if len(state.folders) > MAX_LOG_FOLDERS:
-            entries = self.log.read(state.folders).orderBy("run_id")
-            self.log.switch(state, [self.log.write(entries)], same_rows=True)
+            first = first_to_merge([self.log.root.size(folder) for folder in state.folders])
+            first = min(first, len(state.base), MAX_LOG_FOLDERS - 1)
+            merged = self.log.write(self.log.read(state.folders[first:]).orderBy("run_id"))
+            self.log.switch(state, [*state.folders[:first], merged], changed_days=())

@@ -5,24 +5,29 @@ destroys the old rows first. Here every write goes to a new folder, which then b
 one step:
 
     data/<id>/              written rows, invisible until one of the steps below
-    batches/<n>-<tag>/      an append: the folder, moved here
+    waiting/<tag>/          the same, for a delivery that commits them by their tag
+    batches/<n>/            an append: the folder, moved here
+    _tags/<tag>             the batch that was appended under a tag
     _versions/<n>.json      a rewrite: the folders that replace all that came before
 
+Batches and rewrites are numbered without gaps, so the newest are found without listing a folder.
 A table takes one appending job and one rewriting job at a time.
 """
 
-import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any, NamedTuple
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forgepulse.functions.times import in_utc
 from forgepulse.session import scoped_settings
 from forgepulse.sources.folders import Folder
+from forgepulse.sources.versions import Versions, last_present
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -33,27 +38,68 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-class Batch(NamedTuple):
-    """One append: its place in the table's history, the writer's name for it, and its folder."""
+def with_types(rows: DataFrame, schema: StructType, *more: str) -> DataFrame:
+    """The columns of `schema` with its types, and `more` as they are. Zoned times become UTC."""
+    return in_utc(rows).select(*(F.col(c.name).cast(c.dataType) for c in schema), *more)
 
-    number: int
-    tag: str
-    folder: str
+
+def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """Scan any number of files or folders, or none."""
+    if not paths:
+        return empty_frame(spark, schema)
+    # Spark lists many paths in a job, by default with one task for each of them.
+    with scoped_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        return spark.read.schema(schema).parquet(*paths)
+
+
+def first_to_merge(sizes: Sequence[int]) -> int:
+    """From where to merge parts, oldest first, so that each older one outweighs all after it.
+
+    Merging only this tail keeps the parts few, yet rewrites a row only when its part doubles.
+    """
+    later = sum(sizes)
+    for place, size in enumerate(sizes):
+        later -= size
+        if size <= later:
+            return place
+    return len(sizes)
+
+
+def batch_folders(after: int, last: int) -> list[str]:
+    """The folders of the appends numbered above `after` and up to `last`."""
+    return [_batch_folder(number) for number in range(after + 1, last + 1)]
+
+
+def _batch_folder(number: int) -> str:
+    return f"batches/{number:010d}"
 
 
 @dataclass(frozen=True)
 class TableState:
-    """The folders that made up a table at one moment, and the notes that jobs keep with them.
+    """A table at one moment: the `base` folders of rewrite number `version`, which cover the
+    appends up to `base_batch`, and the appends from there to `last_batch`.
 
-    `version` counts all rewrites, and `edits` those that changed rows rather than only files.
+    `changed_days` are the event days whose rows that rewrite changed, or None if it may be any.
+    Jobs keep their `notes` with the state.
     """
 
     version: int = 0
-    edits: int = 0
+    base: list[str] = field(default_factory=list)
+    base_batch: int = 0
     last_batch: int = 0
-    folders: list[str] = field(default_factory=list)
+    changed_days: list[str] | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def batches(self) -> list[str]:
+        """The folders appended since the rewrite."""
+        return batch_folders(self.base_batch, self.last_batch)
+
+    @property
+    def folders(self) -> list[str]:
+        """All folders of the table."""
+        return self.base + self.batches
+
 
 class Table:
     """A table at `location`. It reads as empty until its first write creates it."""
@@ -62,77 +108,83 @@ class Table:
         self.spark = spark
         self.schema = schema
         self.root = Folder(spark, location)
+        self._rewrites = Versions(self.root, "_versions")
 
     def exists(self) -> bool:
-        """Whether anything was ever written to the table."""
-        parts = ("data", "batches", "_versions")
-        return self.root.is_folder() and any(map(self.root.exists, parts))
+        """Whether anything was ever committed to the table."""
+        if not self.root.is_folder():
+            return False
+        return self.root.exists(_batch_folder(1)) or self._rewrites.newest() > 0
 
     def state(self) -> TableState:
         """The newest rewrite together with the batches appended since."""
-        base = TableState()
-        if versions := self.root.children("_versions"):
-            base = TableState(**json.loads(self.root.read_text(f"_versions/{versions[-1]}")))
-        later = self.batches(after=base.last_batch)
-        last_batch = later[-1].number if later else base.last_batch
-        folders = base.folders + [batch.folder for batch in later]
-        return replace(base, last_batch=last_batch, folders=folders)
-
-    def batches(self, after: int = 0) -> list[Batch]:
-        """The appends numbered above `after`, oldest first."""
-        found = []
-        for name in self.root.children("batches"):
-            number, _, tag = name.partition("-")
-            found.append(Batch(int(number), tag, f"batches/{name}"))
-        return [batch for batch in found if batch.number > after]
+        base = TableState(**self._rewrites.read(self._rewrites.newest()))
+        last = last_present(lambda number: self.root.exists(_batch_folder(number)), base.last_batch)
+        return replace(base, last_batch=last)
+
+    def days_changed(self, after: int, version: int) -> set[str] | None:
+        """The days whose rows were changed by the rewrites above `after`; None if it may be any."""
+        days = [self._rewrites.read(n)["changed_days"] for n in range(after + 1, version + 1)]
+        return None if None in days else set().union(*days)
 
     def find(self, tag: str) -> str | None:
-        """The folder of the batch that was appended under `tag`, if there is one."""
-        return next((batch.folder for batch in self.batches() if batch.tag == tag), None)
+        """The folder of the batch that was appended under `tag`, even if it was cleared since."""
+        if not re.fullmatch(r"\w[\w.-]*", tag):
+            raise ValueError(f"a tag may hold letters, digits, dots and dashes, not {tag!r}")
+        if self.root.exists(f"_tags/{tag}"):
+            return self.root.read_text(f"_tags/{tag}")
+        newest = _batch_folder(self.state().last_batch)
+        return newest if self._tag_of(newest) == tag else None
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """Scan the table as it is now, or some of its folders. Later changes do not show."""
-        if folders is None:
-            folders = self.state().folders
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        # Spark lists many folders in a job, by default with one task for each of them.
-        tasks = self.spark.sparkContext.defaultParallelism
-        with scoped_settings(self.spark, {_LISTING_TASKS: tasks}):
-            return self.spark.read.schema(self.schema).parquet(*map(self.root.uri, folders))
-
-    def follow(self) -> DataFrame:
-        """Stream the appended rows. Unfinished writes and rewrites never show in the stream."""
+        folders = self.state().folders if folders is None else folders
+        return read_parquet(self.spark, self.schema, [self.root.uri(name) for name in folders])
+
+    def follow(self, start: TableState) -> DataFrame:
+        """Stream all rows of the state `start`, and all that are appended later, each once.
+
+        Later rewrites never show. A stream that resumes needs the `start` that it began with.
+        """
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.root.make("batches"))
+        reader = reader.option("pathGlobFilter", "*.parquet")
+        batch = F.regexp_extract("_metadata.file_path", r"/batches/(\d+)/[^/]*$", 1).cast("long")
+        appended = reader.parquet(self.root.make("batches")).where(batch > start.base_batch)
+
+        # As patterns, these may be single files, and may be gone by the time a stream resumes.
+        own = [folder for folder in start.base if self.root.uri(folder) != folder]
+        places = [folder.rsplit("/", 1) for folder in start.base if self.root.uri(folder) == folder]
+        places += [(self.root.location, ",".join(own))] if own else []
+        stored = [reader.parquet(f"{parent}/{{{names}}}") for parent, names in places]
+        return reduce(DataFrame.union, stored, appended.select(*self.schema.names))
 
     def write(
         self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = (), **options
     ) -> str:
         """Write `rows` to a new folder that is not part of the table yet, and return its name."""
-        folder = f"data/{tag}" if tag else self.root.claim("data/")
-        typed = [F.col(column.name).cast(column.dataType) for column in self.schema]
-        writer = rows.select(*typed, *partition_by).write.options(**options)
+        folder = f"waiting/{tag}" if tag else self.root.claim("data/")
+        writer = with_types(rows, self.schema, *partition_by).write.options(**options)
         writer.parquet(self.root.uri(folder), partitionBy=list(partition_by))
         return folder
 
     def commit(self, folder: str, tag: str | None = None) -> str:
         """Make a written folder the next batch, unless `tag` has one; return the batch's folder."""
-        tag = tag or folder.removeprefix("data/")
-        if not re.fullmatch(r"[\w.-]+", tag):
-            raise ValueError(f"a tag may hold letters, digits, dots and dashes, not {tag!r}")
-        if (batch := self.find(tag)) is None:
-            batch = f"batches/{self.state().last_batch + 1:010d}-{tag}"
-            self.root.make("batches")
-            self.root.rename(folder, batch)
-        return batch
-
-    def commit_waiting(self, tags: Sequence[str]) -> None:
-        """Commit the folders that were written under any of `tags` and are still waiting."""
-        waiting = set(self.root.children("data"))
-        for tag in tags:
-            if tag in waiting:
-                self.commit(f"data/{tag}")
+        if tag and (earlier := self.find(tag)):
+            return earlier
+        last = self.state().last_batch
+        # A batch carries its tag through the rename, in case the job dies before noting it.
+        self._note_tag(_batch_folder(last))
+        if tag and self._tag_of(folder) is None:
+            self.root.create_text(f"{folder}/_tag", tag)
+        self.root.rename(folder, _batch_folder(last + 1))
+        self._note_tag(_batch_folder(last + 1))
+        return _batch_folder(last + 1)
+
+    def commit_waiting(self, leader: "Table") -> None:
+        """Commit the folders that were written under a tag which `leader` has since appended."""
+        for tag in self.root.children("waiting"):
+            if leader.find(tag):
+                self.commit(f"waiting/{tag}", tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add `rows`, unless a batch with this `tag` was added before, as when a job is retried."""
@@ -150,7 +202,11 @@ class Table:
             self.commit(written)
 
     def switch(
-        self, state: TableState, folders: Sequence[str], same_rows: bool = False, **notes: Any
+        self,
+        state: TableState,
+        folders: Sequence[str],
+        changed_days: Collection[str] | None = None,
+        **notes: Any,
     ) -> None:
         """Replace the folders of `state` with `folders`. Batches appended since then stay.
 
@@ -159,12 +215,12 @@ class Table:
         new = replace(
             state,
             version=state.version + 1,
-            edits=state.edits + (not same_rows),
-            folders=list(folders),
+            base=list(folders),
+            base_batch=state.last_batch,
+            changed_days=None if changed_days is None else sorted(changed_days),
             notes=state.notes | notes,
         )
-        self.root.make("_versions")
-        self.root.create_text(f"_versions/{new.version:010d}.json", json.dumps(asdict(new)))
+        self._rewrites.create(new.version, asdict(new))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the whole table. Readers see the old rows until all new ones are written."""
@@ -179,13 +235,24 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that rewrites have superseded or that were never committed."""
-        used = {"/".join(folder.split("/")[:2]) for folder in self.state().folders}
-        written = [f"data/{name}" for name in self.root.children("data")]
-        # The newest batch stays in any case: a retried job looks for its tag.
-        appended = [batch.folder for batch in self.batches()[:-1]]
-        return [folder for folder in written + appended if folder not in used]
+        parents = ("data", "batches")
+        return self._unused([f"{top}/{name}" for top in parents for name in self.root.children(top)])
 
     def discard_own_unused(self) -> None:
         """Remove the unused folders that this very object wrote. Those of other runs stay."""
-        for folder in self.unused_folders():
+        for folder in self._unused(self.root.claimed()):
             self.root.discard_if_own(folder)
+
+    def _unused(self, folders: Sequence[str]) -> list[str]:
+        state = self.state()
+        used = {"/".join(folder.split("/")[:2]) for folder in state.folders}
+        # The newest batch stays in any case, as its tag may not have been noted yet.
+        used.add(_batch_folder(state.last_batch))
+        return [folder for folder in folders if folder not in used]
+
+    def _tag_of(self, folder: str) -> str | None:
+        return self.root.read_text(f"{folder}/_tag") if self.root.exists(f"{folder}/_tag") else None
+
+    def _note_tag(self, batch: str) -> None:
+        if (tag := self._tag_of(batch)) and not self.root.exists(f"_tags/{tag}"):
+            self.root.create_text(f"_tags/{tag}", batch)

@@ -1,15 +1,21 @@
-"""The dashboard's all-time panels, kept current as events arrive."""
+"""The dashboard's panels, kept current as events arrive.
 
-from collections.abc import Callable
+Each aggregate passes on only the totals that changed. Totals only grow, so a new top entry is either
+in the published result or among the changed: a refresh costs as much as the arrival, however many
+repositories have been seen.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.times import MINUTE, floor_time, time_literal, utc_clock
 from forgepulse.operators import charts
 from forgepulse.operators.panels import PANELS, rank_entries
 from forgepulse.operators.skew import top_k_per_group
-from forgepulse.schemas import EVENTS
-from forgepulse.sources.tables import Table, empty_frame
+from forgepulse.schemas import LONG, TEXT, TIME, schema
+from forgepulse.sources.tables import Table
 from forgepulse.streaming.job import LARGE_STATE, LiveJob
 
 _PANEL_COLUMNS = {"types": "type", "ref_types": "ref_type", "orgs": "org", "repos": "repo"}
@@ -17,77 +23,105 @@ _TOP_K_PANELS = ["orgs", "repos"]
 
 
 class LiveChart(LiveJob):
-    """Keeps one batch `chart`, which may sort and limit, current by publishing it whole."""
+    """Keeps one of the panels `types`, `ref_types`, `orgs` and `repos` current on its own."""
+
+    def __init__(self, spark: SparkSession, location: str, panel: str, k: int = charts.TOP_K):
+        super().__init__(spark, location)
+        self.key = _PANEL_COLUMNS[panel]
+        self.k, self.settings = (k, LARGE_STATE) if panel in _TOP_K_PANELS else (None, {})
+        self.result = Table(spark, f"{location}/result", schema(**{self.key: TEXT}, count=LONG))
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        counted = stream if self.key == "repo" else charts.drop_null_keys(stream, self.key)
+        return counted.groupBy(self.key).count()
+
+    def store(self, batch: DataFrame, tag: str) -> None:
+        totals = batch.union(self.result.read()).groupBy(self.key)
+        totals = totals.agg(F.max("count").alias("count"))
+        if self.k is not None:
+            totals = totals.orderBy(*charts.largest_first(self.key)).limit(self.k)
+        self.result.discard_own_unused()
+        self.result.replace(totals)
+
+    def read(self) -> DataFrame:
+        return self.result.read().orderBy(*charts.largest_first(self.key))
+
+
+class LiveFreshness(LiveJob):
+    """Keeps the newest event time current."""
 
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, location: str, chart: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.chart = chart
-        self.result = Table(spark, f"{location}/result", chart(empty_frame(spark, EVENTS)).schema)
+        self.result = Table(spark, f"{location}/result", schema(latest_created_at=TIME))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.chart(stream)
+        return charts.latest_event_time(stream)
 
     def store(self, batch: DataFrame, tag: str) -> None:
         self.result.discard_own_unused()
         self.result.replace(batch)
 
     def read(self) -> DataFrame:
-        folders = self.result.state().folders
-        return self.result.read(folders) if folders else self.chart(empty_frame(self.spark, EVENTS))
+        return charts.latest_event_time(self.result.read().toDF("created_at"))
 
 
-def live_summaries(spark: SparkSession, location: str) -> dict[str, LiveChart]:
+def live_summaries(spark: SparkSession, location: str) -> dict[str, LiveJob]:
     """One job for each all-time chart, for those who need only some or refresh them separately."""
-    summaries = {
-        "types": charts.event_type_counts,
-        "ref_types": charts.ref_type_counts,
-        "orgs": charts.top_orgs,
-        "repos": charts.top_repos,
-        "latest": charts.latest_event_time,
-    }
-    return {name: LiveChart(spark, f"{location}/{name}", summaries[name]) for name in summaries}
+    jobs = {panel: LiveChart(spark, f"{location}/{panel}", panel) for panel in _PANEL_COLUMNS}
+    return jobs | {"latest": LiveFreshness(spark, f"{location}/latest")}
 
 
 class LiveDashboard(LiveJob):
-    """Publishes the panels `types`, `ref_types`, `orgs`, `repos` and `latest` after each arrival.
+    """Publishes `types`, `ref_types`, `orgs`, `repos` and `latest`, all from one aggregate.
 
-    One aggregate holds the totals of all panels and passes on those that changed. Totals only
-    grow, so a new top entry is either in the published panel or among the changed: a refresh
-    costs as much as the arrival, however many repositories have been seen.
+    With a `lookback` it also publishes the `minutes` from that long before the clock, which by
+    default moves on with each refresh. The first of these minutes is always whole.
     """
 
     settings = LARGE_STATE
 
-    def __init__(self, spark: SparkSession, location: str, k: int = charts.TOP_K):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        k: int = charts.TOP_K,
+        lookback: timedelta | None = None,
+        clock: datetime | None = None,
+    ):
         super().__init__(spark, location)
         self.panels = Table(spark, f"{location}/panels", PANELS)
-        self.k = k
+        self.k, self.lookback, self.clock = k, lookback, clock
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        labels = [F.col(column).alias(panel) for panel, column in _PANEL_COLUMNS.items()]
-        labelled = stream.select("created_at", *labels, F.lit(None).cast("string").alias("latest"))
-        entries = labelled.unpivot("created_at", None, "panel", "label").where(
-            F.col("label").isNotNull() | F.col("panel").isin("repos", "latest")
-        )
-        is_latest = F.col("panel") == "latest"
-        return entries.groupBy("panel", "label").agg(
-            F.when(is_latest, F.max("created_at")).alias("event_time"),
-            F.when(~is_latest, F.count("*")).alias("count"),
+        time, panel = F.col("created_at"), F.col("panel")
+        labels = [F.col(column).alias(name) for name, column in _PANEL_COLUMNS.items()]
+        minute = F.when(self._is_recent(time), floor_time(time, MINUTE).cast("string"))
+        labels += [minute.alias("minutes"), F.lit(None).cast("string").alias("latest")]
+        entries = stream.select(time, *labels).unpivot("created_at", None, "panel", "label")
+        entries = entries.where(F.col("label").isNotNull() | panel.isin("repos", "latest"))
+        totals = entries.groupBy("panel", "label").agg(
+            F.when(panel == "latest", F.max(time)).alias("event_time"),
+            F.when(panel != "latest", F.count("*")).alias("count"),
         )
+        minute = F.when(panel == "minutes", F.col("label").cast(TIME))
+        label = F.when(panel != "minutes", F.col("label"))
+        return totals.withColumns({"label": label, "event_time": F.coalesce(minute, "event_time")})
 
     def store(self, batch: DataFrame, tag: str) -> None:
+        minute = F.when(F.col("panel") == "minutes", F.col("event_time")).alias("minute")
         totals = (
             batch.union(self.read().select(*batch.columns))
-            .groupBy("panel", "label")
+            .groupBy("panel", "label", minute)
             .agg(F.max("event_time").alias("event_time"), F.max("count").alias("count"))
+            .where(F.isnull("minute") | self._is_recent(F.col("minute")))
         )
         # In a panel that shows everything, each entry competes with itself alone.
         contest = F.when(~F.col("panel").isin(_TOP_K_PANELS), F.col("label"))
         shown = top_k_per_group(
             totals.withColumn("contest", contest),
-            ["panel", "contest"],
+            ["panel", "contest", "minute"],
             charts.largest_first("label"),
             self.k,
         )
@@ -100,3 +134,8 @@ class LiveDashboard(LiveJob):
             return self.panels.read(folders)
         latest = self.spark.range(1).select(F.lit("latest").alias("panel"), F.lit(1).alias("rank"))
         return self.panels.read([]).unionByName(latest, allowMissingColumns=True)
+
+    def _is_recent(self, time: Column) -> Column:
+        if self.lookback is None:
+            return F.lit(False)
+        return time >= floor_time(time_literal(utc_clock(self.clock) - self.lookback), MINUTE)

@@ -1,6 +1,8 @@
 """What all live jobs share: saved progress, a refresh interval, and a result that can be read."""
 
+import logging
 from abc import ABC, abstractmethod
+from dataclasses import asdict
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from forgepulse.schemas import EVENTS
-from forgepulse.session import configure, scoped_settings
+from forgepulse.session import scoped_settings
+from forgepulse.sources.folders import Folder
 from forgepulse.sources.keyed import KeyedTable
+from forgepulse.sources.tables import Table, TableState
+from forgepulse.sources.versions import Versions
+
+log = logging.getLogger(__name__)
 
 REFRESH = timedelta(seconds=30)
 
@@ -40,7 +47,7 @@ class LiveJob(ABC):
     settings: dict[str, str] = {}
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = configure(spark)
+        self.spark = spark
         self.location = location
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -55,6 +62,24 @@ class LiveJob(ABC):
     def read(self) -> DataFrame:
         """The result as last stored."""
 
+    def follow(self, table: Table) -> DataFrame:
+        """This job's stream of `table`: all rows that it held at the first call, then its appends.
+
+        The job remembers that first state, so rows count once through compactions and restarts.
+        """
+        starts, now = Versions(Folder(self.spark, self.location), "start"), table.state()
+        if not starts.newest():
+            starts.create(1, asdict(now))
+        start = TableState(**starts.read(1))
+        if table.days_changed(start.version, now.version) != set():
+            log.warning(
+                "Rows were adopted or expired in %s after the job at %s began, which it does not "
+                "see. Start a job at a new location to count the table as it is now.",
+                table.root.location,
+                self.location,
+            )
+        return table.follow(start)
+
     def start(self, stream: DataFrame, refresh: timedelta | None = REFRESH) -> StreamingQuery:
         """Look for new input every `refresh`; with None, take what is there and then stop."""
         if refresh is None:

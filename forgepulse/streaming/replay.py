@@ -18,6 +18,12 @@ StreamSource = Callable[[SparkSession, str], DataFrame]
 _INPUT_BYTES_PER_STATE_PARTITION = 256 * 1024**2
 
 
+def state_settings(spark: SparkSession, location: str) -> dict[str, int]:
+    """Partitions for the state of the input at `location`; a stream keeps those of its first run."""
+    needed = Folder(spark, location).size() // _INPUT_BYTES_PER_STATE_PARTITION
+    return {"spark.sql.shuffle.partitions": max(needed, spark.sparkContext.defaultParallelism)}
+
+
 class Replay:
     """`rows` cut into `arrivals` of about equal size, in the order of one column.
 
@@ -41,15 +47,9 @@ class Replay:
             self.folder.rename(f"waiting/{name}", f"inbox/{name}")
             yield self.folder.uri(f"inbox/{name}")
 
-    def state_settings(self) -> dict[str, int]:
-        """Partitions for the state of this input; a stream keeps the number it first ran with."""
-        needed = self.folder.size() // _INPUT_BYTES_PER_STATE_PARTITION
-        partitions = max(needed, self.spark.sparkContext.defaultParallelism)
-        return {"spark.sql.shuffle.partitions": partitions}
-
     def feed(self, jobs: Collection[LiveJob], source: StreamSource) -> None:
         """After each arrival, restart all `jobs` on the inbox's stream and let them catch up."""
-        with scoped_settings(self.spark, self.state_settings()):
+        with scoped_settings(self.spark, state_settings(self.spark, self.folder.location)):
             for _ in self.arrive():
                 stream = source(self.spark, self.inbox)
                 for query in [job.start(stream, refresh=None) for job in jobs]:

@@ -10,9 +10,6 @@ from forgepulse.schemas import EVENT_COLUMNS, EVENTS, TEXT, TIME, schema
 from forgepulse.sources.tables import Table
 from forgepulse.streaming.job import LARGE_STATE, LiveJob, UpsertJob
 
-# The ways that the copies of one id are split before they meet in one task.
-_LANES = 256
-
 
 class FirstCopies(LiveJob):
     """Passes each event id on once, however much later it is fetched again.
@@ -21,7 +18,6 @@ class FirstCopies(LiveJob):
     matched and go to the table `without_id`.
     """
 
-    output_mode = "append"
     settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, location: str):
@@ -30,14 +26,17 @@ class FirstCopies(LiveJob):
         self.without_id = Table(spark, f"{location}/without_id", EVENTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Streaming deduplication has no map-side step, so a flood of copies is thinned by lane.
+        # Unlike streaming deduplication, an aggregate thins a flood of copies before the shuffle.
+        # Its one entry for an id is passed on only while all its copies are of one arrival.
         events = stream.select(*EVENT_COLUMNS)
+        is_new = F.min("arrival") == F.max("arrival")
         first = (
             drop_null_keys(events, "id")
-            .withColumn("lane", F.spark_partition_id() % _LANES)
-            .dropDuplicates(["id", "lane"])
-            .drop("lane")
-            .dropDuplicates(["id"])
+            .withColumn("arrival", F.current_timestamp())
+            .groupBy("id")
+            .agg(F.first(F.struct(*EVENT_COLUMNS[1:])).alias("copy"), is_new.alias("is_new"))
+            .where("is_new")
+            .select("id", "copy.*")
         )
         return first.union(events.where(F.col("id").isNull()))
 

@@ -45,4 +45,6 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
 
     capsys.readouterr()
     run(f"unused {export}")
-    assert len(capsys.readouterr().out.splitlines()) == 1
+    assert capsys.readouterr().out == ""
+    run(f"unused {tmp_path}/store/events")
+    assert len(capsys.readouterr().out.splitlines()) == 2

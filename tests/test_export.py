@@ -1,9 +1,15 @@
 """Publishing, refreshing, querying and auditing the export."""
 
+from pathlib import Path
+from unittest.mock import patch
+
+import duckdb
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 
 from forgepulse.plans.export import (
+    MERGE_EVERY,
+    UnsafeQueryError,
     audit_snapshot,
     export_snapshot,
     query_snapshot,
@@ -12,13 +18,14 @@ from forgepulse.plans.export import (
 )
 from forgepulse.plans.upkeep import compact_events
 from forgepulse.schemas import EVENTS
+from forgepulse.sources import exports
 from forgepulse.sources.datasets import read_events, table_path
-from forgepulse.sources.days import day_of
-from forgepulse.sources.exports import open_export, scan_events
+from forgepulse.sources.exports import Export, scan_events
+from forgepulse.sources.folders import Folder
 from forgepulse.sources.tables import Table
 from tests import builders
 from tests.builders import at
-from tests.compare import rows, values
+from tests.compare import bag, rows, values
 
 
 @pytest.fixture
@@ -40,7 +47,7 @@ def on_days(spark, *days):
 def test_an_export_replaces_the_last_and_changes_no_value(spark, location, awkward_data):
     events = read_events(spark, awkward_data)
     for content in (on_days(spark, 1), events, events):
-        export_snapshot(content, open_export(spark, location))
+        export_snapshot(content, location)
     assert rows(scan_events(spark, location)) == rows(events)
     assert audit_snapshot(events, location).isEmpty()
 
@@ -48,16 +55,74 @@ def test_an_export_replaces_the_last_and_changes_no_value(spark, location, awkwa
 def test_plain_parquet_files_are_scanned_without_the_files_beside_them(spark, tmp_path):
     folder = builders.write_file(tmp_path / "plain", "events", [{"id": "1"}], EVENTS)
     (tmp_path / "plain" / "notes.txt").write_text("not a table")
+    for stray in ("data", "batches"):
+        (tmp_path / "plain" / stray).mkdir()
     assert values(scan_events(spark, folder), "id") == ["1"]
 
 
+@pytest.mark.parametrize("by_day", [False, True])
+@pytest.mark.parametrize("same_run", [False, True])
+def test_any_reader_finds_the_last_export_once(spark, location, monkeypatch, by_day, same_run):
+    export_snapshot(on_days(spark, 1, 2), location, by_day)
+    first_files = len(Export(spark, location).files())
+    Path(location, "_notes.txt").write_text("the caller's own")
+    if not same_run:
+        monkeypatch.setattr(exports, "_own_writes", set())
+    export_snapshot(on_days(spark, 2, 3, 3, None), location, by_day)
+
+    expected = [("2",), ("3",), ("3",), ("None",)]
+    assert rows(spark.read.parquet(location), "id") == expected
+    for pattern in ("**/*.parquet", "day=*/*.parquet" if by_day else "*.parquet"):
+        assert bag(duckdb.sql(f"SELECT id FROM '{location}/{pattern}'").fetchall()) == expected
+    assert Path(location, "_notes.txt").exists() and not Path(location, "day=2024-01-01").exists()
+    assert len(list(Path(location).rglob("*.retired"))) == (0 if same_run else first_files)
+
+
+def test_a_failed_write_changes_nothing_and_never_reads_as_empty(spark, location):
+    def fail():
+        events = on_days(spark, 2, 3).where("assert_true(id = '2') IS NULL")
+        with pytest.raises(Exception, match="is not true"):
+            export_snapshot(events, location)
+
+    fail()
+    with pytest.raises((FileNotFoundError, AnalysisException)):
+        scan_events(spark, location)
+    export_snapshot(on_days(spark, 1), location)
+    fail()
+    assert values(spark.read.parquet(location), "id") == ["1"]
+
+
+def test_a_swap_that_was_cut_short_is_read_whole_and_finished_later(spark, table, location):
+    table.append(on_days(spark, 1, 2, 3))
+    rename = Folder.rename
+
+    def die_at_the_second_day(folder, name, new_name):
+        if new_name.startswith("day=2024-01-02"):
+            raise OSError("stopped by the test")
+        rename(folder, name, new_name)
+
+    with patch.object(Folder, "rename", die_at_the_second_day), pytest.raises(OSError):
+        refresh_export(table, location, by_day=True)
+    assert values(scan_events(spark, location), "id") == ["1", "2", "3"]
+    assert refresh_export(table, location) == []
+    assert values(spark.read.parquet(location), "id") == ["1", "2", "3"]
+
+
+def test_many_refreshes_leave_few_files(spark, table, location):
+    for _ in range(MERGE_EVERY + 2):
+        table.append(on_days(spark, 1))
+        refresh_export(table, location)
+    assert spark.read.parquet(location).count() == MERGE_EVERY + 2
+    assert len(Export(spark, location).files()) == 2
+
+
 def test_a_missing_export_is_an_error_rather_than_an_empty_dashboard(spark, location):
     with pytest.raises(AnalysisException):
         scan_events(spark, location)
 
 
 def test_a_refresh_copies_only_new_batches_unless_rows_were_changed(spark, table, location):
-    export = open_export(spark, location)
+    export = Export(spark, location)
     table.append(on_days(spark, 1))
     refresh_export(table, location)
     table.append(on_days(spark, 2))
@@ -81,8 +146,8 @@ def test_a_refresh_by_day_rewrites_just_the_days_with_new_rows(spark, table, loc
     table.append(late)
     written = refresh_export(table, location)
 
-    untouched = set(first) & set(open_export(spark, location).state().folders)
-    assert [day_of(folder) for folder in untouched] == ["2024-01-02"]
+    untouched = set(first) & set(Export(spark, location).files())
+    assert [file.split("/")[0] for file in untouched] == ["day=2024-01-02"]
     assert [row[1:] for row in rows(refresh_report(location, late, written))] == [
         (2, 1, True),
         (1, 0, False),
@@ -102,7 +167,7 @@ def test_an_audit_finds_missing_and_surplus_copies(spark, location):
 
 
 def test_a_callers_query_keeps_its_order_parameters_and_common_tables(spark, location):
-    export_snapshot(on_days(spark, 1, 2, 3), open_export(spark, location))
+    export_snapshot(on_days(spark, 1, 2, 3), location)
     sql = """WITH late AS (SELECT id FROM events WHERE id > :after)  -- braces: {}
         SELECT id FROM late ORDER BY id DESC;"""
     assert query_snapshot(spark, location, sql, {"after": "1"}).collect() == [("3",), ("2",)]
@@ -120,3 +185,22 @@ def test_a_callers_query_keeps_its_order_parameters_and_common_tables(spark, loc
 def test_a_caller_can_only_read(spark, empty_data, sql):
     with pytest.raises(ParseException):
         query_snapshot(spark, table_path(empty_data, "repo_events"), sql)
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT java_method('java.lang.System', 'setProperty', 'made.up', 'yes')",
+        "SELECT * FROM events WHERE EXISTS (SELECT `Reflect`('java.lang.Math', 'random'))",
+        "WITH t AS (SELECT try_reflect('java.lang.Math', 'random')) SELECT * FROM t",
+        "SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'random')",
+        "SELECT * FROM VALUES (reflect('java.lang.Math', 'random'))",
+        "SELECT rank() OVER w FROM events WINDOW w AS (ORDER BY reflect('java.lang.Math', 'random'))",
+        "SELECT TRANSFORM (id) USING 'cat' AS (id) FROM events",
+    ],
+)
+def test_a_caller_cannot_run_code(spark, empty_data, sql):
+    location = table_path(empty_data, "repo_events")
+    with pytest.raises(UnsafeQueryError):
+        query_snapshot(spark, location, sql)
+    assert query_snapshot(spark, location, "SELECT 'reflect(1)' AS reflect").count() == 1

@@ -16,9 +16,12 @@ from forgepulse.plans.ingest import (
     run_totals,
 )
 from forgepulse.plans.store import EventStore, append_and_export
+from forgepulse.schemas import FEED_PAGES
 from forgepulse.sources.datasets import read_table
-from forgepulse.sources.exports import scan_events
+from forgepulse.sources.exports import Export, scan_events
+from forgepulse.sources.folders import Folder
 from forgepulse.sources.landing import land_lines, page_lines, read_landed_pages
+from forgepulse.sources.tables import batch_folders
 from tests import builders
 from tests.builders import body, page
 from tests.compare import rows, values
@@ -118,3 +121,28 @@ def test_a_batch_is_appended_whole_or_refused_whole(spark, store, tmp_path):
 
     append_and_export(flat, store, f"{tmp_path}/export")
     assert values(scan_events(spark, f"{tmp_path}/export"), "id") == ["3", "3"]
+
+
+def test_a_delivery_costs_the_same_on_a_long_history(spark, tmp_path):
+    def names_handled_by_a_delivery(batches):
+        home = tmp_path / str(batches)
+        for folder in batch_folders(0, batches):
+            (home / "store" / "events" / folder).mkdir(parents=True)
+        events = EventStore(spark, f"{home}/store").events
+        exported = {"table": events.root.location, "version": 0, "batch": batches}
+        Export(spark, f"{home}/export").publish(events.read([]), **exported)
+        landing = builders.write_file(home / "landing", 1, [page(1, text=body(2))], FEED_PAGES)
+
+        listed, children = [], Folder.children
+
+        def recorded(folder, name=""):
+            listed.extend(children(folder, name))
+            return children(folder, name)
+
+        with patch.object(Folder, "exists", autospec=True, side_effect=Folder.exists) as probes:
+            with patch.object(Folder, "children", recorded):
+                ingest_feed(spark, landing, f"{home}/store", f"{home}/export")
+        assert spark.read.parquet(f"{home}/export").count() == 2
+        return len(listed) + probes.call_count
+
+    assert names_handled_by_a_delivery(20_000) < 3 * names_handled_by_a_delivery(10)

@@ -13,6 +13,7 @@ from forgepulse.operators.normalize import (
     vet_page_events,
 )
 from forgepulse.operators.pages import assemble_fetches, unnest_content
+from forgepulse.plans.store import EventStore, append_events
 from forgepulse.schemas import EVENT_COLUMNS, EVENTS, TEXT, schema
 from tests import builders
 from tests.builders import CLOCK, at
@@ -127,3 +128,18 @@ def test_conforming_gives_the_types_of_the_table(spark):
     conformed = conform_events(flat.withColumn("id", F.lit(7))).select(*EVENT_COLUMNS)
     assert conformed.schema.simpleString() == EVENTS.simpleString()
     assert rows(conformed, "id", "created_at") == [("7", CLOCK)]
+
+
+def test_zoned_times_are_stored_as_utc_in_any_session(spark, tmp_path):
+    zoned = F.expr("TIMESTAMP '2024-01-30 10:00:00.000001Z'")
+    flat = builders.flat_rows(spark, [{}]).withColumns({"created_at": zoned, "inserted_at": zoned})
+    table = EventStore(spark, str(tmp_path)).events
+    append_events(flat, table)
+    for stored in (conform_events(flat), table.read()):
+        assert rows(stored, "created_at", "inserted_at") == [(at("2024-01-30 10:00:00.000001"),) * 2]
+
+
+def test_a_text_that_imitates_the_end_mark_is_no_json(spark):
+    # Deliberately corrupted text, made up for the test.
+    raw = builders.raw_events(spark, ['{},"forgepulse: end of text"'])
+    assert rows(validate_events(raw), "reject_reason") == [("not_object",)]

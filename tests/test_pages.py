@@ -132,3 +132,9 @@ def test_the_budget_can_be_turned_off_but_not_be_zero(spark):
     assert rows(admit_fetches(counts, budget=None), "admitted") == [(True,), (True,)]
     with pytest.raises(ValueError):
         admit_fetches(counts, budget=0)
+
+
+def test_numbers_keep_their_source_text(spark):
+    numbers = ["1e999", "1" * 39, "-0.10", '{"a\\":1.5,":[true,2E-999]}']
+    pages = builders.pages(spark, [page(text=f"[{','.join(numbers)}]")])
+    assert rows(explode_pages(pages), "pos", "event_json") == list(enumerate(numbers))

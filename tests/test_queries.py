@@ -38,6 +38,8 @@ EXPECTED = {
     plans.ingest_feed: plans_sql.EXPORT_AFTER_INGEST,
     plans.ingest_run_report: plans_sql.RUN_REPORT,
     plans.ingest_valid_events: plans_sql.VALID_EVENT_TOTALS,
+    plans.extract_commits: plans_sql.PUSHED_COMMITS,
+    plans.time_to_close: plans_sql.ITEM_WAITS,
     plans.backfill_feed: plans_sql.BACKFILLED_EVENTS,
     plans.validate_events: plans_sql.REJECT_REASONS,
     plans.normalize_nested_events: plans_sql.FLAT_NESTED_EVENTS,

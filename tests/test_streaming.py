@@ -1,5 +1,6 @@
 """Live jobs across arrivals, restarts and replayed batches."""
 
+import shutil
 from datetime import timedelta
 from unittest.mock import patch
 
@@ -7,16 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forgepulse.operators import charts
+from forgepulse.operators.panels import dashboard_panels
+from forgepulse.plans.upkeep import compact_events
 from forgepulse.schemas import EVENTS, FEED_PAGES
 from forgepulse.session import scoped_settings
-from forgepulse.sources.datasets import read_events
+from forgepulse.sources.datasets import read_events, table_path
 from forgepulse.sources.exports import scan_events
 from forgepulse.sources.landing import land_lines, page_lines, stream_landed_files
+from forgepulse.sources.tables import Table
 from forgepulse.streaming import queries
 from forgepulse.streaming.activity import BoundedLiveMinutes, FeedErrors, LiveMinutes
 from forgepulse.streaming.dashboard import LiveDashboard, live_summaries
 from forgepulse.streaming.ingest import FeedIngest
-from forgepulse.streaming.job import stream_events
+from forgepulse.streaming.job import LARGE_STATE, stream_events
 from forgepulse.streaming.state import FirstCopies, RefState
 from tests import builders
 from tests.builders import CLOCK, at, body, page, write_file
@@ -61,11 +65,11 @@ def test_a_replayed_or_relanded_run_shows_once_in_table_export_and_charts(spark,
     landed = stream_landed_files(spark, write_file(landing, 1, [page(1, text=body(2))], FEED_PAGES))
 
     crash_after_storing(ingest, landed)
-    crash_after_storing(dashboard, ingest.tables.events.follow())
+    crash_after_storing(dashboard, dashboard.follow(ingest.tables.events))
     write_file(landing, 2, [page(1, text=body(2)), page(2, text=body(3))], FEED_PAGES)
     write_file(landing, 3, [page(2, text=body(3))], FEED_PAGES)
     ingest.catch_up(landed)
-    dashboard.catch_up(ingest.tables.events.follow())
+    dashboard.catch_up(dashboard.follow(ingest.tables.events))
 
     assert values(ingest.read(), "run_id") == [1, 1, 2, 2, 2]
     assert scan_events(spark, f"{tmp_path}/export").count() == 5
@@ -171,3 +175,44 @@ def test_a_late_create_does_not_revive_a_deleted_branch(spark, tmp_path, arrive)
     creates = [change("CreateEvent", time, "amy") for time in (at("2024-01-01"), CLOCK)]
     job.catch_up(arrive(*creates))
     assert rows(job.read(), "alive", "changed_at", "changed_by") == [(False, CLOCK, "zed")]
+
+
+@pytest.mark.parametrize("compact_first", [False, True])
+def test_live_panels_equal_batch_panels_over_the_table(spark, tmp_path, awkward_data, compact_first):
+    table = Table(spark, f"{tmp_path}/events", EVENTS)
+    more = builders.events(spark, [{"repo": "a/b", "type": "PushEvent", "created_at": CLOCK}] * 5)
+
+    def assert_current_after_a_restart():
+        job = LiveDashboard(spark, f"{tmp_path}/job", lookback=charts.LOOKBACK, clock=CLOCK)
+        job.catch_up(job.follow(table))
+        assert rows(job.read()) == rows(dashboard_panels(table.read(), CLOCK))
+
+    def compact_and_clear():
+        compact_events(table)
+        for folder in table.unused_folders():
+            shutil.rmtree(tmp_path / "events" / folder)
+
+    table.adopt(table_path(awkward_data, "repo_events"))
+    for _ in range(2):
+        table.append(more)
+    if compact_first:
+        compact_and_clear()
+    assert_current_after_a_restart()
+    table.append(more)
+    compact_and_clear()
+    assert_current_after_a_restart()
+
+
+def test_state_has_one_entry_per_key_and_an_arrival_updates_only_its_own(spark, tmp_path, arrive):
+    jobs = [FirstCopies(spark, f"{tmp_path}/ids"), live_summaries(spark, str(tmp_path))["repos"]]
+    many = [{"id": str(n), "repo": str(n)} for n in [*range(40), *[0] * 500]]
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    for events, updated in ((many, 40), (many[:2], 2)):
+        stream = arrive(*events)
+        for job in jobs:
+            with patch.dict(LARGE_STATE, counting):
+                query = job.start(stream, refresh=None)
+            query.awaitTermination()
+            (state,) = query.lastProgress["stateOperators"]
+            assert (state["numRowsTotal"], state["numRowsUpdated"]) == (40, updated)
+            assert "partial_" in query._jsq.explainInternal(False)

@@ -1,7 +1,8 @@
 """Tables change in one step, and never remove what another run has written."""
 
+import shutil
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from forgepulse.schemas import LONG, TEXT, schema
 from forgepulse.sources.keyed import KeyedTable
 from forgepulse.sources.scratch import materialize, scratch_path
-from forgepulse.sources.tables import Table
+from forgepulse.sources.tables import Table, first_to_merge
 from tests import builders
 from tests.compare import rows, values
 
@@ -34,6 +35,29 @@ def test_appends_add_up_unless_they_repeat_a_tag(spark, table):
         table.append(spark.range(1), "../elsewhere")
 
 
+def test_a_tag_is_remembered_after_its_batch_was_cleared(spark, table):
+    for tag in ("first", "second"):
+        table.append(spark.range(1), tag)
+    table.replace(table.read())
+    for folder in table.unused_folders():
+        shutil.rmtree(table.root.uri(folder).removeprefix("file:"))
+    for tag in ("first", "second", "third"):
+        table.append(spark.range(1, 2), tag)
+    assert values(table.read(), "id") == [0, 0, 1]
+
+
+def test_a_tag_counts_even_if_the_job_died_before_noting_it(spark, table):
+    with patch.object(table, "_note_tag"):
+        table.append(spark.range(1), "once")
+    for tag in ("once", None, "once"):
+        table.append(spark.range(1, 2), tag)
+    assert values(table.read(), "id") == [0, 1]
+
+
+def test_only_the_tail_that_outweighs_its_elders_is_merged():
+    assert [first_to_merge(sizes) for sizes in ([90, 9, 2, 1, 1], [9, 5, 4], [9, 3])] == [2, 0, 2]
+
+
 @pytest.mark.parametrize("change", [Table.append, Table.replace])
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, table, change):
     table.append(spark.range(2))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgepulse.plans import upkeep
+from forgepulse.plans.export import refresh_export
 from forgepulse.plans.merges import DailyCounts, UniqueEvents
 from forgepulse.plans.sql import MERGED_EVENTS
 from forgepulse.schemas import EVENTS
@@ -74,11 +75,36 @@ def test_expiry_skips_young_days_and_a_rerun_changes_nothing(spark, live, archiv
     upkeep.expire_old_events(live, archive, CLOCK)
 
     assert (live.state(), archive.state()) == after
-    assert [day_of(folder) for folder in live.state().folders] == ["2024-02-20", "none", None]
+    days = [day_of(folder) for table in (archive, live) for folder in table.state().folders]
+    assert days == ["2023-12-31", "2024-01-01", "2024-02-20", "none"]
     assert values(live.read(), "id") == ["2024-01-01", "2024-02-20", None]
     assert values(archive.read(), "id") == ["2023-12-31 23:59:59.999999"]
 
 
+def test_expiry_leaves_the_files_of_other_days_in_table_and_export(spark, tmp_path, live, archive):
+    def files():
+        found = (file for top in ("live", "export") for file in (tmp_path / top).rglob("*.parquet"))
+        return {(file, file.stat().st_mtime_ns) for file in found}
+
+    times = ["2023-12-30", "2024-01-01 06:00", "2024-01-01 18:00", "2024-01-02", None]
+    live.append(created(spark, *times))
+    upkeep.compact_events(live)
+    refresh_export(live, f"{tmp_path}/export", by_day=True)
+    before = files()
+    upkeep.expire_old_events(live, archive, at("2024-01-31 12:00"))
+    refresh_export(live, f"{tmp_path}/export")
+
+    touched = {file.parent.name for file, _ in before ^ files()}
+    assert touched == {"day=2023-12-30", "day=2024-01-01"}
+    assert values(spark.read.parquet(f"{tmp_path}/export"), "id") == times[2:]
+    assert (values(archive.read(), "id"), values(live.read(), "id")) == (times[:2], times[2:])
+
+    live.append(created(spark, "2023-12-01", "2024-01-03"))
+    upkeep.expire_old_events(live, archive, CLOCK)
+    refresh_export(live, f"{tmp_path}/export")
+    assert rows(spark.read.parquet(f"{tmp_path}/export").drop("day")) == rows(live.read())
+
+
 def test_expiry_that_stopped_after_archiving_archives_nothing_twice(spark, live, archive):
     live.append(created(spark, "2023-12-01", "2023-12-01", "2024-01-20"))
     with patch.object(live, "switch", side_effect=OSError), pytest.raises(OSError):
