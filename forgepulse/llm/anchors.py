@@ -1,8 +1,8 @@
 """Anchors of personal data, and the local parsers that expand each to its boundaries.
 
-A parser gets the text, the anchor's start and end, and the place up to which its kind has been read.
-It returns the start and end of what it read and whether that is valid. None of them backtracks or
-starts again inside what it has read, so a text costs time in proportion to its length.
+A parser gets the text, the anchor's start and end, and the place up to which its kind has been
+read. It returns the start and end of what it read and whether that is valid. None starts again
+inside what it has read, so a text costs time in proportion to its length.
 """
 
 import ipaddress
@@ -37,7 +37,9 @@ def _left(text: str, at: int, floor: int, allowed: str) -> int:
     return at
 
 
-def _groups(text: str, at: int, allowed: str, joiners: str, most: int = -1) -> tuple[list[str], int]:
+def _groups(
+    text: str, at: int, allowed: str, joiners: str, most: int | None = None
+) -> tuple[list[str], int]:
     """Runs of `allowed` from `at` with one of the `joiners` between each two, and their end."""
     groups, end = [], at
     while len(groups) != most and (stop := _right(text, at, allowed)) > at:
@@ -67,7 +69,8 @@ def _card(text: str, start: int, end: int, floor: int) -> Reading:
     groups, last = _groups(text, start, digits, " -")
     number = "".join(groups)
     doubled = (int(digit) << place % 2 for place, digit in enumerate(reversed(number)))
-    return start, last, 14 <= len(number) <= 19 and sum(sum(divmod(d, 10)) for d in doubled) % 10 == 0
+    luhn_terms = (value // 10 + value % 10 for value in doubled)
+    return start, last, 14 <= len(number) <= 19 and sum(luhn_terms) % 10 == 0
 
 
 def _phone(text: str, start: int, end: int, floor: int) -> Reading:

@@ -6,21 +6,22 @@ import numpy as np
 
 
 class ChainCrf(NamedTuple):
-    """A labelling scores `weights · features` for each true item, plus `transitions[a, b]` for each
-    label `a` that is followed by `b`."""
+    """A labelling scores `weights · features` for each true item, plus `transitions[a, b]` for
+    each label `a` that is followed by `b`."""
 
     weights: np.ndarray
     transitions: np.ndarray
 
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The best labels, by Viterbi, for consecutive sequences of these lengths; ties are true."""
+        """The Viterbi labels of consecutive sequences of these lengths; ties go to true."""
         (stay_false, rise), (fall, stay_true) = self.transitions.tolist()
         gains = iter((features * self.weights).sum(axis=1).tolist())
         labels = []
         for length in lengths[lengths > 0].tolist():
             false, true, came_from = 0.0, next(gains), []
             for _ in range(length - 1):
-                to_false, to_true = (false + stay_false, true + fall), (false + rise, true + stay_true)
+                to_false = false + stay_false, true + fall
+                to_true = false + rise, true + stay_true
                 came_from.append((to_false[1] >= to_false[0], to_true[1] >= to_true[0]))
                 false, true = max(to_false), max(to_true) + next(gains)
             backwards = [true >= false]
@@ -55,7 +56,8 @@ class ChainCrf(NamedTuple):
         steps = self.transitions + gains[:, 1:, None, :]
         forward, backward = gains.copy(), np.zeros_like(gains)
         for item in range(steps.shape[1]):
-            forward[:, item + 1] = np.logaddexp.reduce(forward[:, item, :, None] + steps[:, item], 1)
+            paths = forward[:, item, :, None] + steps[:, item]
+            forward[:, item + 1] = np.logaddexp.reduce(paths, 1)
         for item in reversed(range(steps.shape[1])):
             backward[:, item] = np.logaddexp.reduce(steps[:, item] + backward[:, item + 1, None], 2)
         log_totals = np.logaddexp.reduce(forward[:, -1], axis=1)

@@ -33,11 +33,12 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
     """Draw the given `share` of the documents without replacement, by their importance weights.
 
     Adds `log_weight` (the sum of `log_ratios` over the n-grams of `text`), `key` (that plus Gumbel
-    noise), `rank` (from 1, largest key first, ties to the smaller id) and `kept` (the rank is within
-    the share, rounded), in place of any columns of these names. The noise is a hash, so reruns agree.
+    noise), `rank` (from 1, largest key first, ties to the smaller id) and `kept` (the rank is
+    within the share, rounded), in place of any columns of these names. The noise is a hash, so
+    reruns agree.
 
-    A null or wordless text has weight zero: its log weight and key are null, and it comes last and
-    is never kept. Rows equal in id and text are one document and share a result. Every row comes back.
+    Every row comes back. A null or wordless text has weight zero: its log weight and key are null,
+    and it comes last and is never kept. Rows equal in id and text are one document.
     """
     if not 0 <= share <= 1:
         raise ValueError("the share to keep must lie between 0 and 1")

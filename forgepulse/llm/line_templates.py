@@ -188,7 +188,7 @@ def _occurrences(docs: Iterator[pa.RecordBatch], tree: TemplateTree) -> Iterator
 
 
 def _distinct_lines(docs: Iterator[pa.RecordBatch], tree: TemplateTree) -> Iterator[pa.RecordBatch]:
-    """Each line once for a batch of documents, so that a frequent one is thinned before a shuffle."""
+    """Each line once for a batch of documents, which thins a frequent one before the shuffle."""
     for batch in filter(len, docs):
         parts = (_tokenise(Texts(batch["text"][rows]), tree) for rows in blocks(batch["text"]))
         lines = pa.concat_batches(map(pa.record_batch, parts)).select(["leaf", "line", "tokens"])

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from forgepulse.llm.pruned_graph import beam_search, build_graph
 from forgepulse.llm.texts import changes, lists, mix, ranks_within
@@ -99,7 +100,7 @@ def _nearest(
 
     keys = [*_SHARD, "block"]
     offered, asked = (before_fan_out(side, keys).groupBy(*keys) for side in (offered, asked))
-    matches = offered.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score double")
+    matches = offered.cogroup(asked).applyInArrow(search, from_arrow_schema(_MATCHES))
     best = top_k_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", "rank", "vec_id", "score")
 
@@ -147,8 +148,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
-    columns = F.size(vector).alias("dimensions"), F.col("vec_id").cast("long"), vector.alias("vector")
-    return vectors.where(usable).select(*columns).distinct()
+    rows = vectors.where(usable).select(F.size(vector), F.col("vec_id").cast("long"), vector)
+    return rows.toDF("dimensions", "vec_id", "vector").distinct()
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

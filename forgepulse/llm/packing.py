@@ -101,8 +101,9 @@ def _pieces(lengths: DataFrame, longest: int) -> DataFrame:
     firsts = F.sequence(F.lit(0), last_copy, F.lit(_COPIES_PER_TASK))
     copies = F.sequence(first, F.least(first + _COPIES_PER_TASK - 1, last_copy))
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(longest))
+    lots = lengths.withColumn("first", F.explode(firsts))
     return (
-        before_fan_out(lengths.withColumn("first", F.explode(firsts)), ["doc_id", "length", "first"])
+        before_fan_out(lots, ["doc_id", "length", "first"])
         .withColumn("copy", F.explode(copies))
         .withColumn("start", F.explode(starts))
         .withColumn("n_tokens", F.least(F.col("length") - F.col("start"), F.lit(longest)))

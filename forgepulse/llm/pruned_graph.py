@@ -18,7 +18,7 @@ def build_graph(
     """The edges among `units`, which must be in random order, and the nodes where searches start.
 
     A greedy search for each new node proposes the nodes that it expanded, `robust_prune` chooses
-    among them, and the chosen ones are offered an edge back. Every node can be reached from an entry.
+    among them, and the chosen ones are offered an edge back. The entries reach every node.
     """
     count = len(units)
     edges = np.full((count, degree), -1)
@@ -65,8 +65,8 @@ def robust_prune(
             take = np.flatnonzero(diverse & ~chosen[:, place] & (free > 0))
             chosen[take, place] = True
             free[take] -= 1
-            farther = slice(place + 1, None)
-            least_gap[take, farther] = np.minimum(least_gap[take, farther], gaps[take, place, farther])
+            rest = slice(place + 1, None)
+            least_gap[take, rest] = np.minimum(least_gap[take, rest], gaps[take, place, rest])
 
     kept = np.full((len(nodes), degree), -1)
     kept[np.arange(degree) < degree - free[:, None]] = candidates[chosen]

@@ -56,12 +56,12 @@ def remove_repeats(
     whole = spare_name("bytes")
     resumes = F.array_prepend(F.col("removed.end"), 0)
     pauses = F.array_append(F.col("removed.start"), F.length(whole))
-    parts = F.zip_with(resumes, pauses, lambda a, b: F.substring(whole, a + 1, b - a).cast("string"))
+    parts = F.zip_with(resumes, pauses, lambda a, b: F.substring(whole, a + 1, b - a))
     return (
         attach(docs, per_doc, doc_id=F.col("doc_id"))
         .withColumn(whole, F.coalesce("text", F.lit("")).cast("binary"))
         .withColumn("removed", F.coalesce("removed", F.array()))
-        .withColumn("kept_bytes", F.array_join(parts, "").cast("binary"))
+        .withColumn("kept_bytes", F.array_join(parts.cast("array<string>"), "").cast("binary"))
         .withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
         .drop(whole)
     )
@@ -78,7 +78,7 @@ def repeated_spans(
     each other.
 
     A bucket that turns out crowded is not gathered. Its suffixes are dealt anew by a signature over
-    longer grams, which tells apart the contexts of a frequent phrase, and at last by the whole window.
+    longer grams, which tells apart the contexts of a frequent phrase, and at last by whole windows.
     """
     if window < 1:
         raise ValueError("the window must be at least one byte")
@@ -130,7 +130,8 @@ def _pieces(docs: DataFrame, window: int) -> DataFrame:
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= window))
     starts = F.sequence(F.lit(0), F.length("text") - window, F.lit(_PIECE_SUFFIXES))
     piece = F.substring("text", F.col("start") + 1, _PIECE_SUFFIXES + window - 1)
-    return texts.withColumn("start", F.explode(starts)).select("doc_id", "start", piece.alias("text"))
+    pieces = texts.withColumn("start", F.explode(starts))
+    return pieces.select("doc_id", "start", piece.alias("text"))
 
 
 def _merge(found: DataFrame, window: int) -> DataFrame:

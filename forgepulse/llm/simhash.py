@@ -76,7 +76,8 @@ def hamming_links(prints: DataFrame, radius: int, max_bucket: int = 256) -> Data
     entries = prints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
     masks, found = [0], []
     while masks:
-        entries = entries.select("fingerprint", F.explode(_finer_masks(masks, radius)).alias("mask"))
+        finer = F.explode(_finer_masks(masks, radius)).alias("mask")
+        entries = entries.select("fingerprint", finer)
         if found:
             entries = entries.distinct()
         entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))

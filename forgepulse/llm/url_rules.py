@@ -1,5 +1,7 @@
 """URL filtering by host-suffix and path-prefix expressions, matched on hash prefixes."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,9 +72,9 @@ def _expand(addresses: DataFrame, compiled: DataFrame) -> DataFrame:
     labels, slashes, open_lengths = shapes[0] or 1, shapes[1] or 1, shapes[2]
 
     def cuts(column: str, sign: str, most: int, direction: int) -> Column:
-        counts = F.sequence(F.lit(1), F.least(F.lit(most), F.regexp_count(column, F.lit(f"[{sign}]")) + 1))
-        arguments = F.col(column), F.lit(sign)
-        return F.transform(counts, lambda n: F.call_function("substring_index", *arguments, direction * n))
+        parts = F.least(F.regexp_count(column, F.lit(f"[{sign}]")) + 1, F.lit(most))
+        cut = partial(F.call_function, "substring_index", F.col(column), F.lit(sign))
+        return F.transform(F.sequence(F.lit(1), parts), lambda count: cut(direction * count))
 
     folders = F.filter(cuts("path", "/", slashes, 1), lambda folder: folder != F.col("path"))
     folders = F.transform(folders, lambda folder: F.concat(folder, F.lit("/")))

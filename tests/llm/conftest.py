@@ -18,8 +18,9 @@ def dataset(spark, tmp_path):
 
     def write(**tables):
         for name, table in tables.items():
-            frame = spark.createDataFrame(table, SCHEMAS[name]) if isinstance(table, list) else table
-            frame.coalesce(2).write.parquet(f"{tmp_path}/{name}.parquet")
+            if isinstance(table, list):
+                table = spark.createDataFrame(table, SCHEMAS[name])
+            table.coalesce(2).write.parquet(f"{tmp_path}/{name}.parquet")
         return str(tmp_path)
 
     return write

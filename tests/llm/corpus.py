@@ -32,8 +32,8 @@ def words_of(text):
 
 def prose(seed, words=80, per_line=20):
     """Sentences of invented words; different seeds share no passage."""
-    rng = random.Random(seed)
-    made = ["".join(rng.choices("abcdefghijklmnopqrstuvwé", k=rng.randint(3, 9))) for _ in range(words)]
+    rng, letters = random.Random(seed), "abcdefghijklmnopqrstuvwé"
+    made = ["".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(words)]
     lines = (" ".join(made[first : first + per_line]) for first in range(0, words, per_line))
     return "\n".join(f"{line.capitalize()}." for line in lines)
 

@@ -35,7 +35,8 @@ def test_the_query_agrees_with_held_out_labels(spark, large_sample_data, dataset
     docs = queries.read_corpus_table(spark, large_sample_data, "documents")
     labels = queries.read_corpus_table(spark, large_sample_data, "labels")
     data = dataset(documents=docs, labels=labels.where("doc_id % 2 = 0"))
-    held_out = queries.resampled_documents(spark, data).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    drawn = queries.resampled_documents(spark, data)
+    held_out = drawn.join(labels.where("doc_id % 2 = 1"), "doc_id")
     clean = held_out.where("toxic = 0").selectExpr("quality", "int(kept) k")
     kept = dict(clean.groupBy("quality").avg("k").collect())
     assert kept[1] > 0.98 and kept[0] < 0.1

@@ -71,12 +71,14 @@ def test_spreading_a_leaf_over_tasks_changes_nothing(spark, leaf_tokens):
         return " ".join(fields[: rng.randrange(9)])
 
     texts = [*ODD_TEXTS, *("\n".join(line() for _ in range(6)) for _ in range(300))]
-    cleaned = drop_recurring_lines(documents(spark, texts), 4, tree=TemplateTree(2, 0.6, leaf_tokens))
+    tree = TemplateTree(leaf_tokens=leaf_tokens)
+    cleaned = drop_recurring_lines(documents(spark, texts), 4, tree=tree)
     assert texts_by_id(cleaned) == brute_force(texts, 4)
 
 
 def test_copies_long_texts_null_ids_and_clashing_columns(spark):
-    texts = [prose(0)] * 3 + ["Read more", "Read more\n\nkept", "Read more\n" * 150_000 + "end", None]
+    long = "Read more\n" * 150_000 + "end"
+    texts = [prose(0)] * 3 + ["Read more", "Read more\n\nkept", long, None]
     docs = documents(spark, texts, ids=[1, 1, 2, 3, None, 4, 5])
     cleaned = drop_recurring_lines(with_clashes(docs, "dropped_lines", "version", "lines"), 3)
     assert texts_by_id(cleaned) == [prose(0)] * 3 + ["", "end", None, "\nkept"]

@@ -54,8 +54,8 @@ def test_pruning_keeps_diverse_edges_and_alpha_relaxes_it():
 def test_odd_vectors_ties_and_repeated_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -inf]]
-    made = [(10, [1.0, 0.0]), (12, [2.0, 0.0]), (11, [4.0, 0.0]), (11, [4.0, 0.0]), (13, [0.0, 3e38])]
-    made += [(None, [1.0, 0.0]), (20, [1.0, 0.0, 0.0]), *enumerate(unusable)]
+    made = [(10, [1.0, 0.0]), (12, [2.0, 0.0]), (11, [4.0, 0.0]), (11, [4.0, 0.0])]
+    made += [(13, [0.0, 3e38]), (None, [1.0, 0.0]), (20, [1.0, 0.0, 0.0]), *enumerate(unusable)]
     vectors = with_clashes(spark.createDataFrame(made, VECTORS), "shard", "vector", "score")
     found = search_index(build_index(vectors, min_shards=2), vectors.where("vec_id % 5 = 0"))
     assert rows(found) == [(10, 1, 11, 1.0), (10, 2, 12, 1.0), (10, 3, 13, 0.0)]

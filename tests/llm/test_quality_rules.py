@@ -66,7 +66,8 @@ def test_measures_match_their_sql(spark, sample_data, dataset):
 
 def test_content_share_decides(spark):
     menu = prose(1, 90, 30).replace(" ", " | ")
-    texts = [f"Home | News | Sign in\n\n{prose(2)}\nAll rights reserved.", f"{prose(3, 20)}\n{menu}"]
+    texts = [f"Home | News | Sign in\n\n{prose(2)}\nAll rights reserved."]
+    texts += [f"{prose(3, 20)}\n{menu}"]
     article, listing = by_id(judge_quality(documents(spark, texts))).values()
     assert article.content_lines == [False, False, True, True, True, True, False] and article.kept
     assert listing.content_lines == [True, False, False, False]

@@ -46,9 +46,11 @@ def test_the_query_on_sample_data(spark, sample_data):
 
 def test_odd_long_and_borderline_texts(spark):
     passage, long = prose(0, 60).encode("ascii", "ignore").decode(), prose(1, 30_000)
-    borderline = [f"<{passage[:99]}>", f"[{passage[:99]}]", passage[200:300], f"({passage[200:300]})"]
+    borderline = [f"<{passage[:99]}>", f"[{passage[:99]}]"]
+    borderline += [passage[200:300], f"({passage[200:300]})"]
     halves = [passage[110:160], passage[160:210], passage[110:210]]
-    texts = [*ODD_TEXTS, *borderline, *halves, long + long[60_000:140_000], "é" * 90_000, "ab" * 51]
+    texts = [*ODD_TEXTS, *borderline, *halves, long + long[60_000:140_000]]
+    texts += ["é" * 90_000, "ab" * 51]
     assert_like_brute_force(spark, texts, 100)
 
 

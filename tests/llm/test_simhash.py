@@ -58,11 +58,13 @@ def test_some_mask_hides_any_difference_within_the_radius(radius):
 def test_a_dense_cloud_and_a_chain_lose_no_link(spark, radius, max_bucket):
     rng = random.Random(radius)
     centre = rng.getrandbits(63)
-    cloud = {centre ^ sum(1 << b for b in rng.sample(range(26), rng.randrange(7))) for _ in range(700)}
+    flips = (rng.sample(range(26), rng.randrange(7)) for _ in range(700))
+    cloud = {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     prints = {value: value for value in cloud | {-1 << shift for shift in range(0, 64, 2)}}
     frame = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
     links = rows(hamming_links(frame, radius, max_bucket))
-    assert smallest_reachable(prints, links) == smallest_reachable(prints, close_pairs(prints, radius))
+    pairs = close_pairs(prints, radius)
+    assert smallest_reachable(prints, links) == smallest_reachable(prints, pairs)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

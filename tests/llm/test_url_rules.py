@@ -43,7 +43,7 @@ def test_many_rules_whose_hash_prefixes_collide(spark):
     rng = random.Random(0)
     hosts = [".".join(parts) for n in (1, 2, 3) for parts in itertools.product("abc", repeat=n)]
     paths = ["", *("/" + "".join(p) for n in range(4) for p in itertools.product("x/é", repeat=n))]
-    rules = [(rng.choice(hosts), rng.choice(paths), rng.choice(["allow", "block"])) for _ in range(300)]
+    rules = [tuple(map(rng.choice, (hosts, paths, ["allow", "block"]))) for _ in range(300)]
     expected = []
     for host, path in itertools.product(hosts, paths):
         fitting = [
@@ -61,5 +61,6 @@ def test_repeated_rows_null_rules_and_clashing_columns(spark):
     pages = spark.createDataFrame([(None, "http://example.org/")] * 2, "page_id long, url string")
     pages = with_clashes(pages, "host", "rule", "key")
     rules = spark.createDataFrame([("ORG", "/", "block"), ("example.org", "/", None)], RULES)
-    assert rows(judge_urls(pages, rules), "rule", "verdict", "key") == [("org/", "block", "theirs")] * 2
+    judged = judge_urls(pages, rules)
+    assert rows(judged, "rule", "verdict", "key") == [("org/", "block", "theirs")] * 2
     assert rows(judge_urls(pages, rules.limit(0)), "rule", "verdict") == [(None, "allow")] * 2
