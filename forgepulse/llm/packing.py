@@ -1,15 +1,16 @@
 """Best-fit packing of documents into training sequences of several permitted lengths."""
 
 from bisect import bisect_left, insort
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.llm.texts import word_count
-from forgepulse.operators.skew import before_fan_out
+from forgepulse.llm.texts import WORD, word_count
+from forgepulse.operators.skew import before_fan_out, lookup
+from forgepulse.sources.folders import Folder
 from forgepulse.sources.scratch import materialize
 
 # Each permitted length with its cost in tokens: a fixed overhead, the tokens, and attention.
@@ -65,6 +66,49 @@ def pack_sequences(
     return packed.union(empty)
 
 
+def assemble_sequences(docs: DataFrame, plan: DataFrame, tokens: Column | None = None) -> DataFrame:
+    """The sequences of a `plan` from `pack_sequences`: `sequence_id`, `capacity`, their `tokens`
+    without padding, and the `doc_ids` and `offsets` of their pieces.
+
+    `tokens` is a document's array of tokens, by default its words. Rows that share an id are taken
+    to be copies.
+    """
+    tokens = F.regexp_extract_all("text", F.lit(WORD), 0) if tokens is None else tokens
+    whole = docs.select("doc_id", tokens.alias("tokens")).dropDuplicates(["doc_id"])
+    content = F.slice("tokens", F.col("start") + 1, F.col("n_tokens")).alias("tokens")
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", content)))
+    return (
+        lookup(plan.where("n_tokens > 0"), whole, ["doc_id"])
+        .groupBy("sequence_id", "capacity")
+        .agg(
+            F.flatten(pieces["tokens"]).alias("tokens"),
+            pieces["doc_id"].alias("doc_ids"),
+            pieces["offset"].alias("offsets"),
+        )
+    )
+
+
+def token_ids(spark: SparkSession, vocabulary: str, text: Column | str = "text") -> Column:
+    """The ids of a whole text's tokens, by the `tokenizers` JSON file at `vocabulary`.
+
+    A null text has none.
+    """
+    definition = Folder(spark, vocabulary).read_text("")
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        for batch in batches:
+            texts = batch.fill_null("").to_pylist()
+            encoded = (tokenizer.encode(one, add_special_tokens=False) for one in texts)
+            yield pa.array([np.int32(tokens.ids) for tokens in encoded], pa.list_(pa.int32()))
+
+    return F.arrow_udf(encode, "array<int>")(text)
+
+
 def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[np.ndarray, ...]:
     """For items of descending sizes: the bin of each, its offset, and the bin's capacity and load.
 

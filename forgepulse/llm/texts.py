@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 # Texts are taken in blocks of about this size, so that the working arrays stay in cache.
 BLOCK_BYTES = 1 << 18
 

@@ -5,8 +5,15 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from forgepulse.llm.packing import SEQUENCE_COSTS, best_fit, pack_sequences
+from forgepulse.llm.packing import (
+    SEQUENCE_COSTS,
+    assemble_sequences,
+    best_fit,
+    pack_sequences,
+    token_ids,
+)
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 
@@ -64,3 +71,23 @@ def test_little_is_wasted_and_partitioning_does_not_matter(spark):
 def test_a_length_is_needed(spark):
     with pytest.raises(ValueError):
         pack_sequences(documents(spark, []), {})
+
+
+def test_assembled_sequences_give_the_documents_back(spark):
+    texts = [*ODD_TEXTS, prose(0, 150)]
+    docs = documents(spark, texts)
+    plan = pack_sequences(docs, {16: 20, 64: 66})
+    sequences = dict(rows(assemble_sequences(docs, plan), "sequence_id", "tokens"))
+    restored = [[] for _ in texts]
+    for piece in plan.where("n_tokens > 0").orderBy("start").collect():
+        restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.n_tokens]
+    assert restored == list(map(words_of, texts))
+
+
+def test_a_tokenizer_file_encodes_whole_texts(spark, tmp_path):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "a": 1, "b": 2}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.enable_truncation(2)
+    tokenizer.save(f"{tmp_path}/words.json")
+    ids = documents(spark, ["a b x a", None]).select(token_ids(spark, f"{tmp_path}/words.json"))
+    assert ids.collect() == [([1, 2, 0, 1],), ([],)]
