@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 last return the columns of `docs`. The operators say what becomes of nulls and repeated rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from forgepulse.llm.packing import pack_sequences
 from forgepulse.llm.quality_rules import fit_line_model, judge_quality
 from forgepulse.llm.queries import TRAINING_MIX, read_corpus_table
 from forgepulse.llm.simhash import drop_near_duplicates
+from forgepulse.session import build_session
 from forgepulse.sources.scratch import materialize
 
 
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("dataset", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packing plan")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.dataset).write.parquet(args.output)
