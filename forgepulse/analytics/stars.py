@@ -58,7 +58,7 @@ def coordinated_stars(
 
 
 def _stars_in_company(events: DataFrame, window: timedelta) -> DataFrame:
-    """First stars with their time `slot` and their `crowd`: the others in it and those beside it."""
+    """First stars with their time `slot` and their `crowd`: the others in and beside that slot."""
     stars = materialize(
         drop_null_keys(events, "repo", "actor", "created_at")
         .where(F.col("type") == "WatchEvent")

@@ -55,7 +55,8 @@ SELECT * EXCLUDE (reject_reason) FROM vetted WHERE reject_reason IS NULL
 
 _WITH_PAYLOADS = f"""{_WITH_VETTED}, loaded AS (
     SELECT * FROM vetted JOIN elements USING (run_id, source_ord, page, pos)
-    JOIN (SELECT run_id, source_ord, page, fetched_at FROM accepted) USING (run_id, source_ord, page)
+    JOIN (SELECT run_id, source_ord, page, fetched_at FROM accepted)
+        USING (run_id, source_ord, page)
     WHERE reject_reason IS NULL
 )"""
 

@@ -7,8 +7,8 @@
     _retired/                             replaced files of earlier runs, which are never deleted
 
 A publication writes all rows aside, commits a record, and only then swaps the files. So a failed
-write changes nothing, and a swap that was cut short is finished by the next publication. Other files
-in the location are never touched. An export takes one publishing job at a time.
+write changes nothing, and a swap that was cut short is finished by the next publication. Other
+files in the location are never touched. An export takes one publishing job at a time.
 """
 
 import re

@@ -236,7 +236,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders that rewrites have superseded or that were never committed."""
         parents = ("data", "batches")
-        return self._unused([f"{top}/{name}" for top in parents for name in self.root.children(top)])
+        folders = [f"{top}/{name}" for top in parents for name in self.root.children(top)]
+        return self._unused(folders)
 
     def discard_own_unused(self) -> None:
         """Remove the unused folders that this very object wrote. Those of other runs stay."""

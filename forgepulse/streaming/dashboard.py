@@ -1,8 +1,8 @@
 """The dashboard's panels, kept current as events arrive.
 
-Each aggregate passes on only the totals that changed. Totals only grow, so a new top entry is either
-in the published result or among the changed: a refresh costs as much as the arrival, however many
-repositories have been seen.
+Each aggregate passes on only the totals that changed. Totals only grow, so a new top entry is
+either in the published result or among the changed: a refresh costs as much as the arrival, however
+many repositories have been seen.
 """
 
 from datetime import datetime, timedelta

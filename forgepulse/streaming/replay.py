@@ -19,7 +19,7 @@ _INPUT_BYTES_PER_STATE_PARTITION = 256 * 1024**2
 
 
 def state_settings(spark: SparkSession, location: str) -> dict[str, int]:
-    """Partitions for the state of the input at `location`; a stream keeps those of its first run."""
+    """State partitions for the input at `location`; a stream keeps those of its first run."""
     needed = Folder(spark, location).size() // _INPUT_BYTES_PER_STATE_PARTITION
     return {"spark.sql.shuffle.partitions": max(needed, spark.sparkContext.defaultParallelism)}
 

@@ -195,7 +195,8 @@ def test_a_caller_can_only_read(spark, empty_data, sql):
         "WITH t AS (SELECT try_reflect('java.lang.Math', 'random')) SELECT * FROM t",
         "SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'random')",
         "SELECT * FROM VALUES (reflect('java.lang.Math', 'random'))",
-        "SELECT rank() OVER w FROM events WINDOW w AS (ORDER BY reflect('java.lang.Math', 'random'))",
+        "SELECT rank() OVER w FROM events WINDOW w AS "
+        "(ORDER BY reflect('java.lang.Math', 'random'))",
         "SELECT TRANSFORM (id) USING 'cat' AS (id) FROM events",
     ],
 )

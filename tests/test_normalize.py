@@ -131,12 +131,13 @@ def test_conforming_gives_the_types_of_the_table(spark):
 
 
 def test_zoned_times_are_stored_as_utc_in_any_session(spark, tmp_path):
-    zoned = F.expr("TIMESTAMP '2024-01-30 10:00:00.000001Z'")
+    utc = at("2024-01-30 10:00:00.000001")
+    zoned = F.expr(f"TIMESTAMP '{utc}Z'")
     flat = builders.flat_rows(spark, [{}]).withColumns({"created_at": zoned, "inserted_at": zoned})
     table = EventStore(spark, str(tmp_path)).events
     append_events(flat, table)
     for stored in (conform_events(flat), table.read()):
-        assert rows(stored, "created_at", "inserted_at") == [(at("2024-01-30 10:00:00.000001"),) * 2]
+        assert rows(stored, "created_at", "inserted_at") == [(utc, utc)]
 
 
 def test_a_text_that_imitates_the_end_mark_is_no_json(spark):

@@ -35,7 +35,8 @@ def test_only_later_answers_of_other_people_count(spark):
     comments = [("09", "bob"), ("11", "amy"), ("12", "CI[Bot]"), ("13", None), ("20.9", "bob")]
     events = [event("IssuesEvent", s, "amy", action=a, issue={"number": 1}) for s, a in changes]
     events += [event("IssueCommentEvent", s, who, comment={"thread": 1}) for s, who in comments]
-    events += [event("PullRequestEvent", "11", None, action="opened", number=n) for n in (1, "2", 3.0)]
+    numbers = [1, "2", 3.0]
+    events += [event("PullRequestEvent", "11", None, action="opened", number=n) for n in numbers]
     items = time_to_close(builders.pages(spark, [page(text=json.dumps(events))]))
     assert rows(items, "type", "number", "author", "seconds_to_answer", "seconds_to_close") == [
         ("IssuesEvent", 1, "amy", 10, 30),

@@ -178,7 +178,7 @@ def test_a_late_create_does_not_revive_a_deleted_branch(spark, tmp_path, arrive)
 
 
 @pytest.mark.parametrize("compact_first", [False, True])
-def test_live_panels_equal_batch_panels_over_the_table(spark, tmp_path, awkward_data, compact_first):
+def test_live_panels_cover_the_whole_table(spark, tmp_path, awkward_data, compact_first):
     table = Table(spark, f"{tmp_path}/events", EVENTS)
     more = builders.events(spark, [{"repo": "a/b", "type": "PushEvent", "created_at": CLOCK}] * 5)
 
