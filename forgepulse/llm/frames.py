@@ -29,26 +29,31 @@ def attach(rows: DataFrame, facts: DataFrame, **keys: Column) -> DataFrame:
     """Left-join `facts`, which hold each key once, to `rows`. Null keys match each other.
 
     Each keyword names a key column of `facts` and gives its value for a row. The other columns of
-    `facts` take the place of any that have their names. Both sides are hashed anew, which lets
-    adaptive execution split the partition of a hot key.
+    `facts` take the place of any that have their names.
+
+    Facts grow with the corpus, so they are never broadcast. They are far narrower than texts, so
+    each partition of them is hashed and the texts need no sort. Adaptive execution can split the
+    partition of a hot key.
     """
-    renamed = {key: spare_name(key) for key in keys}
+    ours, theirs = ({key: spare_name(key) for key in keys} for _ in range(2))
     added = [name for name in facts.columns if name not in keys]
-    same = [value.eqNullSafe(F.col(renamed[key])) for key, value in keys.items()]
-    joined = rows.drop(*added).join(facts.withColumnsRenamed(renamed), same, "left")
-    return joined.drop(*renamed.values())
+    keyed = rows.withColumns({ours[key]: value for key, value in keys.items()}).drop(*added)
+    same = [F.col(ours[key]).eqNullSafe(F.col(theirs[key])) for key in keys]
+    joined = keyed.join(facts.withColumnsRenamed(theirs).hint("shuffle_hash"), same, "left")
+    return joined.drop(*ours.values(), *theirs.values())
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add each row's `rank` from 1 in a total order, without gathering the rows in one task."""
     serial = F.monotonically_increasing_id()
     ordered = materialize(rows.orderBy(*order).withColumn("rank", serial), "ordered")
-    part, before = F.shiftright("rank", _ROW_BITS), spare_name("before")
-    sizes = ordered.groupBy(part.alias("part")).count()
-    running = F.sum("count").over(Window.orderBy("part"))
-    offsets = sizes.select("part", (running - F.col("count")).alias(before))
+    part, before = spare_name("part"), spare_name("before")
+    ordered = ordered.withColumn(part, F.shiftright("rank", _ROW_BITS))
+    running = F.sum("count").over(Window.orderBy(part))
+    offsets = ordered.groupBy(part).count().select(part, (running - F.col("count")).alias(before))
     rank = F.col(before) + F.col("rank") % (1 << _ROW_BITS) + 1
-    return attach(ordered, offsets, part=part).withColumn("rank", rank).drop(before)
+    # There is one offset for each partition.
+    return ordered.join(F.broadcast(offsets), part).withColumn("rank", rank).drop(part, before)
 
 
 def uniform(seed: int, *keys: Column | str) -> Column:

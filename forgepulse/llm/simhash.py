@@ -60,7 +60,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     """
     groups = near_duplicate_groups(docs, shingle, radius)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs["*"])
+    # The ids grow with the corpus, and the order of a merge join also serves to find repeated ones.
+    kept = docs.join(firsts.hint("merge"), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id"]).select(docs["*"])
 
 
 def hamming_links(prints: DataFrame, radius: int, max_bucket: int = 256) -> DataFrame:
