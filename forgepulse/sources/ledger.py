@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.session import cached
 from forgepulse.sources.scratch import materialize
 from forgepulse.sources.tables import Table, first_to_merge
 
@@ -33,13 +34,14 @@ class RunLedger:
         if not folders:
             return rows
 
-        # The log is sorted by run, so the files of runs before this delivery's are skipped.
-        oldest = rows.agg(F.min("run_id")).first()[0]
-        finished = self.log.read(folders).where(F.col("run_id") >= oldest)
-        finished = finished.select("run_id", F.lit(True).alias("done")).distinct()
-        runs = rows.select("run_id").distinct().join(finished, "run_id", "left")
-        new_run = F.when(F.col("done").isNull(), F.col("run_id"))
-        first, last, repeats = runs.agg(F.min(new_run), F.max(new_run), F.count("done")).first()
+        with cached(rows.select("run_id").distinct()) as runs:
+            # The log is sorted by run, so the files of runs before this delivery's are skipped.
+            oldest = runs.agg(F.min("run_id")).first()[0]
+            finished = self.log.read(folders).where(F.col("run_id") >= oldest)
+            finished = finished.select("run_id", F.lit(True).alias("done")).distinct()
+            new_run = F.when(F.col("done").isNull(), F.col("run_id"))
+            bounds = F.min(new_run), F.max(new_run), F.count("done")
+            first, last, repeats = runs.join(finished, "run_id", "left").agg(*bounds).first()
         if first is None:
             return None
         if repeats == 0:

@@ -235,7 +235,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that rewrites have superseded or that were never committed."""
-        parents = ("data", "batches")
+        parents = ("data", "waiting", "batches")
         folders = [f"{top}/{name}" for top in parents for name in self.root.children(top)]
         return self._unused(folders)
 
