@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 from forgepulse.llm.frames import attach, spare_name
 from forgepulse.llm.suffixes import Buckets
 from forgepulse.operators.skew import before_fan_out
+from forgepulse.session import scoped_settings
 from forgepulse.sources.scratch import materialize
 
 _GRAM_PERCENTS = (16, 56, 88, 100)
 _PIECE_SUFFIXES = 1 << 16
 _BUCKETS_PER_SHARE = 16
+# Stretches overlap, so the sort gets this many times the tasks of a shuffle of the texts.
+_SPREAD = 4
 # This bounds the flags for crowded buckets, which every task gets, to 32 MB.
 _MAX_BUCKET_BITS = 25
+# Has Spark release the sort's shuffle once its result is written, before the texts are joined.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _RUNS = "doc_id long, start int, count int"
 _PARCELS = "bucket long, parcel binary"
 
@@ -51,7 +56,8 @@ def remove_repeats(
     """
     spans = repeated_spans(docs, window, layout)
     removed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
-    per_doc = materialize(spans.groupBy("doc_id").agg(removed), "removed")
+    with scoped_settings(docs.sparkSession, _FREE_SHUFFLES):
+        per_doc = materialize(spans.groupBy("doc_id").agg(removed), "removed")
 
     whole = spare_name("bytes")
     resumes = F.array_prepend(F.col("removed.end"), 0)
@@ -120,7 +126,10 @@ def _sort_buckets(pieces: DataFrame, buckets: Buckets, bits_per_shuffle: int) ->
         parcels = parcels.withColumn("share", F.crc32("parcel") % shares)
         parcels = before_fan_out(parcels, ["bucket", "share"]).sortWithinPartitions("bucket")
         parcels = parcels.mapInArrow(partial(buckets.deal_finer, fine), _PARCELS)
-    gathered = before_fan_out(parcels, ["bucket"]).groupBy("bucket")
+    # Buckets are equally large, so they go to the tasks in turn; hashing would load some twice.
+    tasks = _SPREAD * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parcels = parcels.withColumn("bucket", F.col("bucket").cast("int"))
+    gathered = parcels.repartitionById(min(tasks, 1 << buckets.bits), "bucket").groupBy("bucket")
     return gathered.applyInArrow(lambda bucket: buckets.sort(bucket), _RUNS)
 
 

@@ -28,7 +28,7 @@ from forgepulse.llm.texts import (
 
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 _SUFFIXES_PER_SORT = 1 << 16
-_GATHERED_BYTES = 32 << 20
+_GATHERED_BYTES = 16 << 20
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -178,15 +178,16 @@ def fold_copies(table: pa.Table) -> pa.Table:
 def pack(table: pa.Table) -> bytes:
     """Stretches as a compressed parcel. Signatures do not compress, so `unpack` computes them."""
     table, sink = table.drop_columns("signature"), pa.BufferOutputStream()
-    with pa.CompressedOutputStream(sink, "zstd") as packed:
-        with pa.ipc.new_stream(packed, table.schema) as stream:
-            stream.write_table(table)
-    return sink.getvalue().to_pybytes()
+    with pa.ipc.new_stream(sink, table.schema) as stream:
+        stream.write_table(table)
+    plain = sink.getvalue()
+    return plain.size.to_bytes(8, "big") + pa.Codec("zstd", 2).compress(plain, asbytes=True)
 
 
 def unpack(parcel: bytes, gram: int) -> pa.Table:
     """The stretches of a parcel."""
-    table = pa.ipc.open_stream(pa.CompressedInputStream(pa.BufferReader(parcel), "zstd")).read_all()
+    plain = pa.decompress(parcel[8:], int.from_bytes(parcel[:8], "big"), "zstd")
+    table = pa.ipc.open_stream(plain).read_all()
     texts = Texts(table["text"].combine_chunks())
     has_text = np.diff(texts.bounds) > 1
     anchors = (texts.bounds[:-1] + table["anchor"].to_numpy())[has_text]
