@@ -20,7 +20,7 @@ from forgepulse.operators.skew import before_fan_out, lookup, top_k_per_group
 from forgepulse.sources.scratch import materialize
 
 _SHARD = ["dimensions", "shard"]
-_INDEX = """dimensions int, shard long, vec_id long, vector array<double>, node long,
+_INDEX = """dimensions int, shard int, vec_id long, vector array<double>, node long,
     edges array<long>, entry boolean"""
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 # Nodes beyond the first k that are scored again in double precision.
@@ -43,7 +43,7 @@ def build_index(
     """
     rows = materialize(_usable(vectors), "vectors")
     shards = max(rows.count() // shard_rows + 1, min_shards)
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.take(np.argsort(mix(shard["vec_id"].to_numpy()), kind="stable"))
@@ -59,7 +59,7 @@ def build_index(
         }
         return pa.table({name: shard[name] for name in [*_SHARD, "vec_id", "vector"]} | graph)
 
-    built = before_fan_out(rows, _SHARD).groupBy(*_SHARD).applyInArrow(build, _INDEX)
+    built = rows.repartitionById(shards, "shard").groupBy(*_SHARD).applyInArrow(build, _INDEX)
     return materialize(built, "graph-index")
 
 
@@ -89,7 +89,7 @@ def _nearest(
     blocks = queries.count() // block_rows + 1
     shards = index.groupBy("dimensions").agg(F.max("shard").alias("last"))
     asked = (
-        lookup(queries, shards, ["dimensions"])
+        before_fan_out(lookup(queries, shards, ["dimensions"]), ["vec_id"])
         .withColumn("shard", F.explode(F.sequence(F.lit(0), "last")))
         .withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
     )
