@@ -28,7 +28,7 @@ _BUCKETS_PER_SHARE = 16
 _SPREAD = 4
 # This bounds the flags for crowded buckets, which every task gets, to 32 MB.
 _MAX_BUCKET_BITS = 25
-# Has Spark release the sort's shuffle once its result is written, before the texts are joined.
+# Has Spark release the shuffles of a wave as soon as its result is written.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _RUNS = "doc_id long, start int, count int"
 _PARCELS = "bucket long, parcel binary"
@@ -42,7 +42,7 @@ class SortLayout(NamedTuple):
     """
 
     bucket_bytes: int = 8 << 20
-    bits_per_shuffle: int = 12
+    bits_per_shuffle: int = 10
 
 
 def remove_repeats(
@@ -56,8 +56,7 @@ def remove_repeats(
     """
     spans = repeated_spans(docs, window, layout)
     removed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
-    with scoped_settings(docs.sparkSession, _FREE_SHUFFLES):
-        per_doc = materialize(spans.groupBy("doc_id").agg(removed), "removed")
+    per_doc = spans.groupBy("doc_id").agg(removed)
 
     whole = spare_name("bytes")
     resumes = F.array_prepend(F.col("removed.end"), 0)
@@ -91,7 +90,7 @@ def repeated_spans(
     pieces, found = _pieces(docs, window), []
     for gram in sorted({math.ceil(window * percent / 100) for percent in _GRAM_PERCENTS}):
         buckets = _count_buckets(pieces, window, gram, layout.bucket_bytes)
-        found.append(_sort_buckets(pieces, buckets, layout.bits_per_shuffle))
+        found += _sort_in_waves(pieces, buckets, layout.bits_per_shuffle)
         if not buckets.crowded.any():
             break
         rest = materialize(pieces.mapInArrow(buckets.set_aside, f"{_RUNS}, text binary"), "crowded")
@@ -115,11 +114,23 @@ def _count_buckets(pieces: DataFrame, window: int, gram: int, bucket_bytes: int)
     return buckets
 
 
-def _sort_buckets(pieces: DataFrame, buckets: Buckets, bits_per_shuffle: int) -> DataFrame:
-    """The runs of repeated suffixes in the buckets that are not crowded."""
-    shuffles = math.ceil(buckets.bits / bits_per_shuffle)
+def _sort_in_waves(pieces: DataFrame, buckets: Buckets, bits_per_shuffle: int) -> list[DataFrame]:
+    """The runs of repeated suffixes in the buckets that are not crowded.
+
+    The buckets are sorted in as many waves as there are shuffles, so that all shuffles of one wave
+    together take no more disk than a single shuffle of everything.
+    """
+    shuffles, found = math.ceil(buckets.bits / bits_per_shuffle), []
+    bounds = [(wave << buckets.bits) // shuffles for wave in range(shuffles + 1)]
+    with scoped_settings(pieces.sparkSession, _FREE_SHUFFLES):
+        for wave in map(range, bounds, bounds[1:]):
+            found.append(materialize(_sort_wave(pieces, buckets, wave, shuffles), "repeats"))
+    return found
+
+
+def _sort_wave(pieces: DataFrame, buckets: Buckets, wave: range, shuffles: int) -> DataFrame:
     resolved = [buckets.bits * (done + 1) // shuffles for done in range(shuffles)]
-    parcels = pieces.mapInArrow(partial(buckets.deal, resolved[0]), _PARCELS)
+    parcels = pieces.mapInArrow(partial(buckets.deal, wave, resolved[0]), _PARCELS)
     for coarse, fine in pairwise(resolved):
         # A coarse bucket is split into shares that are small, yet fill parcels for its sub-buckets.
         shares = max((1 << buckets.bits - coarse) // _BUCKETS_PER_SHARE, 1)

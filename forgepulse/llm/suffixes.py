@@ -52,9 +52,11 @@ class Buckets(NamedTuple):
             sums = loads.group_by("bucket", use_threads=False).aggregate([("load", "sum")])
             yield from sums.rename_columns({"load_sum": "load"}).to_batches()
 
-    def deal(self, bits: int, pieces: Batches) -> Batches:
-        """Parcels by the leading `bits` of the signature, without the crowded buckets."""
-        return _parcels(self._select(pieces, crowded=False), bits)
+    def deal(self, wave: range, bits: int, pieces: Batches) -> Batches:
+        """Parcels by the signature's leading `bits`, for the uncrowded buckets of a `wave`."""
+        wanted = ~self.crowded
+        wanted[: wave.start] = wanted[wave.stop :] = False
+        return _parcels(self._select(pieces, wanted), bits)
 
     def deal_finer(self, bits: int, parcels: Batches) -> Batches:
         """Repack parcels by more of the leading bits."""
@@ -62,16 +64,16 @@ class Buckets(NamedTuple):
 
     def set_aside(self, pieces: Batches) -> Batches:
         """The stretches of the crowded buckets."""
-        for table in _gathered(self._select(pieces, crowded=True)):
+        for table in _gathered(self._select(pieces, self.crowded)):
             yield from fold_copies(table).select(["doc_id", "start", "count", "text"]).to_batches()
 
     def sort(self, parcels: pa.Table) -> pa.Table:
         """The `later_suffixes` in all parcels of one bucket."""
         return later_suffixes(pa.concat_tables(self._open(parcels.to_batches())), self.window)
 
-    def _select(self, pieces: Batches, crowded: bool) -> Iterator[pa.Table]:
+    def _select(self, pieces: Batches, wanted: np.ndarray) -> Iterator[pa.Table]:
         for table in stretches(pieces, self.window, self.gram):
-            yield table.filter(self.crowded[_leading_bits(table, self.bits)] == crowded)
+            yield table.filter(wanted[_leading_bits(table, self.bits)])
 
     def _open(self, parcels: Batches) -> Iterator[pa.Table]:
         for batch in parcels:
