@@ -97,10 +97,10 @@ class Folder:
         self._files.delete(self._path(name), False)
 
     def discard_if_own(self, name: str) -> None:
-        """Remove `name` if it came from this object's `claim`; anything else is left alone."""
-        if name in self._own:
+        """Remove `name` if it or its parent came from this object's `claim`, and else nothing."""
+        if name in self._own or name.rpartition("/")[0] in self._own:
             self._files.delete(self._path(name), True)
-            self._own.remove(name)
+            self._own.discard(name)
 
     def make_temporary(self, prefix: str) -> str:
         """Create a new folder that goes away when the application ends; return its location."""

@@ -16,6 +16,7 @@ A table takes one appending job and one rewriting job at a time.
 
 import re
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -220,6 +221,8 @@ class Table:
             changed_days=None if changed_days is None else sorted(changed_days),
             notes=state.notes | notes,
         )
+        # The batches that this covers may be cleared from now on, and the newest with its tag.
+        self._note_tag(_batch_folder(state.last_batch))
         self._rewrites.create(new.version, asdict(new))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
@@ -245,15 +248,17 @@ class Table:
             self.root.discard_if_own(folder)
 
     def _unused(self, folders: Sequence[str]) -> list[str]:
-        state = self.state()
-        used = {"/".join(folder.split("/")[:2]) for folder in state.folders}
-        # The newest batch stays in any case, as its tag may not have been noted yet.
-        used.add(_batch_folder(state.last_batch))
-        return [folder for folder in folders if folder not in used]
+        """Those of `folders` that are not in use, and the superseded days inside the others."""
+        used = set(self.state().folders)
+        by_day = {folder.rpartition("/")[0] for folder in used}.intersection(folders)
+        days = {f"{folder}/{day}" for folder in by_day for day in self.root.children(folder)}
+        return sorted({*folders, *days} - by_day - used)
 
     def _tag_of(self, folder: str) -> str | None:
         return self.root.read_text(f"{folder}/_tag") if self.root.exists(f"{folder}/_tag") else None
 
     def _note_tag(self, batch: str) -> None:
         if (tag := self._tag_of(batch)) and not self.root.exists(f"_tags/{tag}"):
-            self.root.create_text(f"_tags/{tag}", batch)
+            # An appending and a rewriting job may get here at the same moment.
+            with suppress(FileExistsError):
+                self.root.create_text(f"_tags/{tag}", batch)

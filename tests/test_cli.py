@@ -47,4 +47,5 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
     run(f"unused {export}")
     assert capsys.readouterr().out == ""
     run(f"unused {tmp_path}/store/events")
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    unused = [line.rpartition("/")[2] for line in capsys.readouterr().out.splitlines()]
+    assert unused == ["0000000001", "0000000002", "0000000003", "day=2023-01-01"]

@@ -105,6 +105,14 @@ def test_expiry_leaves_the_files_of_other_days_in_table_and_export(spark, tmp_pa
     assert rows(spark.read.parquet(f"{tmp_path}/export").drop("day")) == rows(live.read())
 
 
+def test_an_expired_day_is_unused_although_later_days_of_its_write_are_not(spark, live, archive):
+    live.switch(live.state(), write_by_day(live, created(spark, "2023-12-30", "2024-01-20")))
+    upkeep.expire_old_events(live, archive, CLOCK)
+    assert [day_of(folder) for folder in live.unused_folders()] == ["2023-12-30"]
+    live.discard_own_unused()
+    assert live.unused_folders() == [] and values(live.read(), "id") == ["2024-01-20"]
+
+
 def test_expiry_that_stopped_after_archiving_archives_nothing_twice(spark, live, archive):
     live.append(created(spark, "2023-12-01", "2023-12-01", "2024-01-20"))
     with patch.object(live, "switch", side_effect=OSError), pytest.raises(OSError):
