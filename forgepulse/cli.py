@@ -14,7 +14,7 @@ from forgepulse.functions.times import utc_clock
 from forgepulse.models import queries as model_queries
 from forgepulse.operators import queries as chart_queries
 from forgepulse.operators.charts import LOOKBACK
-from forgepulse.plans import dashboard, export, ingest, store, upkeep
+from forgepulse.plans import dashboard, erasure, export, ingest, store, upkeep
 from forgepulse.schemas import EVENTS, FLAT_BATCHES
 from forgepulse.session import build_session
 from forgepulse.sources import landing
@@ -57,11 +57,13 @@ _ARGUMENTS = {
     "--refresh": dict(type=float, default=REFRESH.total_seconds(), help="seconds between looks"),
     "--once": dict(action="store_true", help="take what has arrived, then stop"),
     "--by-day": dict(action="store_true", help="lay the export out in one folder per event day"),
+    "--raw": dict(action="store_true", help="the files hold raw JSON events, for the raw archive"),
     "--file-mb": dict(type=int, default=upkeep.TARGET_FILE_BYTES // 1024**2),
     "--days": dict(type=int, default=upkeep.RETENTION.days, help="age at which events expire"),
     "--tag": dict(help="name of this delivery, so that a retry adds nothing twice"),
     "--save": dict(help="new folder to write the result to as Parquet, instead of showing it"),
     "files": dict(help="Parquet file or folder"),
+    "requests": dict(help="Parquet file or folder with the logins in a column `actor`"),
     "table": dict(help="location of a table or an export"),
     "query": dict(help="a query over the table `events`"),
     "job": dict(choices=LIVE_JOBS),
@@ -100,7 +102,8 @@ def _append(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Take an existing event history into the store without copying it."""
-    store.EventStore(spark, args.store).events.adopt(args.files)
+    tables = store.EventStore(spark, args.store)
+    (tables.raw_events if args.raw else tables.events).adopt(args.files)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -124,6 +127,15 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
     upkeep.expire_old_events(tables.events, tables.archive, args.clock, timedelta(days=args.days))
 
 
+def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove the events of the requested accounts, and list the old files that must be cleared."""
+    tables = store.EventStore(spark, args.store)
+    report = erasure.erase_accounts(spark.read.parquet(args.requests), tables, args.then_export)
+    for location in erasure.leftovers(tables, args.then_export):
+        print(location)
+    return report
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a table or an export no longer needs."""
     for holder in (Table(spark, args.table, EVENTS), Export(spark, args.table)):
@@ -167,11 +179,12 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "ingest": (_ingest, f"{_INGEST} --save"),
     "stream-ingest": (_stream_ingest, f"{_INGEST} --refresh --once"),
     "append": (_append, "files --store --then-export --tag --save"),
-    "adopt": (_adopt, "files --store"),
+    "adopt": (_adopt, "files --store --raw"),
     "export": (_export, "--store --export --by-day"),
     "audit": (_audit, "--store --export --save"),
     "compact": (_compact, "--store --file-mb"),
     "expire": (_expire, "--store --days --clock"),
+    "erase": (_erase, "requests --store --then-export --save"),
     "unused": (_unused, "table"),
     "dashboard": (_dashboard, "--export --clock --save"),
     "sql": (_sql, "query --export --save"),

@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from forgepulse.functions.times import in_utc
 from forgepulse.operators.normalize import conform_events, rejected
 from forgepulse.plans.export import refresh_export
-from forgepulse.schemas import FETCH, FETCH_KEY, LONG, PLACE, STORED_EVENTS, TEXT, schema
+from forgepulse.schemas import (
+    FETCH,
+    FETCH_KEY,
+    LONG,
+    PLACE,
+    RAW_EVENTS,
+    STORED_EVENTS,
+    TEXT,
+    schema,
+)
 from forgepulse.sources.days import write_by_day
 from forgepulse.sources.landing import TORN_LINES
 from forgepulse.sources.ledger import RunLedger
@@ -35,6 +44,7 @@ class EventStore:
     def __init__(self, spark: SparkSession, location: str):
         self.events = Table(spark, f"{location}/events", STORED_EVENTS)
         self.archive = Table(spark, f"{location}/archive", STORED_EVENTS)
+        self.raw_events = Table(spark, f"{location}/raw_events", RAW_EVENTS)
         self.run_log = Table(spark, f"{location}/run_log", RUN_LOG)
         self.rejected_events = Table(spark, f"{location}/rejected_events", REJECTED_EVENTS)
         self.refused_batches = Table(spark, f"{location}/refused_batches", REFUSED_BATCHES)

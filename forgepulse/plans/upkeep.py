@@ -9,7 +9,7 @@ from forgepulse.functions.times import event_day, time_literal, utc_clock
 from forgepulse.operators.quality import fingerprint
 from forgepulse.session import scoped_settings
 from forgepulse.sources.days import day_of, days_in, folders_to_rewrite, write_by_day
-from forgepulse.sources.tables import Table
+from forgepulse.sources.tables import Table, TableState
 
 TARGET_FILE_BYTES = 128 * 1024**2
 RETENTION = timedelta(days=30)
@@ -81,8 +81,7 @@ def expire_old_events(
     cutoff = utc_clock(clock) - retention
     is_expired = F.col("created_at") < time_literal(cutoff)
     state, archived = live.state(), archive.state()
-    moves = archived.notes.get("moves", 0)
-    still_live = archived.notes["moved"] if moves > state.notes.get("moves", 0) else []
+    moves, still_live = archived.notes.get("moves", 0), unfinished_move(state, archived)
 
     mixed = [name for name in state.folders if day_of(name) is None]
     old = [name for name in state.base if "" < (day_of(name) or "") <= cutoff.date().isoformat()]
@@ -104,6 +103,12 @@ def expire_old_events(
     live.switch(state, kept + remaining, days, moves=moves + 1)
 
 
+def unfinished_move(live: TableState, archive: TableState) -> list[str]:
+    """The archive's folders whose rows an expiry that was cut short has left in the live table."""
+    is_ahead = archive.notes.get("moves", 0) > live.notes.get("moves", 0)
+    return archive.notes["moved"] if is_ahead else []
+
+
 def retention_report(live: Table, archive: Table) -> DataFrame:
     """Each repository's rows in the live table and in the archive, and its oldest live event."""
     is_live = F.col("is_live")

@@ -29,7 +29,7 @@ class RunLedger:
 
     def unfinished(self, rows: DataFrame) -> DataFrame | None:
         """The part of `rows` whose runs are not in the target yet, or None if all of them are."""
-        self._finish()
+        self.finish()
         folders = self.log.state().folders
         if not folders:
             return rows
@@ -57,10 +57,11 @@ class RunLedger:
         """Yield a new tag. Under it, `write` to the log and side outputs, then `append` rows."""
         tag = uuid4().hex
         yield tag
-        self._finish()
+        self.finish()
         self._consolidate_log()
 
-    def _finish(self) -> None:
+    def finish(self) -> None:
+        """Commit what deliveries wrote aside, if their rows have been appended."""
         for table in (*self.side_outputs, self.log):
             table.commit_waiting(self.target)
 

@@ -15,11 +15,12 @@ A table takes one appending job and one rewriting job at a time.
 """
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,6 +143,15 @@ class Table:
         folders = self.state().folders if folders is None else folders
         return read_parquet(self.spark, self.schema, [self.root.uri(name) for name in folders])
 
+    def folders_holding(self, state: TableState, files: Iterable[str]) -> set[str]:
+        """The folders of `state` in which `files` lie, as a scan's `_metadata` names them."""
+        folders = {self.root.uri(name): name for name in state.folders}
+
+        def holder(path: str) -> str:
+            return folders.get(path) or holder(path[: path.rindex("/")])
+
+        return {holder(unquote(file)) for file in files}
+
     def follow(self, start: TableState) -> DataFrame:
         """Stream all rows of the state `start`, and all that are appended later, each once.
 
@@ -234,7 +244,13 @@ class Table:
         other, state = Table(self.spark, location, self.schema), self.state()
         folders = map(other.root.uri, other.state().folders if other.exists() else [""])
         if new := [folder for folder in folders if folder not in state.folders]:
-            self.switch(state, state.folders + new)
+            self.switch(state, state.folders + new, adopted=state.notes.get("adopted", []) + new)
+
+    def released_sources(self) -> list[str]:
+        """The adopted locations that are still there, although rewrites have superseded them."""
+        state = self.state()
+        released = set(state.notes.get("adopted", [])) - set(state.folders)
+        return sorted(filter(self.root.exists, released))
 
     def unused_folders(self) -> list[str]:
         """Folders that rewrites have superseded or that were never committed."""

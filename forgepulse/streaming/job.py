@@ -73,8 +73,8 @@ class LiveJob(ABC):
         start = TableState(**starts.read(1))
         if table.days_changed(start.version, now.version) != set():
             log.warning(
-                "Rows were adopted or expired in %s after the job at %s began, which it does not "
-                "see. Start a job at a new location to count the table as it is now.",
+                "Rows were adopted, expired or erased in %s after the job at %s began, which it "
+                "does not see. Start a job at a new location to count the table as it is now.",
                 table.root.location,
                 self.location,
             )

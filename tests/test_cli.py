@@ -1,8 +1,8 @@
 """A day in the life of a deployment, through the command line."""
 
 from forgepulse.cli import main
-from forgepulse.schemas import EVENTS, FEED_PAGES, FLAT_BATCHES
-from tests.builders import CLOCK, at, body, page, write_file
+from forgepulse.schemas import EVENTS, FEED_PAGES, FLAT_BATCHES, RAW_EVENTS
+from tests.builders import CLOCK, at, body, page, raw_event, write_file
 from tests.compare import rows
 
 
@@ -49,3 +49,13 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
     run(f"unused {tmp_path}/store/events")
     unused = [line.rpartition("/")[2] for line in capsys.readouterr().out.splitlines()]
     assert unused == ["0000000001", "0000000002", "0000000003", "day=2023-01-01"]
+
+
+def test_erasing_from_an_adopted_raw_archive_names_its_files(spark, tmp_path, capsys):
+    texts = ['{"actor": {"login": "gone"}}', "{}"]
+    raw = write_file(tmp_path / "raw", 1, map(raw_event, range(2), texts), RAW_EVENTS)
+    requests = write_file(tmp_path / "requests", 1, [{"actor": "gone"}], EVENTS)
+    main(f"adopt {raw} --raw --store {tmp_path}/store".split())
+    main(f"erase {requests} --store {tmp_path}/store --save {tmp_path}/report".split())
+    assert rows(spark.read.parquet(f"{tmp_path}/report")) == [("raw", "src/feed", 1, 1)]
+    assert capsys.readouterr().out.split() == [f"file:{raw}"]
