@@ -7,12 +7,24 @@ inside what it has read, so a text costs time in proportion to its length.
 
 import ipaddress
 from collections import defaultdict
+from collections.abc import Sequence
+from functools import partial
 from string import ascii_lowercase, digits
 
 import ahocorasick
 
 _ALNUM = ascii_lowercase + digits
 _HEX = digits + "abcdef"
+_NINES = str.maketrans(digits, "9" * 10)
+
+# These are always reported. Any other kind is left out where an earlier span covers it.
+BASE_KINDS = ("email", "ip", "card", "phone")
+
+# The usual ways to write these numbers, with a 9 for each digit.
+CARD_LAYOUTS = ("9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999")
+CARD_LAYOUTS += tuple("9" * length for length in range(14, 20))
+PHONE_LAYOUTS = ("(999) 999-9999", "999-999-9999", "999.999.9999")
+SSN_LAYOUTS = ("999-99-9999",)
 
 # Words that announce an account number or a secret, and the prefixes of well-known access keys.
 ACCOUNT_CUES = ("account", "acct", "passport", "routing", "ssn")
@@ -65,6 +77,14 @@ def _ip(text: str, start: int, end: int, floor: int) -> Reading:
     return start, last, len(parts) == 4 and all(int(p.lstrip("0")[:4] or 0) <= 255 for p in parts)
 
 
+def _laid_out(layouts: Sequence[str], text: str, start: int, end: int, floor: int) -> Reading:
+    shape = text[start : start + 20].translate(_NINES)
+    for layout in layouts:
+        if shape.startswith(layout) and not shape.startswith("9", len(layout)):
+            return start, start + len(layout), True
+    return start, max(end, _right(text, start, digits)), False
+
+
 def _card(text: str, start: int, end: int, floor: int) -> Reading:
     groups, last = _groups(text, start, digits, " -")
     number = "".join(groups)
@@ -73,11 +93,28 @@ def _card(text: str, start: int, end: int, floor: int) -> Reading:
     return start, last, 14 <= len(number) <= 19 and sum(luhn_terms) % 10 == 0
 
 
+def _adjoining_card(text: str, start: int, end: int, floor: int) -> Reading:
+    """A card beside another number, such as its expiry date, which `_card` reads as one."""
+    _, last, fits = _laid_out(CARD_LAYOUTS, text, start, end, floor)
+    # Issuers' numbers begin with these digits; lists of years do not.
+    if fits and text[start] in "3456" and _card(text[start:last], 0, 1, 0)[2]:
+        return start, last, True
+    return start, _right(text, start, digits), False
+
+
 def _phone(text: str, start: int, end: int, floor: int) -> Reading:
     last = _left(text, _right(text, end, digits + " ().-"), end, " ().-")
     return start, last, 10 <= _digit_count(text[start:last]) <= 15
 
 
+def _adjoining_phone(text: str, start: int, end: int, floor: int) -> Reading:
+    """A phone number before another number: it ends with the group of its tenth digit."""
+    last, limit = _right(text, end, digits), _phone(text, start, end, floor)[1]
+    while (count := _digit_count(text[start:last])) < 10 and last < limit:
+        last = _right(text, _right(text, last, " ().-"), digits)
+    return start, last, 10 <= count <= 15
+
+
 def _local_phone(text: str, start: int, end: int, floor: int) -> Reading:
     first = _right(text, end, " ")
     last = _phone(text, first, first, floor)[1]
@@ -99,14 +136,14 @@ def _url_login(text: str, start: int, end: int, floor: int) -> Reading:
 
 
 def _iban(text: str, start: int, end: int, floor: int) -> Reading:
-    first = _right(text, end, " :#")
-    groups, _ = _groups(text[first : first + 43], 0, _ALNUM, " ")
+    first = _left(text, start, floor, ascii_lowercase)
+    groups = _groups(text[first : first + 43], 0, _ALNUM, " ")[0] if start - first == 2 else []
     for count in range(len(groups), 0, -1):
-        code = "".join(groups[:count])
-        if 15 <= len(code) <= 34 and code[:2].isalpha() and code[2:4].isdigit():
+        code, in_fours = "".join(groups[:count]), set(map(len, groups[: count - 1])) <= {4}
+        if in_fours and 15 <= len(code) <= 34 and code[2:4].isdigit() and _digit_count(code) >= 8:
             if int("".join(str(int(sign, 36)) for sign in code[4:] + code[:4])) % 97 == 1:
                 return first, first + len(code) + count - 1, True
-    return start, end, False
+    return start, _right(text, start, _ALNUM), False
 
 
 def _account(text: str, start: int, end: int, floor: int) -> Reading:
@@ -131,6 +168,11 @@ def _access_key(text: str, start: int, end: int, floor: int) -> Reading:
     return start, last, fits and not text[start - 1 : start].isalnum()
 
 
+def _credential(allowed: str, text: str, start: int, end: int, floor: int) -> Reading:
+    last = _right(text, end, _ALNUM + allowed)
+    return end, last, last - end >= 16 and _digit_count(text[end:last]) > 0
+
+
 def _street(text: str, start: int, end: int, floor: int) -> Reading:
     first = start
     for words in range(4):
@@ -149,13 +191,19 @@ KINDS = {
     "ip": (digits, _ip),
     "card": (digits, _card),
     "phone": ([f"+{digit}" for digit in digits], _phone),
+    "adjoining_card": (digits, _adjoining_card),
+    "adjoining_phone": ([f"+{digit}" for digit in digits], _adjoining_phone),
     "local_phone": (["tel:", "phone:", "fax:"], _local_phone),
+    "national_phone": (digits + "(", partial(_laid_out, PHONE_LAYOUTS)),
+    "ssn": (digits, partial(_laid_out, SSN_LAYOUTS)),
     "ipv6": (["::", *(f":{sign}" for sign in _HEX)], _ipv6),
     "url_login": (["://"], _url_login),
-    "iban": (["iban"], _iban),
+    "iban": (digits, _iban),
     "account": (ACCOUNT_CUES, _account),
     "secret": (SECRET_CUES, _secret),
     "access_key": (KEY_PREFIXES, _access_key),
+    "bearer_token": (["bearer "], partial(_credential, "._~+/=-")),
+    "private_key": (["private key-----"], partial(_credential, "+/=\r\n")),
     "street": ([f" {name}" for name in STREET_TYPES], _street),
 }
 
@@ -183,4 +231,9 @@ def expand_anchors(automaton: ahocorasick.Automaton, text: str) -> list[tuple[st
                 start, read[kind], valid = parser(text, anchor, last + 1, read[kind])
                 if valid:
                     spans.append((start, kind, read[kind]))
-    return [(names[kind], start, end) for start, kind, end in sorted(spans)]
+    found, covered = [], 0
+    for start, kind, end in sorted(spans):
+        if names[kind] in BASE_KINDS or end > covered:
+            found.append((names[kind], start, end))
+            covered = max(covered, end)
+    return found

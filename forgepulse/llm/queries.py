@@ -7,6 +7,7 @@ toxic), `embeddings` (vec_id, embedding) and `pages` (page_id, url) as Parquet.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.llm.anchors import BASE_KINDS
 from forgepulse.llm.frames import labelled_sample
 from forgepulse.llm.importance import fit_log_ratios, resample
 from forgepulse.llm.line_templates import drop_recurring_lines
@@ -31,8 +32,6 @@ URL_RULES = (
     ("net", "/fr/", "block"),
 )
 
-BASE_KINDS = ("email", "ip", "card", "phone")
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of a dataset."""
