@@ -11,6 +11,9 @@ from forgepulse.sources.scratch import materialize
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
+# For work done in waves: has Spark release the shuffles of each as soon as its result is written.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def spare_name(hint: str) -> str:
     """A name for a working column that no input has."""

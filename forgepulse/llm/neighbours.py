@@ -14,15 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from forgepulse.llm.frames import FREE_SHUFFLES
 from forgepulse.llm.pruned_graph import beam_search, build_graph
 from forgepulse.llm.texts import changes, lists, mix, ranks_within
 from forgepulse.operators.skew import before_fan_out, lookup, top_k_per_group
-from forgepulse.sources.scratch import materialize
+from forgepulse.session import scoped_settings
+from forgepulse.sources.scratch import materialize, scratch_path
+
+BLOCK_ROWS = 8_192
 
 _SHARD = ["dimensions", "shard"]
 _INDEX = """dimensions int, shard int, vec_id long, vector array<double>, node long,
     edges array<long>, entry boolean"""
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_NEAREST = "query_id long, rank int, vec_id long, score double"
 # Nodes beyond the first k that are scored again in double precision.
 _RESCORED = 16
 
@@ -63,43 +68,52 @@ def build_index(
     return materialize(built, "graph-index")
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 64) -> DataFrame:
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 64, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The `k` nearest vectors found for each query, other than the one with its own id.
 
-    Every shard is searched by beam search, for one block of queries at a time. Returns `query_id`,
-    `rank` from 1, `vec_id` and `score`: the cosine of the original vectors in double precision.
-    Ties go to the smaller id. A query has fewer rows only if there are fewer candidates.
+    Every shard is searched by beam search, for a block of about `block_rows` queries at a time.
+    Blocks run one after another and are written out, so the shuffles hold one copy of the index
+    however many queries there are, and a lost executor costs one block at most.
+
+    Returns `query_id`, `rank` from 1, `vec_id` and `score`: the cosine of the original vectors in
+    double precision. Ties go to the smaller id. A query has fewer rows only if there are fewer
+    candidates.
     """
-    return _nearest(index, queries, k, partial(_walk_graph, beam))
+    return _nearest(index, queries, k, partial(_walk_graph, beam), block_rows)
 
 
 def measure_recall(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 64) -> float:
     """The share of the true `k` nearest, by brute force, that `search_index` finds; 1 if none."""
     found = search_index(index, queries, k, beam).select("query_id", "vec_id", "rank")
-    true = _nearest(index, queries, k, _scan_all).select("query_id", "vec_id")
+    true = _nearest(index, queries, k, _scan_all, BLOCK_ROWS).select("query_id", "vec_id")
     hits = true.join(found, ["query_id", "vec_id"], "left")
     recall = hits.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
     return 1.0 if recall is None else recall
 
 
 def _nearest(
-    index: DataFrame, queries: DataFrame, k: int, propose: Callable, block_rows: int = 8_192
+    index: DataFrame, queries: DataFrame, k: int, propose: Callable, block_rows: int
 ) -> DataFrame:
-    queries = materialize(_usable(queries), "queries")
-    blocks = queries.count() // block_rows + 1
+    spark = index.sparkSession
     shards = index.groupBy("dimensions").agg(F.max("shard").alias("last"))
-    asked = (
-        before_fan_out(lookup(queries, shards, ["dimensions"]), ["vec_id"])
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), "last")))
-        .withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-    )
-    offered = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    queries = materialize(lookup(_usable(queries), shards, ["dimensions"]), "queries")
+    blocks, found = queries.count() // block_rows + 1, scratch_path(spark, "nearest")
+    with scoped_settings(spark, FREE_SHUFFLES):
+        for number in range(blocks):
+            block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number)
+            _search_shards(index, block, k, propose).write.parquet(f"{found}/{number}")
+    return spark.read.schema(_NEAREST).parquet(found, recursiveFileLookup=True)
+
 
+def _search_shards(index: DataFrame, queries: DataFrame, k: int, propose: Callable) -> DataFrame:
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _match(shard, block, k, propose) if shard and block else _MATCHES.empty_table()
 
-    keys = [*_SHARD, "block"]
-    offered, asked = (before_fan_out(side, keys).groupBy(*keys) for side in (offered, asked))
+    asked = before_fan_out(queries, ["vec_id"])
+    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), "last")))
+    offered, asked = (before_fan_out(side, _SHARD).groupBy(*_SHARD) for side in (index, asked))
     matches = offered.cogroup(asked).applyInArrow(search, from_arrow_schema(_MATCHES))
     best = top_k_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", "rank", "vec_id", "score")

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.llm.frames import attach, spare_name
+from forgepulse.llm.frames import FREE_SHUFFLES, attach, spare_name
 from forgepulse.llm.suffixes import Buckets
 from forgepulse.operators.skew import before_fan_out
 from forgepulse.session import scoped_settings
@@ -28,8 +28,6 @@ _BUCKETS_PER_SHARE = 16
 _SPREAD = 4
 # This bounds the flags for crowded buckets, which every task gets, to 32 MB.
 _MAX_BUCKET_BITS = 25
-# Has Spark release the shuffles of a wave as soon as its result is written.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _RUNS = "doc_id long, start int, count int"
 _PARCELS = "bucket long, parcel binary"
 
@@ -122,7 +120,7 @@ def _sort_in_waves(pieces: DataFrame, buckets: Buckets, bits_per_shuffle: int) -
     """
     shuffles, found = math.ceil(buckets.bits / bits_per_shuffle), []
     bounds = [(wave << buckets.bits) // shuffles for wave in range(shuffles + 1)]
-    with scoped_settings(pieces.sparkSession, _FREE_SHUFFLES):
+    with scoped_settings(pieces.sparkSession, FREE_SHUFFLES):
         for wave in map(range, bounds, bounds[1:]):
             found.append(materialize(_sort_wave(pieces, buckets, wave, shuffles), "repeats"))
     return found

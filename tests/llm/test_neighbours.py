@@ -43,6 +43,14 @@ def test_recall_in_large_shards_with_many_exact_and_near_copies(spark):
     assert index.count() == 9_000 and index.where("size(edges) > 32").isEmpty()
 
 
+def test_the_size_of_the_query_blocks_changes_nothing(spark):
+    points = np.random.default_rng(1).normal(size=(300, 8))
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), VECTORS)
+    index = build_index(vectors, min_shards=3)
+    found = rows(search_index(index, vectors, block_rows=120))
+    assert len(found) == 1_500 and found == rows(search_index(index, vectors))
+
+
 def test_pruning_keeps_diverse_edges_and_alpha_relaxes_it():
     angles = np.array([0.0, 0.1, 0.15, -0.3, 1.2])
     units = np.column_stack([np.cos(angles), np.sin(angles)])
