@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns of `docs`. The operators say what becomes of nulls and repeated rows.
+last return the columns of `docs`, extra ones unchanged whatever they are called. Every stage reads
+whole texts of any length, and gives no rows for an empty table.
 """
 
 from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +15,20 @@ from pyspark.sql import functions as F
 from forgepulse.llm.frames import spare_name
 from forgepulse.llm.line_templates import drop_recurring_lines
 from forgepulse.llm.mixing import mix_documents
-from forgepulse.llm.packing import pack_sequences
+from forgepulse.llm.packing import assemble_sequences, pack_sequences
 from forgepulse.llm.quality_rules import fit_line_model, judge_quality
 from forgepulse.llm.queries import TRAINING_MIX, read_corpus_table
 from forgepulse.llm.simhash import drop_near_duplicates
 from forgepulse.session import build_session
+from forgepulse.sources.folders import Folder
 from forgepulse.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive or mostly boilerplate."""
+    """Drop documents that are null, short, repetitive or mostly boilerplate.
+
+    Only `text` is judged, so repeated rows stay or go together and other nulls do not matter.
+    """
     model = fit_line_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     row = spare_name("row")
     judged = judge_quality(docs.select("text", F.struct("*").alias(row)), model)
@@ -31,7 +38,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from all texts but the first that has them, and update `n_chars`.
 
-    No row goes here: texts that end up empty are one group of copies for the next stage.
+    No row goes here: texts that end up empty are one group of copies for the next stage. A null
+    text stays null, equal texts count once and change alike, and a null id is the last of all.
     """
     row = spare_name("row")
     wrapped = docs.select("doc_id", "text", F.struct("*").alias(row))
@@ -42,17 +50,26 @@ def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents whose SimHashes are within two bits."""
+    """Keep the smallest id of each group of documents whose SimHashes are within two bits.
+
+    Null and wordless texts are one group. A repeated row stays once, and rows without an id go.
+    """
     return drop_near_duplicates(docs, shingle=3, radius=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice, so that its source meets its target."""
+    """Take each document not at all, once or twice, so that its source meets its target.
+
+    Null is a source of its own. Null and wordless texts go, and repeated rows share one decision.
+    """
     return mix_documents(docs, TRAINING_MIX)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every copy of every document its place in a training sequence."""
+    """Give every copy of every document its place in a training sequence.
+
+    Repeated rows are numbered as copies. A null or wordless text is an empty piece in no sequence.
+    """
     return pack_sequences(docs)
 
 
@@ -73,9 +90,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build_training_set(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's result and the assembled `sequences` below `output`.
+
+    Returns them by the names of their folders. A folder appears only when it is complete, so a
+    start that died is continued by the next. An `output` of another dataset is refused.
+    """
+    root, dataset = Folder(spark, output), Folder(spark, sf_dir).location
+    if not root.exists("_dataset") and not root.children():
+        root.create_text("_dataset", dataset)
+    if not root.exists("_dataset") or root.read_text("_dataset") != dataset:
+        raise ValueError(f"{output} holds something other than the results of {sf_dir}")
+
+    def stored(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        if not root.exists(name):
+            draft = root.claim("_draft-")
+            try:
+                compute().write.parquet(root.uri(draft))
+                root.rename(draft, name)
+            finally:
+                root.discard_if_own(draft)
+        return spark.read.parquet(root.uri(name))
+
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        docs = results[name] = stored(name, partial(stage, spark, docs, sf_dir))
+    *_, mixed, plan = results.values()
+    return results | {"sequences": stored("sequences", partial(assemble_sequences, mixed, plan))}
+
+
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("dataset", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packing plan")
+    parser.add_argument("output", help="folder for the results: new, or that of an unfinished run")
     args = parser.parse_args()
-    run(build_session("corpus pipeline"), args.dataset).write.parquet(args.output)
+    session = build_session("corpus pipeline")
+    for folder, result in build_training_set(session, args.dataset, args.output).items():
+        print(f"{folder}: {result.count():,} rows")

@@ -74,7 +74,7 @@ def assemble_sequences(docs: DataFrame, plan: DataFrame, tokens: Column | None =
     to be copies.
     """
     tokens = F.regexp_extract_all("text", F.lit(WORD), 0) if tokens is None else tokens
-    whole = docs.select("doc_id", tokens.alias("tokens")).dropDuplicates(["doc_id"])
+    whole = docs.dropDuplicates(["doc_id"]).select("doc_id", tokens.alias("tokens"))
     content = F.slice("tokens", F.col("start") + 1, F.col("n_tokens")).alias("tokens")
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", content)))
     return (

@@ -1,6 +1,9 @@
 """The stages one after another, and every corpus query on empty tables."""
 
 from collections import Counter
+from unittest.mock import patch
+
+import pytest
 
 import corpus_pipeline
 from forgepulse.llm import queries
@@ -40,6 +43,23 @@ def test_the_pipeline_packs_good_documents_only(spark, sample_data):
     assert qualities[1] > 300 and qualities[0] <= 2
 
 
+def test_a_build_that_died_is_continued_and_its_sequences_hold_the_mix(spark, dataset, tmp_path):
+    data = dataset(documents=documents(spark, [prose(i) for i in range(9)]), labels=[])
+    output = f"{tmp_path}/output"
+    with patch.object(corpus_pipeline, "mix_documents", side_effect=OSError):
+        with pytest.raises(OSError):
+            corpus_pipeline.build_training_set(spark, data, output)
+    with patch.object(corpus_pipeline, "drop_near_duplicates", side_effect=AssertionError):
+        results = corpus_pipeline.build_training_set(spark, data, output)
+
+    mixed = [word for row in results["source_mixing"].collect() for word in words_of(row.text)]
+    packed = [word for row in results["sequences"].collect() for word in row.tokens]
+    assert len(mixed) > 9 * 80 and sorted(packed) == sorted(mixed)
+    for other_data, taken in ((f"{tmp_path}/other", output), (data, data)):
+        with pytest.raises(ValueError, match="something other"):
+            corpus_pipeline.build_training_set(spark, other_data, taken)
+
+
 def test_empty_tables_give_empty_results(spark, dataset):
     data = dataset(documents=[], labels=[], embeddings=[], pages=[])
     for query in (
