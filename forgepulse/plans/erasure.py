@@ -47,7 +47,7 @@ def erase_accounts(requests: DataFrame, store: EventStore, export: str | None =
     if export:
         refresh_export(store.events, export)
     for table in _tables(store).values():
-        table.discard_own_unused()
+        table.discard_own_unused(spare_newest=False)
     if remaining := leftovers(store, export):
         log.warning("Erased rows may stay on disk until these are cleared: %s", remaining)
 
@@ -66,14 +66,14 @@ def erase_accounts(requests: DataFrame, store: EventStore, export: str | None =
 def leftovers(store: EventStore, export: str | None = None) -> list[str]:
     """The locations that no reader needs any more, but in which erased rows may still lie:
     superseded or abandoned folders, and adopted history that has since been copied."""
-    tables = list(_tables(store).values())
-    holders = [*tables, Export(store.events.spark, export)] if export else tables
-    unused = [
-        holder.root.uri(folder)
-        for holder in holders
-        for folder in filter(holder.root.size, holder.unused_folders())
+    places = [
+        (table.root, table.unused_folders(spare_newest=False) + table.released_sources())
+        for table in _tables(store).values()
     ]
-    return unused + [location for table in tables for location in table.released_sources()]
+    if export:
+        exported = Export(store.events.spark, export)
+        places.append((exported.root, exported.unused_folders()))
+    return [root.uri(name) for root, names in places for name in names if root.size(name)]
 
 
 def _tables(store: EventStore) -> dict[str, Table]:

@@ -252,20 +252,26 @@ class Table:
         released = set(state.notes.get("adopted", [])) - set(state.folders)
         return sorted(filter(self.root.exists, released))
 
-    def unused_folders(self) -> list[str]:
-        """Folders that rewrites have superseded or that were never committed."""
+    def unused_folders(self, spare_newest: bool = True) -> list[str]:
+        """Folders that rewrites have superseded or that were never committed.
+
+        By default the newest batch is spared, since a live job may not have read it yet.
+        """
         parents = ("data", "waiting", "batches")
         folders = [f"{top}/{name}" for top in parents for name in self.root.children(top)]
-        return self._unused(folders)
+        return self._unused(folders, spare_newest)
 
-    def discard_own_unused(self) -> None:
+    def discard_own_unused(self, spare_newest: bool = True) -> None:
         """Remove the unused folders that this very object wrote. Those of other runs stay."""
-        for folder in self._unused(self.root.claimed()):
+        for folder in self._unused(self.root.claimed(), spare_newest):
             self.root.discard_if_own(folder)
 
-    def _unused(self, folders: Sequence[str]) -> list[str]:
+    def _unused(self, folders: Sequence[str], spare_newest: bool) -> list[str]:
         """Those of `folders` that are not in use, and the superseded days inside the others."""
-        used = set(self.state().folders)
+        state = self.state()
+        used = set(state.folders)
+        if spare_newest:
+            used.add(_batch_folder(state.last_batch))
         by_day = {folder.rpartition("/")[0] for folder in used}.intersection(folders)
         days = {f"{folder}/{day}" for folder in by_day for day in self.root.children(folder)}
         return sorted({*folders, *days} - by_day - used)

@@ -48,7 +48,7 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
     assert capsys.readouterr().out == ""
     run(f"unused {tmp_path}/store/events")
     unused = [line.rpartition("/")[2] for line in capsys.readouterr().out.splitlines()]
-    assert unused == ["0000000001", "0000000002", "0000000003", "day=2023-01-01"]
+    assert unused == ["0000000001", "0000000002", "day=2023-01-01"]
 
 
 def test_erasing_from_an_adopted_raw_archive_names_its_files(spark, tmp_path, capsys):
