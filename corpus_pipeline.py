@@ -52,7 +52,8 @@ def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents whose SimHashes are within two bits.
 
-    Null and wordless texts are one group. A repeated row stays once, and rows without an id go.
+    Null and wordless texts are one group. A repeated row stays once, rows that share an id are
+    judged each by its own text, and a null id is the last of all.
     """
     return drop_near_duplicates(docs, shingle=3, radius=2)
 

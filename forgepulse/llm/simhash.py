@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from forgepulse.llm.frames import attach
+from forgepulse.llm.frames import attach, spare_name
 from forgepulse.llm.texts import Texts, per_text, ranks_within, runs, starts_of
 from forgepulse.operators.components import connected_components
 from forgepulse.operators.skew import lookup
 from forgepulse.sources.scratch import materialize
 
 HASH_SEED = 42
+MAX_BUCKET = 256
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 
 
@@ -31,7 +32,7 @@ def simhash(text: Column | str, shingle: int = 3) -> Column:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle: int = 3, radius: int = 2, max_bucket: int = 256
+    docs: DataFrame, shingle: int = 3, radius: int = 2, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
     """For every row: `doc_id`, `fingerprint`, and `component_id`, the smallest id in its group.
 
@@ -42,30 +43,38 @@ def near_duplicate_groups(
     """
     prints = docs.select("doc_id", simhash("text", shingle).alias("fingerprint"))
     prints = materialize(prints, "fingerprints")
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    firsts = materialize(firsts, "distinct-fingerprints")
-    components = connected_components(hamming_links(firsts, radius, max_bucket))
-    members = attach(firsts, components, node=F.col("fingerprint"))
-    members = members.withColumn("component", F.coalesce("component", "fingerprint"))
-    members = materialize(members, "members")
+    members = materialize(_components(prints, "doc_id", radius, max_bucket), "members")
     names = members.groupBy("component").agg(F.min("first").alias("component_id"))
     named = lookup(members, names, ["component"]).select("fingerprint", "component_id")
     return lookup(prints, named, ["fingerprint"])
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """The row with the smallest id of each of the `near_duplicate_groups`, with all its columns.
+    """Exactly one row of each of the `near_duplicate_groups`, with all its columns.
 
-    Of rows that share that id, one stays. Rows without an id can stand for no group and go.
+    The smallest id stays, and a null id is the last of all. Rows that share an id are judged each
+    by its own text. Within a group a hash of the row decides between them, so retries agree.
     """
-    groups = near_duplicate_groups(docs, shingle, radius)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    # The ids grow with the corpus, and the order of a merge join also serves to find repeated ones.
-    kept = docs.join(firsts.hint("merge"), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(docs["*"])
+    row, content = spare_name("row"), F.xxhash64(F.struct("*").cast("string"))
+    identity = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", content.alias("content"))
+    docs = docs.withColumn(row, identity)
+    prints = docs.select(row, simhash("text", shingle).alias("fingerprint"))
+    members = _components(prints, row, radius, MAX_BUCKET)
+    firsts = members.groupBy("component").agg(F.min("first").alias(row))
+    # These grow with the corpus, and the order of a merge join also serves to find repeated rows.
+    return docs.join(firsts.hint("merge"), row, "left_semi").dropDuplicates([row]).drop(row)
+
+
+def _components(prints: DataFrame, name: str, radius: int, max_bucket: int) -> DataFrame:
+    """Each distinct `fingerprint` with its `component` and the `first` of its rows by `name`."""
+    firsts = prints.groupBy("fingerprint").agg(F.min(name).alias("first"))
+    firsts = materialize(firsts, "distinct-fingerprints")
+    components = connected_components(hamming_links(firsts, radius, max_bucket))
+    members = attach(firsts, components, node=F.col("fingerprint"))
+    return members.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
-def hamming_links(prints: DataFrame, radius: int, max_bucket: int = 256) -> DataFrame:
+def hamming_links(prints: DataFrame, radius: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Links (`a`, `b`) that connect any two distinct `fingerprint`s within `radius` bits.
 
     Each fingerprint goes into one bucket for each of the `covering_masks`. A bucket with more than

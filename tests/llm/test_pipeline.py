@@ -30,7 +30,7 @@ def test_the_decisions_of_each_stage_take_effect(spark, dataset):
     assert Counter(row.doc_id for row in good) == Counter([*range(1, 31), 5, 40, 41, 42, None])
     assert len(cleaned) == len(good) and all(row.n_chars == len(row.text) for row in cleaned)
     assert [row.doc_id for row in cleaned if "friends" in row.text] == [1]
-    assert sorted(row.doc_id for row in distinct) == [*range(1, 31), 40]
+    assert Counter(row.doc_id for row in distinct) == Counter([*range(1, 31), 40, None])
     assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 2
     placed = Counter(piece.doc_id for piece in packed for _ in range(piece.n_tokens))
     assert placed == Counter(row.doc_id for row in mixed for _ in words_of(row.text))

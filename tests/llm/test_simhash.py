@@ -73,4 +73,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = with_clashes(docs, "fingerprint", "component_id", "a.b")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id", "fingerprint") == [(2, "theirs"), (4, "theirs"), (7, "theirs")]
+    assert rows(kept, "doc_id", "fingerprint") == [(i, "theirs") for i in (2, 4, 7, None)]
+
+
+def test_shared_and_missing_ids_neither_lose_a_group_nor_keep_a_copy(spark):
+    a, b, c = map(prose, range(3))
+    docs = documents(spark, [a, a, b, b, b, c, c], [0, 1, 1, 2, None, 3, 3], list("tuvwxyz"))
+    kept = rows(drop_near_duplicates(docs.coalesce(1)), "doc_id", "text", "source")
+    assert [row[:2] for row in kept] == [(0, a), (1, b), (3, c)]
+    backwards = docs.coalesce(1).sortWithinPartitions("source", ascending=False)
+    assert rows(drop_near_duplicates(backwards), "doc_id", "text", "source") == kept
