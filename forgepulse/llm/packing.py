@@ -17,7 +17,7 @@ from forgepulse.sources.scratch import materialize
 SEQUENCE_COSTS = {length: 64 + length + length**2 / 65_536 for length in (512, 1024, 2048, 4096)}
 
 _COPIES_PER_TASK = 100_000
-_PIECE = ["doc_id", "copy", "start", "n_tokens"]
+_PIECE = ["doc_id", "version", "copy", "start", "n_tokens"]
 _PLACE = ["sequence_id", "offset", "capacity", "sequence_tokens"]
 
 
@@ -34,17 +34,17 @@ def pack_sequences(
     dealt by hash into shards of about `shard_pieces`, and each shard is packed by `best_fit`.
 
     A piece is the `n_tokens` from token `start` of `doc_id`. It lies at `offset` in `sequence_id`,
-    which has a `capacity` and holds `sequence_tokens`. Rows with the same id (null is one) and
-    length are all packed and told apart by `copy`, from 0. A document without tokens, or with a
-    null length, has one empty piece in no sequence. Ties go by a hash of the piece, so reruns
-    agree. Other columns are ignored.
+    which has a `capacity` and holds `sequence_tokens`. Rows with the same id (null is one) are all
+    packed. They are told apart by `version`, a hash of their `text` if there is such a column, and
+    then by `copy`, from 0. A document without tokens, or with a null length, has one empty piece in
+    no sequence. Ties go by a hash of the piece, so reruns agree. Other columns are ignored.
     """
     if not costs or min(costs) < 1:
         raise ValueError("at least one sequence length is needed, and all must be positive")
     longest = max(costs)
     length = F.greatest(word_count("text") if tokens is None else tokens, F.lit(0)).cast("long")
-    lengths = docs.select("doc_id", length.alias("length")).groupBy("doc_id", "length").count()
-    lengths = materialize(lengths, "lengths")
+    lengths = docs.select("doc_id", _version(docs), length.alias("length"))
+    lengths = materialize(lengths.groupBy(*lengths.columns).count(), "lengths")
     pieces = lengths.agg(F.sum(F.ceil(F.col("length") / longest) * F.col("count"))).first()[0]
     shards = (pieces or 0) // shard_pieces + 1
 
@@ -70,15 +70,26 @@ def assemble_sequences(docs: DataFrame, plan: DataFrame, tokens: Column | None =
     """The sequences of a `plan` from `pack_sequences`: `sequence_id`, `capacity`, their `tokens`
     without padding, and the `doc_ids` and `offsets` of their pieces.
 
-    `tokens` is a document's array of tokens, by default its words. Rows that share an id are taken
-    to be copies.
+    `tokens` is a document's array of tokens, by default its words. Documents are cut where they are
+    read, so no shuffled row is longer than a sequence. The job fails if the plan has a piece that
+    `docs` and `tokens` do not yield, as when it was made with another tokenizer.
     """
     tokens = F.regexp_extract_all("text", F.lit(WORD), 0) if tokens is None else tokens
-    whole = docs.dropDuplicates(["doc_id"]).select("doc_id", tokens.alias("tokens"))
-    content = F.slice("tokens", F.col("start") + 1, F.col("n_tokens")).alias("tokens")
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", content)))
+    plan = materialize(plan.where("n_tokens > 0"), "places")
+    longest = plan.agg(F.max("n_tokens")).first()[0] or 1
+
+    def piece_at(start: Column) -> Column:
+        return F.struct(start.alias("start"), F.slice("tokens", start + 1, longest).alias("tokens"))
+
+    cuts = F.inline_outer(F.transform(_starts(F.size("tokens"), longest), piece_at))
+    key = ["doc_id", "version", "start"]
+    whole = docs.select("doc_id", _version(docs), tokens.alias("tokens"))
+    contents = whole.select("doc_id", "version", cuts).dropDuplicates(key)
+    misfit = F.raise_error(F.format_string("the plan does not fit document %s", "doc_id"))
+    content = F.when(F.size("tokens") == F.col("n_tokens"), F.col("tokens")).otherwise(misfit)
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", content.alias("tokens"))))
     return (
-        lookup(plan.where("n_tokens > 0"), whole, ["doc_id"])
+        lookup(plan, contents, key, "left")
         .groupBy("sequence_id", "capacity")
         .agg(
             F.flatten(pieces["tokens"]).alias("tokens"),
@@ -140,16 +151,23 @@ def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[np.ndarray,
     return np.array(bins), np.array(offsets), capacities[bins], np.array(loads)[bins]
 
 
+def _version(docs: DataFrame) -> Column:
+    return F.xxhash64("text" if "text" in docs.columns else "doc_id").alias("version")
+
+
+def _starts(length: Column, longest: int) -> Column:
+    return F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), F.lit(longest))
+
+
 def _pieces(lengths: DataFrame, longest: int) -> DataFrame:
     last_copy, first = F.col("count") - 1, F.col("first")
     firsts = F.sequence(F.lit(0), last_copy, F.lit(_COPIES_PER_TASK))
     copies = F.sequence(first, F.least(first + _COPIES_PER_TASK - 1, last_copy))
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(longest))
     lots = lengths.withColumn("first", F.explode(firsts))
     return (
-        before_fan_out(lots, ["doc_id", "length", "first"])
+        before_fan_out(lots, ["doc_id", "version", "length", "first"])
         .withColumn("copy", F.explode(copies))
-        .withColumn("start", F.explode(starts))
+        .withColumn("start", F.explode(_starts(F.col("length"), longest)))
         .withColumn("n_tokens", F.least(F.col("length") - F.col("start"), F.lit(longest)))
         .select(*_PIECE)
     )

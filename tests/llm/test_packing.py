@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -84,6 +85,29 @@ def test_assembled_sequences_give_the_documents_back(spark):
     assert restored == list(map(words_of, texts))
 
 
+def test_different_texts_of_one_id_are_each_assembled(spark):
+    texts = [prose(0, 150), prose(1, 150), prose(1, 150), prose(2, 70), "a b", "c d"]
+    docs = documents(spark, texts, ids=[7, 7, 7, 7, None, None])
+    sequences = assemble_sequences(docs, pack_sequences(docs, {16: 20, 64: 66})).collect()
+    packed = [word for sequence in sequences for word in sequence.tokens]
+    assert sorted(packed) == sorted(words_of(" ".join(texts)))
+
+
+def test_a_very_long_document_is_not_copied_for_each_of_its_pieces(spark):
+    count = 1_000_000
+    ids = F.sequence(F.col("id") + 1, F.lit(count)).alias("ids")
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), ids)
+    plan = pack_sequences(docs, {64: 1}, tokens=F.size("ids"))
+    packed = assemble_sequences(docs, plan, F.col("ids")).select(F.explode("tokens"))
+    assert rows(packed.agg(F.count("*"), F.count_distinct("col"))) == [(count, count)]
+
+
+def test_a_plan_for_other_documents_is_refused(spark):
+    plan = pack_sequences(documents(spark, ["one two three"]))
+    with pytest.raises(SparkRuntimeException, match="does not fit document 0"):
+        assemble_sequences(documents(spark, ["four five six"]), plan).collect()
+
+
 def test_a_tokenizer_file_encodes_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "a": 1, "b": 2}, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
