@@ -3,19 +3,22 @@
 A parser gets the text, the anchor's start and end, and the place up to which its kind has been
 read. It returns the start and end of what it read and whether that is valid. None starts again
 inside what it has read, so a text costs time in proportion to its length.
+
+In an anchor, a 9 stands for any digit. Numbers are thus found by their shape, and the many that
+cannot be personal data never reach a parser.
 """
 
 import ipaddress
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 from string import ascii_lowercase, digits
 
 import ahocorasick
 
 _ALNUM = ascii_lowercase + digits
-_HEX = digits + "abcdef"
-_NINES = str.maketrans(digits, "9" * 10)
+_NINES = bytes.maketrans(digits.encode(), b"9" * 10)
 
 # These are always reported. Any other kind is left out where an earlier span covers it.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -25,6 +28,8 @@ CARD_LAYOUTS = ("9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999
 CARD_LAYOUTS += tuple("9" * length for length in range(14, 20))
 PHONE_LAYOUTS = ("(999) 999-9999", "999-999-9999", "999.999.9999")
 SSN_LAYOUTS = ("999-99-9999",)
+# Every way to write the first six digits of a card.
+_CARD_OPENINGS = ["9" + "".join(rest) for rest in product(("9", " 9", "-9"), repeat=5)]
 
 # Words that announce an account number or a secret, and the prefixes of well-known access keys.
 ACCOUNT_CUES = ("account", "acct", "passport", "routing", "ssn")
@@ -62,6 +67,10 @@ def _groups(
     return groups, end
 
 
+def _shape(text: str) -> str:
+    return text.encode().translate(_NINES).decode()
+
+
 def _digit_count(text: str) -> int:
     return sum(map(text.count, digits))
 
@@ -73,16 +82,18 @@ def _email(text: str, start: int, end: int, floor: int) -> Reading:
 
 
 def _ip(text: str, start: int, end: int, floor: int) -> Reading:
-    parts, last = _groups(text, start, digits, ".", 4)
-    return start, last, len(parts) == 4 and all(int(p.lstrip("0")[:4] or 0) <= 255 for p in parts)
+    first = _left(text, start, floor, digits)
+    parts, last = _groups(text, first, digits, ".", 4)
+    return first, last, len(parts) == 4 and all(int(p.lstrip("0")[:4] or 0) <= 255 for p in parts)
 
 
 def _laid_out(layouts: Sequence[str], text: str, start: int, end: int, floor: int) -> Reading:
-    shape = text[start : start + 20].translate(_NINES)
-    for layout in layouts:
+    shape = _shape(text[start : start + 20])
+    inside_number = start > 0 and _shape(text[start - 1 : start + 1]) == "99"
+    for layout in () if inside_number else layouts:
         if shape.startswith(layout) and not shape.startswith("9", len(layout)):
             return start, start + len(layout), True
-    return start, max(end, _right(text, start, digits)), False
+    return start, _right(text, start, digits), False
 
 
 def _card(text: str, start: int, end: int, floor: int) -> Reading:
@@ -136,8 +147,9 @@ def _url_login(text: str, start: int, end: int, floor: int) -> Reading:
 
 
 def _iban(text: str, start: int, end: int, floor: int) -> Reading:
-    first = _left(text, start, floor, ascii_lowercase)
-    groups = _groups(text[first : first + 43], 0, _ALNUM, " ")[0] if start - first == 2 else []
+    first = _left(text, start, floor, _ALNUM)
+    has_country = start - first == 1 and text[first] in ascii_lowercase
+    groups = _groups(text[first : first + 43], 0, _ALNUM, " ")[0] if has_country else []
     for count in range(len(groups), 0, -1):
         code, in_fours = "".join(groups[:count]), set(map(len, groups[: count - 1])) <= {4}
         if in_fours and 15 <= len(code) <= 34 and code[2:4].isdigit() and _digit_count(code) >= 8:
@@ -188,17 +200,17 @@ def _street(text: str, start: int, end: int, floor: int) -> Reading:
 # Each kind with its anchors and its parser, in the order in which spans with one start are listed.
 KINDS = {
     "email": (["@"], _email),
-    "ip": (digits, _ip),
-    "card": (digits, _card),
-    "phone": ([f"+{digit}" for digit in digits], _phone),
-    "adjoining_card": (digits, _adjoining_card),
-    "adjoining_phone": ([f"+{digit}" for digit in digits], _adjoining_phone),
+    "ip": (["9.9"], _ip),
+    "card": (_CARD_OPENINGS, _card),
+    "phone": (["+9"], _phone),
+    "adjoining_card": (CARD_LAYOUTS, _adjoining_card),
+    "adjoining_phone": (["+9"], _adjoining_phone),
     "local_phone": (["tel:", "phone:", "fax:"], _local_phone),
-    "national_phone": (digits + "(", partial(_laid_out, PHONE_LAYOUTS)),
-    "ssn": (digits, partial(_laid_out, SSN_LAYOUTS)),
-    "ipv6": (["::", *(f":{sign}" for sign in _HEX)], _ipv6),
+    "national_phone": (PHONE_LAYOUTS, partial(_laid_out, PHONE_LAYOUTS)),
+    "ssn": (SSN_LAYOUTS, partial(_laid_out, SSN_LAYOUTS)),
+    "ipv6": ([f":{sign}" for sign in ":9abcdef"], _ipv6),
     "url_login": (["://"], _url_login),
-    "iban": (digits, _iban),
+    "iban": ([f"{letter}99" for letter in ascii_lowercase], _iban),
     "account": (ACCOUNT_CUES, _account),
     "secret": (SECRET_CUES, _secret),
     "access_key": (KEY_PREFIXES, _access_key),
@@ -224,7 +236,7 @@ def anchor_automaton() -> ahocorasick.Automaton:
 def expand_anchors(automaton: ahocorasick.Automaton, text: str) -> list[tuple[str, int, int]]:
     """The valid (kind, start, end) in a text without A to Z, by start and then by kind."""
     names, read, spans = list(KINDS), [0] * len(KINDS), []
-    for last, (length, kinds) in automaton.iter(text):
+    for last, (length, kinds) in automaton.iter(_shape(text)):
         anchor = last + 1 - length
         for kind, parser in kinds:
             if anchor >= read[kind]:
