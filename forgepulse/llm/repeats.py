@@ -12,10 +12,10 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.llm.frames import FREE_SHUFFLES, attach, spare_name
+from forgepulse.llm.frames import FREE_SHUFFLES, attach
 from forgepulse.llm.suffixes import Buckets
 from forgepulse.operators.skew import before_fan_out
 from forgepulse.session import scoped_settings
@@ -56,17 +56,18 @@ def remove_repeats(
     removed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
     per_doc = spans.groupBy("doc_id").agg(removed)
 
-    whole = spare_name("bytes")
-    resumes = F.array_prepend(F.col("removed.end"), 0)
-    pauses = F.array_append(F.col("removed.start"), F.length(whole))
-    parts = F.zip_with(resumes, pauses, lambda a, b: F.substring(whole, a + 1, b - a))
+    def between_spans(whole: Column) -> Column:
+        resumes = F.array_prepend(F.col("removed.end"), 0)
+        pauses = F.array_append(F.col("removed.start"), F.length(whole))
+        return F.zip_with(resumes, pauses, lambda a, b: F.substring(whole, a + 1, b - a))
+
+    # Spark copies a binary column at each use, but not the argument of a lambda.
+    parts = F.transform(F.array(F.coalesce("text", F.lit("")).cast("binary")), between_spans)[0]
     return (
         attach(docs, per_doc, doc_id=F.col("doc_id"))
-        .withColumn(whole, F.coalesce("text", F.lit("")).cast("binary"))
         .withColumn("removed", F.coalesce("removed", F.array()))
         .withColumn("kept_bytes", F.array_join(parts.cast("array<string>"), "").cast("binary"))
         .withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
-        .drop(whole)
     )
 
 

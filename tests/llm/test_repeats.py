@@ -54,6 +54,14 @@ def test_odd_long_and_borderline_texts(spark):
     assert_like_brute_force(spark, texts, 100)
 
 
+def test_a_text_of_ten_megabytes_is_cut_in_eighty_thousand_places(spark):
+    passage = random.Random(0).randbytes(55).hex()
+    text = "".join(f"{passage}<{number:08d}{str(number)[::-1]}>" for number in range(80_000))
+    (cut,) = remove_repeats(documents(spark, [text])).collect()
+    assert len(cut.removed) > 79_000 and cut.kept_text.count(passage) == 1
+    assert len(cut.kept_bytes) + sum(span.end - span.start for span in cut.removed) == len(text)
+
+
 @pytest.mark.parametrize("window", [1, 7, 23])
 def test_other_windows_on_a_tiny_alphabet(spark, window):
     rng = random.Random(window)
