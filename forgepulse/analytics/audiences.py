@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.names import is_person
 from forgepulse.operators.pairs import match_within_groups
-from forgepulse.operators.skew import lookup, top_k_per_group
+from forgepulse.operators.skew import lookup, top_k_per_group, with_sum_before
 from forgepulse.sources.scratch import materialize
 
 # Two repositories are related only if at least this many people act in both.
@@ -19,6 +19,9 @@ MIN_SHARED = 2
 # Keeps a bound that is computed in floating point on the safe side.
 _MARGIN = 1 - 1e-9
 
+# People of about the same reach are numbered in this many blocks, each by a task of its own.
+_BLOCKS = 1024
+
 
 def audience_edges(events: DataFrame) -> DataFrame:
     """The distinct pairs of a person (`actor`) and a `repo` that they acted in."""
@@ -138,19 +141,22 @@ def _partners(repos: DataFrame, overlaps: DataFrame, k: int) -> DataFrame:
 def similar_repos(events: DataFrame, min_jaccard: float = 0.3, min_people: int = 5) -> DataFrame:
     """All pairs of repositories with `min_people` each and an overlap of at least `min_jaccard`.
 
-    This partitions and enumerates (Arasu, Ganti and Kaushik, VLDB 2006). People are hashed into so
+    This partitions and enumerates (Arasu, Ganti and Kaushik, VLDB 2006). People are dealt into so
     few parts that two similar audiences must share three people of one part, and only repositories
     with such a trio in common are compared. A part holds about a dozen people of an audience of any
-    size, so the trios grow in step with the edges.
+    size, so the trios grow in step with the edges. People who act almost everywhere form a trio
+    only where they alone make up most of the overlap that is needed.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
     edges = _shareable_edges(events).where(F.col("size") >= min_people)
     size_a, size_b = F.col("a.size"), F.col("b.size")
     could_match = (F.col("a") < F.col("b")) & (size_a / size_b >= min_jaccard)
-    candidates = match_within_groups(_teams(edges, min_jaccard, min_people), ["team"], could_match)
+    teams = _teams(_by_reach(edges), min_jaccard, min_people)
+    met = match_within_groups(teams, ["team"], could_match, F.col("seeks"), F.col("sought"))
+    sides = (F.struct(f"{side}.size", f"{side}.repo").alias(side) for side in "ab")
     return (
-        _in_both(candidates.select("a", "b").distinct(), edges, edges)
+        _in_both(met.select(*sides).distinct(), edges, edges)
         .groupBy("a", "b")
         .count()
         .select(
@@ -162,32 +168,57 @@ def similar_repos(events: DataFrame, min_jaccard: float = 0.3, min_people: int =
     )
 
 
+def _by_reach(edges: DataFrame) -> DataFrame:
+    """Put all people in one order, roughly widest first. Adds how many of the audience are `wider`,
+    and the person's `turn` among all those of about their reach."""
+    edges = edges.withColumn("octave", F.floor(F.log2("reach")))
+    block = F.pmod(F.xxhash64("actor"), F.lit(_BLOCKS)) - F.col("octave") * _BLOCKS
+    people = edges.select("actor", "octave").distinct()
+    turns = with_sum_before(people, "turn", F.lit(1), ["octave"], ["actor"], block).drop("octave")
+    placed = with_sum_before(edges, "wider", F.lit(1), ["repo"], ["actor"], block)
+    return materialize(lookup(placed, turns, ["actor"]), "by-reach")
+
+
 def _teams(edges: DataFrame, min_jaccard: float, min_people: int) -> DataFrame:
     """A hash of each `team` of a repository: three people of one part, or fewer if a similar pair
     may share fewer.
 
-    The number of parts is a power of two that follows the larger audience of a pair, so an audience
-    is also cut as finely as its larger partners would be.
+    The number of parts is a power of two that follows the larger audience of a pair. An audience is
+    thus `sought` with its own number, and `seeks` with that of every larger partner it may have.
+    Where a pair must share more people than are sure to hold a team, so many of the widest are
+    left out. People take the parts in turn, so the widest are never in the same one by chance.
     """
-    least_shared = math.ceil(2 * max(min_people, 1) * min_jaccard / (1 + min_jaccard) * _MARGIN)
-    team_size = min(least_shared, 3)
+    share = min_jaccard / (1 + min_jaccard) * _MARGIN
+    team_size = min(math.ceil(2 * max(min_people, 1) * share), 3)
+    size, parts = F.col("size"), F.expr("shiftleft(1L, int(level))")
+    teamless = (team_size - 1) * parts
 
     def level(shared: Column) -> Column:
-        parts = (F.ceil(shared) - 1) / max(team_size - 1, 1)
-        return F.floor(F.log2(F.greatest(F.floor(parts), F.lit(1)) + 0.5))
-
-    levels = F.sequence(level(F.col("size") * min_jaccard * _MARGIN), level(F.col("size")))
-    part = F.pmod(F.xxhash64("actor"), F.expr("shiftleft(1L, int(level))"))
+        most_parts = (F.ceil(shared) - 1) / max(team_size - 1, 1)
+        return F.floor(F.log2(F.greatest(F.floor(most_parts), F.lit(1)) + 0.5))
+
+    def is_needed(least_partner: Column) -> Column:
+        return F.col("wider") >= F.ceil((size + least_partner) * share) - teamless - 1
+
+    own_level = level(size * min_jaccard * _MARGIN)
+    is_own = F.col("level") == own_level
+    seeks = is_needed(F.greatest(size, F.when(~is_own, teamless / min_jaccard)))
+    sought = is_own & is_needed(F.greatest(size * min_jaccard, F.lit(min_people)))
+    person = F.struct(F.xxhash64("actor").alias("id"), seeks.alias("seeks"), sought.alias("sought"))
+    part = F.pmod(F.col("turn") + F.hash("octave"), parts)
     teams = (
-        edges.withColumn("level", F.explode(levels))
+        edges.withColumn("level", F.explode(F.sequence(own_level, level(size))))
+        .where(seeks | sought)
         .groupBy("size", "repo", F.col("level").alias("team"), part)
-        .agg(F.sort_array(F.collect_list(F.xxhash64("actor"))).alias("people"))
+        .agg(F.sort_array(F.collect_list(person)).alias("people"))
+        .withColumns({"seeks": F.lit(True), "sought": F.lit(True)})
     )
     for _ in range(team_size):
         teams = teams.select("*", F.posexplode("people")).select(
             "size",
             "repo",
-            F.xxhash64("team", "col").alias("team"),
+            F.xxhash64("team", "col.id").alias("team"),
+            *((F.col(role) & F.col("col")[role]).alias(role) for role in ("seeks", "sought")),
             F.slice("people", F.col("pos") + 2, F.size("people")).alias("people"),
         )
     return teams.drop("people")

@@ -15,19 +15,23 @@ def match_within_groups(
     keys: Sequence[str],
     matches: Column,
     seekers: Column | None = None,
+    sought: Column | None = None,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Rows of `keys`, `a` and `b` for the members of a group for which `matches` holds.
 
     `a` and `b` are structs of the other columns, and `matches` must rule out a member meeting
     itself. If only some members are `seekers`, only they appear as `a`, and the others never meet.
+    Likewise, only those that are `sought` appear as `b`.
+
     Either side is cut into tiles of about `tile_size` members, and each two tiles meet in a task of
     their own, so no task ever holds or compares a whole large group.
     """
-    seekers = F.lit(True) if seekers is None else seekers
+    seekers, sought = (F.lit(True) if side is None else side for side in (seekers, sought))
     member = F.struct(*[name for name in members.columns if name not in keys])
-    sizes = members.groupBy(*keys).agg(F.count_if(seekers).alias("_a"), F.count("*").alias("_b"))
-    tiled = lookup(members, sizes.where("_a > 0 AND _b > 1"), keys)
+    sizes = members.groupBy(*keys).agg(F.count_if(seekers), F.count_if(sought), F.count("*"))
+    sizes = sizes.toDF(*keys, "_a", "_b", "_all").where("_a > 0 AND _b > 0 AND _all > 1")
+    tiled = lookup(members, sizes, keys)
 
     def own_tile(side: str) -> Column:
         return F.pmod(F.xxhash64(member), F.ceil(F.col(side) / tile_size))
@@ -37,7 +41,7 @@ def match_within_groups(
 
     meeting = [*keys, "_i", "_j"]
     left = tiled.where(seekers).select(*keys, own_tile("_a"), every_tile("_b"), member)
-    right = tiled.select(*keys, every_tile("_a"), own_tile("_b"), member)
+    right = tiled.where(sought).select(*keys, every_tile("_a"), own_tile("_b"), member)
     left, right = left.toDF(*meeting, "a"), right.toDF(*meeting, "b")
     met = before_fan_out(left, meeting).join(before_fan_out(right, meeting), meeting)
     return met.where(matches).select(*keys, "a", "b")

@@ -54,6 +54,17 @@ def test_no_similar_pair_is_missed(spark, people_of_every_reach, min_jaccard, mi
     assert_same_rows(rows(similar_repos(events, min_jaccard, min_people)), expected)
 
 
+def test_pairs_of_any_sizes_are_found_with_the_least_overlap_that_counts(spark):
+    sizes = [(a, b) for a in range(5, 42) for b in range(a, a * 10 // 3 + 1)]
+    acts = []
+    for a, b in sizes:
+        shared = -(-3 * (a + b) // 13)
+        for side, people in (("a", range(a)), ("b", range(a - shared, a - shared + b))):
+            acts += [(f"{a}-{b}/{side}", f"{a}-{b}-{person}") for person in people]
+    found = similar_repos(spark.createDataFrame(acts, "repo string, actor string"))
+    assert set(rows(found, "repo_a", "repo_b")) == {(f"{a}-{b}/a", f"{a}-{b}/b") for a, b in sizes}
+
+
 def test_coordinated_stars_are_exact_around_viral_repositories(spark, tmp_path):
     draw = random.Random(5)
     stars = [

@@ -177,6 +177,22 @@ def test_small_audiences_of_wide_people_are_compared_only_if_similar(spark, pair
     assert 5_000 < found <= pairs_made() < 1.5 * found
 
 
+@pytest.mark.parametrize("wide, least_size", [(3, 7), (4, 10), (6, 20)])
+def test_a_few_people_in_every_audience_bring_no_repositories_together(
+    spark, pairs_made, wide, least_size
+):
+    """Repositories of many sizes come in twins, and share only the wide people with all others."""
+    twins, place = F.floor(F.col("id") / 2), F.col("place")
+    places = F.explode(F.sequence(F.lit(1), least_size + twins % 20)).alias("place")
+    person = F.when(place <= wide, place).otherwise((twins + 1) * 100 + place)
+    events = spark.range(4_000).select("id", places)
+    events = events.select(_named("org/repo", F.col("id")), _named("user", person))
+    found = similar_repos(events.toDF("repo", "actor"))
+    assert rows(found.groupBy("jaccard").count()) == [(1.0, 2_000)]
+    # Eight million pairs share the wide people. Twins meet once for each of their trios.
+    assert pairs_made() < 250 * 2_000
+
+
 @pytest.mark.parametrize("spread_out", [True, False])
 def test_crowds_of_different_accounts_make_few_pairs(spark, pairs_made, spread_out):
     """After a burst, accounts star two more repositories: days apart, or in crossing crowds."""
