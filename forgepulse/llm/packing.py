@@ -102,7 +102,8 @@ def assemble_sequences(docs: DataFrame, plan: DataFrame, tokens: Column | None =
 def token_ids(spark: SparkSession, vocabulary: str, text: Column | str = "text") -> Column:
     """The ids of a whole text's tokens, by the `tokenizers` JSON file at `vocabulary`.
 
-    A null text has none.
+    A null text has none. The name of a special token in a text is ordinary text, so a document
+    cannot pose as two.
     """
     definition = Folder(spark, vocabulary).read_text("")
 
@@ -112,6 +113,7 @@ def token_ids(spark: SparkSession, vocabulary: str, text: Column | str = "text")
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True
         for batch in batches:
             texts = batch.fill_null("").to_pylist()
             encoded = (tokenizer.encode(one, add_special_tokens=False) for one in texts)

@@ -115,3 +115,12 @@ def test_a_tokenizer_file_encodes_whole_texts(spark, tmp_path):
     tokenizer.save(f"{tmp_path}/words.json")
     ids = documents(spark, ["a b x a", None]).select(token_ids(spark, f"{tmp_path}/words.json"))
     assert ids.collect() == [([1, 2, 0, 1],), ([],)]
+
+
+def test_a_text_cannot_spell_a_special_token(spark, tmp_path):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "a": 1}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.add_special_tokens(["<end>"])
+    tokenizer.save(f"{tmp_path}/words.json")
+    ids = documents(spark, ["a <end> a"]).select(token_ids(spark, f"{tmp_path}/words.json"))
+    assert ids.collect() == [([1, 0, 1],)]
