@@ -10,9 +10,8 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from forgepulse.llm.frames import spare_name
+from forgepulse.llm.frames import rows_that_pass, with_new_texts
 from forgepulse.llm.line_templates import drop_recurring_lines
 from forgepulse.llm.mixing import mix_documents
 from forgepulse.llm.packing import assemble_sequences, pack_sequences
@@ -30,9 +29,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Only `text` is judged, so repeated rows stay or go together and other nulls do not matter.
     """
     model = fit_line_model(docs, read_corpus_table(spark, sf_dir, "labels"))
-    row = spare_name("row")
-    judged = judge_quality(docs.select("text", F.struct("*").alias(row)), model)
-    return judged.where("kept").select(f"{row}.*")
+    return rows_that_pass(docs, partial(judge_quality, model=model), "kept")
 
 
 def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,12 +38,7 @@ def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     No row goes here: texts that end up empty are one group of copies for the next stage. A null
     text stays null, equal texts count once and change alike, and a null id is the last of all.
     """
-    row = spare_name("row")
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias(row))
-    cleaned = drop_recurring_lines(wrapped, keep_first=True)
-    updated = F.col(row).withField("text", F.col("text"))
-    updated = updated.withField("n_chars", F.length("text").cast("long"))
-    return cleaned.select(updated.alias(row)).select(f"{row}.*")
+    return with_new_texts(docs, partial(drop_recurring_lines, keep_first=True), "text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

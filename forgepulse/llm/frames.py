@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +28,26 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def rows_that_pass(
+    rows: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column | str
+) -> DataFrame:
+    """The rows for which `passes` holds after `judge`, with just their own columns, unchanged."""
+    row = spare_name("row")
+    return judge(rows.withColumn(row, F.struct("*"))).where(passes).select(f"{row}.*")
+
+
+def with_new_texts(
+    docs: DataFrame, change: Callable[[DataFrame], DataFrame], text: str
+) -> DataFrame:
+    """`docs` with the texts that `change` puts in the column `text`. Their `n_chars` is updated if
+    they have one, and their other columns are unchanged."""
+    row = spare_name("row")
+    updated = F.col(row).withField("text", F.col(text))
+    if "n_chars" in docs.columns:
+        updated = updated.withField("n_chars", F.length(text).cast("long"))
+    return change(docs.withColumn(row, F.struct("*"))).select(updated.alias(row)).select(f"{row}.*")
+
+
 def attach(rows: DataFrame, facts: DataFrame, **keys: Column) -> DataFrame:
     """Left-join `facts`, which hold each key once, to `rows`. Null keys match each other.
 
