@@ -55,14 +55,16 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     The smallest id stays, and a null id is the last of all. Rows that share an id are judged each
     by its own text. Within a group a hash of the row decides between them, so retries agree.
     """
-    row, content = spare_name("row"), F.xxhash64(F.struct("*").cast("string"))
-    identity = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", content.alias("content"))
-    docs = docs.withColumn(row, identity)
+    # Plain columns, unlike a struct, let the last step reuse the partitioning of the join.
+    key = [spare_name("id"), spare_name("content")]
+    hashes = F.xxhash64("doc_id"), F.xxhash64(F.struct("*").cast("string"))
+    docs = docs.withColumns(dict(zip(key, hashes)))
+    row = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", *key).alias("row")
     prints = docs.select(row, simhash("text", shingle).alias("fingerprint"))
-    members = _components(prints, row, radius, MAX_BUCKET)
-    firsts = members.groupBy("component").agg(F.min("first").alias(row))
+    members = _components(prints, "row", radius, MAX_BUCKET)
+    firsts = members.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
     # These grow with the corpus, and the order of a merge join also serves to find repeated rows.
-    return docs.join(firsts.hint("merge"), row, "left_semi").dropDuplicates([row]).drop(row)
+    return docs.join(firsts.hint("merge"), key, "left_semi").dropDuplicates(key).drop(*key)
 
 
 def _components(prints: DataFrame, name: str, radius: int, max_bucket: int) -> DataFrame:

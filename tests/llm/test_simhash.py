@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from forgepulse.llm import queries
 from forgepulse.llm.simhash import covering_masks, drop_near_duplicates, hamming_links
-from tests.compare import rows
+from tests.compare import plan_of, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 
 
@@ -83,3 +83,9 @@ def test_shared_and_missing_ids_neither_lose_a_group_nor_keep_a_copy(spark):
     assert [row[:2] for row in kept] == [(0, a), (1, b), (3, c)]
     backwards = docs.coalesce(1).sortWithinPartitions("source", ascending=False)
     assert rows(drop_near_duplicates(backwards), "doc_id", "text", "source") == kept
+
+
+def test_texts_are_not_shuffled_again_after_they_meet_the_decisions(spark):
+    plan = plan_of(drop_near_duplicates(documents(spark, [prose(1), prose(1)])))
+    after_the_join, join, _ = plan.partition("SortMergeJoin")
+    assert join and "Exchange" not in after_the_join
