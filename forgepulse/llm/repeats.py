@@ -50,7 +50,8 @@ def remove_repeats(
 
     Adds `removed` (the spans), `kept_bytes` (the rest, concatenated) and `kept_text` (the same as
     a string, with U+FFFD where a cut split a character), in place of any columns of these names.
-    A null text is an empty one. Every row comes back; one without an id keeps its whole text.
+    A null text is an empty one. Every row comes back; one without an id keeps its whole text, and
+    rows that share an id lose the same spans, so they should be copies.
     """
     spans = repeated_spans(docs, window, layout)
     removed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
