@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.times import event_day
 from forgepulse.operators.copies import newest_copies, recency
 from forgepulse.operators.normalize import conform_events, rejected, valid
+from forgepulse.operators.sieve import split_by_keys
 from forgepulse.operators.skew import lookup
 from forgepulse.plans.store import REFUSED_BATCHES, refused_batches, without_batches
 from forgepulse.schemas import DATE, EVENT_COLUMNS, EVENTS, FLAT_BATCHES, LONG, TEXT, schema
@@ -28,8 +29,15 @@ class UniqueEvents:
         self.quarantine = Table(spark, f"{location}/quarantine", quarantined)
 
     def build(self, history: DataFrame) -> None:
-        """Start the table with the newest copy of each id in `history`."""
-        self.rows.replace(newest_copies(history).withColumn("change", F.lit("kept")))
+        """Start the table with the newest copy of each id in `history`.
+
+        The ids are counted first, so that the rows without a second copy need no shuffle.
+        """
+        history = history.where(F.col("id").isNotNull()).select(*EVENT_COLUMNS)
+        repeated = history.groupBy("id").count().where(F.col("count") > 1).select("id")
+        contested, single = split_by_keys(history, materialize(repeated, "repeated-ids"), ["id"])
+        newest = single.unionByName(newest_copies(contested))
+        self.rows.replace(newest.withColumn("change", F.lit("kept")))
 
     def merge(self, flat: DataFrame) -> None:
         """Upsert flat batches by id, and quarantine the rows without an id or a usable time.
@@ -45,8 +53,8 @@ class UniqueEvents:
         precedence = recency((F.col("change") != "kept").alias("merged"))
         incoming = newest_copies(valid(vetted)).withColumn("change", F.lit("inserted"))
         incoming = materialize(incoming, "incoming-events")
-        # Narrowing the table first spares it a shuffle whenever the incoming ids measure small.
-        rivals = self.read().join(incoming.select("id"), "id", "left_semi")
+        # Narrowing the table first keeps the shuffle to about the size of the incoming rows.
+        rivals, _ = split_by_keys(self.read(), incoming, ["id"])
         rivals = rivals.select("id", precedence.alias("rival"), F.col("change").alias("was"))
         wins = F.col("rival").isNull() | (precedence < F.col("rival"))
         change = F.when(F.col("was") != "inserted", "updated").otherwise("inserted")
@@ -86,8 +94,9 @@ class DailyCounts:
             self.merged_runs.write(new_runs.select("run_id").distinct(), tag)
             refused = self.refused.read([self.refused.write(refused_batches(new_runs), tag)])
             added = materialize(self._count(without_batches(new_runs, refused)), "added-counts")
-            stored = lookup(self.read(), added.select(*self.KEYS), self.KEYS, "left_semi")
-            totals = stored.union(added).groupBy(*self.KEYS).agg(F.sum("count").alias("count"))
+            stored, _ = split_by_keys(self.read(), added, self.KEYS)
+            paired = lookup(added, stored.withColumnRenamed("count", "before"), self.KEYS, "left")
+            totals = paired.withColumn("count", F.col("count") + F.zeroifnull("before"))
             self.counts.upsert(totals, tag)
 
     def read(self) -> DataFrame:

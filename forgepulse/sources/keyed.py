@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgepulse import schemas
+from forgepulse.operators.sieve import split_by_keys
+from forgepulse.operators.skew import lookup
 from forgepulse.sources.tables import Table, first_to_merge
 
 
@@ -62,5 +64,8 @@ class KeyedTable:
         folded, changes = self.table.read(folders[:1]), self.table.read(folders[1:])
         newest = F.max_by(F.struct(*changes.columns), "revision").alias("row")
         changed = changes.groupBy(*self.keys).agg(newest).select("row.*")
-        same_key = [folded[key].eqNullSafe(changes[key]) for key in self.keys]
-        return folded.join(changes, same_key, "left_anti").unionByName(changed)
+        # Joining all of `folded` would shuffle it whole once the changes outgrow a broadcast.
+        doubtful, untouched = split_by_keys(folded, changes, self.keys)
+        marks = changes.select(*self.keys, F.lit(True).alias("_replaced"))
+        spared = lookup(doubtful, marks, self.keys, "left").where(F.col("_replaced").isNull())
+        return untouched.unionByName(spared.drop("_replaced")).unionByName(changed)
