@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.ordering import newest_first, nulls_last
+from forgepulse.operators.sizing import summarize_in_small_tasks
 from forgepulse.schemas import EVENT_COLUMNS
 
 # Between copies stored at the same time, the least row by these columns wins.
@@ -52,8 +53,12 @@ def newest_copies(events: DataFrame) -> DataFrame:
 def refetch_inflation(events: DataFrame) -> DataFrame:
     """For every bar that the dashboard could show, its stored rows against its distinct events.
 
-    A row without an id counts as an event of its own.
+    A row without an id counts as an event of its own. The counting is done by this call.
     """
+    return summarize_in_small_tasks(events, _inflation_of_bars, "refetch-inflation")
+
+
+def _inflation_of_bars(events: DataFrame) -> DataFrame:
     bars = events.unpivot("id", _CHART_DIMENSIONS, "dimension", "label").where(
         F.col("label").isNotNull() | (F.col("dimension") == "repo")
     )
