@@ -6,6 +6,7 @@ from pyspark.sql.types import StructField
 
 from forgepulse.functions.times import HOUR, time_slot
 from forgepulse.functions.variants import document_value, json_kind, string_value, with_document
+from forgepulse.operators.sizing import summarize_in_small_tasks
 from forgepulse.operators.skew import lookup
 from forgepulse.schemas import EVENT_COLUMNS, EVENTS, TEXT
 from forgepulse.sources.scratch import materialize
@@ -15,7 +16,12 @@ def profile_events(events: DataFrame) -> DataFrame:
     """Nulls, exact distinct values, blanks, padding and greatest length of each event column.
 
     Values are counted first, so every measure is taken once per distinct value and in one scan.
+    The counting is done by this call.
     """
+    return summarize_in_small_tasks(events, _column_profiles, "column-profiles")
+
+
+def _column_profiles(events: DataFrame) -> DataFrame:
     cells = F.array(*[_cell(column) for column in EVENTS])
     # One row of weight 0 gives every column its line even if the table is empty.
     placeholder = events.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("weight"))

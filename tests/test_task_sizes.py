@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from forgepulse.operators import copies, sizing
+from forgepulse.operators import copies, quality, sizing
 from tests import builders
 from tests.compare import rows
 from tests.shuffles import shuffles_of, shuffles_of_writes
@@ -35,3 +35,12 @@ def test_the_events_of_one_bar_are_counted_in_small_tasks(events):
     bars, values_per_task = with_values_per_task(copies.refetch_inflation, events)
     assert values_per_task <= 2 * ROWS_PER_TASK
     assert rows(bars) == [("repo", "acme/api", STORED, STORED // 2, 2.0)]
+
+
+def test_the_values_of_a_column_are_counted_in_small_tasks(events):
+    profiles, values_per_task = with_values_per_task(quality.profile_events, events)
+    assert values_per_task <= 2 * ROWS_PER_TASK
+    assert rows(profiles.where("nulls < total_rows")) == [
+        ("id", STORED, 0, STORED // 2, 0, 0, 5),
+        ("repo", STORED, 0, 1, 0, 0, 8),
+    ]
