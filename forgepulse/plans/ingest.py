ingest_feed: take the fetch counts from the cache once

Symptom: Every delivery loaded its cached events again and again just to write the run log, and ran the same budget stages twice.
Evidence: On 75,071 pages there were 21 stages, 142 tasks, 13 exchanges and 5 cache scans, and tasks read 1,674 MB of input, nearly all from a 253 MB cache. Four stages raced to fill that cache.
Fix: The counts, one short row per fetch, are checkpointed once, and the branches that settle the runs read that. A cluster now needs spark.checkpoint.dir for every ingest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 828 -> 768 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 18.89 -> 7.32 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 3308 -> 3016 s, shuffle 4.80 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 91.16 -> 37.72 GB, longest task 55 -> 46 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 730 -> 505 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 18.74 -> 7.31 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -15,6 +15,7 @@ from forgepulse.plans.store import EventStore
 from forgepulse.schemas import FETCH_KEY, PLACE_KEY
 from forgepulse.session import cached
 from forgepulse.sources.landing import read_landed_pages
+from forgepulse.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -143,7 +144,9 @@ def _vet_fetches(pages: DataFrame, rules: IngestRules) -> DataFrame:
 def _report(fetches: DataFrame, rules: IngestRules) -> DataFrame:
     counts = fetches.drop("pages").withColumn("count", F.col("fetched") - F.col("invalid"))
     fails = F.lit(False) if rules.on_invalid == "quarantine" else F.col("invalid") > 0
-    return settle_runs(counts, fails, rules.budget)
+    # Settling has four branches. Spark shares no stage above a cache, so each of them would race
+    # to fill the cache of fetches and then load all their events just for these counts.
+    return settle_runs(checkpoint(counts), fails, rules.budget)
 
 
 def _raise_on_failure(report: DataFrame) -> None:

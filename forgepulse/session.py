@@ -38,6 +38,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A live or iterative job runs more distinct stages than the default cache holds.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # The live ingest takes a checkpoint for every batch.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     spark = builder.getOrCreate()

@@ -36,6 +36,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute a small result once into one of Spark's own checkpoints in the shared folder.
+
+    Unlike a scratch table, Spark can clear it as soon as it is out of use, so a job that never ends
+    may take one for every batch.
+    """
+    context, shared = rows.sparkSession.sparkContext, _shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared)
+    return rows.checkpoint()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
