stream_ingest_feed: shuffle the pages of a batch once

Symptom: Each batch shuffled its bodies to share out the decoding, then shuffled and sorted all decoded events again to assemble the fetches.
Evidence: On 75,071 pages the query wrote 357 MB of shuffle, 80 MB of it in that second shuffle, with 91 stages, 71 exchanges and 0.44 GB of disk.
Fix: Pages are dealt out by fetch instead of by page, so one task decodes and assembles them. A task gets half a split, since fetches differ in size. A large run still spreads over all cores; all attempts of one fetch share a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 825 -> 919 s, shuffle 3.63 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 19.87 -> 8.44 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 3177 -> 2873 s, shuffle 22.03 -> 16.72 GB, spill 0.00 -> 0.00 GB, read 121.00 -> 51.19 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 271 -> 202 MB; with hot keys, at 1 GB of input CPU 844 -> 895 s, shuffle 3.63 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 20.14 -> 8.45 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -13,7 +13,10 @@ def spread(rows: DataFrame, keys: Sequence[str], always: bool = False) -> DataFr
     has enough splits and is left as it is.
     """
     cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
-    return rows.repartition(max(cores, splits), *keys) if always or splits * 2 <= cores else rows
+    if always:
+        # Keys differ in size, so a task gets half a split on average to stay below a whole one.
+        return rows.repartition(max(cores, splits * 2), *keys)
+    return rows.repartition(cores, *keys) if splits * 2 <= cores else rows
 
 
 def before_fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

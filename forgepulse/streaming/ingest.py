@@ -8,7 +8,7 @@ from forgepulse.operators.skew import spread
 from forgepulse.plans.export import refresh_export
 from forgepulse.plans.ingest import DEFAULT_RULES, IngestRules, ingest_pages
 from forgepulse.plans.store import EventStore
-from forgepulse.schemas import PAGE_KEY
+from forgepulse.schemas import FETCH_KEY
 from forgepulse.sources.landing import decode_landed
 from forgepulse.streaming.job import LiveJob
 
@@ -38,7 +38,8 @@ class FeedIngest(LiveJob):
 
     def store(self, batch: DataFrame, tag: str) -> None:
         # A run comes as one file, so a large one would otherwise be decoded by a single task.
-        pages = spread(decode_landed(batch, self.tables.torn_lines), PAGE_KEY, always=True)
+        # The few pages of a fetch stay together, so assembling them takes no second shuffle.
+        pages = spread(decode_landed(batch, self.tables.torn_lines), FETCH_KEY, always=True)
         ingest_pages(pages, self.tables, self.rules, self.clock)
         if self.export:
             refresh_export(self.tables.events, self.export)

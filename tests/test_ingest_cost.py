@@ -4,13 +4,19 @@ The repeated pages and invalid events are made up for the tests.
 """
 
 from contextlib import contextmanager
+from unittest.mock import patch
 from uuid import uuid4
 
+from pyspark.sql import functions as F
+
+from forgepulse.operators.pages import assemble_fetches
 from forgepulse.plans.ingest import IngestRules, ingest_pages
 from forgepulse.plans.store import EventStore
+from forgepulse.streaming.ingest import FeedIngest
 from tests import builders
 from tests.builders import body, page
-from tests.compare import rows
+from tests.compare import rows, values
+from tests.shuffles import shuffles_of
 
 RULES = IngestRules(budget=5)
 
@@ -64,3 +70,21 @@ def test_a_delivery_may_be_empty_or_hold_copies_restarts_and_nulls(spark, tmp_pa
     assert store.events.exists()
     ingest_pages(builders.pages(spark, ODD_PAGES), store, RULES)
     assert_holds_the_odd_pages(store)
+
+
+def test_a_streamed_run_is_shuffled_once_and_still_shared_by_all_cores(spark, tmp_path):
+    one_file = builders.pages(spark, [page(1, place) for place in range(2000)]).coalesce(1)
+    with patch("forgepulse.streaming.ingest.ingest_pages") as ingest:
+        FeedIngest(spark, str(tmp_path)).store(one_file, "batch-0")
+    fetches = assemble_fetches(ingest.call_args.args[0])
+
+    assert [shuffle.rows for shuffle in shuffles_of(fetches)] == [2000]
+    per_task = values(fetches.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < 2 * 2000 / spark.sparkContext.defaultParallelism
+
+
+def test_a_streamed_batch_may_be_empty_or_hold_copies_restarts_and_nulls(spark, tmp_path):
+    job = FeedIngest(spark, str(tmp_path), rules=RULES)
+    for number, batch in enumerate([ODD_PAGES, []]):
+        job.store(builders.pages(spark, batch), f"batch-{number}")
+    assert_holds_the_odd_pages(job.tables)
